@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from rowmend.functions.mojibake import DEFAULT_RULES, UNSHADOWED_RULES
 from rowmend.jobs import books, landing, quarantine, ratings, refresh, trips, users
 from rowmend.jobs.result import log
-from rowmend.operators.validation import ValidationError
 from rowmend.plans.books import validate_books
 from rowmend.plans.trips import MIN_FARE, validate_trips
 from rowmend.queries import all_queries
@@ -20,6 +19,7 @@ from rowmend.session import build_session
 from rowmend.sources.files import read_parquet, write_parquet
 from rowmend.sources.storage import require_separate, storage_options
 from rowmend.sources.tables import SCHEMAS
+from rowmend.steps import StepFailed
 from rowmend.streaming.books import append_clean_books, monitor_quality
 from rowmend.streaming.deliveries import ingest_files
 from rowmend.streaming.ratings import keep_book_scores
@@ -104,13 +104,13 @@ def _convert(spark: SparkSession, args: Namespace) -> None:
 
 def _land(spark: SparkSession, args: Namespace) -> None:
     """Copy tables into the raw zone as CSV, values unchanged."""
-    for name, uri in landing.land_tables(spark, dict(args.tables), args.root).items():
+    for name, uri in landing.land_tables(spark, dict(args.tables), args.root, args.split).items():
         log.info("landed %s at %s", name, uri)
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Land tables, then rebuild the cleaned ones from the raw zone."""
-    refresh.refresh_dataset(spark, dict(args.tables), args.root, args.jobs, args.profile).show()
+    refresh.refresh_dataset(spark, dict(args.tables), args.root, args.jobs, args.profile, args.split).show()
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -188,8 +188,10 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--strict", action="store_true", help="fail on a bad row instead of carrying on")
 
     table = {"dest": "tables", "type": _pair, "action": "append", "default": [], "metavar": "NAME=URI"}
-    command(_land, "root").add_argument("--table", required=True, help="a table to land", **table)
-    flow = command(_refresh, "root")
+    land, flow = command(_land, "root"), command(_refresh, "root")
+    for sub in (land, flow):
+        sub.add_argument("--split", action="store_true", help="read each CSV source file with many tasks")
+    land.add_argument("--table", required=True, help="a table to land", **table)
     flow.add_argument("--table", help="a table to land first", **table)
     flow.add_argument("--jobs", nargs="*", choices=refresh.JOBS, default=refresh.DEFAULT_JOBS)
     flow.add_argument("--profile", action="store_true", help="also report previews and distinct ISBNs")
@@ -235,7 +237,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         args.run(build_session(f"rowmend {args.command}", args.master, session_settings(args)), args)
-    except (refresh.StepFailed, ValidationError, ValueError) as error:
+    except (StepFailed, ValueError) as error:
         cause = f": {error.__cause__}" if error.__cause__ else ""
         print(f"rowmend {args.command}: {error}{cause}", file=sys.stderr)
         return 1

@@ -15,6 +15,7 @@ from rowmend.functions.text import replace_text
 # Possessive quantifiers keep the matcher iterative, so a field of any length is safe.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_STRICT_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
 
 
 def split_records(body: Column) -> Column:
@@ -33,6 +34,16 @@ def count_fields(record: Column) -> Column:
     return F.array_size(split_fields(record))
 
 
+def has_odd_quotes(line: Column) -> Column:
+    """Whether a line opens a quoted field and leaves it open, or closes one that an earlier line opened."""
+    return (F.octet_length(line) - F.octet_length(replace_text(line, '"', ""))) % 2 == 1
+
+
+def ends_in_open_field(line: Column) -> Column:
+    """Whether a line is the well-quoted start of a record whose last field goes on in the next line."""
+    return line.rlike(rf'^(?:{_STRICT_FIELD},)*+"(?:[^"]++|"")*+\z')
+
+
 def unquote(field: Column) -> Column:
     """The text that a field stands for."""
     is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')

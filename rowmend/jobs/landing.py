@@ -1,6 +1,7 @@
 """Landing tables in the raw zone, and converting between CSV dialects."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,8 +9,10 @@ from pyspark.sql import functions as F
 from rowmend.operators.profiling import content_profile
 from rowmend.operators.shaping import rename_columns, stack
 from rowmend.sources.files import read_csv, read_parquet, write_csv
+from rowmend.sources.large_csv import read_large_csv
 from rowmend.sources.storage import join_uri, require_separate
 from rowmend.sources.tables import DATASETS
+from rowmend.steps import run_steps
 
 Source = DataFrame | str
 
@@ -22,15 +25,20 @@ def raw_uri(root_uri: str, name: str) -> str:
     return join_uri(root_uri, "raw", name)
 
 
-def read_source(spark: SparkSession, uri: str) -> DataFrame:
-    """Parquet if the URI ends in ``.parquet``, else CSV as text. Known CSV headers become column names."""
-    read = read_parquet if uri.rstrip("/").endswith(".parquet") else read_csv
-    table = read(spark, uri)
+def read_source(spark: SparkSession, uri: str, split: bool = False) -> DataFrame:
+    """Parquet if the URI ends in ``.parquet``, else CSV as text. Known CSV headers become column names.
+
+    With ``split``, each CSV file is read by many tasks; see ``read_large_csv``.
+    """
+    if uri.rstrip("/").endswith(".parquet"):
+        table = read_parquet(spark, uri)
+    else:
+        table = read_large_csv(spark, uri) if split else read_csv(spark, uri)
     known = [dataset for dataset in DATASETS.values() if set(dataset.headers) <= set(table.columns)]
     return rename_columns(table, dict(zip(known[0].headers, known[0].columns))) if known else table
 
 
-def land_table(spark: SparkSession, name: str, source: Source, root_uri: str) -> str:
+def land_table(spark: SparkSession, name: str, source: Source, root_uri: str, split: bool = False) -> str:
     """Copy a table into ``<root>/raw/<name>`` as fully quoted CSV, replacing an earlier landing.
 
     The source is a DataFrame or a URI for ``read_source``. Values stay as they are, outer spaces
@@ -39,16 +47,25 @@ def land_table(spark: SparkSession, name: str, source: Source, root_uri: str) ->
     target = raw_uri(root_uri, name)
     if not isinstance(source, DataFrame):
         require_separate(spark, source, target)
-        source = read_source(spark, source)
+        source = read_source(spark, source, split)
     if dataset := DATASETS.get(name):
         source = rename_columns(source, dict(zip(dataset.columns, dataset.headers)))
     write_csv(source, target, quote_all=True, trim=False, maxRecordsPerFile=_RECORDS_PER_FILE)
     return target
 
 
-def land_tables(spark: SparkSession, sources: Mapping[str, Source], root_uri: str) -> dict[str, str]:
+def landing_steps(
+    spark: SparkSession, sources: Mapping[str, Source], root_uri: str, split: bool = False
+) -> dict[str, Callable[[], str]]:
+    """One step per source, for ``run_steps``."""
+    return {f"land {name}": partial(land_table, spark, name, sources[name], root_uri, split) for name in sources}
+
+
+def land_tables(
+    spark: SparkSession, sources: Mapping[str, Source], root_uri: str, split: bool = False
+) -> dict[str, str]:
     """Land each named source under one root. Returns the URIs of the landed tables."""
-    return {name: land_table(spark, name, source, root_uri) for name, source in sources.items()}
+    return dict(zip(sources, run_steps(spark, landing_steps(spark, sources, root_uri, split)).values()))
 
 
 def read_landed(spark: SparkSession, name: str, root_uri: str) -> DataFrame:

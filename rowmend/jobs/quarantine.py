@@ -1,5 +1,7 @@
 """Jobs that set bad rows aside instead of dropping them or failing on them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from rowmend.operators.validation import Validated
@@ -7,6 +9,7 @@ from rowmend.plans.deliveries import file_audit, finished_files, inspect_files,
 from rowmend.sources.files import store_parquet, write_parquet
 from rowmend.sources.scratch import materialize
 from rowmend.sources.storage import join_uri
+from rowmend.steps import run_steps
 
 
 def write_validated(rows: Validated, root_uri: str, strict: bool = False) -> Validated:
@@ -16,8 +19,8 @@ def write_validated(rows: Validated, root_uri: str, strict: bool = False) -> Val
     """
     if strict:
         rows.require_clean()
-    quarantined = store_parquet(rows.quarantined, join_uri(root_uri, "quarantined"))
-    return Validated(store_parquet(rows.accepted, join_uri(root_uri, "accepted")), quarantined)
+    writes = {name: partial(store_parquet, part, join_uri(root_uri, name)) for name, part in rows._asdict().items()}
+    return Validated(**run_steps(rows.accepted.sparkSession, writes))
 
 
 def audit_deliveries(landed: DataFrame, quarantine_uri: str) -> DataFrame:

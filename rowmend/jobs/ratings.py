@@ -7,8 +7,10 @@ from rowmend.jobs.result import JobResult, finish
 from rowmend.operators.graphs import bipartite_core
 from rowmend.plans import ratings
 from rowmend.sources.files import read_csv, store_parquet, write_csv
+from rowmend.sources.scratch import materialize
 from rowmend.sources.storage import require_separate
 from rowmend.sources.tables import RATINGS
+from rowmend.steps import run_steps
 
 _CLEAN_SCHEMA = "user_id bigint, isbn string, rating int, n_rows bigint"
 
@@ -27,9 +29,13 @@ def export_clean_ratings(
     accepted, quarantined = ratings.validate_ratings(raw)
 
     rejected, kept = Observation(), Observation()
-    write_csv(quarantined.observe(rejected, F.count("*").alias("n")), quarantine_uri, quote_all=True, trim=False)
+    quarantined = quarantined.observe(rejected, F.count("*").alias("n"))
     cleaned = ratings.clean_ratings(accepted).observe(kept, F.count("*").alias("n"), F.sum("n_rows").alias("rows"))
-    write_csv(cleaned, output_uri, quote_all=True)
+    writes = {
+        "quarantine ratings": lambda: write_csv(quarantined, quarantine_uri, quote_all=True, trim=False),
+        "export ratings": lambda: write_csv(cleaned, output_uri, quote_all=True),
+    }
+    run_steps(spark, writes)
     report = {"n_accepted": kept.get["rows"] or 0, "n_rejected": rejected.get["n"], "n_exported": kept.get["n"]}
     return finish("ratings", read_csv(spark, output_uri, _CLEAN_SCHEMA, multiline=False), report)
 
@@ -40,6 +46,6 @@ def export_active_core(raw: DataFrame, output_uri: str, min_degree: int = 5) ->
     In the core every reader has ``min_degree`` books and every book as many readers. Returns each
     of its books with its readers in the core and before.
     """
-    pairs = ratings.reader_book_pairs(raw, lowest=0)
+    pairs = materialize(ratings.reader_book_pairs(raw, lowest=0), "pairs")
     core = store_parquet(bipartite_core(pairs, "user_id", "isbn", min_degree), output_uri)
     return ratings.readers_in_core(core, pairs)

@@ -1,34 +1,25 @@
 """The whole flow: land the source tables, then rebuild the cleaned tables from the raw zone."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowmend.jobs.books import export_clean_books
-from rowmend.jobs.landing import Source, land_table, raw_uri
+from rowmend.jobs.landing import Source, landing_steps, raw_uri
 from rowmend.jobs.ratings import export_clean_ratings
-from rowmend.jobs.result import log
 from rowmend.jobs.users import export_clean_users
 from rowmend.operators.profiling import row_count
 from rowmend.operators.shaping import stack
 from rowmend.sources.files import read_csv
 from rowmend.sources.storage import join_uri
+from rowmend.steps import run_steps
 
 JOBS = ("books", "users", "ratings")
 DEFAULT_JOBS = ("books", "users")
 
 
-class StepFailed(RuntimeError):
-    """A step of the refresh failed. The ``completed`` ones stand, and no later one was started."""
-
-    def __init__(self, step: str, completed: Sequence[str]) -> None:
-        super().__init__(f"step '{step}' failed; completed before it: {', '.join(completed) or 'none'}")
-        self.step = step
-        self.completed = tuple(completed)
-
-
 def transformed_uri(root_uri: str, name: str) -> str:
     """Where a cleaned table lies."""
     return join_uri(root_uri, "transformed", name)
@@ -40,34 +31,25 @@ def refresh_dataset(
     root_uri: str,
     jobs: Sequence[str] = DEFAULT_JOBS,
     profile: bool = False,
+    split: bool = False,
 ) -> DataFrame:
     """Land ``sources`` under ``<root>/raw`` and run the cleaning ``jobs`` into ``<root>/transformed``.
 
-    Every step replaces its own folder, so after a failure or a stop the same call completes the
-    flow. With no sources, the jobs run on what was landed before. Returns the zone, table_name,
+    A failed step raises ``StepFailed``, and nothing is cleaned unless every table has landed. Every
+    step replaces its own folder, so after a failure or a stop the same call completes the flow.
+    With no sources, the jobs run on what was landed before. Returns the zone, table_name,
     n_columns and n_rows of each table that the run wrote, measured on the stored files.
     """
     if unknown := [name for name in jobs if name not in JOBS]:
         raise ValueError(f"unknown jobs {unknown}; choose from {list(JOBS)}")
     if not sources and not jobs:
         raise ValueError("nothing to do: give sources, jobs or both")
-    steps: dict[str, Callable[[], object]] = {
-        **{f"land {name}": partial(land_table, spark, name, source, root_uri) for name, source in sources.items()},
-        **{f"clean {name}": partial(_clean, spark, name, root_uri, profile) for name in jobs},
-    }
-    completed: list[str] = []
-    for step, run in steps.items():
-        try:
-            run()
-        except Exception as error:
-            failure = StepFailed(step, completed)
-            log.error("%s", failure)
-            raise failure from error
-        completed.append(step)
-        log.info("step '%s' done", step)
+    cleaning = {f"clean {name}": partial(_clean, spark, name, root_uri, profile) for name in jobs}
+    run_steps(spark, landing_steps(spark, sources, root_uri, split), cleaning)
 
     stored = [("raw", name) for name in sources] + [("transformed", name) for name in jobs]
-    return stack(_measure(spark, root_uri, zone, name) for zone, name in stored)
+    measuring = {f"measure {zone} {name}": partial(_measure, spark, root_uri, zone, name) for zone, name in stored}
+    return stack(run_steps(spark, measuring).values())
 
 
 def _clean(spark: SparkSession, name: str, root_uri: str, profile: bool) -> None:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rowmend.functions.numbers import clip
 from rowmend.models.holdout import is_held_out
-from rowmend.operators.joins import hot_keys, salted_join
+from rowmend.operators.joins import HotKeys, salted_join
 from rowmend.operators.locations import parse_location_tolerant
 from rowmend.plans.ratings import reader_book_pairs
 from rowmend.plans.users import MAX_AGE, MIN_AGE, plausible_age
@@ -33,7 +33,7 @@ def estimate_ages(readers: DataFrame, ratings: DataFrame) -> DataFrame:
 
     excess = F.col("excess")
     known = based.where(excess.isNotNull()).select("user_id", "excess")
-    reads = salted_join(reader_book_pairs(ratings), known, ["user_id"], "left", hot_keys(ratings, "user_id"))
+    reads = salted_join(reader_book_pairs(ratings), known, ["user_id"], "left", HotKeys(ratings, "user_id"))
     reads = materialize(reads, "reads")
     books = reads.groupBy("isbn").agg(_total(excess).alias("book_excess"), F.count(excess).alias("book_readers"))
     n_others = F.col("book_readers") - excess.isNotNull().cast("int")

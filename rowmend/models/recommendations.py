@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowmend.models.taste import N_GROUPS, main_group, most_read, reader_tastes
-from rowmend.operators.joins import hot_keys, salted_join
+from rowmend.operators.joins import HotKeys, salted_join
 from rowmend.operators.profiling import value_counts
 from rowmend.operators.ranking import running_total, top_per_group
 from rowmend.operators.shaping import stack
@@ -18,7 +18,7 @@ _RANKS_PER_TASK = 10_000
 def catalogued_reads(ratings: DataFrame, raw_books: DataFrame) -> DataFrame:
     """The distinct (user_id, isbn) whose book is in the catalogue, whatever the rating."""
     catalogued = raw_books.select("isbn").distinct()
-    reads = salted_join(reader_book_pairs(ratings), catalogued, ["isbn"], "left_semi", hot_keys(ratings, "isbn"))
+    reads = salted_join(reader_book_pairs(ratings), catalogued, ["isbn"], "left_semi", HotKeys(ratings, "isbn"))
     return reads.select("user_id", "isbn")
 
 
@@ -36,7 +36,7 @@ def recommend(reads: DataFrame, k: int = 10, n_bestsellers: int = 20, shortlist:
         return reads.select("user_id", F.lit(1).alias("rank"), "isbn")
     seeds = dict(list(leaders.items())[:N_GROUPS])
     is_candidate = ~F.col("isbn").isin(*list(leaders)[:n_bestsellers])
-    hot = {key: hot_keys(reads, key) for key in ("user_id", "isbn")}
+    hot = {key: HotKeys(reads, key) for key in ("user_id", "isbn")}
 
     groups = reader_tastes(reads, seeds, hot).select("user_id", "n_reads", main_group(len(seeds)).alias("group"))
     read = materialize(salted_join(reads.where(is_candidate), groups, ["user_id"], hot=hot["user_id"]), "grouped")
@@ -70,8 +70,9 @@ def _first_unread(readers: DataFrame, candidates: DataFrame, reads: DataFrame, k
     band = F.struct(-F.floor(F.log2("n_reads")), F.pmod(F.hash("isbn"), 1024))
     ranked = running_total(candidates.withColumn("one", F.lit(1)), [], "isbn", "one", band)
     depth, start = F.col("n_reads") + k, F.col("start")
+    starts = F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_TASK))
     wanted = (
-        readers.select("user_id", "n_reads", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_TASK))).alias("start"))
+        readers.select("user_id", "n_reads", F.explode(starts).alias("start"))
         .repartition(shuffle_partitions(readers.sparkSession), "user_id", "start")
         .select("user_id", F.explode(F.sequence(start, F.least(start + _RANKS_PER_TASK - 1, depth))).alias("place"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rowmend.functions.numbers import clip
 from rowmend.models.holdout import is_held_out_pair
-from rowmend.operators.joins import HotKeys, hot_keys, salted_join
+from rowmend.operators.joins import HotKeys, salted_join
 from rowmend.plans.ratings import MAX_SCORE, MIN_SCORE, votes
 from rowmend.sources.scratch import materialize
 
@@ -40,7 +40,7 @@ def fit_biases(cast: DataFrame, sweeps: int, book_damping: float, reader_damping
     if sweeps < 1:
         raise ValueError("at least one sweep is needed")
     mean = cast.agg(F.avg("score")).first()[0] or (MIN_SCORE + MAX_SCORE) / 2
-    hot = {key: hot_keys(cast, key) for key in ("user_id", "isbn")}
+    hot = {key: HotKeys(cast, key) for key in ("user_id", "isbn")}
 
     def refit(key: str, damping: float, other_key: str, others: DataFrame | None) -> DataFrame:
         if others is None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rowmend.functions.places import UNKNOWN
 from rowmend.models.recommendations import catalogued_reads
 from rowmend.models.taste import N_GROUPS, most_read, reader_tastes, share_columns
-from rowmend.operators.joins import hot_keys, salted_join
+from rowmend.operators.joins import HotKeys, salted_join
 from rowmend.operators.locations import parse_location_tolerant
 from rowmend.operators.profiling import value_counts
 from rowmend.operators.ranking import commonest, first_per_group
@@ -34,7 +34,7 @@ def assign_segments(users: DataFrame, reads: DataFrame, k: int = 8, seed: int =
     seeds = most_read(value_counts(reads, ["isbn"], name="n_reads"), N_GROUPS)
     shares = share_columns(len(seeds))
     if seeds:
-        hot = {key: hot_keys(reads, key) for key in ("user_id", "isbn")}
+        hot = {key: HotKeys(reads, key) for key in ("user_id", "isbn")}
         readers = readers.join(reader_tastes(reads, seeds, hot), "user_id", "left").fillna(0, ["n_reads", *shares])
     else:
         readers = readers.withColumn("n_reads", F.lit(0).cast("bigint"))
@@ -79,7 +79,10 @@ def describe_segments(members: DataFrame, reads: DataFrame, raw_books: DataFrame
     countries = (
         value_counts(members, ["segment", "country"])
         .groupBy("segment")
-        .agg(commonest("country", "count").alias("top_country"), (F.max("count") / F.sum("count")).alias("top_country_share"))
+        .agg(
+            commonest("country", "count").alias("top_country"),
+            (F.max("count") / F.sum("count")).alias("top_country_share"),
+        )
     )
     counts = value_counts(salted_join(reads, members.select("user_id", "segment"), ["user_id"]), ["segment", "isbn"])
     surplus = F.col("count") - F.col("book_reads") * F.col("share_of_reads")

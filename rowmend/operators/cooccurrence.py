@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowmend.operators.joins import hot_keys, salted_join
+from rowmend.operators.joins import HotKeys, salted_join
 from rowmend.operators.pairs import BLOCK_SIZE, candidate_pairs
 from rowmend.operators.ranking import top_per_group
 from rowmend.operators.shaping import stack
@@ -26,7 +26,7 @@ def shared_owner_neighbours(
     and two masks tell how many heavy owners two items share.
     """
     links = materialize(links, "links")
-    hot_items, hot_owners = hot_keys(links, "item"), hot_keys(links, "owner")
+    hot_items, hot_owners = HotKeys(links, "item"), HotKeys(links, "owner")
     owners = links.groupBy("owner").agg(F.count("*").alias("size"))
     heaviest = owners.where(F.col("size") > heavy_above).orderBy(F.desc("size"), "owner")
     heavy = [row.owner for row in heaviest.take(min(max_heavy, _MASK_BITS))]

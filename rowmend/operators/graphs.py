@@ -2,10 +2,10 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowmend.operators.joins import HotKeys, hot_keys, salted_join
+from rowmend.operators.joins import HotKeys, salted_join
 from rowmend.sources.scratch import LoopTable, materialize
 
 
@@ -23,23 +23,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges, n_edges = state.advance(ordered.where(F.col("a") != F.col("b")).distinct())
         if n_edges == 0:
             break
-        low, high = (F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id")) for end in "ab")
-        ends = edges.select(F.least(low, high).alias("lowest"), F.explode(F.array("a", "b")).alias("node"))
+        lowest = F.least(_hashed("a", seed), _hashed("b", seed))
+        ends = edges.select(lowest.alias("lowest"), F.explode(F.array("a", "b")).alias("node"))
         parents = materialize(ends.groupBy("node").agg(F.min("lowest")["id"].alias("component")), "parents")
-        hubs = hot_keys(ends, "node")
+        hubs = HotKeys(ends, "node")
         edges = _relabel(_relabel(edges, "a", parents, hubs), "b", parents, hubs)
-        contractions.append((parents, hubs))
+        contractions.append(parents)
 
     if not contractions:
         return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
     # Composed from the last and smallest contraction, so that the first and largest is joined once.
-    components, _ = contractions.pop()
-    for parents, hubs in reversed(contractions):
-        components = _relabel(parents, "component", components, hubs)
-    return components
+    components = contractions.pop()
+    for parents in reversed(contractions):
+        components = materialize(_relabel(parents, "component", components), "components")
+    return components.select("node", "component")
 
 
-def _relabel(df: DataFrame, name: str, parents: DataFrame, hot: HotKeys) -> DataFrame:
+def _hashed(end: str, seed: int) -> Column:
+    return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id"))
+
+
+def _relabel(df: DataFrame, name: str, parents: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     lookup = parents.select(F.col("node").alias(name), F.col("component").alias("_parent"))
     joined = salted_join(df, lookup, [name], "left", hot)
     return joined.withColumn(name, F.coalesce("_parent", name)).drop("_parent")
@@ -48,11 +52,12 @@ def _relabel(df: DataFrame, name: str, parents: DataFrame, hot: HotKeys) -> Data
 def bipartite_core(pairs: DataFrame, left: str, right: str, min_degree: int) -> DataFrame:
     """The largest subset of distinct pairs in which every node of both sides has ``min_degree`` pairs.
 
-    Nodes with too few pairs are removed, side after side, until a sweep removes nothing.
+    Nodes with too few pairs are removed, side after side, until a sweep removes nothing. ``pairs``
+    should be a stored table.
     """
     state = LoopTable(pairs.sparkSession, "core")
-    pairs, n_pairs = state.advance(pairs)
-    hot = {side: hot_keys(pairs, side) for side in (left, right)}
+    hot = {side: HotKeys(pairs, side) for side in (left, right)}
+    n_pairs = pairs.count()
     while n_pairs:
         for side in (left, right):
             weak = pairs.groupBy(side).count().where(F.col("count") < min_degree).select(side)

@@ -5,29 +5,35 @@ table that was just aggregated on the join key does not, so hot keys are salted
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowmend.operators.sketches import frequent_values
-from rowmend.session import shuffle_partitions
-
-HotKeys = tuple[int, ...]
+from rowmend.session import fits_broadcast, shuffle_partitions
 
 _MIN_HOT_SHARE = 0.001
 _MAX_SALTS = 4096
 _SALTABLE = ("inner", "left", "left_semi", "left_anti")
 
 
-def hot_keys(df: DataFrame, *keys: str) -> HotKeys:
-    """Hashes of the keys that alone would fill half a shuffle task. There are at most 2,000.
+class HotKeys:
+    """The keys of a table that alone would fill half a shuffle task. Null counts as a key.
 
-    This scans the key columns once. Null counts as a key. The result only steers how a join is
-    spread, so it may come from a table that is cheaper to scan than the one being joined.
+    They only steer how a join is spread, so they may come from a table that is cheaper to scan than
+    the one being joined. Its key columns are scanned once, when a join first needs them.
     """
-    min_share = max(0.5 / shuffle_partitions(df.sparkSession), _MIN_HOT_SHARE)
-    hashes = df.select(F.xxhash64(*keys).alias("key"))
-    return tuple(sorted(row.key for row in frequent_values(hashes, "key", min_share).collect()))
+
+    def __init__(self, df: DataFrame, *keys: str) -> None:
+        self._df, self._keys = df, keys
+
+    @cached_property
+    def hashes(self) -> tuple[int, ...]:
+        """The hashes of the hot keys, of which there are at most 2,000."""
+        min_share = max(0.5 / shuffle_partitions(self._df.sparkSession), _MIN_HOT_SHARE)
+        hashed = self._df.select(F.xxhash64(*self._keys).alias("key"))
+        return tuple(sorted(row.key for row in frequent_values(hashed, "key", min_share).collect()))
 
 
 def salted_join(
@@ -35,20 +41,20 @@ def salted_join(
 ) -> DataFrame:
     """``facts.join(lookup, keys, how)``, with the facts of each hot key spread over many tasks.
 
-    Only the lookup rows of hot keys are copied. Nothing is broadcast unless Spark finds the lookup
-    small enough. ``hot`` comes from ``hot_keys``; by default it is measured on ``facts``.
+    A lookup within Spark's size limit for broadcasts needs no salt, as the facts then stay where
+    they are. Of a larger one, only the rows of hot keys are copied. By default ``hot`` is measured
+    on ``facts``.
     """
     if how not in _SALTABLE:
         raise ValueError(f"a salted join is one of {_SALTABLE}, not {how!r}")
-    if facts.select(*keys).dtypes != lookup.select(*keys).dtypes:
+    if [dict(facts.dtypes)[key] for key in keys] != [dict(lookup.dtypes)[key] for key in keys]:
         raise ValueError(f"the keys {list(keys)} must have the same types on both sides")
-    if hot is None:
-        hot = hot_keys(facts, *keys)
-    if not hot:
+    hashes = () if fits_broadcast(lookup) else (hot or HotKeys(facts, *keys)).hashes
+    if not hashes:
         return facts.join(lookup, list(keys), how)
 
     n_salts = min(4 * shuffle_partitions(facts.sparkSession), _MAX_SALTS)
-    is_hot = F.xxhash64(*keys).isin(*hot)
+    is_hot = F.xxhash64(*keys).isin(*hashes)
     # The partition number separates identical rows. Unlike a random number, it is the same when a
     # lost task runs again.
     salt = F.pmod(F.hash(F.spark_partition_id(), "*"), n_salts)

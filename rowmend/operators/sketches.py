@@ -33,16 +33,14 @@ def frequent_values(df: DataFrame, name: str, min_share: float) -> DataFrame:
             F.count("*").alias("n_rows"),
         )
     )
-    merged = lanes.agg(
+    # Grouped by a constant, a task without input gives no sketch; Spark 4.1 fails to merge an empty one.
+    merged = lanes.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         F.sum("n_rows").alias("n_total"),
     )
     top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(math.ceil(2 / min_share)))
-    return (
-        merged.where(F.col("n_total").isNotNull())
-        .select(F.inline(top).alias(name, "rows_estimate"), "n_total")
-        .where(F.col("rows_estimate") >= F.col("n_total") * (0.85 * min_share))
-    )
+    values = merged.select(F.inline(top).alias(name, "rows_estimate"), "n_total")
+    return values.where(F.col("rows_estimate") >= F.col("n_total") * (0.85 * min_share))
 
 
 def distinct_estimates(df: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rowmend.functions.isbn import is_well_formed, isbn_key
 from rowmend.functions.text import empty_to_null
 from rowmend.operators.cooccurrence import shared_owner_neighbours
-from rowmend.operators.joins import hot_keys, salted_join
+from rowmend.operators.joins import HotKeys, salted_join
 from rowmend.operators.profiling import total_where, value_counts
 from rowmend.operators.ranking import nulls_last, top_per_group
 from rowmend.operators.shaping import empty_as_null, first_rows, rename_columns
@@ -83,7 +83,7 @@ def enrich_ratings(ratings: DataFrame, raw_books: DataFrame, raw_users: DataFram
     # Readers first, so that the wide titles pass through one shuffle fewer.
     with_users = salted_join(ratings, users, ["user_id"], "left")
     return (
-        salted_join(with_users, books, ["isbn"], "left", hot_keys(ratings, "isbn"))
+        salted_join(with_users, books, ["isbn"], "left", HotKeys(ratings, "isbn"))
         .fillna(False, ["book_found", "user_found"])
         .select(*RATINGS.columns, "book_found", *details, "user_found", "age", "country")
     )
@@ -102,7 +102,7 @@ def orphan_audit(ratings: DataFrame, raw_books: DataFrame, raw_users: DataFrame)
     )
     known_users = raw_users.select("user_id", F.lit("matched").alias("known_status"))
     labelled = salted_join(ratings.select("user_id", "isbn"), stray_status, ["isbn"], "left")
-    labelled = salted_join(labelled, known_users, ["user_id"], "left", hot_keys(ratings, "user_id"))
+    labelled = salted_join(labelled, known_users, ["user_id"], "left", HotKeys(ratings, "user_id"))
     book_status = F.when(F.col("isbn").isNull(), "missing").otherwise(F.coalesce("stray_status", F.lit("matched")))
     user_status = F.when(F.col("user_id").isNull(), "missing").otherwise(
         F.coalesce("known_status", F.lit("unknown"))
@@ -138,7 +138,7 @@ def ratings_per_author(ratings: DataFrame, raw_books: DataFrame) -> DataFrame:
     cast = materialize(votes(ratings), "votes")
     per_book = cast.groupBy("isbn").agg(F.count("*").alias("votes"), F.sum("score").alias("points"))
     written = repair_books(raw_books).select("author", "isbn").dropna().distinct()
-    books = materialize(salted_join(written, per_book, ["isbn"], "left", hot_keys(raw_books, "isbn")), "books")
+    books = materialize(salted_join(written, per_book, ["isbn"], "left", HotKeys(raw_books, "isbn")), "books")
     authors = books.groupBy("author").agg(
         F.count("*").alias("n_books"),
         total_where("votes").alias("n_votes"),
@@ -165,7 +165,7 @@ def top_per_country(ratings: DataFrame, raw_users: DataFrame, k: int = 10) -> Da
     """Each country's ``k`` books with the most votes from its readers."""
     countries = clean_users(raw_users).select("user_id", "country")
     scored = (
-        salted_join(votes(ratings), countries, ["user_id"], hot=hot_keys(ratings, "user_id"))
+        salted_join(votes(ratings), countries, ["user_id"], hot=HotKeys(ratings, "user_id"))
         .groupBy("country", "isbn")
         .agg(*_vote_figures())
     )

@@ -41,7 +41,8 @@ def books_suspect_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BOOKS_SUSPECT_ROWS_SQL = f"""
     SELECT isbn, book_title, book_author,
-           CASE WHEN NOT {sql.SHIFTED} THEN 'delimiter_only' WHEN {sql.FUSED} THEN 'fused' ELSE 'digits_only' END AS kind,
+           CASE WHEN NOT {sql.SHIFTED} THEN 'delimiter_only'
+                WHEN {sql.FUSED} THEN 'fused' ELSE 'digits_only' END AS kind,
            coalesce(len(string_split(book_title, '";')), 0)::INTEGER AS n_pieces,
            {sql.TITLE} AS title_after, {sql.AUTHOR} AS author_after
     FROM raw_books WHERE {sql.SHIFTED} OR {sql.FUSED}"""

@@ -10,6 +10,7 @@ from rowmend.plans.trips import MONTH, fares_above
 from rowmend.plans.users import clean_users
 from rowmend.queries import sql
 from rowmend.sources.files import infer_schema, read_csv, read_parquet, store_parquet, write_csv, write_outputs
+from rowmend.sources.large_csv import read_large_csv
 from rowmend.sources.scratch import scratch_uri
 from rowmend.sources.storage import join_uri, qualified_uri
 from rowmend.sources.tables import BOOKS, DATASETS, load_datasets, load_table, table_uri
@@ -63,6 +64,15 @@ def landed_books(spark: SparkSession, data_dir: str) -> DataFrame:
 LANDED_BOOKS_SQL = sql.LANDED_BOOKS
 
 
+def landed_books_in_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the catalogue and read its CSV back with many tasks per file, multi-line fields intact."""
+    landed = land_table(spark, "books", load_table(spark, data_dir, "raw_books"), scratch_uri(spark, "landing"))
+    return read_large_csv(spark, landed).toDF(*BOOKS.columns)
+
+
+LANDED_BOOKS_IN_SPLITS_SQL = sql.LANDED_BOOKS
+
+
 def landed_users_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the readers and report the types that Spark's own CSV reader infers for them."""
     landed = land_table(spark, "users", load_table(spark, data_dir, "raw_users"), scratch_uri(spark, "landing"))

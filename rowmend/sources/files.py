@@ -1,11 +1,13 @@
 """CSV and Parquet files. Every writer replaces its target folder, so a rerun never doubles rows."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rowmend.sources.storage import join_uri
+from rowmend.steps import run_steps
 
 Schema = StructType | str
 
@@ -27,7 +29,8 @@ def read_csv(
 
     Without a schema every column is text, which keeps leading zeros. A file whose header differs
     from the expected names fails the job rather than filling the wrong columns. With ``multiline``
-    a file is one task's work; turn it off to split large files whose fields hold no line break.
+    a file is one task's work. Turn it off to split large files whose fields hold no line break, or
+    see ``large_csv`` for those whose fields do.
     """
     dialect = {} if plain else _READ_DOUBLED_QUOTES
     settings = {"header": True, "multiLine": multiline, "enforceSchema": False, **dialect, **options}
@@ -87,8 +90,9 @@ def store_parquet(df: DataFrame, uri: str, files: int | None = None) -> DataFram
 def write_outputs(frames: Mapping[str, DataFrame], root_uri: str, **csv_options: object) -> dict[str, str]:
     """Write each named result as CSV in a folder of that name under one root. Returns their URIs."""
     uris = {name: join_uri(root_uri, name) for name in frames}
-    for name, frame in frames.items():
-        write_csv(frame, uris[name], **csv_options)
+    writes = {name: partial(write_csv, frame, uris[name], **csv_options) for name, frame in frames.items()}
+    if writes:
+        run_steps(next(iter(frames.values())).sparkSession, writes)
     return uris
 
 
