@@ -12,24 +12,30 @@ def candidate_pairs(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFra
     """From rows (bucket, size, item), the items that share a bucket: bucket, a, b, with a < b.
 
     Callers choose buckets that are small by design. One that outgrows ``block_size`` all the same
-    is cut into blocks by hash, and every two blocks meet in a task of their own. So no task has to
-    pair a large bucket, and no pair is lost.
+    is cut into blocks by hash, and every two blocks meet in a row of their own. So no task has to
+    hold or pair a large bucket, and no pair is lost.
     """
     n_blocks = F.ceil(F.col("size") / block_size).cast("int")
+    block, low, high = F.col("block"), F.col("low"), F.col("high")
     copies = members.where(F.col("size") > 1).select(
         "bucket",
         "item",
         F.pmod(F.hash("item"), n_blocks).alias("block"),
         F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("other_block"),
     )
-    # A fixed partition count: adaptive execution would size the tasks by their small input.
-    copies = copies.withColumn(
-        "meeting", F.struct(F.least("block", "other_block"), F.greatest("block", "other_block"))
-    ).repartition(shuffle_partitions(members.sparkSession), "bucket", "meeting")
-    firsts = copies.select("bucket", "meeting", F.col("item").alias("a"), F.col("other_block").alias("wanted"))
-    seconds = copies.select("bucket", "meeting", F.col("item").alias("b"), "block")
+    meetings = (
+        copies.withColumns({"low": F.least(block, "other_block"), "high": F.greatest(block, "other_block")})
+        # A fixed partition count: adaptive execution would size the tasks by their small input.
+        .repartition(shuffle_partitions(members.sparkSession), "bucket", "low", "high")
+        .groupBy("bucket", "low", "high")
+        .agg(
+            F.collect_list(F.when(block == low, F.col("item"))).alias("lows"),
+            F.collect_list(F.when(block == high, F.col("item"))).alias("highs"),
+        )
+    )
     return (
-        firsts.join(seconds, ["bucket", "meeting"])
-        .where((F.col("block") == F.col("wanted")) & (F.col("a") < F.col("b")))
-        .select("bucket", "a", "b")
+        meetings.withColumn("x", F.explode("lows"))
+        .withColumn("y", F.explode("highs"))
+        .where((low < high) | (F.col("x") < F.col("y")))
+        .select("bucket", F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
     )

@@ -9,52 +9,54 @@ from pyspark.sql import functions as F
 
 from rowmend.functions.numbers import clip
 from rowmend.functions.text import trigrams
-from rowmend.operators.joins import HotKeys, salted_join
+from rowmend.operators.joins import salted_join
 from rowmend.operators.pairs import candidate_pairs
 
 _SMALL_GROUP = 32
 _MISS_RATE = 0.002
 
 
-def similar_texts(texts: DataFrame, threshold: float, hot: HotKeys | None = None) -> DataFrame:
-    """For distinct rows (group, text), the pairs of a group whose trigram sets are alike.
+def similar_texts(texts: DataFrame, threshold: float) -> DataFrame:
+    """For a stored table of distinct rows (group, text), the pairs of a group whose trigram sets are alike.
 
     Gives group, text_a, text_b and their exact Jaccard similarity, at least ``threshold``. Texts
     must be ASCII and at least three characters long. Groups of up to 32 texts are compared
     directly. Larger ones are bucketed by min-hash bands over the whole text, which misses a pair
     at the threshold with a chance of 0.2%, and closer pairs far more rarely.
     """
+    texts = texts.withColumn("id", F.xxhash64("group", "text"))
+    first, second = (
+        texts.select("group", F.col("id").alias(f"id_{side}"), F.col("text").alias(side)) for side in "ab"
+    )
+    compared = _candidate_ids(texts, threshold).join(first, "id_a").join(second, ["id_b", "group"])
+    grams = F.struct(trigrams(F.col("a")).alias("grams_a"), trigrams(F.col("b")).alias("grams_b"))
+    n_shared = F.array_size(F.array_intersect("grams_a", "grams_b"))
+    similarity = n_shared / (F.array_size("grams_a") + F.array_size("grams_b") - n_shared)
+    # Behind generators, the comparison is not copied into the join and runs once per pair.
+    return (
+        compared.select("group", "a", "b", F.inline(F.array(grams)))
+        .withColumn("similarity", F.explode(F.array(similarity)))
+        .where(F.col("similarity") >= threshold)
+        .select("group", F.least("a", "b").alias("text_a"), F.greatest("a", "b").alias("text_b"), "similarity")
+    )
+
+
+def _candidate_ids(texts: DataFrame, threshold: float) -> DataFrame:
+    """The distinct (id_a, id_b) that share a band. Only ids are copied per band, never texts."""
     sizes = texts.groupBy("group").agg(F.count("*").alias("n_texts")).where(F.col("n_texts") > 1)
-    texts = salted_join(texts, sizes, ["group"], hot=hot)
     # Longer bands for larger groups keep the number of chance collisions per text about level.
     by_size = clip(F.ceil(F.log(6.0, "n_texts")), 4, 10)
     band_length = F.when(F.col("n_texts") > _SMALL_GROUP, by_size).otherwise(0)
-    members = texts.select(
-        F.struct("group", "text", F.array_size(trigrams(F.col("text"))).alias("n_grams")).alias("item"),
-        F.explode(_band_hashes(F.col("text"), band_length, threshold)).alias("band"),
-    ).select("item", F.xxhash64("item.group", "band").alias("bucket"))
-    members = members.withColumn("size", F.count("*").over(Window.partitionBy("bucket")))
-
-    sizes_allow = F.least("a.n_grams", "b.n_grams") / F.greatest("a.n_grams", "b.n_grams") >= threshold
-    candidates = (
-        candidate_pairs(members)
-        .where((F.col("a.group") == F.col("b.group")) & sizes_allow)
-        .select(
-            "a.group",
-            F.col("a.text").alias("text_a"),
-            F.col("b.text").alias("text_b"),
-            (F.col("a.n_grams") + F.col("b.n_grams")).alias("n_grams"),
-        )
-    )
-    n_shared = F.array_size(F.array_intersect(trigrams(F.col("text_a")), trigrams(F.col("text_b"))))
-    # Behind a generator, the comparison is not pushed below the distinct and runs once per pair.
-    return (
-        candidates.distinct()
-        .select("*", F.explode(F.array(n_shared)).alias("n_shared"))
-        .withColumn("similarity", F.col("n_shared") / (F.col("n_grams") - F.col("n_shared")))
-        .where(F.col("similarity") >= threshold)
-        .select("group", "text_a", "text_b", "similarity")
+    members = (
+        salted_join(texts, sizes, ["group"])
+        .withColumn("item", F.struct("id", F.array_size(trigrams(F.col("text"))).alias("n_grams")))
+        .select("group", "item", F.explode(_band_hashes(F.col("text"), band_length, threshold)).alias("band"))
+        .select("item", F.xxhash64("group", "band").alias("bucket"))
+        .withColumn("size", F.count("*").over(Window.partitionBy("bucket")))
     )
+    sizes_allow = F.least("a.n_grams", "b.n_grams") / F.greatest("a.n_grams", "b.n_grams") >= threshold
+    pairs = candidate_pairs(members).where(sizes_allow)
+    return pairs.select(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b")).distinct()
 
 
 def _band_hashes(text: Column, band_length: Column, threshold: float) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rowmend.functions.numbers import is_finite, magnitude_band
 from rowmend.functions.times import hour_start, month_label
+from rowmend.operators.copies import first_arrivals
 from rowmend.operators.profiling import total_where, value_counts
 from rowmend.operators.ranking import median_of_running_total, running_total, top_per_group
 from rowmend.operators.shaping import first_rows
@@ -55,8 +56,9 @@ def real_fares_above(trips: DataFrame, min_fare: float = MIN_FARE) -> DataFrame:
 
 
 def drop_copies(trips: DataFrame) -> DataFrame:
-    """One row per trip_id."""
-    return trips.dropDuplicates(["trip_id"])
+    """One row per trip_id, of a table or of a stream."""
+    # Copies are equal in every column, and Spark groups by all of them faster than it picks among them.
+    return first_arrivals(trips, ["trip_id"]) if trips.isStreaming else trips.distinct()
 
 
 def sample_trips(
@@ -83,7 +85,7 @@ def highest_fares(trips: DataFrame, min_fare: float = MIN_FARE, n: int = 10) ->
         winners += dict.fromkeys(row.trip_id for row in page)
         if len(page) < depth:
             break
-    return drop_copies(qualifying.where(F.col("trip_id").isin(*winners[:n])))
+    return qualifying.where(F.col("trip_id").isin(*winners[:n])).dropDuplicates(["trip_id"])
 
 
 def validate_trips(trips: DataFrame) -> Validated:
@@ -143,8 +145,7 @@ def monthly_sample(trips: DataFrame, min_fare: float = MIN_FARE, n: int = 200, s
     The trips with the lowest hashes of their trip_id are drawn, so input order plays no part.
     """
     fares = real_fares_above(trips, min_fare).dropna(subset=[PICKUP])
-    # Grouping by every column lets both uses below share one shuffle.
-    population = fares.select(*MONTH, "trip_id", "fare_amount").distinct()
+    population = drop_copies(fares.select(*MONTH, "trip_id", "fare_amount"))
     drawn = top_per_group(population, MONTH, [F.xxhash64(F.lit(seed), "trip_id"), "trip_id"], n, "lot")
     return (
         top_per_group(drawn, MONTH, ["trip_id"], n, "draw_no")

@@ -94,7 +94,7 @@ def ages_per_country(users: DataFrame) -> DataFrame:
 
 def backfill_countries(users: DataFrame) -> DataFrame:
     """For each user of unknown country, the commonest country among users of the same city and region."""
-    places = parse_location(users, "location")
+    places = materialize(parse_location(users, "location").select("user_id", *PLACE_COLUMNS), "places")
     located = places.where((F.col("city") != UNKNOWN) & (F.col("region") != UNKNOWN))
     verdicts = (
         value_counts(located.where(F.col("country") != UNKNOWN), PLACE_COLUMNS, name="n")

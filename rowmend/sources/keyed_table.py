@@ -103,4 +103,4 @@ class KeyedTable:
         return read_parquet(self.spark, self._folder(generation, part), self.schema)
 
     def _empty(self) -> DataFrame:
-        return self.spark.createDataFrame([], self.schema)
+        return self.spark.createDataFrame([], self.schema).limit(0)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from rowmend.operators.copies import first_arrivals
 from rowmend.plans.books import clean_books
 from rowmend.plans.updates import daily_quality
 from rowmend.sources.files import read_parquet
@@ -16,7 +17,7 @@ def append_clean_books(updates: DataFrame, table_uri: str) -> StreamJob:
     only those.
     """
     spark, rows_uri = updates.sparkSession, join_uri(table_uri, "rows")
-    cleaned = clean_books(updates.dropDuplicates(["update_id"]))
+    cleaned = clean_books(first_arrivals(updates, ["update_id"]))
     writer = cleaned.writeStream.format("parquet").option("path", rows_uri)
     return StreamJob(spark, writer, table_uri, lambda: read_parquet(spark, rows_uri, cleaned.schema))
 

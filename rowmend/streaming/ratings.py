@@ -1,33 +1,64 @@
 """Streams of ratings."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from rowmend.plans.ratings import MAX_SCORE, rated_from
+from rowmend.sources.keyed_table import KeyedTable
+from rowmend.streaming.runner import StreamJob
 
-from rowmend.plans.ratings import rated_from
-from rowmend.streaming.runner import StreamJob, keep_aggregate
+_TOTALS = ("n_readers", "n_votes", "points")
+_SCHEMA = "isbn string, n_readers bigint, n_votes bigint, points bigint, batch_id bigint"
 
 
 def keep_book_scores(ratings: DataFrame, raw_books: DataFrame, table_uri: str) -> StreamJob:
-    """Keep each catalogue book's readers, votes and mean score. A reader's highest rating stands.
+    """Keep each catalogue book's readers, votes and mean score. A reader's highest rating stands."""
+    spark = ratings.sparkSession
+    table = KeyedTable(spark, table_uri, StructType.fromDDL(_SCHEMA), ["isbn"], ["batch_id"])
+    catalogued = raw_books.select("isbn").distinct()
+
+    def add_batch(gains: DataFrame, batch_id: int) -> None:
+        # Joined after summing, the catalogue and the totals meet one row per book, hot or not.
+        per_book = gains.groupBy("isbn").agg(*[F.sum(name).alias(f"more_{name}") for name in _TOTALS])
+        table.merge(_add_gains(per_book.join(catalogued, "isbn", "left_semi"), table.read(), batch_id))
+
+    def scores() -> DataFrame:
+        mean_score = F.try_divide("points", "n_votes").alias("mean_score")
+        return table.read().select("isbn", "n_readers", "n_votes", mean_score)
+
+    writer = _gains(rated_from(ratings, 0)).writeStream.outputMode("update").foreachBatch(add_batch)
+    return StreamJob(spark, writer, table_uri, scores)
 
-    Replacing a rating would mean taking the old one back out of the totals, which a streaming
-    aggregate cannot do. So a rating is spelled out as the levels from 0 up to it, and each level
-    counts once per reader and book: a higher rating adds just the levels it newly reaches.
+
+def _gains(ratings: DataFrame) -> DataFrame:
+    """For each reader and book of a batch, what it adds to the book's readers, votes and points.
+
+    A streaming aggregate gives a pair's highest rating, but not the one that it replaces. So the
+    state, one row per pair, holds the batch that first reached each level from 0 to 10, and a batch
+    adds just the levels that it reached first. A batch is known by its start time, which Spark keeps
+    when it runs the batch again; the clock must not go back between batches.
     """
-    level = F.col("level")
-    levels = rated_from(ratings, 0).select(
-        "user_id", "isbn", F.explode(F.sequence(F.lit(0), "book_rating")).alias("level")
+    batch, levels = F.col("batch"), range(MAX_SCORE + 1)
+    first_reached = [F.min(F.when(F.col("book_rating") >= level, batch)).alias(f"at_{level}") for level in levels]
+    is_new = [F.col(f"at_{level}").eqNullSafe(F.current_timestamp()).cast("int") for level in levels]
+    return (
+        ratings.withColumn("batch", F.current_timestamp())
+        .groupBy("user_id", "isbn")
+        .agg(*first_reached)
+        .select("isbn", is_new[0], is_new[1], reduce(operator.add, is_new[1:]))
+        .toDF("isbn", *_TOTALS)
     )
-    scores = (
-        levels.dropDuplicates()
-        .groupBy("isbn")
-        .agg(
-            F.count_if(level == 0).alias("n_readers"),
-            F.count_if(level == 1).alias("n_votes"),
-            F.count_if(level > 0).alias("points"),
-        )
-        .select("isbn", "n_readers", "n_votes", F.try_divide("points", "n_votes").alias("mean_score"))
+
+
+def _add_gains(gains: DataFrame, totals: DataFrame, batch_id: int) -> DataFrame:
+    """The new totals of each book that gained. One that has this batch's gain already is left out."""
+    sums = [(F.coalesce(name, F.lit(0)) + F.col(f"more_{name}")).alias(name) for name in _TOTALS]
+    return (
+        gains.join(totals, "isbn", "left")
+        .where(~F.col("batch_id").eqNullSafe(batch_id))
+        .select("isbn", *sums, F.lit(batch_id).cast("bigint").alias("batch_id"))
     )
-    # Joined after aggregating, the catalogue meets one row per changed book, hot or not.
-    catalogued = raw_books.select("isbn").distinct()
-    return keep_aggregate(scores, ["isbn"], table_uri, lambda changed: changed.join(catalogued, "isbn", "left_semi"))

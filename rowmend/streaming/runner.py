@@ -17,6 +17,8 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in the state would cost one more lookup for each row written.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _BYTES_PER_BATCH = 64 << 30
 
@@ -52,16 +54,8 @@ def read_arrivals(spark: SparkSession, uri: str, schema: Schema, max_files: int
     return spark.readStream.schema(schema).options(**limit).parquet(str(uri))
 
 
-def keep_aggregate(
-    aggregate: DataFrame,
-    keys: Sequence[str],
-    table_uri: str,
-    select: Callable[[DataFrame], DataFrame] = lambda changed: changed,
-) -> StreamJob:
-    """Keep a streaming aggregate in a stored table. Each batch merges only the groups it changed.
-
-    ``select`` may filter those rows before they are stored.
-    """
+def keep_aggregate(aggregate: DataFrame, keys: Sequence[str], table_uri: str) -> StreamJob:
+    """Keep a streaming aggregate in a stored table. Each batch merges only the groups it changed."""
 
     def versioned(rows: DataFrame, batch_id: int) -> DataFrame:
         return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
@@ -69,6 +63,6 @@ def keep_aggregate(
     spark = aggregate.sparkSession
     table = KeyedTable(spark, table_uri, versioned(aggregate, 0).schema, keys, ["batch_id"])
     writer = aggregate.writeStream.outputMode("update").foreachBatch(
-        lambda changed, batch_id: table.merge(versioned(select(changed), batch_id))
+        lambda changed, batch_id: table.merge(versioned(changed, batch_id))
     )
     return StreamJob(spark, writer, table_uri, lambda: table.read().drop("batch_id"))

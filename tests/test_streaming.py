@@ -1,10 +1,13 @@
 """Each stream gives the same table however its input is batched, and after a batch that runs twice."""
 
+import random
+import statistics
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from rowmend.operators.copies import first_arrivals
 from rowmend.plans.books import clean_books
 from rowmend.plans.trips import hourly_totals
 from rowmend.plans.updates import daily_quality
@@ -13,7 +16,7 @@ from rowmend.sources.tables import BOOKS, SCHEMAS, USERS
 from rowmend.streaming.books import append_clean_books, monitor_quality
 from rowmend.streaming.deliveries import ingest_files
 from rowmend.streaming.ratings import keep_book_scores
-from rowmend.streaming.runner import read_arrivals
+from rowmend.streaming.runner import StreamJob, read_arrivals
 from rowmend.streaming.trips import keep_hourly_totals
 from rowmend.streaming.users import upsert_users
 from tests import odd_rows
@@ -82,6 +85,36 @@ def test_a_higher_rating_replaces_a_lower_one(spark, run_with_a_stop):
     assert_same_rows(stored, [("a", 4, 3, 6.0), ("b", 1, 0, None)])
 
 
+def test_book_scores_are_the_same_over_many_batches(spark, tmp_path):
+    chance, schema = random.Random(3), SCHEMAS["raw_ratings"]
+    highest = {}
+    for at in range(4):
+        rows = [(chance.randrange(12), chance.choice("aaabc"), chance.randint(0, 10)) for _ in range(30)]
+        write_rows(tmp_path / "inbox" / f"{at}.parquet", rows, schema)
+        for user_id, isbn, rating in rows:
+            highest[user_id, isbn] = max(rating, highest.get((user_id, isbn), 0))
+    expected = []
+    for isbn in "abc":
+        standing = [rating for (_, rated), rating in highest.items() if rated == isbn]
+        scores = [rating for rating in standing if rating]
+        expected.append((isbn, len(standing), len(scores), statistics.fmean(scores)))
+
+    catalogue = frame(spark, [book(isbn, "Title") for isbn in "abc"], BOOKS.schema)
+    arrivals = read_arrivals(spark, str(tmp_path / "inbox"), schema, max_files=1)
+    assert_same_rows(keep_book_scores(arrivals, catalogue, str(tmp_path / "table")).catch_up(), expected)
+
+
+def test_copies_are_thinned_before_they_reach_the_state(spark, tmp_path):
+    rows = [(7 if at % 3 else at, None if at % 3 else "own") for at in range(3000)] + [(None, "no key")] * 2
+    schema = "key bigint, value string"
+    arrivals = read_arrivals(spark, write_rows(tmp_path / "inbox" / "copies.parquet", rows, schema), schema)
+    writer = first_arrivals(arrivals, ["key"]).writeStream.format("parquet").option("path", str(tmp_path / "rows"))
+    query = StreamJob(spark, writer, str(tmp_path), lambda: None).start()
+    query.awaitTermination()
+    assert_same_rows(read_parquet(spark, tmp_path / "rows"), set(rows))
+    assert query.lastProgress["stateOperators"][0]["customMetrics"]["numDroppedDuplicateRows"] == 0
+
+
 def test_a_file_is_loaded_once_and_malformed_records_are_set_aside(spark, tmp_path, run_with_a_stop):
     # The malformed records are made up for the test.
     users, ratings = 'User-ID,Location,Age\n1,"a,\nb",\n2,short\n', "User-ID,ISBN,Book-Rating\r\n1,007,5\r\n1,007,5"
