@@ -40,6 +40,21 @@ def isbn_status(key: Column) -> Column:
     )
 
 
+def is_valid_isbn(key: Column) -> Column:
+    """Whether the text is a well-formed ISBN with the right check digit. Never null."""
+    return isbn_status(key) == "valid"
+
+
+def restore_zeros(key: Column) -> Column:
+    """A key with up to five lost leading zeros put back; null if that would not make it well-formed."""
+    return F.when(key.rlike(r"^[0-9]{4,9}[0-9X]\z"), F.lpad(key, 10, "0"))
+
+
+def isbn_in_url(url: Column) -> Column:
+    """The well-formed key that starts the file name of a cover address; empty text if there is none."""
+    return F.regexp_extract(url, r"/([0-9]{9}[0-9X])\.[^/]*+\z", 1)
+
+
 def to_isbn13(key: Column) -> Column:
     """The 13-digit form of a well-formed key."""
     stem = F.concat(F.lit(_BOOKLAND_PREFIX), F.substring(key, 1, 9))

@@ -88,3 +88,17 @@ def predict_held_out_fares(trips: DataFrame) -> DataFrame:
     return usable.where(is_held_out("trip_id")).select(
         "trip_id", "fare_amount", model.expected_fare().alias("predicted_fare")
     )
+
+
+def fare_outliers(trips: DataFrame, min_ratio: float = 2.0, min_gap: float = 10.0) -> DataFrame:
+    """The usable trips whose fare is off the expected one by both a factor and an amount, either way.
+
+    The model is fitted on all usable trips; minimising the absolute error keeps the outliers from
+    hiding themselves.
+    """
+    usable = materialize(usable_trips(trips), "usable-trips")
+    priced = usable.withColumn("expected_fare", fit_fares(usable).expected_fare())
+    low, high = F.least("fare_amount", "expected_fare"), F.greatest("fare_amount", "expected_fare")
+    return priced.where((high >= min_ratio * low) & (high - low >= min_gap)).select(
+        "trip_id", "tariff", "miles", "minutes", "fare_amount", "expected_fare"
+    )

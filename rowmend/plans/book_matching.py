@@ -1,51 +1,26 @@
-"""Finding catalogue entries that mean the same author, work or ISBN."""
+"""Finding catalogue entries that mean the same author, publisher or work."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowmend.functions.isbn import isbn_key, isbn_status, to_isbn13
 from rowmend.functions.text import is_four_digits, letters_and_digits, name_key
 from rowmend.operators.graphs import connected_components
 from rowmend.operators.joins import salted_join
 from rowmend.operators.profiling import value_counts
 from rowmend.operators.ranking import commonest
-from rowmend.operators.shaping import stack
 from rowmend.operators.similarity import similar_texts
 from rowmend.plans.books import repair_books
 from rowmend.sources.scratch import materialize
 
 
-def check_isbns(raw_books: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Each ISBN spelling of either table: its key, status, 13-digit form and rows in each table."""
-    mentions = stack(
-        [
-            raw_books.select("isbn", F.lit(True).alias("is_book")),
-            ratings.select("isbn", F.lit(False).alias("is_book")),
-        ]
-    )
-    key = F.col("isbn_key")
-    return (
-        mentions.where(F.col("isbn").isNotNull())
-        .groupBy("isbn")
-        .agg(F.count_if("is_book").alias("n_book_rows"), F.count_if(~F.col("is_book")).alias("n_rating_rows"))
-        .withColumn("isbn_key", isbn_key(F.col("isbn")))
-        .withColumn("status", isbn_status(key))
-        .withColumn("isbn13", F.when(F.col("status") == "valid", to_isbn13(key)))
-        .select("isbn", "isbn_key", "status", "isbn13", "n_book_rows", "n_rating_rows")
-    )
-
-
-def author_variants(raw: DataFrame) -> DataFrame:
-    """Each spelling of an author, with the commonest spelling that shares its ``name_key``."""
-    authors = value_counts(repair_books(raw), ["author"], name="n_rows")
-    keyed = authors.withColumn("name_key", name_key(F.col("author")))
+def name_variants(raw: DataFrame, name: str) -> DataFrame:
+    """Each spelling of an ``author`` or ``publisher``, with the commonest that shares its ``name_key``."""
+    keyed = value_counts(repair_books(raw), [name], name="n_rows").withColumn("name_key", name_key(F.col(name)))
     spellings = materialize(keyed, "spellings").where(F.col("name_key") != "")
     merged = spellings.groupBy("name_key").agg(
-        commonest("author", "n_rows").alias("canonical"), F.sum("n_rows").alias("n_rows_merged")
-    )
-    return salted_join(spellings, merged, ["name_key"]).select(
-        "author", "name_key", "canonical", "n_rows", "n_rows_merged"
+        commonest(name, "n_rows").alias("canonical"), F.sum("n_rows").alias("n_rows_merged")
     )
+    return salted_join(spellings, merged, ["name_key"]).select(name, "name_key", "canonical", "n_rows", "n_rows_merged")
 
 
 def edition_clusters(raw: DataFrame) -> DataFrame:

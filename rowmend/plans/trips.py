@@ -4,9 +4,11 @@ Rows with the same trip_id are copies of one record. Plans that count trips drop
 filtering and choosing their columns, so that only the narrow remainder is shuffled.
 """
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowmend.functions.numbers import is_finite, magnitude_band
@@ -21,19 +23,20 @@ MIN_FARE = 10
 PICKUP = "tpep_pickup_datetime"
 DROPOFF = "tpep_dropoff_datetime"
 MONTH = ("pickup_year", "pickup_month")
-MEASURES = (
-    "passenger_count",
-    "trip_distance",
+# The amounts that add up to a trip's total.
+CHARGES = (
     "fare_amount",
     "extra",
     "mta_tax",
     "tip_amount",
     "tolls_amount",
     "improvement_surcharge",
-    "total_amount",
     "congestion_surcharge",
     "airport_fee",
 )
+MEASURES = ("passenger_count", "trip_distance", *CHARGES, "total_amount")
+
+_HALF_A_CENT = 0.005
 
 
 def with_pickup_month(trips: DataFrame) -> DataFrame:
@@ -105,6 +108,49 @@ def validate_trips(trips: DataFrame) -> Validated:
     return Validated(drop_copies(accepted), drop_copies(quarantined))
 
 
+def charge_audit(trips: DataFrame) -> DataFrame:
+    """Per monthly file, vendor and finding: n_trips, and the total_gap between totals and charges.
+
+    The finding is the first that fits: ``unusable`` if the total is missing or an amount is not
+    finite; ``balanced``; ``surcharge_left_out`` if the total is short by just the congestion
+    surcharge; ``charge_missing`` if it is higher and a charge is null; else ``unexplained``.
+    """
+    gap = F.col("total_amount") - reduce(operator.add, [F.coalesce(name, F.lit(0.0)) for name in CHARGES])
+    lacks_a_charge = reduce(operator.or_, [F.col(name).isNull() for name in CHARGES])
+    finding = (
+        F.when(~is_finite(gap), "unusable")
+        .when(F.abs(gap) < _HALF_A_CENT, "balanced")
+        .when(F.abs(gap + F.col("congestion_surcharge")) < _HALF_A_CENT, "surcharge_left_out")
+        .when((gap > 0) & lacks_a_charge, "charge_missing")
+        .otherwise("unexplained")
+    )
+    group = ("file_month", "vendor_id", "finding")
+    findings = trips.withColumns({"finding": finding, "gap": F.when(is_finite(gap), F.round(F.abs(gap), 2))})
+    return (
+        drop_copies(findings.select("trip_id", *group, "gap"))
+        .groupBy(*group)
+        .agg(F.count("*").alias("n_trips"), F.sum("gap").alias("total_gap"))
+    )
+
+
+def filing_delays(trips: DataFrame) -> DataFrame:
+    """Per monthly file: its n_trips and their share by months_late, which is null without both dates.
+
+    It shows how many stored months a new file touches. A negative delay is a wrong clock.
+    """
+    filed = F.try_to_date(F.regexp_extract("file_month", r"^[0-9]{4}-[0-9]{2}\z", 0), "yyyy-MM")
+    months_late = 12 * (F.year("filed") - F.col("pickup_year")) + F.month("filed") - F.col("pickup_month")
+    dated = drop_copies(with_pickup_month(trips).select("trip_id", "file_month", *MONTH))
+    # One row per file and pickup month from here on, which bounds the window.
+    return (
+        value_counts(dated, ["file_month", *MONTH], name="n_trips")
+        .withColumn("filed", filed)
+        .groupBy("file_month", months_late.alias("months_late"))
+        .agg(F.sum("n_trips").alias("n_trips"))
+        .withColumn("share", F.col("n_trips") / F.sum("n_trips").over(Window.partitionBy("file_month")))
+    )
+
+
 def monthly_fares(trips: DataFrame, min_fare: float = MIN_FARE) -> DataFrame:
     """Per pickup month: all trips, and the count, sum, mean, exact median and maximum of fares above."""
     fare, n_above = F.col("fare"), F.col("n_above")

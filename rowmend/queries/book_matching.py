@@ -1,4 +1,4 @@
-"""Catalogue entries that mean the same author, work or ISBN."""
+"""Catalogue entries that mean the same author, publisher or work."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,42 +7,30 @@ from rowmend.queries import sql
 from rowmend.sources.tables import load_table
 
 
-def isbn_check_digits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate every ISBN spelling in the catalogue and the ratings, and give valid ones 13 digits."""
-    return book_matching.check_isbns(
-        load_table(spark, data_dir, "raw_books"), load_table(spark, data_dir, "raw_ratings")
-    )
-
-
-ISBN_CHECK_DIGITS_SQL = f"""
-    WITH spellings AS (
-        SELECT isbn, {sql.isbn_key("isbn")} AS isbn_key, '978' || isbn_key[1:9] AS stem,
-               {sql.count_if("is_book")} AS n_book_rows, {sql.count_if("NOT is_book")} AS n_rating_rows
-        FROM (SELECT isbn, true AS is_book FROM raw_books UNION ALL SELECT isbn, false FROM raw_ratings)
-        WHERE isbn IS NOT NULL GROUP BY isbn)
-    SELECT isbn, isbn_key,
-           CASE WHEN NOT regexp_full_match(isbn_key, '[0-9]{{9}}[0-9X]') THEN 'bad_format'
-                WHEN list_sum([(11 - i) * (strpos('0123456789X', isbn_key[i]) - 1) FOR i IN range(1, 11)]) % 11 = 0
-                THEN 'valid' ELSE 'bad_check' END AS status,
-           CASE WHEN status = 'valid' THEN stem || (
-               (1000 - list_sum([(3 - 2 * (i % 2)) * (ascii(stem[i]) - 48) FOR i IN range(1, 13)])) % 10)
-           END AS isbn13,
-           n_book_rows, n_rating_rows
-    FROM spellings"""
+def _name_variants_sql(name: str) -> str:
+    key = sql.collapsed(sql.unquoted(f"replace(lower({name}), '.', '')"))
+    return f"""
+        SELECT {name}, name_key,
+               first_value({name}) OVER (PARTITION BY name_key ORDER BY n_rows DESC, {name}) AS canonical,
+               n_rows, sum(n_rows) OVER (PARTITION BY name_key)::BIGINT AS n_rows_merged
+        FROM (SELECT {name}, {key} AS name_key, count(*) AS n_rows FROM ({sql.repaired_books()}) GROUP BY {name})
+        WHERE name_key <> ''"""
 
 
 def author_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map spellings of an author that differ in case, dots or spacing to the commonest."""
-    return book_matching.author_variants(load_table(spark, data_dir, "raw_books"))
+    return book_matching.name_variants(load_table(spark, data_dir, "raw_books"), "author")
+
+
+AUTHOR_NAME_VARIANTS_SQL = _name_variants_sql("author")
+
+
+def publisher_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map spellings of a publisher that differ in case, dots or spacing to the commonest."""
+    return book_matching.name_variants(load_table(spark, data_dir, "raw_books"), "publisher")
 
 
-AUTHOR_NAME_VARIANTS_SQL = f"""
-    SELECT author, name_key, first_value(author) OVER (PARTITION BY name_key ORDER BY n_rows DESC, author) AS canonical,
-           n_rows, sum(n_rows) OVER (PARTITION BY name_key)::BIGINT AS n_rows_merged
-    FROM (SELECT author, {sql.collapsed(sql.unquoted("replace(lower(author), '.', '')"))} AS name_key,
-                 count(*) AS n_rows
-          FROM ({sql.repaired_books()}) GROUP BY author)
-    WHERE name_key <> ''"""
+PUBLISHER_NAME_VARIANTS_SQL = _name_variants_sql("publisher")
 
 
 def book_edition_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

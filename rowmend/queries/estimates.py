@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rowmend.functions.numbers import is_finite
 from rowmend.models.ages import impute_ages
 from rowmend.models.encoding_rules import catalogue_texts, learn_rules
-from rowmend.models.fares import predict_held_out_fares
+from rowmend.models.fares import fare_outliers, predict_held_out_fares
 from rowmend.models.holdout import is_held_out_pair
 from rowmend.models.recommendations import catalogued_reads, recommend
 from rowmend.models.scores import adjusted_scores, predict_held_out_scores
@@ -77,6 +77,11 @@ def trip_fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_held_out_fares(load_table(spark, data_dir, "taxi_trips"))
 
 
+def trip_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the trips whose recorded fare is far above or below what their tariff, miles and minutes cost."""
+    return fare_outliers(load_table(spark, data_dir, "taxi_trips"))
+
+
 def reader_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group readers into segments by age, country and taste, and describe each segment."""
     return segment_readers(*load_tables(spark, data_dir, "raw_users", "raw_ratings", "raw_books"))

@@ -102,6 +102,39 @@ TRIPS_MISSING_DRIFT_SQL = """
     FROM shares"""
 
 
+def trips_charge_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check per monthly file and vendor whether totals equal the sum of the charges, and why not."""
+    return trips.charge_audit(load_table(spark, data_dir, "taxi_trips"))
+
+
+TRIPS_CHARGE_AUDIT_SQL = f"""
+    SELECT file_month, vendor_id,
+           CASE WHEN gap IS NULL OR NOT isfinite(gap) THEN 'unusable'
+                WHEN abs(gap) < 0.005 THEN 'balanced'
+                WHEN abs(gap + congestion_surcharge) < 0.005 THEN 'surcharge_left_out'
+                WHEN gap > 0 AND {" + ".join(trips.CHARGES)} IS NULL THEN 'charge_missing'
+                ELSE 'unexplained' END AS finding,
+           count(*) AS n_trips, sum(round(abs(gap), 2)) FILTER (WHERE isfinite(gap)) AS total_gap
+    FROM (SELECT *, total_amount - ({" + ".join(f"coalesce({name}, 0)" for name in trips.CHARGES)}) AS gap
+          FROM ({sql.TRIPS}))
+    GROUP BY ALL"""
+
+
+def trips_filing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each monthly file's trips by how many months late they were filed."""
+    return trips.filing_delays(load_table(spark, data_dir, "taxi_trips"))
+
+
+TRIPS_FILING_DELAYS_SQL = f"""
+    SELECT file_month, months_late, count(*) AS n_trips, n_trips / sum(n_trips) OVER (PARTITION BY file_month) AS share
+    FROM (SELECT file_month,
+                 CASE WHEN regexp_full_match(file_month, '[0-9]{{4}}-[0-9]{{2}}')
+                      THEN date_diff('month', tpep_pickup_datetime, try_strptime(file_month, '%Y-%m'))::INTEGER
+                 END AS months_late
+          FROM ({sql.TRIPS}))
+    GROUP BY file_month, months_late"""
+
+
 def trips_monthly_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the fares above 10 for each pickup year and month, with an exact median."""
     return trips.monthly_fares(load_table(spark, data_dir, "taxi_trips"))

@@ -5,6 +5,8 @@ Under the root there is one table per dataset, a ``quarantine`` of malformed rec
 overwrites it, so a batch that runs again after a stop leaves one copy of everything.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from rowmend.sources.files import read_parquet, store_parquet, write_parquet
 from rowmend.sources.scratch import materialize
 from rowmend.sources.storage import exists, join_uri
 from rowmend.sources.tables import DATASETS
+from rowmend.steps import run_steps
 from rowmend.streaming.runner import StreamJob
 
 _LEDGER_SCHEMA = (
@@ -56,11 +59,11 @@ def load_batch(files: DataFrame, batch_id: int, root_uri: str) -> None:
     )
     loaded_ids = store_parquet(entries, folder("ledger")).where("is_loaded").select("file_id")
 
-    write_parquet(misfit_records(inspected.join(loaded_ids, "file_id", "left_semi")), folder("quarantine"))
+    tables = {"quarantine": misfit_records(inspected.join(loaded_ids, "file_id", "left_semi"))}
     for dataset in DATASETS.values():
         records = data_records(finished_files(files, [dataset]).join(loaded_ids, "file_id", "left_semi"))
-        well_formed = records.where(F.array_size("fields") == F.col("width"))
-        write_parquet(text_columns(well_formed, dataset), folder(dataset.name))
+        tables[dataset.name] = text_columns(records.where(F.array_size("fields") == F.col("width")), dataset)
+    run_steps(files.sparkSession, {name: partial(write_parquet, rows, folder(name)) for name, rows in tables.items()})
 
 
 def read_ledger(spark: SparkSession, root_uri: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rowmend.models.ages import impute_ages
 from rowmend.models.encoding_rules import learn_rules
-from rowmend.models.fares import predict_held_out_fares
+from rowmend.models.fares import fare_outliers, predict_held_out_fares
 from rowmend.models.holdout import is_held_out, is_held_out_pair
 from rowmend.models.recommendations import recommend
 from rowmend.models.scores import predict_held_out_scores
@@ -154,6 +154,17 @@ def test_an_absurd_fare_does_not_bend_the_tariff(spark):
     assert max(abs(fare - predicted) for _, fare, predicted in rows_of(result)) < 0.05
 
 
+def test_planted_wrong_fares_are_the_only_outliers(spark):
+    pickup, wrong = datetime(2024, 1, 15), {7: 900.0, 59: 1.0}
+    rows = [
+        trip(at, pickup, wrong.get(at, 3 + 2.5 * (1 + at % 20) + at % 3), miles=1.0 + at % 20, minutes=5 + at % 7)
+        for at in range(200)
+    ]
+    unusable = [trip(300, None, 900.0), trip(301, pickup, float("nan")), trip(302, pickup, 900.0, miles=0.0)]
+    outliers = fare_outliers(frame(spark, rows + rows[:10] + unusable, SCHEMAS["taxi_trips"]))
+    assert_same_rows(outliers.select("trip_id", "fare_amount"), wrong.items())
+
+
 def test_rules_are_learned_from_words_spelled_both_ways(spark):
     # The garbled spellings are made up for the test.
     intact = ["Müller", "über alles", "café", "été", "Peña", "crème brève"]

@@ -104,6 +104,13 @@ def test_book_scores_are_the_same_over_many_batches(spark, tmp_path):
     assert_same_rows(keep_book_scores(arrivals, catalogue, str(tmp_path / "table")).catch_up(), expected)
 
 
+def test_ratings_without_any_catalogue_book_give_no_scores(spark, tmp_path):
+    schema = SCHEMAS["raw_ratings"]
+    arrivals = read_arrivals(spark, write_rows(tmp_path / "inbox" / "one.parquet", [(1, "a", 5)], schema), schema)
+    catalogue = read_parquet(spark, write_rows(tmp_path / "books.parquet", [], BOOKS.schema))
+    assert_same_rows(keep_book_scores(arrivals, catalogue, str(tmp_path / "table")).catch_up(), [])
+
+
 def test_copies_are_thinned_before_they_reach_the_state(spark, tmp_path):
     rows = [(7 if at % 3 else at, None if at % 3 else "own") for at in range(3000)] + [(None, "no key")] * 2
     schema = "key bigint, value string"
