@@ -1,11 +1,12 @@
 """Graph algorithms as repeated joins. Each iteration is stored, so a lost executor costs one at most."""
 
-from itertools import count
+from itertools import count, cycle
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowmend.operators.joins import HotKeys, salted_join
+from rowmend.operators.profiling import value_counts
 from rowmend.sources.scratch import LoopTable, materialize
 
 
@@ -52,18 +53,24 @@ def _relabel(df: DataFrame, name: str, parents: DataFrame, hot: HotKeys | None =
 def bipartite_core(pairs: DataFrame, left: str, right: str, min_degree: int) -> DataFrame:
     """The largest subset of distinct pairs in which every node of both sides has ``min_degree`` pairs.
 
-    Nodes with too few pairs are removed, side after side, until a sweep removes nothing. ``pairs``
-    should be a stored table.
+    The sides take turns to drop their weak nodes, which lowers the degrees of those nodes' partners.
+    Only degrees are rewritten. ``pairs``, which should be a stored table, is just scanned, and not
+    even shuffled in the many late turns that drop few enough nodes to broadcast them.
     """
-    state = LoopTable(pairs.sparkSession, "core")
-    hot = {side: HotKeys(pairs, side) for side in (left, right)}
-    n_pairs = pairs.count()
-    while n_pairs:
-        for side in (left, right):
-            weak = pairs.groupBy(side).count().where(F.col("count") < min_degree).select(side)
-            pairs = salted_join(pairs, weak, [side], "left_anti", hot[side])
-        n_before = n_pairs
-        pairs, n_pairs = state.advance(pairs.select(left, right))
-        if n_pairs == n_before:
+    spark, sides = pairs.sparkSession, (left, right)
+    hot = {side: HotKeys(pairs, side) for side in sides}
+    state, dropped = {side: LoopTable(spark, "degrees") for side in sides}, LoopTable(spark, "dropped")
+    degrees = {side: state[side].advance(value_counts(pairs, [side], name="degree"))[0] for side in sides}
+    is_weak = F.col("degree") < min_degree
+    for turn, (side, other) in enumerate(cycle([sides, sides[::-1]])):
+        weak, n_weak = dropped.advance(degrees[side].where(is_weak).select(side))
+        if n_weak == 0 and turn > 0:
             break
-    return pairs
+        degrees[side] = degrees[side].where(~is_weak)
+        lost = value_counts(salted_join(pairs, weak, [side], "left_semi", hot[side]), [other], name="lost")
+        lowered = (F.col("degree") - F.coalesce("lost", F.lit(0))).alias("degree")
+        degrees[other], _ = state[other].advance(degrees[other].join(lost, other, "left").select(other, lowered))
+
+    for side in sides:
+        pairs = salted_join(pairs, degrees[side].select(side), [side], "left_semi", hot[side])
+    return pairs.select(left, right)

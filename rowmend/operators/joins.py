@@ -4,17 +4,21 @@ Adaptive execution splits a skewed join only if both sides come straight from a
 table that was just aggregated on the join key does not, so hot keys are salted explicitly.
 """
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
+from rowmend.operators.shaping import column
 from rowmend.operators.sketches import frequent_values
 from rowmend.session import fits_broadcast, shuffle_partitions
 
-_MIN_HOT_SHARE = 0.001
-_MAX_SALTS = 4096
+_MIN_HOT_SHARE = 0.0001
+_PIECES_PER_TASK = 8
 _SALTABLE = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -29,11 +33,19 @@ class HotKeys:
         self._df, self._keys = df, keys
 
     @cached_property
-    def hashes(self) -> tuple[int, ...]:
-        """The hashes of the hot keys, of which there are at most 2,000."""
-        min_share = max(0.5 / shuffle_partitions(self._df.sparkSession), _MIN_HOT_SHARE)
+    def by_salts(self) -> dict[int, list[int]]:
+        """The hashes of the hot keys, 20,000 at most, by the number of pieces to cut each key into.
+
+        That number follows the key's share, so all hot keys together get a few dozen salts per task.
+        It is a power of four, which leaves a row only a few sets to look its key up in.
+        """
+        n_tasks = shuffle_partitions(self._df.sparkSession)
+        min_share = max(0.5 / n_tasks, _MIN_HOT_SHARE)
         hashed = self._df.select(F.xxhash64(*self._keys).alias("key"))
-        return tuple(sorted(row.key for row in frequent_values(hashed, "key", min_share).collect()))
+        hashes = defaultdict(list)
+        for key, n_rows, n_total in sorted(frequent_values(hashed, "key", min_share).collect()):
+            hashes[4 ** math.ceil(math.log(_PIECES_PER_TASK * n_tasks * n_rows / n_total, 4))].append(key)
+        return dict(hashes)
 
 
 def salted_join(
@@ -49,16 +61,15 @@ def salted_join(
         raise ValueError(f"a salted join is one of {_SALTABLE}, not {how!r}")
     if [dict(facts.dtypes)[key] for key in keys] != [dict(lookup.dtypes)[key] for key in keys]:
         raise ValueError(f"the keys {list(keys)} must have the same types on both sides")
-    hashes = () if fits_broadcast(lookup) else (hot or HotKeys(facts, *keys)).hashes
-    if not hashes:
+    by_salts = {} if fits_broadcast(lookup) else (hot or HotKeys(facts, *keys)).by_salts
+    if not by_salts:
         return facts.join(lookup, list(keys), how)
 
-    n_salts = min(4 * shuffle_partitions(facts.sparkSession), _MAX_SALTS)
-    is_hot = F.xxhash64(*keys).isin(*hashes)
-    # The partition number separates identical rows. Unlike a random number, it is the same when a
-    # lost task runs again.
-    salt = F.pmod(F.hash(F.spark_partition_id(), "*"), n_salts)
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))
-    spread = facts.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
-    copied = lookup.withColumn("_salt", F.explode(every_salt))
+    n_salts = F.coalesce(*[F.when(F.xxhash64(*keys).isin(hashes), n) for n, hashes in by_salts.items()], F.lit(1))
+    # A row must get the same salt when a lost task runs again. That rules out random numbers, and
+    # floats, which may be sums in another order. The partition number separates identical rows.
+    exact = [column(field.name) for field in facts.schema if isinstance(field.dataType, (StringType, IntegralType))]
+    salt = F.pmod(F.hash(F.spark_partition_id(), *exact), n_salts)
+    spread = facts.withColumn("_salt", F.when(n_salts > 1, salt).otherwise(0))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")

@@ -1,6 +1,6 @@
 """Checking ISBNs, and repairing those of the catalogue and the ratings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowmend.functions.isbn import is_valid_isbn, isbn_in_url, isbn_key, isbn_status, restore_zeros, to_isbn13
@@ -37,17 +37,18 @@ def repair_isbns(raw_books: DataFrame) -> DataFrame:
     none does, both columns are null.
     """
     isbn = F.col("isbn")
-    candidates = {
-        "as_given": isbn,
-        "tidied": isbn_key(isbn),
-        "from_cover": isbn_in_url(F.coalesce("image_url_s", "image_url_m", "image_url_l")),
-        "padded": restore_zeros(isbn_key(isbn)),
-    }
-    passing = [
-        F.when(is_valid_isbn(candidate), F.struct(candidate.alias("valid_isbn"), F.lit(method).alias("method")))
-        for method, candidate in candidates.items()
-    ]
-    return raw_books.withColumn("_found", F.coalesce(*passing)).select(*raw_books.columns, "_found.*")
+    repairs = F.array(
+        _candidate(isbn_key(isbn), "tidied"),
+        _candidate(isbn_in_url(F.coalesce("image_url_s", "image_url_m", "image_url_l")), "from_cover"),
+        _candidate(restore_zeros(isbn_key(isbn)), "padded"),
+    )
+    repaired = F.get(F.filter(repairs, lambda candidate: is_valid_isbn(candidate["valid_isbn"])), 0)
+    found = F.when(is_valid_isbn(isbn), _candidate(isbn, "as_given")).otherwise(repaired)
+    return raw_books.withColumn("_found", found).select(*raw_books.columns, "_found.*")
+
+
+def _candidate(isbn: Column, method: str) -> Column:
+    return F.struct(isbn.alias("valid_isbn"), F.lit(method).alias("method"))
 
 
 def relink_ratings(ratings: DataFrame, raw_books: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ from rowmend.operators.joins import salted_join
 from rowmend.operators.profiling import total_where
 from rowmend.plans.deliveries import data_records, finished_files, inspect_files, misfit_records, text_columns
 from rowmend.sources.files import read_parquet, store_parquet, write_parquet
-from rowmend.sources.scratch import materialize
 from rowmend.sources.storage import exists, join_uri
 from rowmend.sources.tables import DATASETS
 from rowmend.steps import run_steps
@@ -42,28 +41,37 @@ def load_batch(files: DataFrame, batch_id: int, root_uri: str) -> None:
     def folder(table: str) -> str:
         return join_uri(root_uri, table, f"batch={batch_id}")
 
-    inspected = materialize(inspect_files(files), "inspected-files")
-    earlier = read_ledger(files.sparkSession, root_uri).where(F.col("is_loaded") & (F.col("batch") < batch_id))
+    spark = files.sparkSession
+    earlier = read_ledger(spark, root_uri).where(F.col("is_loaded") & (F.col("batch") < batch_id))
+    # Cached rather than stored, so that a stream that runs for months leaves no scratch tables.
+    inspected = inspect_files(files).persist()
+    try:
+        ledger = store_parquet(_ledger_entries(inspected, earlier), folder("ledger"))
+        loaded_ids = ledger.where("is_loaded").select("file_id")
+        tables = {"quarantine": misfit_records(inspected.join(loaded_ids, "file_id", "left_semi"))}
+        for dataset in DATASETS.values():
+            records = data_records(finished_files(files, [dataset]).join(loaded_ids, "file_id", "left_semi"))
+            tables[dataset.name] = text_columns(records.where(F.array_size("fields") == F.col("width")), dataset)
+        run_steps(spark, {name: partial(write_parquet, rows, folder(name)) for name, rows in tables.items()})
+    finally:
+        inspected.unpersist()
+
+
+def _ledger_entries(inspected: DataFrame, earlier: DataFrame) -> DataFrame:
+    """One row per file. Of those with the same new content, the one with the lowest id is loaded."""
     firsts = (
         inspected.groupBy(*_CONTENT)
         .agg(F.min("file_id").alias("first_file_id"))
         .join(earlier, _CONTENT, "left_anti")
     )
     n_malformed = F.array_size("misfits").cast("bigint")
-    entries = salted_join(inspected, firsts, _CONTENT, "left").select(
+    return salted_join(inspected, firsts, _CONTENT, "left").select(
         "file_id",
         *_CONTENT,
         F.col("file_id").eqNullSafe(F.col("first_file_id")).alias("is_loaded"),
         (F.col("n_records") - n_malformed).alias("n_records"),
         n_malformed.alias("n_malformed"),
     )
-    loaded_ids = store_parquet(entries, folder("ledger")).where("is_loaded").select("file_id")
-
-    tables = {"quarantine": misfit_records(inspected.join(loaded_ids, "file_id", "left_semi"))}
-    for dataset in DATASETS.values():
-        records = data_records(finished_files(files, [dataset]).join(loaded_ids, "file_id", "left_semi"))
-        tables[dataset.name] = text_columns(records.where(F.array_size("fields") == F.col("width")), dataset)
-    run_steps(files.sparkSession, {name: partial(write_parquet, rows, folder(name)) for name, rows in tables.items()})
 
 
 def read_ledger(spark: SparkSession, root_uri: str) -> DataFrame:

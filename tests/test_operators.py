@@ -14,7 +14,7 @@ from rowmend.operators import profiling, ranking, shaping
 from rowmend.operators.cooccurrence import shared_owner_neighbours
 from rowmend.operators.graphs import connected_components
 from rowmend.operators.history import validity_periods
-from rowmend.operators.joins import salted_join
+from rowmend.operators.joins import HotKeys, salted_join
 from rowmend.operators.pairs import candidate_pairs
 from tests.support import assert_same_rows, frame, plan_of, rows_of, session_settings
 
@@ -58,6 +58,16 @@ def test_a_salted_join_spreads_a_hot_key_over_the_tasks(spark, no_broadcasts):
     assert max(task["count"] for task in tasks) < 0.2 * 30_000
 
 
+def test_hotter_keys_get_more_salts(spark):
+    number = F.col("id")
+    key = F.when(number % 3 == 0, -1).when(number % 50 == 1, -2).otherwise(number)
+    facts = spark.range(30_000).select(key.alias("key"))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        by_salts = HotKeys(facts, "key").by_salts
+    hottest, warm = (row[0] for row in spark.range(-1, -3, -1).select(F.xxhash64("id")).collect())
+    assert by_salts == {1024: [hottest], 64: [warm]}
+
+
 def test_a_small_lookup_is_joined_without_salt(spark):
     joined = salted_join(spark.range(1000).withColumn("id", F.lit(1).cast("bigint")), spark.range(5), ["id"])
     assert "_salt" not in plan_of(joined) and joined.count() == 1000

@@ -1,22 +1,47 @@
 """Every query that has a SQL statement gives exactly its rows, on the sample tables plus odd rows."""
 
 import inspect
+import re
 
 import pytest
 
 from rowmend.queries import all_queries, sql_of
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of
 
 QUERIES = all_queries()
 
 
 @pytest.mark.parametrize("name", sorted(name for name, query in QUERIES.items() if sql_of(query)))
 def test_query_matches_its_sql(spark, odd_dir, odd_sql, name):
-    result, expected = QUERIES[name](spark, odd_dir).toArrow(), odd_sql(sql_of(QUERIES[name]))
+    table = QUERIES[name](spark, odd_dir)
+    result, expected = table.toArrow(), odd_sql(sql_of(QUERIES[name]))
     assert result.column_names == expected.column_names
     assert result.schema.types == expected.schema.types
     assert expected.num_rows > 0
     assert_same_rows(result, expected)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(table))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "author_name_variants",
+        "author_ratings",
+        "book_edition_clusters",
+        "books_catalog_upsert",
+        "books_liked_together",
+        "books_update_diff",
+        "city_spelling_variants",
+        "csv_file_audit",
+        "ratings_enriched_export",
+        "ratings_isbn_relink",
+        "ratings_orphan_audit",
+        "top_books_per_country",
+        "users_country_backfill",
+    ],
+)
+def test_joins_give_the_same_rows_when_nothing_fits_a_broadcast(spark, odd_dir, odd_sql, no_broadcasts, name):
+    assert_same_rows(QUERIES[name](spark, odd_dir), odd_sql(sql_of(QUERIES[name])))
 
 
 @pytest.mark.parametrize(

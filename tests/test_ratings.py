@@ -45,7 +45,7 @@ def test_active_core_against_peeling_by_hand(spark, tmp_path, no_broadcasts):
     chance = random.Random(3)
     pairs = {(chance.randrange(40), f"b{chance.randrange(40)}") for _ in range(100)}
     pairs |= {(user, "bestseller") for user in range(60)}
-    # A chain that unravels from its loose end, one link per sweep.
+    # A chain that unravels from its loose end, one link per turn.
     pairs |= {(100 + at, f"chain{at + step}") for at in range(3) for step in (0, 1)} | {(0, "chain0")}
     rows = [(*pair, chance.randint(0, 10)) for pair in [*sorted(pairs), *sorted(pairs)[:20]]]
     rows += [(None, "b1", 5), (1, None, 5), (1, "chain3", 11), (2, "chain3", None)]
