@@ -83,8 +83,7 @@ def _trips_by_month(spark: SparkSession, args: Namespace) -> None:
 
 def _trips_load(spark: SparkSession, args: Namespace) -> None:
     """Add whole monthly trip files to a table that is stored by pickup month."""
-    require_separate(spark, args.input, args.output)
-    trips.load_monthly_files(read_parquet(spark, args.input), args.output)
+    trips.load_monthly_files(_parquet_source(spark, args), args.output)
 
 
 def _book_reports(spark: SparkSession, args: Namespace) -> None:
@@ -92,6 +91,24 @@ def _book_reports(spark: SparkSession, args: Namespace) -> None:
     books.write_reports(_source(spark, args), args.output, args.after_year)
 
 
+def _books_dedupe(spark: SparkSession, args: Namespace) -> None:
+    """Export the best catalogue row of each ISBN as Parquet."""
+    books.export_deduplicated(_source(spark, args), args.output)
+
+
+def _books_merge(spark: SparkSession, args: Namespace) -> None:
+    """Merge a batch of catalogue updates into a stored catalogue, which --base fills the first time."""
+    require_separate(spark, args.base, args.output)
+    catalogue = books.catalogue_table(landing.read_source(spark, args.base), args.output)
+    books.merge_updates(catalogue, _parquet_source(spark, args))
+
+
+def _audit_files(spark: SparkSession, args: Namespace) -> None:
+    """Check landed CSV files for repeats and for short and long records, which are quarantined."""
+    require_separate(spark, args.input, args.output, args.quarantine)
+    write_parquet(quarantine.audit_deliveries(read_parquet(spark, args.input), args.quarantine), args.output)
+
+
 def _validate(spark: SparkSession, args: Namespace) -> None:
     """Split books or trips into accepted and quarantined rows."""
     quarantine.write_validated(_VALIDATORS[args.dataset](_source(spark, args)), args.output, args.strict)
@@ -141,6 +158,11 @@ def _source(spark: SparkSession, args: Namespace) -> DataFrame:
     return landing.read_source(spark, args.input)
 
 
+def _parquet_source(spark: SparkSession, args: Namespace) -> DataFrame:
+    require_separate(spark, args.input, args.output)
+    return read_parquet(spark, args.input)
+
+
 def _pair(text: str) -> tuple[str, str]:
     name, separator, value = text.partition("=")
     if not name or not separator:
@@ -180,6 +202,9 @@ def _parser() -> argparse.ArgumentParser:
     sample.add_argument("--order-by", nargs="+", metavar="COLUMN", help="take the first rows in this order")
     command(_trips_load, "input", "output")
     command(_book_reports, "input", "output").add_argument("--after-year", type=int, default=2000)
+    command(_books_dedupe, "input", "output")
+    command(_books_merge, "base", "input", "output")
+    command(_audit_files, "input", "output", "quarantine")
     command(_convert, "input", "output")
 
     validate = command(_validate, "input", "output")

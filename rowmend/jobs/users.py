@@ -22,10 +22,12 @@ def export_clean_users(
     """Read the reader CSV, split the location and overwrite ``output_uri`` with fully quoted CSV.
 
     The whole percentage of nulls in each input column is counted while the export is written. With
-    ``profile`` the report also has preview rows from before and after the cleaning.
+    ``profile`` the report also has preview rows from before and after the cleaning. A value that
+    does not fit its type becomes null; if ``strict``, it fails the job, as does a short record.
     """
     require_separate(spark, input_uri, output_uri)
-    raw = rename_users(read_csv(spark, input_uri, USERS.csv_schema, multiline))
+    mode = "FAILFAST" if strict else "PERMISSIVE"
+    raw = rename_users(read_csv(spark, input_uri, USERS.csv_schema, multiline, mode=mode))
     counts = Observation()
     nulls = [F.count_if(F.col(name).isNull()).alias(name) for name in raw.columns]
     observed = raw.observe(counts, F.count("*").alias("n_rows"), *nulls)

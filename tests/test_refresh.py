@@ -1,10 +1,14 @@
 """Landing, the whole refresh, and the command line."""
 
+from datetime import datetime
+
 import pytest
 
 from rowmend import cli
+from rowmend.jobs.books import catalogue_table
 from rowmend.jobs.landing import land_tables, read_landed
 from rowmend.jobs.refresh import refresh_dataset
+from rowmend.sources.files import read_parquet
 from rowmend.sources.tables import BOOKS, DATASETS, SCHEMAS, USERS, table_uri
 from rowmend.steps import StepFailed, run_steps
 from tests import odd_rows
@@ -77,6 +81,30 @@ def test_queries_and_streams_run_by_name(spark, sample_dir, tmp_path, capsys):
     assert "books_clean_export" in capsys.readouterr().out
 
 
+def test_catalogue_commands_merge_batches_and_drop_repeated_isbns(spark, tmp_path):
+    rows = [odd_rows.book("1", "Old"), odd_rows.book("1-", "Older", None), odd_rows.book("2", "Kept")]
+    base = write_rows(tmp_path / "base.parquet", rows, BOOKS.schema)
+    for day in (2, 1):
+        update = (day, datetime(2024, 1, day), *odd_rows.book("1", f"Day {day}"))
+        batch = write_rows(tmp_path / f"day-{day}.parquet", [update], SCHEMAS["book_updates"])
+        assert cli.main(["books-merge", "--base", base, "--input", batch, "--output", f"{tmp_path}/merged"]) == 0
+    merged = catalogue_table(read_parquet(spark, base), f"{tmp_path}/merged").read()
+    assert_same_rows(merged.select("isbn", "book_title"), [("1", "Day 2"), ("1-", "Older"), ("2", "Kept")])
+
+    assert cli.main(["books-dedupe", "--input", base, "--output", f"{tmp_path}/unique"]) == 0
+    assert_same_rows(read_parquet(spark, tmp_path / "unique").select("book_title", "n_rows"), [("Old", 2), ("Kept", 1)])
+
+
+def test_the_file_audit_stores_its_report_and_the_short_record(spark, tmp_path):
+    # The short record is made up for the test.
+    files = [(at, "Users.csv", datetime(2024, 1, 1), "User-ID,Location,Age\n1,a,2\n2,short") for at in (1, 2)]
+    landed = write_rows(tmp_path / "landed.parquet", files, SCHEMAS["landed_files"])
+    outputs = ["--output", f"{tmp_path}/audit", "--quarantine", f"{tmp_path}/short"]
+    assert cli.main(["audit-files", "--input", landed, *outputs]) == 0
+    assert_same_rows(read_parquet(spark, tmp_path / "audit"), [(at, "Users.csv", 2, 1, 0, 1) for at in (1, 2)])
+    assert_same_rows(read_parquet(spark, tmp_path / "short").select("record"), [("2,short",)] * 2)
+
+
 def test_a_failed_command_says_why_and_exits_with_one(spark, sources, tmp_path, capsys):
     assert cli.main(["validate", "books", "--strict", "--input", sources["books"], "--output", f"{tmp_path}/out"]) == 1
     assert "failed validation" in capsys.readouterr().err

@@ -56,6 +56,14 @@ def test_swapped_columns_fail_the_job(spark, tmp_path):
         export_clean_users(spark, swapped, str(tmp_path / "clean"))
 
 
+def test_an_age_in_words_is_null_unless_strict(spark, tmp_path):
+    source = tmp_path / "Users.csv"
+    source.write_text("User-ID,Location,Age\n1,leeds,forty\n")
+    assert export_clean_users(spark, str(source), str(tmp_path / "lenient")).table.first().age is None
+    with pytest.raises(Exception, match="forty"):
+        export_clean_users(spark, str(source), str(tmp_path / "strict"), strict=True)
+
+
 def test_strict_cleaning_fails_on_an_age_beyond_int(spark):
     with pytest.raises(PySparkException, match="not a 32-bit integer"):
         clean_users(frame(spark, [(1, "x", 3e9)], USERS.schema), strict=True).collect()
