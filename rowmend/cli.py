@@ -7,6 +7,7 @@ import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from rowmend.functions.mojibake import DEFAULT_RULES, UNSHADOWED_RULES
@@ -262,7 +263,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         args.run(build_session(f"rowmend {args.command}", args.master, session_settings(args)), args)
-    except (StepFailed, ValueError) as error:
+    except (AnalysisException, StepFailed, ValueError) as error:
         cause = f": {error.__cause__}" if error.__cause__ else ""
         print(f"rowmend {args.command}: {error}{cause}", file=sys.stderr)
         return 1

@@ -11,6 +11,8 @@ from rowmend.operators.joins import HotKeys, salted_join
 from rowmend.plans.ratings import MAX_SCORE, MIN_SCORE, votes
 from rowmend.sources.scratch import materialize
 
+_SWEEPS_PER_PLAN = 4
+
 
 class Biases(NamedTuple):
     """``books`` has isbn, bias, n_votes and mean_score; ``readers`` has the same per user_id."""
@@ -34,8 +36,9 @@ class Biases(NamedTuple):
 def fit_biases(cast: DataFrame, sweeps: int, book_damping: float, reader_damping: float) -> Biases:
     """Fit by turns, books first, from zero. Damping acts as that many votes without any bias.
 
-    ``cast`` should be a stored table of votes, as every sweep reads it. All sweeps form one plan,
-    in which Spark shuffles the votes once per side and reuses that in each later sweep.
+    ``cast`` should be a stored table of votes, as every sweep reads it. A few sweeps form one plan,
+    in which Spark shuffles the votes once per side and reuses that. The readers' biases are then
+    stored, which keeps plans short and bounds the work that a lost executor makes Spark repeat.
     """
     if sweeps < 1:
         raise ValueError("at least one sweep is needed")
@@ -54,7 +57,9 @@ def fit_biases(cast: DataFrame, sweeps: int, book_damping: float, reader_damping
         )
 
     readers = None
-    for _ in range(sweeps):
+    for sweep in range(sweeps):
+        if sweep and sweep % _SWEEPS_PER_PLAN == 0:
+            readers = materialize(readers.select("user_id", "bias"), "reader-biases")
         books = refit("isbn", book_damping, "user_id", readers)
         readers = refit("user_id", reader_damping, "isbn", books)
     return Biases(mean, books, readers, hot)

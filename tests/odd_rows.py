@@ -119,7 +119,10 @@ _FILES = [
     ("Users.csv", _USERS_HEADER),
     ("Ratings.csv", _USERS_HEADER),
     ("Users.csv", ""),
-    ("Users.csv", f'\r\n{_USERS_HEADER}\r\n\r\n+1,"a,\r\n\r\n""b""",1e2\r\n"2","",NaN\r\n,,\r\n3,x\r\n4,x,5,\r\n 5,x,1'),
+    (
+        "Users.csv",
+        f'\r\n{_USERS_HEADER}\r\n\r\n+1,"a,\r\n\r\n""b""",1e2\r\n"2","",NaN\r\n,,\r\n3,x\r\n4,x,5,\r\n 5,x,1',
+    ),
     ("Users.csv", f'{_USERS_HEADER}\n9223372036854775808,x,1\n-9223372036854775808, x\\,5.\n6,x,.5\n""\n \n'),
     ("Books.csv", f'{_BOOKS_HEADER}\n007,"{_MANY_LINES}",a\\,"",,,,\n1\n1,2,3,4,5,6,7,8,9\n'),
     ("Books.csv.tmp", f'{_BOOKS_HEADER}\n1,"cut off'),

@@ -108,6 +108,8 @@ def test_the_file_audit_stores_its_report_and_the_short_record(spark, tmp_path):
 def test_a_failed_command_says_why_and_exits_with_one(spark, sources, tmp_path, capsys):
     assert cli.main(["validate", "books", "--strict", "--input", sources["books"], "--output", f"{tmp_path}/out"]) == 1
     assert "failed validation" in capsys.readouterr().err
+    assert cli.main(["books", "--input", f"{tmp_path}/absent.csv", "--output", f"{tmp_path}/out"]) == 1
+    assert "absent.csv" in capsys.readouterr().err
 
 
 def test_a_bucket_uri_brings_its_storage_settings():
