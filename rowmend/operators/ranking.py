@@ -19,6 +19,17 @@ def top_per_group(
     return ranked.where(F.col(rank) <= k)
 
 
+def top_distinct_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
+    """``top_per_group`` of the distinct rows. Only copies of a row may tie in ``order``.
+
+    Dropping copies first would shuffle the whole table. Instead each task keeps its own first k
+    different rows of a group, and only these shortlists are shuffled and rid of their copies.
+    """
+    in_task = Window.partitionBy("_task", *keys).orderBy(*order)
+    ranked = df.withColumn("_task", F.spark_partition_id()).withColumn("_rank", F.dense_rank().over(in_task))
+    return top_per_group(ranked.where(F.col("_rank") <= k).drop("_task", "_rank").distinct(), keys, order, k)
+
+
 def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each group."""
     return top_per_group(df, keys, order, 1, "_rank").drop("_rank")

@@ -15,7 +15,7 @@ from rowmend.functions.numbers import is_finite, magnitude_band
 from rowmend.functions.times import hour_start, month_label
 from rowmend.operators.copies import first_arrivals
 from rowmend.operators.profiling import total_where, value_counts
-from rowmend.operators.ranking import median_of_running_total, running_total, top_per_group
+from rowmend.operators.ranking import median_of_running_total, running_total, top_distinct_per_group, top_per_group
 from rowmend.operators.shaping import first_rows
 from rowmend.operators.validation import Validated, validate
 
@@ -180,8 +180,8 @@ def top_fares_per_zone(trips: DataFrame, min_fare: float = MIN_FARE, k: int = 10
     """The ``k`` highest fares of each pickup zone and month."""
     group = ("pu_location_id", *MONTH)
     fares = real_fares_above(trips, min_fare).dropna(subset=[PICKUP, "pu_location_id"])
-    fares = drop_copies(fares.select(*group, "trip_id", "fare_amount"))
-    top = top_per_group(fares, group, [F.desc("fare_amount"), "trip_id"], k)
+    order = [F.desc("fare_amount"), "trip_id"]
+    top = top_distinct_per_group(fares.select(*group, "trip_id", "fare_amount"), group, order, k)
     return top.select(*group, "rank", "trip_id", "fare_amount")
 
 

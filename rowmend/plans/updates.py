@@ -50,11 +50,17 @@ def update_diff(raw_books: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def location_history(raw_users: DataFrame, updates: DataFrame) -> DataFrame:
-    """Each reader's locations as numbered validity periods, starting from the stored row."""
+    """Each reader's locations as numbered validity periods, starting from the stored row.
+
+    Most readers have no update and thus one period, so only the others go through the windows.
+    """
     moment = ["user_id", "changed_at"]
-    changes = first_per_group(updates.dropna(subset=moment), moment, [F.desc("update_id")])
-    records = stack([raw_users.select("user_id", "location"), changes.select(*moment, "location")])
-    return validity_periods(records, "user_id", "changed_at", "location")
+    dated, stored = updates.dropna(subset=moment), raw_users.select("user_id", "location")
+    changes = first_per_group(dated, moment, [F.desc("update_id")]).select(*moment, "location")
+    updated = dated.select("user_id").distinct()
+    records = stack([stored.join(updated, "user_id", "left_semi"), changes])
+    untouched = stored.join(updated, "user_id", "left_anti").withColumn("version", F.lit(1))
+    return stack([validity_periods(records, "user_id", "changed_at", "location"), untouched])
 
 
 def daily_quality(book_updates: DataFrame) -> DataFrame:

@@ -73,6 +73,13 @@ def test_a_small_lookup_is_joined_without_salt(spark):
     assert "_salt" not in plan_of(joined) and joined.count() == 1000
 
 
+def test_copies_in_many_tasks_take_one_place_in_a_ranking(spark):
+    rows = [("a", 9)] * 200 + [("a", value) for value in range(9)] * 2 + [(None, 1), (None, 1), ("b", None)]
+    table = frame(spark, rows, "key string, value int").repartition(5)
+    top = ranking.top_distinct_per_group(table, ["key"], [F.desc("value")], 3)
+    assert_same_rows(top, [("a", 9, 1), ("a", 8, 2), ("a", 7, 3), (None, 1, 1), ("b", None, 1)])
+
+
 def test_medians_from_running_totals_are_exact(spark, no_broadcasts):
     chance = random.Random(2)
     groups = {"hot": 1001, "even": 10, None: 4, "one": 1}
@@ -121,12 +128,12 @@ def test_neighbours_are_exact_however_heavy_owners_are_treated(spark, options):
     assert_same_rows(shared_owner_neighbours(frame(spark, links, "owner int, item string"), 3, **options), expected)
 
 
-def test_validity_periods_join_runs_across_hours(spark):
+def test_validity_periods_join_runs_across_minutes(spark):
     chance = random.Random(5)
     records, expected = [], []
     for key, n_records in enumerate([400, 30, 5, 1, 1]):
-        minutes = sorted(chance.sample(range(3000), n_records))
-        times = [datetime(2024, 1, 1) + timedelta(minutes=minute) for minute in minutes]
+        seconds = sorted(chance.sample(range(3000), n_records))
+        times = [datetime(2023, 12, 31, 23, 30) + timedelta(seconds=second) for second in seconds]
         log = list(zip([None] * (key % 2) + times, chance.choices(["a", "b", None], [8, 1, 1], k=n_records + 1)))
         records += [(key, *record) for record in log]
         starts = [next(run) for _, run in groupby(log, key=lambda record: record[1])]
