@@ -32,7 +32,8 @@ def export_sample(
     # A limit may pick other rows each time it runs. Fetching them once makes the preview, the file
     # and the result agree, and stops the scan as soon as there are enough.
     rows = chosen.collect()
-    sample = spark.createDataFrame(rows, chosen.schema)
+    # Left to itself, Spark would spread these few rows over one task per core of the cluster.
+    sample = spark.createDataFrame(spark.sparkContext.parallelize(rows, 1), chosen.schema)
     write_csv(sample, output_uri, files=1)
     return finish("trips sample", sample, {"preview": [row.asDict() for row in rows]})
 

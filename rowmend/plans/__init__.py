@@ -1,5 +1,5 @@
 """What to compute for each dataset, as functions from DataFrames to DataFrames.
 
 Plans open no input and write no output. Those that join on a key that may be hot scan it once to
-find out, and iterative ones keep their state in the session's shared folder.
+find out, and those that iterate or use a table twice store it in the session's shared folder.
 """

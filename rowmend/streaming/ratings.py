@@ -12,7 +12,7 @@ from rowmend.sources.keyed_table import KeyedTable
 from rowmend.streaming.runner import StreamJob
 
 _TOTALS = ("n_readers", "n_votes", "points")
-_SCHEMA = "isbn string, n_readers bigint, n_votes bigint, points bigint, batch_id bigint"
+_SCHEMA = "isbn string, n_readers bigint, n_votes bigint, points bigint, mean_score double, batch_id bigint"
 
 
 def keep_book_scores(ratings: DataFrame, raw_books: DataFrame, table_uri: str) -> StreamJob:
@@ -26,12 +26,8 @@ def keep_book_scores(ratings: DataFrame, raw_books: DataFrame, table_uri: str) -
         per_book = gains.groupBy("isbn").agg(*[F.sum(name).alias(f"more_{name}") for name in _TOTALS])
         table.merge(_add_gains(per_book.join(catalogued, "isbn", "left_semi"), table.read(), batch_id))
 
-    def scores() -> DataFrame:
-        mean_score = F.try_divide("points", "n_votes").alias("mean_score")
-        return table.read().select("isbn", "n_readers", "n_votes", mean_score)
-
     writer = _gains(rated_from(ratings, 0)).writeStream.outputMode("update").foreachBatch(add_batch)
-    return StreamJob(spark, writer, table_uri, scores)
+    return StreamJob(spark, writer, table_uri, lambda: table.read().drop("points", "batch_id"))
 
 
 def _gains(ratings: DataFrame) -> DataFrame:
@@ -61,4 +57,5 @@ def _add_gains(gains: DataFrame, totals: DataFrame, batch_id: int) -> DataFrame:
         gains.join(totals, "isbn", "left")
         .where(~F.col("batch_id").eqNullSafe(batch_id))
         .select("isbn", *sums, F.lit(batch_id).cast("bigint").alias("batch_id"))
+        .withColumn("mean_score", F.try_divide("points", "n_votes"))
     )
