@@ -5,7 +5,15 @@ from datetime import datetime
 
 from rowmend.jobs.quarantine import write_validated
 from rowmend.jobs.trips import export_by_month, export_sample, export_top_fares, load_monthly_files
-from rowmend.plans.trips import MONTH, highest_fares, monthly_sample, sample_trips, validate_trips
+from rowmend.plans.trips import (
+    MONTH,
+    charge_audit,
+    filing_delays,
+    highest_fares,
+    monthly_sample,
+    sample_trips,
+    validate_trips,
+)
 from rowmend.sources.tables import SCHEMAS
 from tests import odd_rows
 from tests.odd_rows import INF, NAN, trip
@@ -93,3 +101,29 @@ def test_the_monthly_sample_is_fair_and_ignores_input_order(spark):
     assert 70 <= sum(trip_id < 1000 for trip_id in drawn) <= 130
     random.Random(0).shuffle(rows)
     assert sorted(rows_of(monthly_sample(frame(spark, rows, SCHEMA).repartition(3)))) == sample
+
+
+def test_a_total_that_does_not_add_up_gets_its_cause(spark):
+    def billed(trip_id, total, congestion):
+        return (*trip(trip_id, None)[:12], 20.0, 0.0, 0.5, 0.0, 0.0, 1.0, total, congestion, 0.0)
+
+    bills = [(24.0, 2.5), (21.5, None), (21.5, 2.5), (24.0, None), (30.0, 2.5), (None, 2.5), (NAN, 2.5)]
+    rows = [billed(at, *bill) for at, bill in enumerate(bills)]
+    audit = charge_audit(frame(spark, rows * 2, SCHEMA))
+    assert_same_rows(
+        audit.select("finding", "n_trips", "total_gap"),
+        [
+            ("balanced", 2, 0.0),
+            ("surcharge_left_out", 1, 2.5),
+            ("charge_missing", 1, 2.5),
+            ("unexplained", 1, 6.0),
+            ("unusable", 2, None),
+        ],
+    )
+
+
+def test_filing_delays_count_calendar_months(spark):
+    pickups = [datetime(2024, 1, 31), datetime(2023, 12, 31, 23, 59), datetime(2025, 1, 1), None]
+    rows = [trip(at, pickup) for at, pickup in enumerate(pickups)] + [trip(9, pickups[0], month="January")]
+    delays = filing_delays(frame(spark, rows + rows[:1], SCHEMA))
+    assert_same_rows(delays, [*[("2024-01", late, 1, 0.25) for late in (0, 1, -12, None)], ("January", None, 1, 1.0)])
