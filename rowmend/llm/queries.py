@@ -7,7 +7,7 @@ state a result, the constant after the function states it for DuckDB, and the te
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowmend.llm import exact_dedup, language, mixing, tokenizing
+from rowmend.llm import exact_dedup, language, mixing, near_dedup, neighbours, quality, tokenizing
 from rowmend.llm.vocabulary import load_vocabulary
 from rowmend.sources.files import read_parquet
 from rowmend.sources.tables import table_uri
@@ -33,6 +33,14 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language.identify_language(docs.select("doc_id", "held_out", "text"), model).drop("text")
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score, by a model that never sees the labels of the held-out fifth."""
+    docs = load(spark, data_dir, "documents").select("doc_id", in_fold(0, 5).alias("held_out"), "text")
+    labels = load(spark, data_dir, "labels").select("doc_id", "quality")
+    model = quality.fit_quality(docs.where(~F.col("held_out")).join(labels, "doc_id"))
+    return quality.score_quality(docs, model).select("doc_id", "held_out", "score", "predicted", "margin")
+
+
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the one that stays of those equal to it but for ASCII case."""
     return exact_dedup.exact_duplicates(load(spark, data_dir, "documents"))
@@ -55,6 +63,31 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.mix_counts(docs, mixing.rotating_weights(docs, SOURCE_WEIGHTS))
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector, the 20 other vectors with the largest inner product."""
+    vectors = load(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
+
+
+EMBEDDING_NEIGHBOURS_SQL = """
+WITH usable AS (
+    SELECT vec_id, embedding::DOUBLE[] AS v FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+      AND len(list_filter(embedding, lambda x: x <> 0)) > 0
+), scored AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.v, c.v) AS score
+    FROM usable q JOIN usable c ON len(q.v) = len(c.v) AND q.vec_id <> c.vec_id WHERE q.vec_id % 20 = 0
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INTEGER AS rank, vec_id, score
+FROM scored QUALIFY rank <= 20
+"""
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with its class of near copies: five-word shingles, a similarity of 0.8 or more."""
+    return near_dedup.near_duplicates(load(spark, data_dir, "documents"))
+
+
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text."""
     docs = load(spark, data_dir, "documents").select("doc_id", "text")
