@@ -7,7 +7,7 @@ state a result, the constant after the function states it for DuckDB, and the te
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowmend.llm import exact_dedup, language, mixing, near_dedup, neighbours, quality, tokenizing
+from rowmend.llm import exact_dedup, language, line_dedup, mixing, near_dedup, neighbours, quality, repeats, tokenizing
 from rowmend.llm.vocabulary import load_vocabulary
 from rowmend.sources.files import read_parquet
 from rowmend.sources.tables import table_uri
@@ -41,6 +41,23 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.score_quality(docs, model).select("doc_id", "held_out", "score", "predicted", "margin")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 100-byte strings that occurred earlier."""
+    return repeats.remove_repeats(load(spark, data_dir, "documents"), min_length=100).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that equal an earlier line, or differ from one in a single word."""
+    cleaned = line_dedup.remove_repeated_lines(load(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_lines", F.size("removed").alias("n_removed"), "removed", "text")
+
+
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the one that stays of those equal to it but for ASCII case."""
     return exact_dedup.exact_duplicates(load(spark, data_dir, "documents"))
