@@ -1,30 +1,25 @@
 """Finding nearly equal strings without comparing every two of them."""
 
-import math
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowmend.functions.numbers import clip
 from rowmend.functions.text import trigrams
 from rowmend.operators.joins import salted_join
 from rowmend.operators.pairs import candidate_pairs
+from rowmend.operators.profiling import value_counts
+from rowmend.sources.scratch import materialize
 
-_SMALL_GROUP = 32
-_MISS_RATE = 0.002
+# Keeps a similarity that equals the threshold on the right side of rounding.
+_SLACK = 1e-9
 
 
 def similar_texts(texts: DataFrame, threshold: float) -> DataFrame:
-    """For a stored table of distinct rows (group, text), the pairs of a group whose trigram sets are alike.
+    """For a stored table of distinct rows (group, text), all pairs of a group whose trigram sets are alike.
 
-    Gives group, text_a, text_b and their exact Jaccard similarity, at least ``threshold``. Texts
-    must be ASCII and at least three characters long. Groups of up to 32 texts are compared
-    directly. Larger ones are bucketed by min-hash bands over the whole text, which misses a pair
-    at the threshold with a chance of 0.2%, and closer pairs far more rarely.
+    Gives group, text_a, text_b and their Jaccard similarity, at least ``threshold``. Texts must be at
+    least three characters long. No pair is missed, whatever the size of its group.
     """
-    texts = texts.withColumn("id", F.xxhash64("group", "text"))
+    texts = materialize(texts.withColumn("id", F.monotonically_increasing_id()), "numbered-texts")
     first, second = (
         texts.select("group", F.col("id").alias(f"id_{side}"), F.col("text").alias(side)) for side in "ab"
     )
@@ -42,47 +37,36 @@ def similar_texts(texts: DataFrame, threshold: float) -> DataFrame:
 
 
 def _candidate_ids(texts: DataFrame, threshold: float) -> DataFrame:
-    """The distinct (id_a, id_b) that share a band. Only ids are copied per band, never texts."""
-    sizes = texts.groupBy("group").agg(F.count("*").alias("n_texts")).where(F.col("n_texts") > 1)
-    # Longer bands for larger groups keep the number of chance collisions per text about level.
-    by_size = clip(F.ceil(F.log(6.0, "n_texts")), 4, 10)
-    band_length = F.when(F.col("n_texts") > _SMALL_GROUP, by_size).otherwise(0)
-    members = (
-        salted_join(texts, sizes, ["group"])
-        .withColumn("item", F.struct("id", F.array_size(trigrams(F.col("text"))).alias("n_grams")))
-        .select("group", "item", F.explode(_band_hashes(F.col("text"), band_length, threshold)).alias("band"))
-        .select("item", F.xxhash64("group", "band").alias("bucket"))
-        .withColumn("size", F.count("*").over(Window.partitionBy("bucket")))
+    """Each pair (id_a, id_b) that a prefix filter cannot rule out, once.
+
+    A text's trigrams are ordered by their rarity in its group. Two texts overlap at most in what
+    remains of either from their first common trigram on, so only a text's rarest trigrams can be the
+    first of a similar pair, and the pair is made at that trigram alone.
+    """
+    grams = texts.select("id", "group", trigrams(F.col("text")).alias("grams")).select(
+        "id", "group", F.array_size("grams").alias("n_grams"), F.explode("grams").alias("gram")
     )
-    sizes_allow = F.least("a.n_grams", "b.n_grams") / F.greatest("a.n_grams", "b.n_grams") >= threshold
-    pairs = candidate_pairs(members).where(sizes_allow)
-    return pairs.select(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b")).distinct()
-
-
-def _band_hashes(text: Column, band_length: Column, threshold: float) -> Column:
-    """One hash per band of min-hashes of a text's trigrams. Bands of length 0 are all equal."""
-    miss_rate = _MISS_RATE
-
-    # Defined here so that it is sent to the executors by value, without this package.
-    @F.pandas_udf("array<bigint>")
-    def bands(texts: pd.Series, lengths: pd.Series) -> pd.Series:
-        result = []
-        for length, chosen in texts.groupby(lengths.to_numpy()):
-            n_bands = math.ceil(math.log(miss_rate) / math.log1p(-(threshold**length))) if length else 1
-            codes = np.frombuffer("".join(chosen).encode("ascii"), np.uint8).astype(np.uint64)
-            ends = chosen.str.len().to_numpy().cumsum()
-            grams = np.delete(codes << 16 | np.roll(codes, -1) << 8 | np.roll(codes, -2), [ends - 2, ends - 1])
-            grams = pd.util.hash_array(grams)
-            starts = np.r_[0, ends[:-1]] - 2 * np.arange(len(ends))
-            multipliers = np.random.default_rng(length).integers(1 << 64, size=(n_bands, length + 1), dtype="u8")
-            hashes = np.tile(multipliers[:, 0], (len(ends), 1))
-            for band, at in np.ndindex(n_bands, length):
-                minimum = np.minimum.reduceat(grams * (multipliers[band, at + 1] | 1), starts)
-                hashes[:, band] = hashes[:, band] * 31 + minimum
-            result.append(pd.Series(list(hashes.view(np.int64)), index=chosen.index))
-        return pd.concat(result).sort_index()
-
-    return bands(text, band_length.cast("int"))
+    grams = grams.select("id", "n_grams", F.xxhash64("group", "gram").alias("bucket"))
+    shared = materialize(value_counts(grams, ["bucket"], name="n_texts").where(F.col("n_texts") > 1), "trigrams")
+    by_rarity = F.sort_array(F.collect_list(F.struct("n_texts", "bucket")))["bucket"].alias("buckets")
+    ordered = grams.join(shared, "bucket").groupBy("id", "n_grams").agg(by_rarity)
+
+    n_shared, place = F.array_size("buckets"), F.col("place")
+    n_prefix = n_shared - F.ceil(F.col("n_grams") * threshold - _SLACK).cast("int") + 1
+    before = F.slice("buckets", 1, place).alias("before")
+    item = F.struct("id", "n_grams", (n_shared - place).alias("remaining"), before)
+    prefixes = ordered.where(n_prefix > 0).select(
+        "*", F.posexplode(F.slice("buckets", 1, n_prefix)).alias("place", "bucket")
+    )
+    members = materialize(prefixes.select("bucket", item.alias("item")), "prefixes")
+    pairs = candidate_pairs(salted_join(members, value_counts(members, ["bucket"], name="size"), ["bucket"]))
+    can_reach = F.least("a.remaining", "b.remaining") >= _needed(F.col("a.n_grams") + F.col("b.n_grams"), threshold)
+    is_first = ~F.arrays_overlap("a.before", "b.before")
+    return pairs.where(can_reach & is_first).select(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"))
+
+
+def _needed(both_sizes: Column, threshold: float) -> Column:
+    return both_sizes * (threshold / (1 + threshold)) - _SLACK
 
 
 def commoner_neighbours(counts: DataFrame, min_ratio: int) -> DataFrame:

@@ -140,15 +140,17 @@ def test_similar_titles_against_comparing_every_two(spark, no_broadcasts):
         title = "".join(chance.choices("abcdefghij", k=length))
         return [title, title + "s", title[1:], title[:5] + "z" + title[6:]]
 
-    works = {"Busy Author": 150, "quiet author": 4}
+    works = {"Busy Author": 500, "middling author": 9, "quiet author": 1}
     titles = {author: {t for _ in range(n) for t in variants(chance.randint(8, 60))} for author, n in works.items()}
     titles["quiet author"] |= {"abc", "abcd", "x" * 5000, "x" * 5001}
     rows = [book("1", title.upper() + "!", author) for author in titles for title in titles[author]]
     rows += [book("1", "ab"), book("1", None), book("1", "abcdefgh", None), book("1", "abcdefgh", "1984"), *rows[:9]]
 
+    grams = {t: {t[at : at + 3] for at in range(len(t) - 2)} for own in titles.values() for t in own}
+
     def similarity(a, b):
-        grams_a, grams_b = ({t[at : at + 3] for at in range(len(t) - 2)} for t in (a, b))
-        return len(grams_a & grams_b) / len(grams_a | grams_b)
+        n_shared = len(grams[a] & grams[b])
+        return n_shared / (len(grams[a]) + len(grams[b]) - n_shared)
 
     true_pairs = {
         (author.lower().replace(" ", ""), a, b, similarity(a, b))
@@ -157,6 +159,5 @@ def test_similar_titles_against_comparing_every_two(spark, no_broadcasts):
         if similarity(a, b) >= 0.7
     }
     found = rows_of(similar_titles(frame(spark, rows, BOOKS.schema)))
-    assert len(found) == len(set(found)) and set(found) <= true_pairs
-    assert len(found) >= 0.99 * len(true_pairs) > 400
-    assert {pair for pair in true_pairs if pair[0] == "quietauthor"} <= set(found)
+    assert len(true_pairs) > 1000
+    assert_same_rows(found, true_pairs)
