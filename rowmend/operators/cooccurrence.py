@@ -1,119 +1,101 @@
-"""Exact nearest neighbours of items by the owners they share."""
-
-from pyspark.sql import Column, DataFrame, Window
+"""Exact nearest neighbours of items by the owners they share, as a sparse matrix product in tiles.
+
+Items are dealt into blocks, and every two blocks form a tile. An owner sends each tile the items that
+it has in the two blocks, so an owner of many items costs their number times the blocks, not their
+square. A tile counts in a matrix, in which each pair of items has one cell, and passes on only each
+item's best partners.
+"""
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowmend.operators.joins import HotKeys, salted_join
-from rowmend.operators.pairs import BLOCK_SIZE, candidate_pairs
+from rowmend.operators.joins import salted_join
+from rowmend.operators.profiling import value_counts
 from rowmend.operators.ranking import top_per_group
-from rowmend.operators.shaping import stack
+from rowmend.session import shuffle_partitions
 from rowmend.sources.scratch import materialize
 
 _MIN_SHARED = 2
-_MASK_BITS = 64
+_TILE = ["low", "high"]
 
 
-def shared_owner_neighbours(
-    links: DataFrame, k: int, heavy_above: int = 2 * BLOCK_SIZE, max_heavy: int = _MASK_BITS
-) -> DataFrame:
+def shared_owner_neighbours(links: DataFrame, k: int, block_items: int = 2048, tile_links: int = 1 << 20) -> DataFrame:
     """For distinct links (owner, item), each item's best ``k`` partners that share two or more owners.
 
     Gives item, rank, other, n_both and similarity, which is shared owners over owners of either.
-    Ties go to the higher n_both, then to the lesser partner. Every owner counts, exactly.
-
-    Pairing an owner's items costs the square of their number. So the heaviest owners, those above
-    ``heavy_above`` items, are never paired. Each becomes one bit in a mask on the items instead,
-    and two masks tell how many heavy owners two items share.
+    Ties go to the higher n_both, then to the lesser partner. Every owner counts, exactly. A tile
+    with more than ``tile_links`` links, such as a bestseller's, is split by owner.
     """
     links = materialize(links, "links")
-    hot_items, hot_owners = HotKeys(links, "item"), HotKeys(links, "owner")
-    owners = links.groupBy("owner").agg(F.count("*").alias("size"))
-    heaviest = owners.where(F.col("size") > heavy_above).orderBy(F.desc("size"), "owner")
-    heavy = [row.owner for row in heaviest.take(min(max_heavy, _MASK_BITS))]
-
-    items = (
-        links.groupBy("item")
-        .agg(F.count("*").alias("n"), F.bit_or(_owner_bit(heavy)).alias("mask"))
-        .where(F.col("n") >= _MIN_SHARED)
-    )
-    light_owners = owners.where((F.col("size") > 1) & ~F.col("owner").isin(*heavy))
-    members = salted_join(links, light_owners, ["owner"], hot=hot_owners)
-    members = salted_join(members, items, ["item"], hot=hot_items).select(
-        F.col("owner").alias("bucket"), "size", F.struct("item", "n", "mask").alias("item")
-    )
-    pairs = (
-        candidate_pairs(members)
-        .select(*_side("a"), *_side("b"), _shared_heavy().alias("n_heavy"))
-        .groupBy("a_item", "a_n", "b_item", "b_n", "n_heavy")
-        .agg((F.count("*") + F.col("n_heavy")).alias("n_both"))
-        .where(F.col("n_both") >= _MIN_SHARED)
-    )
-    forward = F.struct(*_as_partners("a", "b"))
-    partners = pairs.select(F.inline(F.array(forward, F.struct(*_as_partners("b", "a")))), "n_both")
-    if len(heavy) >= _MIN_SHARED:
-        # A pair found both ways has its full count in the first, which includes the light owners.
-        partners = (
-            stack([partners, _partners_through_heavy_owners(materialize(items, "items"), k)])
-            .groupBy("item", "n", "other", "other_n")
-            .agg(F.max("n_both").alias("n_both"))
-        )
+    items = materialize(value_counts(links, ["item"], name="n").where(F.col("n") >= _MIN_SHARED), "items")
+    n_blocks = -(-items.count() // block_items) or 1
+    shelves = salted_join(links, items, ["item"]).groupBy("owner", F.pmod(F.hash("item"), n_blocks).alias("block"))
+    shelves = materialize(shelves.agg(F.collect_list(F.struct("item", "n")).alias("items")), "shelves")
+
+    low, high = F.col("low"), F.col("high")
+    meetings = shelves.toDF("owner", "low", "lows").join(shelves.toDF("owner", "high", "highs"), "owner")
+    meetings = meetings.where((low < high) | ((low == high) & (F.size("lows") > 1)))
+    n_parts = F.ceil(F.sum(F.size("lows") + F.size("highs")) / tile_links).alias("n_parts")
+    large = materialize(meetings.groupBy(*_TILE).agg(n_parts).where(F.col("n_parts") > 1), "large-tiles")
+    parts = meetings.join(large, _TILE, "left").withColumn("part", F.pmod(F.hash("owner"), "n_parts"))
+
+    item_type = links.schema["item"].dataType.simpleString()
+    schema = f"item {item_type}, n long, other {item_type}, other_n long, n_both long"
+    # A fixed number of tasks: adaptive execution would size them by their bytes, not by their counting.
+    tiles = parts.repartition(shuffle_partitions(links.sparkSession), *_TILE, "part").groupBy(*_TILE, "part")
+    counted = tiles.applyInArrow(_tile_counter(k), schema)
+    partners = counted.groupBy("item", "n", "other", "other_n").agg(F.sum("n_both").alias("n_both"))
+
     similarity = F.col("n_both") / (F.col("n") + F.col("other_n") - F.col("n_both"))
-    order = [F.desc("similarity"), F.desc("n_both"), "other"]
-    best = top_per_group(partners.withColumn("similarity", similarity), ["item"], order, k)
+    scored = partners.where(F.col("n_both") >= _MIN_SHARED).withColumn("similarity", similarity)
+    best = top_per_group(scored, ["item"], [F.desc("similarity"), F.desc("n_both"), "other"], k)
     return best.select("item", "rank", "other", "n_both", "similarity")
 
 
-def _partners_through_heavy_owners(items: DataFrame, k: int) -> DataFrame:
-    """The few partners that can rank among an item's best on shared heavy owners alone.
+def _tile_counter(k: int):
+    """The function that counts one tile. It is a closure, so executors need not import this package."""
+    min_shared, pairs_at_once = _MIN_SHARED, 1 << 21
 
-    Items with one mask are alike to the heavy owners, and among partners with equally many shared
-    owners the one with fewest owners is most similar. So only the first k + 1 items of each mask
-    (one may be the item itself) need to be compared, however many items a heavy owner has.
-    """
-    items = items.where(F.bit_count("mask") >= _MIN_SHARED)
-    leaders = top_per_group(items, ["mask"], ["n", "item"], k + 1)
-    bits = F.filter(F.sequence(F.lit(0), F.lit(_MASK_BITS - 1)), lambda at: F.getbit("mask", at) == 1)
-    by_two_owners = (
-        leaders.select(F.struct("item", "n", "mask").alias("item"), bits.alias("bits"))
-        .select("item", "bits", F.explode("bits").alias("low"))
-        .select("item", "low", F.explode("bits").alias("high"))
-        .where(F.col("low") < F.col("high"))
-        .select("item", F.struct("low", "high").alias("bucket"))
-        .withColumn("size", F.count("*").over(Window.partitionBy("bucket")))
-    )
-
-    def offer(to: str, partner: str) -> Column:
-        return F.struct(
-            F.col(f"{to}.mask"), F.col(f"{partner}.item").alias("other"), F.col(f"{partner}.n").alias("other_n")
+    def side(shelves: pa.ChunkedArray, min_owners: int) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+        """The sorted items that have enough owners here and their n; per link its owner's row and its item."""
+        shelves = shelves.combine_chunks()
+        (names, n), rows = shelves.flatten().flatten(), pc.list_parent_indices(shelves).to_numpy()
+        _, firsts, codes, counts = np.unique(
+            pc.rank(names, tiebreaker="dense").to_numpy(), return_index=True, return_inverse=True, return_counts=True
         )
-
-    offers = candidate_pairs(by_two_owners).select(
-        F.inline(F.array(offer("a", "b"), offer("b", "a"))), _shared_heavy().cast("bigint").alias("n_both")
-    )
-    shortlists = top_per_group(offers.distinct(), ["mask", "n_both"], ["other_n", "other"], k + 1)
-    return (
-        salted_join(items, shortlists, ["mask"])
-        .where(F.col("item") != F.col("other"))
-        .select("item", "n", "other", "other_n", "n_both")
-    )
-
-
-def _owner_bit(heavy: list) -> Column:
-    if not heavy:
-        return F.lit(0).cast("bigint")
-    position = F.array_position(F.array(*map(F.lit, heavy)), F.col("owner")).cast("int") - 1
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
-    return F.when(F.col("owner").isin(*heavy), bit).otherwise(0)
-
-
-def _shared_heavy() -> Column:
-    return F.bit_count(F.col("a.mask").bitwiseAND(F.col("b.mask")))
-
-
-def _side(side: str) -> list[Column]:
-    return [F.col(f"{side}.item").alias(f"{side}_item"), F.col(f"{side}.n").alias(f"{side}_n")]
-
-
-def _as_partners(own: str, other: str) -> list[Column]:
-    names = {f"{own}_item": "item", f"{own}_n": "n", f"{other}_item": "other", f"{other}_n": "other_n"}
-    return [F.col(old).alias(new) for old, new in names.items()]
+        is_kept = counts >= min_owners
+        firsts, has_kept = firsts[is_kept], is_kept[codes]
+        return names.take(firsts), n.to_numpy()[firsts], rows[has_kept], (np.cumsum(is_kept) - 1)[codes[has_kept]]
+
+    def product(rows: np.ndarray, codes: np.ndarray, other_rows: np.ndarray, others: np.ndarray, shape: tuple):
+        cells = np.zeros(shape[0] * shape[1], np.int32)
+        starts, ends = np.searchsorted(other_rows, rows), np.searchsorted(other_rows, rows, "right")
+        before = np.cumsum(ends - starts) - (ends - starts)
+        for chunk in np.split(np.arange(len(rows)), np.flatnonzero(np.diff(before // pairs_at_once)) + 1):
+            sizes = ends[chunk] - starts[chunk]
+            at = np.arange(sizes.sum()) + np.repeat(starts[chunk] - (np.cumsum(sizes) - sizes), sizes)
+            np.add.at(cells, np.repeat(codes[chunk] * shape[1], sizes) + others[at], np.int32(1))
+        return cells.reshape(shape)
+
+    def count_tile(tile: pa.Table) -> pa.Table:
+        # A part of a split tile knows only partial counts, so it can leave nothing out.
+        is_whole, is_diagonal = not tile["part"][0].is_valid, tile["low"][0] == tile["high"][0]
+        min_owners = min_shared if is_whole else 1
+        lows, highs = side(tile["lows"], min_owners), side(tile["highs"], min_owners)
+        cells = product(*lows[2:], *highs[2:], (len(lows[1]), len(highs[1])))
+        if is_diagonal:
+            np.fill_diagonal(cells, 0)
+        found = []
+        for ours, theirs, matrix in [(lows, highs, cells), (highs, lows, cells.T)][: 1 if is_diagonal else 2]:
+            item, other = np.nonzero(matrix >= min_owners)
+            n, other_n, n_both = ours[1][item], theirs[1][other], matrix[item, other].astype(np.int64)
+            order = np.lexsort((-n_both, -n_both / (n + other_n - n_both), item))
+            chosen = order[np.arange(len(item)) - np.searchsorted(item, item) < k] if is_whole else order
+            columns = (ours[0].take(item[chosen]), n[chosen], theirs[0].take(other[chosen]), other_n[chosen])
+            found.append(pa.table([*columns, n_both[chosen]], ["item", "n", "other", "other_n", "n_both"]))
+        return pa.concat_tables(found)
+
+    return count_tile

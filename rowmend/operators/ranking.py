@@ -12,9 +12,13 @@ _MAX_TRIMMED_RANK = 1000
 def top_per_group(
     df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, rank: str = "rank"
 ) -> DataFrame:
-    """The first ``k`` rows of each group, numbered from 1. Each task sends on only its own first k."""
-    if not 1 <= k <= _MAX_TRIMMED_RANK:
-        raise ValueError(f"k must lie from 1 to {_MAX_TRIMMED_RANK}")
+    """The first ``k`` rows of each group, numbered from 1. No task gets more than k from each task before it."""
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    if k > _MAX_TRIMMED_RANK:
+        in_task = F.row_number().over(Window.partitionBy("_task", *keys).orderBy(*order))
+        numbered = df.withColumn("_task", F.spark_partition_id()).withColumn("_place", in_task)
+        df = numbered.where(F.col("_place") <= k).drop("_task", "_place")
     ranked = df.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return ranked.where(F.col(rank) <= k)
 
