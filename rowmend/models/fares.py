@@ -1,45 +1,47 @@
 """The expected fare of a trip: per tariff, a base charge plus rates per mile and per minute."""
 
-from collections.abc import Mapping
-from itertools import product
+import operator
+from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowmend.functions.numbers import is_finite
+from rowmend.functions.numbers import clip, is_finite
 from rowmend.functions.times import seconds_between
 from rowmend.models.holdout import is_held_out
-from rowmend.operators.profiling import value_counts
-from rowmend.operators.shaping import first_rows
+from rowmend.operators.joins import salted_join
 from rowmend.plans.trips import DROPOFF, PICKUP, drop_copies
 from rowmend.sources.scratch import materialize
 
 MAX_MILES = 100
 MAX_MINUTES = 180
+MISSING = "missing"
 
 _FEATURES = ("1.0D", "miles", "minutes")
-# The commonest tariffs get rates of their own; rarer and unseen ones get those of all trips together.
-_MAX_TARIFFS = 32
-_MIN_TRIPS_PER_TARIFF = 30
-_POOLED = "pooled"
 # Errors below this many currency units weigh alike; larger ones weigh less the larger they are.
 _SMALL_ERROR = 0.25
+# Every tariff is fitted as if it also had trips of this total weight at the rates of all trips together.
+_POOLED_WEIGHT = 0.01
+_RIDGE = 1e-6
+_MAX_RATE = 1e300
 
 
 class FareModel(NamedTuple):
-    """Per tariff: the base charge, the rate per mile and the rate per minute."""
+    """The base charge and the rates per mile and minute: of all trips together, and a table by tariff."""
 
-    rates: Mapping[str, tuple[float, ...]]
+    pooled: Sequence[float]
+    by_tariff: DataFrame | None = None
 
-    def expected_fare(self) -> Column:
-        """The prediction for a row of ``usable_trips``. It is finite and never negative."""
-        by_tariff = F.create_map(
-            *[part for tariff, rates in self.rates.items() for part in (F.lit(tariff), F.lit(list(rates)))]
-        )
-        rates = F.coalesce(F.try_element_at(by_tariff, "tariff"), by_tariff[_POOLED])
-        return F.greatest(rates[0] + rates[1] * F.col("miles") + rates[2] * F.col("minutes"), F.lit(0.0))
+    def price(self, trips: DataFrame) -> DataFrame:
+        """Append ``expected_fare``, finite and never negative. An unseen tariff has the pooled rates."""
+        rates = F.lit(list(self.pooled))
+        if self.by_tariff is not None:
+            trips, rates = salted_join(trips, self.by_tariff, ["tariff"], "left"), F.coalesce("rates", rates)
+        fare = rates[0] + rates[1] * F.col("miles") + rates[2] * F.col("minutes")
+        return trips.withColumn("expected_fare", F.greatest(fare, F.lit(0.0))).drop("rates")
 
 
 def usable_trips(trips: DataFrame) -> DataFrame:
@@ -50,7 +52,9 @@ def usable_trips(trips: DataFrame) -> DataFrame:
         fare,
         F.col("trip_distance").alias("miles"),
         (seconds_between(F.col(PICKUP), F.col(DROPOFF)) / 60).alias("minutes"),
-        F.coalesce(F.col("ratecode_id").cast("string"), F.lit("missing")).alias("tariff"),
+        F.coalesce(F.col("ratecode_id").cast("string"), F.lit(MISSING)).alias("tariff"),
+        "pu_location_id",
+        "do_location_id",
     )
     in_range = (miles > 0) & (miles <= MAX_MILES) & (minutes > 0) & (minutes <= MAX_MINUTES)
     return drop_copies(features.where(is_finite(fare) & (fare > 0) & in_range))
@@ -59,46 +63,64 @@ def usable_trips(trips: DataFrame) -> DataFrame:
 def fit_fares(training: DataFrame, passes: int = 4) -> FareModel:
     """Minimise the absolute error by reweighted least squares, so that absurd fares carry no weight.
 
-    Each pass over ``training``, which should be a stored table, sums a 3 by 4 system per tariff.
+    Each pass over ``training``, which should be a stored table, sums a 3 by 4 system per tariff. Every
+    tariff gets rates of its own, which lean on the pooled ones only where its trips say too little.
     """
-    frequent = value_counts(training, ["tariff"]).where(F.col("count") >= _MIN_TRIPS_PER_TARIFF)
-    tariffs = [row.tariff for row in first_rows(frequent, _MAX_TARIFFS, [F.desc("count"), "tariff"]).collect()]
-    group = F.when(F.col("tariff").isin(*tariffs), F.col("tariff")).alias("group")
-    sums = [F.expr(f"sum(weight * {a} * {b})") for a, b in product(_FEATURES, (*_FEATURES, "fare_amount"))]
-
-    model = FareModel({_POOLED: (0.0, 0.0, 0.0)})
+    sums = [F.expr(f"sum(weight * {a} * {b})") for a in _FEATURES for b in (*_FEATURES, "fare_amount")]
+    model = FareModel((0.0, 0.0, 0.0))
     for _ in range(passes):
-        error = F.abs(F.col("fare_amount") - model.expected_fare())
-        weighted = training.withColumn("weight", 1 / F.greatest(error, F.lit(_SMALL_ERROR)))
-        systems = {row[0]: np.reshape(row[1:], (3, 4)) for row in weighted.groupBy(group).agg(*sums).collect()}
-        systems[_POOLED] = sum(systems.values(), np.zeros((3, 4)))
-        model = FareModel({tariff: _solve(system) for tariff, system in systems.items() if tariff})
+        error = F.abs(F.col("fare_amount") - F.col("expected_fare"))
+        weighted = model.price(training).withColumn("weight", 1 / F.greatest(error, F.lit(_SMALL_ERROR)))
+        systems = materialize(weighted.groupBy("tariff").agg(F.array(*sums).alias("sums")), "tariff-sums")
+        totals = systems.agg(*[F.sum(F.col("sums")[at]) for at in range(len(sums))]).first()
+        system = np.nan_to_num(np.array(totals, float)).reshape(3, 4)
+        pooled = np.nan_to_num(np.linalg.lstsq(system[:, :3], system[:, 3], rcond=1e-10)[0]).clip(-_MAX_RATE, _MAX_RATE)
+        prior = _POOLED_WEIGHT * system[:, :3] / (system[0, 0] or 1) + _RIDGE * np.eye(3)
+        added = F.lit(np.column_stack([prior, prior @ pooled]).ravel().tolist())
+        shrunk = F.zip_with("sums", added, lambda own, prior_sum: own + prior_sum)
+        rates = systems.withColumn("sums", shrunk).select("tariff", _solved(F.col("sums")).alias("rates"))
+        model = FareModel(pooled.tolist(), materialize(rates, "tariff-rates"))
     return model
 
 
-def _solve(system: np.ndarray) -> tuple[float, ...]:
-    rates = np.linalg.lstsq(system[:, :3], np.nan_to_num(system[:, 3]), rcond=1e-10)[0]
-    return tuple(np.nan_to_num(rates).clip(-1e300, 1e300).tolist())
+def _solved(system: Column) -> Column:
+    """The solution of a 3 by 4 system, given row by row, by Cramer's rule."""
+
+    def determinant(columns: Sequence[int]) -> Column:
+        def diagonal(start: int, step: int) -> Column:
+            return reduce(operator.mul, [system[4 * row + columns[(start + step * row) % 3]] for row in range(3)])
+
+        return reduce(operator.add, [diagonal(start, 1) - diagonal(start, -1) for start in range(3)])
+
+    whole = determinant((0, 1, 2))
+    rates = F.array(*[determinant(columns) for columns in ((3, 1, 2), (0, 3, 2), (0, 1, 3))])
+    return F.transform(rates, lambda rate: clip(F.nanvl(F.try_divide(rate, whole), F.lit(0.0)), -_MAX_RATE, _MAX_RATE))
 
 
 def predict_held_out_fares(trips: DataFrame) -> DataFrame:
     """Each held-out usable trip with its true fare and the fare expected from the other trips."""
     usable = materialize(usable_trips(trips), "usable-trips")
-    model = fit_fares(usable.where(~is_held_out("trip_id")))
-    return usable.where(is_held_out("trip_id")).select(
-        "trip_id", "fare_amount", model.expected_fare().alias("predicted_fare")
-    )
+    priced = fit_fares(usable.where(~is_held_out("trip_id"))).price(usable.where(is_held_out("trip_id")))
+    return priced.select("trip_id", "fare_amount", F.col("expected_fare").alias("predicted_fare"))
 
 
 def fare_outliers(trips: DataFrame, min_ratio: float = 2.0, min_gap: float = 10.0) -> DataFrame:
     """The usable trips whose fare is off the expected one by both a factor and an amount, either way.
 
-    The model is fitted on all usable trips; minimising the absolute error keeps the outliers from
-    hiding themselves.
+    A trip without a tariff is listed only if it is also off under every tariff that was ever charged
+    from its pickup zone or to its drop-off zone. The model is fitted on all usable trips; minimising
+    the absolute error keeps the outliers from hiding themselves.
     """
     usable = materialize(usable_trips(trips), "usable-trips")
-    priced = usable.withColumn("expected_fare", fit_fares(usable).expected_fare())
+    model = fit_fares(usable)
     low, high = F.least("fare_amount", "expected_fare"), F.greatest("fare_amount", "expected_fare")
-    return priced.where((high >= min_ratio * low) & (high - low >= min_gap)).select(
+    is_off = (high >= min_ratio * low) & (high - low >= min_gap)
+    suspects = materialize(model.price(usable).where(is_off), "suspect-fares")
+
+    ends = F.posexplode(F.array("pu_location_id", "do_location_id")).alias("end", "zone")
+    charged = usable.where(F.col("tariff") != MISSING).select("tariff", ends).distinct()
+    unknown = suspects.where(F.col("tariff") == MISSING).select("trip_id", "fare_amount", "miles", "minutes", ends)
+    explained = model.price(salted_join(unknown, charged, ["end", "zone"])).where(~is_off)
+    return suspects.join(explained, "trip_id", "left_anti").select(
         "trip_id", "tariff", "miles", "minutes", "fare_amount", "expected_fare"
     )

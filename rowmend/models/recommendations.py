@@ -1,4 +1,4 @@
-"""Recommending to each reader what readers of the same taste have read most."""
+"""Recommending to each reader what goes with their own books, and what readers of their taste read."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,14 @@ from rowmend.session import shuffle_partitions
 from rowmend.sources.scratch import materialize
 
 _RANKS_PER_TASK = 10_000
+_EVERYONE = -1
+# Popularity among everyone only breaks ties and fills lists that would be short.
+_EVERYONE_WEIGHT = 1e-6
+# A reader's books are dealt onto shelves of about this many, and books on one shelf go together.
+_SHELF_BOOKS = 16
+# Taken off every count of two books together, as once is mostly chance; and added to each book's total.
+_DISCOUNT = 0.9
+_DAMPING = 50
 
 
 def catalogued_reads(ratings: DataFrame, raw_books: DataFrame) -> DataFrame:
@@ -22,16 +30,15 @@ def catalogued_reads(ratings: DataFrame, raw_books: DataFrame) -> DataFrame:
     return reads.select("user_id", "isbn")
 
 
-def recommend(reads: DataFrame, k: int = 10, n_bestsellers: int = 20, shortlist: int = 100) -> DataFrame:
+def recommend(reads: DataFrame, k: int = 10, n_bestsellers: int = 20) -> DataFrame:
     """``k`` unread books, or all that remain, for each reader of a book that is no bestseller.
 
-    Gives user_id, rank and isbn. Bestsellers tell of taste but are not recommended. Readers take
-    the first unread books from the ``shortlist`` of their taste group. Those for whom it does not
-    suffice are served from all books, so even someone who has read nearly everything gets the rest.
+    Gives user_id, rank and isbn. Bestsellers tell of taste but are not recommended. A book's score for
+    a reader adds the chance of meeting it beside one of the reader's own books to its share of the
+    reads of the reader's taste group. So any book can be recommended, however few have read it.
     """
     reads = materialize(reads, "reads")
-    popularity = value_counts(reads, ["isbn"], name="n_reads")
-    leaders = most_read(popularity, max(n_bestsellers, N_GROUPS))
+    leaders = most_read(value_counts(reads, ["isbn"], name="n_reads"), max(n_bestsellers, N_GROUPS))
     if not leaders:
         return reads.select("user_id", F.lit(1).alias("rank"), "isbn")
     seeds = dict(list(leaders.items())[:N_GROUPS])
@@ -40,42 +47,45 @@ def recommend(reads: DataFrame, k: int = 10, n_bestsellers: int = 20, shortlist:
 
     groups = reader_tastes(reads, seeds, hot).select("user_id", "n_reads", main_group(len(seeds)).alias("group"))
     read = materialize(salted_join(reads.where(is_candidate), groups, ["user_id"], hot=hot["user_id"]), "grouped")
-    counts = value_counts(read, ["group", "isbn"])
-    listed = top_per_group(counts, ["group"], [F.desc("count"), "isbn"], shortlist, "place")
+    offers = stack([_companions(read, k, hot["isbn"]), _group_favourites(read, k)])
+    scored = offers.groupBy("user_id", "isbn").agg(F.round(F.sum("score"), 15).alias("score"))
+    unread = scored.join(read, ["user_id", "isbn"], "left_anti")
+    return top_per_group(unread, ["user_id"], [F.desc("score"), "isbn"], k).select("user_id", "rank", "isbn")
 
-    # There are at most N_GROUPS * shortlist listed books, which bounds both broadcasts and each array.
-    lists = listed.groupBy("group").agg(F.array_sort(F.collect_list(F.struct("place", "isbn")))["isbn"].alias("list"))
-    picks = (
-        read.join(F.broadcast(listed), ["group", "isbn"], "left")
-        .groupBy("user_id", "group", "n_reads")
-        .agg(F.collect_list(F.when(F.col("place").isNotNull(), F.col("isbn"))).alias("known"))
-        .join(F.broadcast(lists), "group")
-        .select("user_id", "n_reads", F.slice(F.array_except("list", "known"), 1, k).alias("picks"))
-    )
-    picks = materialize(picks, "picks")
-    served = (
-        picks.where(F.array_size("picks") == k)
-        .select("user_id", F.posexplode("picks").alias("offset", "isbn"))
-        .select("user_id", (F.col("offset") + 1).alias("rank"), "isbn")
+
+def _companions(read: DataFrame, k: int, hot_books: HotKeys) -> DataFrame:
+    """Offers of the ``k`` books most often shelved with each of a reader's books. Shelves keep the work linear."""
+    shelf = F.pmod(F.xxhash64("user_id", "isbn"), F.ceil(F.col("n_reads") / _SHELF_BOOKS))
+    shelves = read.groupBy("user_id", shelf).agg(F.collect_list("isbn").alias("books"))
+    pairs = shelves.select(F.explode("books").alias("isbn"), "books").select("isbn", F.explode("books").alias("other"))
+    together = materialize(value_counts(pairs.where(F.col("isbn") != F.col("other")), ["isbn", "other"]), "together")
+    totals = together.groupBy("isbn").agg(F.sum("count").alias("total"))
+    best = top_per_group(together, ["isbn"], [F.desc("count"), "other"], k).join(totals, "isbn")
+    chances = best.select("isbn", "other", ((F.col("count") - _DISCOUNT) / (F.col("total") + _DAMPING)).alias("chance"))
+    return salted_join(read, chances, ["isbn"], hot=hot_books).select(
+        "user_id", F.col("other").alias("isbn"), (F.col("chance") / F.col("n_reads")).alias("score")
     )
-    unserved = picks.where(F.array_size("picks") < k)
-    if unserved.isEmpty():
-        return served
-    return stack([served, _first_unread(unserved, popularity.where(is_candidate), reads, k)])
 
 
-def _first_unread(readers: DataFrame, candidates: DataFrame, reads: DataFrame, k: int) -> DataFrame:
-    """Among the first n_reads + k candidates, in any fixed order, a reader has k unread or all."""
-    # Ordered by doubling tiers of popularity, and by hash within a tier to keep the bands small.
-    band = F.struct(-F.floor(F.log2("n_reads")), F.pmod(F.hash("isbn"), 1024))
-    ranked = running_total(candidates.withColumn("one", F.lit(1)), [], "isbn", "one", band)
-    depth, start = F.col("n_reads") + k, F.col("start")
-    starts = F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_TASK))
+def _group_favourites(read: DataFrame, k: int) -> DataFrame:
+    """Offers of the most read books of a reader's group and of everyone, deep enough to hold ``k`` unread ones."""
+    in_groups = read.withColumn("group", F.explode(F.array("group", F.lit(_EVERYONE))))
+    counts = materialize(value_counts(in_groups, ["group", "isbn"]), "group-reads")
+    # Books with equal counts are ordered by hash, which keeps the bands small.
+    band = F.struct(-F.col("count"), F.pmod(F.hash("isbn"), 1024))
+    placed = running_total(counts.withColumn("one", F.lit(1)), ["group"], "isbn", "one", band)
+    # One row per group, which bounds the broadcast.
+    totals = F.broadcast(counts.groupBy("group").agg(F.sum("count").alias("total")))
+    weight = F.when(F.col("group") == _EVERYONE, _EVERYONE_WEIGHT).otherwise(1.0)
+    score = (weight * F.col("count") / F.col("total")).alias("score")
+    ranked = placed.join(totals, "group").select("group", F.col("running_total").alias("place"), "isbn", score)
+
+    depth, start = F.col("count") + k, F.col("start")
     wanted = (
-        readers.select("user_id", "n_reads", F.explode(starts).alias("start"))
-        .repartition(shuffle_partitions(readers.sparkSession), "user_id", "start")
-        .select("user_id", F.explode(F.sequence(start, F.least(start + _RANKS_PER_TASK - 1, depth))).alias("place"))
+        value_counts(in_groups, ["user_id", "group"])
+        .withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_TASK))))
+        .repartition(shuffle_partitions(read.sparkSession), "user_id", "start")
+        .withColumn("place", F.explode(F.sequence(start, F.least(start + _RANKS_PER_TASK - 1, depth))))
     )
-    offered = salted_join(wanted, ranked.select("isbn", F.col("running_total").alias("place")), ["place"])
-    unread = offered.join(reads, ["user_id", "isbn"], "left_anti")
-    return top_per_group(unread, ["user_id"], ["place"], k).select("user_id", "rank", "isbn")
+    # Both sides come straight from a shuffle, so adaptive execution splits the much-wanted first places.
+    return wanted.join(materialize(ranked, "favourites"), ["group", "place"]).select("user_id", "isbn", "score")

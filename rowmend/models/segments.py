@@ -1,36 +1,37 @@
 """Segments of readers who are alike in age, country and taste."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowmend.functions.places import UNKNOWN
+from rowmend.models.ages import estimate_ages
 from rowmend.models.recommendations import catalogued_reads
 from rowmend.models.taste import N_GROUPS, most_read, reader_tastes, share_columns
 from rowmend.operators.joins import HotKeys, salted_join
 from rowmend.operators.locations import parse_location_tolerant
 from rowmend.operators.profiling import value_counts
 from rowmend.operators.ranking import commonest, first_per_group
-from rowmend.operators.shaping import first_rows
 from rowmend.plans.books import clean_books
 from rowmend.plans.users import plausible_age
 from rowmend.sources.scratch import materialize
 
-_COUNTRIES = 8
-# Twenty years of age, another of the large countries and an opposite taste are about equally far.
-_YEARS_PER_UNIT = 20
-_COUNTRY_WEIGHT = 0.5
+# Countries are hashed into this many dimensions of a sparse vector, so that each of them counts.
+_DIMENSIONS = 1 << 12
+# In units of one country's dimension: ten years of age, and half of a wholly different taste.
+_YEARS_PER_UNIT = 10
+_TASTE_WEIGHT = 2
 
 
 def assign_segments(users: DataFrame, reads: DataFrame, k: int = 8, seed: int = 0) -> DataFrame:
     """Each reader's age, country, n_reads and ``segment``, by k-means. ``reads`` should be stored.
 
-    A missing age counts as the mean age, and a reader without books has no taste.
+    A missing age is estimated from the reader's country and books. A reader without books has no
+    taste, and one without a known country is equally far from all countries.
     """
-    readers = parse_location_tolerant(users, "location").select(
-        "user_id", plausible_age(F.col("age")).alias("age"), "country"
-    )
+    aged = estimate_ages(users.select("user_id", "location", plausible_age(F.col("age")).alias("age")), reads)
+    readers = parse_location_tolerant(aged, "location").select("user_id", "age", "estimated_age", "country")
     seeds = most_read(value_counts(reads, ["isbn"], name="n_reads"), N_GROUPS)
     shares = share_columns(len(seeds))
     if seeds:
@@ -40,19 +41,17 @@ def assign_segments(users: DataFrame, reads: DataFrame, k: int = 8, seed: int =
         readers = readers.withColumn("n_reads", F.lit(0).cast("bigint"))
     readers = materialize(readers, "readers")
 
-    n_readers, mean_age = readers.agg(F.count("*"), F.avg("age")).first()
     columns = ("user_id", "age", "country", "n_reads")
-    if n_readers == 0:
+    if readers.isEmpty():
         return readers.select(*columns, F.lit(0).alias("segment"))
-    countries = value_counts(readers.where(F.col("country") != UNKNOWN), ["country"])
-    largest = [row.country for row in first_rows(countries, _COUNTRIES, [F.desc("count"), "country"]).collect()]
-    features = F.array(
-        F.coalesce((F.col("age") - (mean_age or 0.0)) / _YEARS_PER_UNIT, F.lit(0.0)),
-        *[(F.col("country") == country).cast("double") * _COUNTRY_WEIGHT for country in largest],
-        *shares,
-    )
-    points = readers.select(*columns, array_to_vector(features).alias("features"))
-    model = KMeans(k=k, seed=seed, maxIter=15, tol=0.01, predictionCol="segment").fit(points)
+    features = {
+        "years": F.coalesce("age", "estimated_age") / _YEARS_PER_UNIT,
+        "place": F.nullif("country", F.lit(UNKNOWN)),
+        **{name: F.col(name) * _TASTE_WEIGHT for name in shares},
+    }
+    hasher = FeatureHasher(numFeatures=_DIMENSIONS, inputCols=list(features), outputCol="features")
+    points = hasher.transform(readers.withColumns(features)).select(*columns, "features")
+    model = KMeans(k=k, seed=seed, maxIter=15, tol=0.02, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")
 
 

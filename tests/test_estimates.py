@@ -1,6 +1,7 @@
 """Sketches against exact figures, and models on held-out rows."""
 
 import math
+import random
 import statistics
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
@@ -112,11 +113,19 @@ def test_recommendations_are_unread_and_beat_popularity(spark, odd_dir, odd_sql)
 def test_a_reader_of_nearly_everything_gets_the_rest(spark):
     reads = [(user_id, "bestseller") for user_id in range(10)] + [(0, f"b{at}") for at in range(28)]
     reads += [(1, f"b{at}") for at in range(30)] + [(2, "b0")]
-    picks = rows_of(recommend(frame(spark, reads, "user_id bigint, isbn string"), k=3, n_bestsellers=1, shortlist=5))
+    picks = rows_of(recommend(frame(spark, reads, "user_id bigint, isbn string"), k=3, n_bestsellers=1))
     assert sorted((user_id, rank) for user_id, rank, _ in picks) == [(0, 1), (0, 2), (2, 1), (2, 2), (2, 3)]
     assert {isbn for user_id, _, isbn in picks if user_id == 0} == {"b28", "b29"}
 
 
+def test_a_book_that_few_have_read_is_recommended_to_those_it_suits(spark):
+    chance = random.Random(0)
+    reads = [(user_id, f"b{at}") for user_id in range(4000) for at in chance.sample(range(2500), 5)]
+    reads += [(user_id, isbn) for user_id in (5001, 5002, 5003) for isbn in ("rare", "rare sequel")] + [(5004, "rare")]
+    picks = rows_of(recommend(frame(spark, reads, "user_id bigint, isbn string")))
+    assert (5004, 1, "rare sequel") in picks
+
+
 def test_estimated_ages_beat_the_median_and_ignore_held_out_ages(spark, odd_dir, odd_sql):
     years = sql.whole("age")
     plausible = f"CASE WHEN {years} BETWEEN 5 AND 100 THEN {years} END"
@@ -165,6 +174,25 @@ def test_planted_wrong_fares_are_the_only_outliers(spark):
     assert_same_rows(outliers.select("trip_id", "fare_amount"), wrong.items())
 
 
+def charged(trip_id, tariff, fare, miles, zone=7):
+    row = trip(trip_id, datetime(2024, 1, 15), fare, zone=zone, miles=miles, minutes=5 + trip_id % 7)
+    return (*row[:7], tariff, *row[8:])
+
+
+def test_each_of_many_tariffs_gets_its_own_rates(spark):
+    rows = [charged(at, at // 20, 5.0 + at // 20 * 3 * (1 + at % 9), 1.0 + at % 9) for at in range(40 * 20)]
+    result = predict_held_out_fares(frame(spark, rows, SCHEMAS["taxi_trips"]))
+    assert max(abs(fare - predicted) for _, fare, predicted in rows_of(result)) < 0.5
+
+
+def test_a_trip_without_a_tariff_is_an_outlier_only_if_it_fits_none(spark):
+    metered = [charged(at, 1 if at % 5 else None, 3 + 2.5 * (1 + at % 6), 1.0 + at % 6) for at in range(300)]
+    flat = [charged(at, 2 if at % 9 else None, 70.0, 1.0 + at % 6, zone=132) for at in range(300, 400)]
+    planted = [charged(500, 1, 70.0, 2.0), charged(501, 2, 8.0, 2.0, zone=132), charged(502, None, 400.0, 2.0)]
+    outliers = fare_outliers(frame(spark, metered + flat + planted, SCHEMAS["taxi_trips"]))
+    assert_same_rows(outliers.select("trip_id"), [(500,), (501,), (502,)])
+
+
 def test_rules_are_learned_from_words_spelled_both_ways(spark):
     # The garbled spellings are made up for the test.
     intact = ["Müller", "über alles", "café", "été", "Peña", "crème brève"]
@@ -197,3 +225,12 @@ def test_segments_recover_two_kinds_of_reader(spark):
         segments.select("segment", "n_readers", "share", "median_age", "top_country", "typical_title"),
         [(1, 60, 0.6, 20.0, "UK", "poetry"), (2, 40, 0.4, 70.0, "USA", "history")],
     )
+
+
+def test_the_smallest_of_many_countries_can_form_its_own_segment(spark):
+    sizes = {f"land{letter}": 30 - at for at, letter in enumerate("abcdefghij")}
+    places = [f"town, region, {country}" for country, n in sizes.items() for _ in range(n)]
+    users = frame(spark, [(at, place, None if at % 2 else 30.0) for at, place in enumerate(places)], USERS.schema)
+    segments = segment_readers(users, frame(spark, [], RATINGS.schema), frame(spark, [], BOOKS.schema), k=10)
+    expected = [(country.title(), n, 1.0) for country, n in sizes.items()]
+    assert_same_rows(segments.select("top_country", "n_readers", "top_country_share"), expected)
