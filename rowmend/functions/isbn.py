@@ -45,9 +45,12 @@ def is_valid_isbn(key: Column) -> Column:
     return isbn_status(key) == "valid"
 
 
-def restore_zeros(key: Column) -> Column:
-    """A key with up to five lost leading zeros put back; null if that would not make it well-formed."""
-    return F.when(key.rlike(r"^[0-9]{4,9}[0-9X]\z"), F.lpad(key, 10, "0"))
+def restore_zeros(key: Column, max_zeros: int = 5) -> Column:
+    """A key with up to ``max_zeros`` lost leading zeros put back; null if that would not make it well-formed.
+
+    One short number in eleven passes the check digit by chance, so more zeros bring more false repairs.
+    """
+    return F.when(key.rlike(rf"^[0-9]{{{max(9 - max_zeros, 0)},9}}[0-9X]\z"), F.lpad(key, 10, "0"))
 
 
 def isbn_in_url(url: Column) -> Column:

@@ -29,18 +29,18 @@ def check_isbns(raw_books: DataFrame, ratings: DataFrame) -> DataFrame:
     )
 
 
-def repair_isbns(raw_books: DataFrame) -> DataFrame:
+def repair_isbns(raw_books: DataFrame, max_zeros: int = 5) -> DataFrame:
     """Append each catalogue row's ``valid_isbn`` and the ``method`` that found it. No shuffle.
 
     The first of these that passes the check digit wins: the ISBN ``as_given``; ``tidied`` of spaces,
-    hyphens and case; taken ``from_cover``, whose address names it; ``padded`` with lost zeros. If
-    none does, both columns are null.
+    hyphens and case; taken ``from_cover``, if any of the three addresses names it; ``padded`` with up to
+    ``max_zeros`` lost zeros. If none does, both columns are null.
     """
     isbn = F.col("isbn")
     repairs = F.array(
         _candidate(isbn_key(isbn), "tidied"),
-        _candidate(isbn_in_url(F.coalesce("image_url_s", "image_url_m", "image_url_l")), "from_cover"),
-        _candidate(restore_zeros(isbn_key(isbn)), "padded"),
+        *[_candidate(isbn_in_url(F.col(f"image_url_{size}")), "from_cover") for size in "sml"],
+        _candidate(restore_zeros(isbn_key(isbn), max_zeros), "padded"),
     )
     repaired = F.get(F.filter(repairs, lambda candidate: is_valid_isbn(candidate["valid_isbn"])), 0)
     found = F.when(is_valid_isbn(isbn), _candidate(isbn, "as_given")).otherwise(repaired)

@@ -22,6 +22,11 @@ def _padded(key: str) -> str:
     return f"CASE WHEN length({key}) BETWEEN 5 AND 10 THEN lpad({key}, 10, '0') END"
 
 
+def _valid_in_cover(url: str) -> str:
+    named = f"regexp_extract({url}, '/([^/.]*)[.][^/]*$', 1)"
+    return f"CASE WHEN {_valid(named)} THEN {named} END"
+
+
 def isbn_check_digits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate every ISBN spelling in the catalogue and the ratings, and give valid ones 13 digits."""
     return isbns.check_isbns(*load_tables(spark, data_dir, "raw_books", "raw_ratings"))
@@ -49,13 +54,14 @@ def books_isbn_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return isbns.repair_isbns(invalid).select("isbn", "book_title", "valid_isbn", "method")
 
 
+_COVERS = ", ".join(_valid_in_cover(f"image_url_{size}") for size in "sml")
 _REPAIRED_ISBNS = f"""
     SELECT isbn, book_title,
            CASE WHEN {_valid("key")} THEN key WHEN {_valid("cover")} THEN cover
                 WHEN {_valid("padded")} THEN padded END AS valid_isbn,
            CASE valid_isbn WHEN key THEN 'tidied' WHEN cover THEN 'from_cover' WHEN padded THEN 'padded' END AS method
     FROM (SELECT *, {sql.isbn_key("isbn")} AS key, {_padded("key")} AS padded,
-                 regexp_extract(coalesce(image_url_s, image_url_m, image_url_l), '/([^/.]*)[.][^/]*$', 1) AS cover
+                 coalesce({_COVERS}) AS cover
           FROM raw_books)"""
 BOOKS_ISBN_REPAIR_SQL = f"SELECT * FROM ({_REPAIRED_ISBNS}) WHERE NOT {_valid('isbn')}"
 

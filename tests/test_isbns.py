@@ -18,6 +18,8 @@ def test_the_most_trustworthy_valid_spelling_wins(spark):
         (book(" 0-8044-2957-x", "untidy", covers=covers(FIRST)), SECOND, "tidied"),
         (book(None, "no key", covers=covers(FIRST)), FIRST, "from_cover"),
         (book("0306406153", "wrong check digit", covers=covers(FIRST)), FIRST, "from_cover"),
+        (book(None, "empty first cover", covers=("", *covers(FIRST)[1:])), FIRST, "from_cover"),
+        (book(None, "last cover", covers=("s", covers("0306406153")[1], covers(SECOND)[1])), SECOND, "from_cover"),
         (book("306406152", "lost zero"), FIRST, "padded"),
         (book("306406153", "lost zero and wrong check digit", covers=covers("0306406153")), None, None),
         (book("0", "nothing but a zero"), None, None),
