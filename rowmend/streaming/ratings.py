@@ -1,53 +1,65 @@
 """Streams of ratings."""
 
-import operator
-from functools import reduce
-
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from rowmend.plans.ratings import MAX_SCORE, rated_from
+from rowmend.plans.ratings import rated_from
+from rowmend.session import fits_broadcast
 from rowmend.sources.keyed_table import KeyedTable
+from rowmend.sources.scratch import materialize
 from rowmend.streaming.runner import StreamJob
 
 _TOTALS = ("n_readers", "n_votes", "points")
 _SCHEMA = "isbn string, n_readers bigint, n_votes bigint, points bigint, mean_score double, batch_id bigint"
+_UNREAD = -1
 
 
 def keep_book_scores(ratings: DataFrame, raw_books: DataFrame, table_uri: str) -> StreamJob:
     """Keep each catalogue book's readers, votes and mean score. A reader's highest rating stands."""
     spark = ratings.sparkSession
     table = KeyedTable(spark, table_uri, StructType.fromDDL(_SCHEMA), ["isbn"], ["batch_id"])
-    catalogued = raw_books.select("isbn").distinct()
+    catalogued = materialize(raw_books.select("isbn").distinct(), "catalogued")
+    rated = rated_from(ratings, 0).select("user_id", "isbn", "book_rating")
+    if fits_broadcast(catalogued):
+        # Keeps unknown books out of the state. A shuffled join would put a bestseller in one task.
+        rated = rated.join(F.broadcast(catalogued), "isbn", "left_semi")
 
     def add_batch(gains: DataFrame, batch_id: int) -> None:
         # Joined after summing, the catalogue and the totals meet one row per book, hot or not.
         per_book = gains.groupBy("isbn").agg(*[F.sum(name).alias(f"more_{name}") for name in _TOTALS])
         table.merge(_add_gains(per_book.join(catalogued, "isbn", "left_semi"), table.read(), batch_id))
 
-    writer = _gains(rated_from(ratings, 0)).writeStream.outputMode("update").foreachBatch(add_batch)
+    writer = _gains(rated).writeStream.outputMode("update").foreachBatch(add_batch)
     return StreamJob(spark, writer, table_uri, lambda: table.read().drop("points", "batch_id"))
 
 
 def _gains(ratings: DataFrame) -> DataFrame:
-    """For each reader and book of a batch, what it adds to the book's readers, votes and points.
+    """For each reader and book whose rating rose in a batch, what that adds to the book's totals.
 
-    A streaming aggregate gives a pair's highest rating, but not the one that it replaces. So the
-    state, one row per pair, holds the batch that first reached each level from 0 to 10, and a batch
-    adds just the levels that it reached first. A batch is known by its start time, which Spark keeps
-    when it runs the batch again; the clock must not go back between batches.
+    The state is the pair's standing rating. A batch that runs again starts from the same state, and
+    so gives the same gains.
     """
-    batch, levels = F.col("batch"), range(MAX_SCORE + 1)
-    first_reached = [F.min(F.when(F.col("book_rating") >= level, batch)).alias(f"at_{level}") for level in levels]
-    is_new = [F.col(f"at_{level}").eqNullSafe(F.current_timestamp()).cast("int") for level in levels]
-    return (
-        ratings.withColumn("batch", F.current_timestamp())
-        .groupBy("user_id", "isbn")
-        .agg(*first_reached)
-        .select("isbn", is_new[0], is_new[1], reduce(operator.add, is_new[1:]))
-        .toDF("isbn", *_TOTALS)
+    unread, names = _UNREAD, pd.Index(["isbn", "before", "after"])
+
+    def raise_rating(pair, batches, state):
+        before = state.get[0] if state.exists else unread
+        after = int(max(batch["book_rating"].to_numpy().max() for batch in batches))
+        if after > before:
+            state.update((after,))
+            # One block of objects makes by far the cheapest frame to build.
+            yield pd.DataFrame(np.array([[pair[1], before, after]], object), columns=names, copy=False)
+
+    rises = ratings.groupBy("user_id", "isbn").applyInPandasWithState(
+        raise_rating, "isbn string, before int, after int", "rating tinyint", "update", GroupStateTimeout.NoTimeout
     )
+    before, after = F.col("before"), F.col("after")
+    is_first_vote = (before <= 0) & (after > 0)
+    gains = ((before == _UNREAD).cast("int"), is_first_vote.cast("int"), after - F.greatest(before, F.lit(0)))
+    return rises.select("isbn", *gains).toDF("isbn", *_TOTALS)
 
 
 def _add_gains(gains: DataFrame, totals: DataFrame, batch_id: int) -> DataFrame:
