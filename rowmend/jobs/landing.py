@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rowmend.operators.profiling import content_profile
 from rowmend.operators.shaping import rename_columns, stack
 from rowmend.sources.files import read_csv, read_parquet, write_csv
-from rowmend.sources.large_csv import read_large_csv
+from rowmend.sources.large_csv import read_large_csv, read_whole_csv
 from rowmend.sources.storage import join_uri, require_separate
 from rowmend.sources.tables import DATASETS
 from rowmend.steps import run_steps
@@ -25,20 +25,21 @@ def raw_uri(root_uri: str, name: str) -> str:
     return join_uri(root_uri, "raw", name)
 
 
-def read_source(spark: SparkSession, uri: str, split: bool = False) -> DataFrame:
+def read_source(spark: SparkSession, uri: str, split: bool = True) -> DataFrame:
     """Parquet if the URI ends in ``.parquet``, else CSV as text. Known CSV headers become column names.
 
-    With ``split``, each CSV file is read by many tasks; see ``read_large_csv``.
+    With ``split``, each CSV file is read by many tasks, and a stray quote fails the job. Without it, each
+    is read whole by one task. Both keep every line break inside a field as it is.
     """
     if uri.rstrip("/").endswith(".parquet"):
         table = read_parquet(spark, uri)
     else:
-        table = read_large_csv(spark, uri) if split else read_csv(spark, uri)
+        table = read_large_csv(spark, uri) if split else read_whole_csv(spark, uri)
     known = [dataset for dataset in DATASETS.values() if set(dataset.headers) <= set(table.columns)]
     return rename_columns(table, dict(zip(known[0].headers, known[0].columns))) if known else table
 
 
-def land_table(spark: SparkSession, name: str, source: Source, root_uri: str, split: bool = False) -> str:
+def land_table(spark: SparkSession, name: str, source: Source, root_uri: str, split: bool = True) -> str:
     """Copy a table into ``<root>/raw/<name>`` as fully quoted CSV, replacing an earlier landing.
 
     The source is a DataFrame or a URI for ``read_source``. Values stay as they are, outer spaces
@@ -55,14 +56,14 @@ def land_table(spark: SparkSession, name: str, source: Source, root_uri: str, sp
 
 
 def landing_steps(
-    spark: SparkSession, sources: Mapping[str, Source], root_uri: str, split: bool = False
+    spark: SparkSession, sources: Mapping[str, Source], root_uri: str, split: bool = True
 ) -> dict[str, Callable[[], str]]:
     """One step per source, for ``run_steps``."""
     return {f"land {name}": partial(land_table, spark, name, sources[name], root_uri, split) for name in sources}
 
 
 def land_tables(
-    spark: SparkSession, sources: Mapping[str, Source], root_uri: str, split: bool = False
+    spark: SparkSession, sources: Mapping[str, Source], root_uri: str, split: bool = True
 ) -> dict[str, str]:
     """Land each named source under one root. Returns the URIs of the landed tables."""
     return dict(zip(sources, run_steps(spark, landing_steps(spark, sources, root_uri, split)).values()))

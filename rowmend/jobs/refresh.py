@@ -31,7 +31,7 @@ def refresh_dataset(
     root_uri: str,
     jobs: Sequence[str] = DEFAULT_JOBS,
     profile: bool = False,
-    split: bool = False,
+    split: bool = True,
 ) -> DataFrame:
     """Land ``sources`` under ``<root>/raw`` and run the cleaning ``jobs`` into ``<root>/transformed``.
 

@@ -1,95 +1,122 @@
-"""Reading a very large CSV file with many tasks although its fields span lines.
+"""Reading CSV files whose fields span lines, with every line break kept as it is.
 
-Spark gives such a file to one task, because a task that starts in the middle cannot tell whether
-it is inside a quoted field. Counting settles that: a line starts inside one exactly if an odd
-number of quotes comes before it. So the file is read as text in splits, the quotes are counted per
-split and then per line, and only the lines of multi-line records are put back together.
+Spark's reader turns CRLF inside quoted fields into LF, and gives such a file to one task, because a
+task that starts in the middle cannot tell whether it is inside a quoted field. Counting settles that:
+a line starts inside one exactly if an odd number of quotes comes before it. So one scan counts the
+quotes per split, and a second puts the records together within each split. Only the fragments of
+records that cross a border are shuffled.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowmend.functions.csv_text import ends_in_open_field, field_value, has_odd_quotes, split_fields
+from rowmend.functions.csv_text import ends_in_open_field, field_value, has_odd_quotes, split_fields, split_records
 from rowmend.sources.files import read_csv
+from rowmend.sources.scratch import materialize
+
+_PIECES = "file string, split long, line_no long, record_no long, record string"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def read_large_csv(spark: SparkSession, uri: str) -> DataFrame:
-    """What ``read_csv`` gives without a schema, at the price of a shuffle and a second scan.
+    """Headed CSV as text columns, each file read by many tasks.
 
     Every file must start with the same header line. A quote that opens a field without closing it,
-    or a lone quote inside an unquoted field, fails the job: only ``read_csv`` can read past these.
+    or a lone quote inside an unquoted field, fails the job: only ``read_whole_csv`` reads past these.
     """
-    names = read_csv(spark, uri).columns
     lines = spark.read.text(str(uri), lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.col("value").alias("line"),
+        has_odd_quotes(F.col("value")).alias("is_odd"),
     )
-    records = _join_lines(_count_quotes(lines))
+    can_open = F.when(F.col("is_odd"), ends_in_open_field(F.col("line"))).otherwise(False)
+    assembled = lines.withColumn("can_open", can_open).mapInArrow(_assembler(_odd_lines_before(lines)), _PIECES)
+    pieces = materialize(assembled, "csv-records")
+
+    is_header, record = (F.col("split") == 0) & (F.col("line_no") == 0), F.col("record")
+    in_order = F.array_sort(F.collect_list(F.struct("split", "line_no", "record")))["record"]
+    mended = (
+        pieces.where(F.col("record_no").isNotNull())
+        .groupBy("file", "record_no")
+        .agg(F.bool_or(is_header).alias("is_header"), F.array_join(in_order, "\n").alias("record"))
+    )
+    whole = pieces.where(F.col("record_no").isNull()).select("file", is_header.alias("is_header"), record)
+    records = whole.unionByName(mended.drop("record_no"))
+    trimmed = records.withColumn("record", F.when(record.endswith("\r"), _without_last(record)).otherwise(record))
+    return _as_columns(trimmed.where(record != ""), read_csv(spark, uri).columns)
+
 
+def read_whole_csv(spark: SparkSession, uri: str) -> DataFrame:
+    """What ``read_large_csv`` gives, also past stray quotes. Each file must fit in one task's memory."""
+    files = spark.read.text(str(uri), wholetext=True)
+    body = F.ltrim(F.col("value"), F.lit(_BYTE_ORDER_MARK))
+    records = files.select(F.col("_metadata.file_path").alias("file"), F.posexplode(split_records(body)))
+    named = records.select("file", (F.col("pos") == 0).alias("is_header"), F.col("col").alias("record"))
+    return _as_columns(named, read_csv(spark, uri).columns)
+
+
+def _as_columns(records: DataFrame, names: list[str]) -> DataFrame:
     fields = F.col("fields")
     is_expected = F.transform(fields, lambda field: F.lower(field_value(field))) == F.lit([n.lower() for n in names])
-    skip_header = F.when(is_expected, False).otherwise(_failure("its header differs from that of the first file"))
-    record = F.col("record")
+    failure = F.raise_error(F.concat(F.col("file"), F.lit(": its header differs from that of the first file")))
     return (
-        records.withColumn("record", F.when(record.endswith("\r"), _without_last(record)).otherwise(record))
-        .where(record != "")
-        .select("file", "is_header", F.explode(F.array(split_fields(record))).alias("fields"))
-        .where(F.when(F.col("is_header"), skip_header).otherwise(True))
+        records.select("file", "is_header", F.explode(F.array(split_fields(F.col("record")))).alias("fields"))
+        .where(F.when(F.col("is_header"), F.when(is_expected, False).otherwise(failure)).otherwise(True))
         .select(*[field_value(F.get(fields, at)).alias(name) for at, name in enumerate(names)])
     )
 
 
-def _count_quotes(lines: DataFrame) -> DataFrame:
-    """Append each line's place in its split, and how many lines of the file so far have odd quotes."""
-    lines = lines.withColumn("is_odd", has_odd_quotes(F.col("line")))
-    # One row per split, so even the largest file is little work for the task that orders them.
-    in_file = Window.partitionBy("file")
-    splits = (
-        lines.groupBy("file", "split")
-        .agg(F.count_if("is_odd").alias("n_odd"))
-        .select(
-            "file",
-            "split",
-            (F.sum("n_odd").over(in_file.orderBy("split")) - F.col("n_odd")).alias("odd_before"),
-            F.sum("n_odd").over(in_file).alias("odd_in_file"),
-        )
-    )
-    # A split is read in file order, also when a lost task runs again, so these ids order its lines.
-    in_split = Window.partitionBy("file", "split").orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        lines.withColumn("id", F.monotonically_increasing_id())
-        .withColumns({"line_no": F.row_number().over(in_split), "odd_within": F.count_if("is_odd").over(in_split)})
-        .join(splits, ["file", "split"])
-        .withColumn("n_odd", F.col("odd_before") + F.col("odd_within"))
-    )
+def _odd_lines_before(lines: DataFrame) -> dict[tuple[str, int], int]:
+    """By file and split, how many earlier lines have odd quotes: one number for each task of the scan."""
+    before, so_far = {}, Counter()
+    for file, split, n_odd in sorted(lines.groupBy("file", "split").agg(F.count_if("is_odd")).collect()):
+        before[file, split] = so_far[file]
+        so_far[file] += n_odd
+    if broken := [file for file, n_odd in so_far.items() if n_odd % 2]:
+        raise ValueError(f"cannot split {broken[0]}: its quotes do not pair up")
+    return before
 
 
-def _join_lines(lines: DataFrame) -> DataFrame:
-    """The file, is_header and text of each record. Lines with odd quotes open and close one by turns."""
-    is_odd, n_odd, line = F.col("is_odd"), F.col("n_odd"), F.col("line")
-    is_open = n_odd % 2 == 1
-    is_broken = (is_open & is_odd & ~ends_in_open_field(line)) | (F.col("odd_in_file") % 2 == 1)
-    lines = lines.withColumns(
-        {
-            "is_header": (F.col("split") == 0) & (F.col("line_no") == 1),
-            # Checked before lines are grouped, so that a stray quote cannot gather half a file in one task.
-            "line": F.when(is_broken, _failure("its quotes do not pair up")).otherwise(line),
-        }
-    )
-    in_order = F.array_sort(F.collect_list(F.struct("split", "line_no", "line")))["line"]
-    joined = (
-        lines.where(is_open | is_odd)
-        .groupBy("file", F.floor((n_odd + 1) / 2).alias("record_no"))
-        .agg(F.bool_or("is_header").alias("is_header"), F.array_join(in_order, "\n").alias("record"))
-    )
-    single = lines.where(~is_open & ~is_odd).select("file", "is_header", line.alias("record"))
-    return single.unionByName(joined.drop("record_no"))
+def _assembler(odd_before: Mapping[tuple[str, int], int]) -> Callable:
+    """The function that joins a task's lines. It is a closure, so executors need not import this package.
 
+    Lines with odd quotes open and close a record by turns, which numbers the multi-line records of a
+    file. A piece carries that ``record_no`` if its record goes on beyond the lines at hand.
+    """
 
-def _without_last(text: Column) -> Column:
-    return F.left(text, F.length(text) - 1)
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n_odd_so_far, n_lines_so_far = dict(odd_before), Counter()
+        for batch in batches:
+            moves = [pc.not_equal(batch[name][1:], batch[name][:-1]) for name in ("file", "split")]
+            borders = [0, *(pc.indices_nonzero(pc.or_(*moves)).to_numpy() + 1).tolist(), len(batch)]
+            for rows in (batch[start:end] for start, end in zip(borders, borders[1:])):
+                key = rows["file"][0].as_py(), rows["split"][0].as_py()
+                is_odd, can_open = (rows[name].to_numpy(zero_copy_only=False) for name in ("is_odd", "can_open"))
+                n_odd = n_odd_so_far[key] + np.cumsum(is_odd)
+                is_open = n_odd % 2 == 1
+                if (is_open & is_odd & ~can_open).any():
+                    raise ValueError(f"cannot split {key[0]}: its quotes do not pair up")
 
+                starts = np.flatnonzero(np.append(True, ~is_open[:-1]))
+                is_whole = np.ones(len(starts), bool)
+                is_whole[0] = n_odd_so_far[key] % 2 == 0
+                is_whole[-1] &= not is_open[-1]
+                grouped = pa.ListArray.from_arrays(np.append(starts, len(rows)).astype(np.int32), rows["line"])
+                columns = {name: rows[name][: len(starts)] for name in ("file", "split")}
+                columns["line_no"] = n_lines_so_far[key] + starts
+                columns["record_no"] = pa.array((n_odd[starts] + 1) // 2, mask=is_whole)
+                yield pa.record_batch(columns | {"record": pc.binary_join(grouped, "\n")})
+                n_odd_so_far[key], n_lines_so_far[key] = n_odd[-1], n_lines_so_far[key] + len(rows)
 
-def _failure(reason: str) -> Column:
-    return F.raise_error(F.concat(F.lit("cannot split "), F.col("file"), F.lit(f": {reason}")))
+    return assemble
+
+
+def _without_last(text: Column) -> Column:
+    return F.left(text, F.length(text) - 1)
