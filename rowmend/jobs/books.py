@@ -29,14 +29,16 @@ def export_clean_books(
     rules: Sequence[Rule] = DEFAULT_RULES,
     profile: bool = True,
     multiline: bool = True,
+    fused_uri: str | None = None,
 ) -> JobResult:
     """Read the catalogue CSV, clean it and overwrite ``output_uri`` with fully quoted or plain CSV.
 
     The row count, the nulls per column and the rows with a fused title before and after repair are
     counted while the export is written. With ``profile`` the report also has preview rows, examples
-    of fused titles and the exact number of different ISBNs, which takes a second pass.
+    of fused titles and the exact number of different ISBNs, which takes a second pass. With
+    ``fused_uri``, all rows with a fused title are written there as they arrived.
     """
-    require_separate(spark, input_uri, output_uri)
+    require_separate(spark, input_uri, output_uri, *filter(None, [fused_uri]))
     raw = books.rename_books(read_csv(spark, input_uri, multiline=multiline))
     repaired = books.unshift(raw, strict, realign)
     n_fused = F.count_if(F.col("title").contains(FUSED_DELIMITER))
@@ -46,6 +48,8 @@ def export_clean_books(
     observed = raw.observe(before, F.count("*").alias("n_rows"), nulls.alias("nulls"), n_fused.alias("n_fused"))
     observed = books.unshift(observed, strict, realign).observe(after, n_fused.alias("n_fused"))
     write_csv(books.clean_values(observed, strict, rules), output_uri, quote_all=not plain)
+    if fused_uri:
+        write_csv(rows_with_delimiter(raw, "title"), fused_uri, quote_all=True, trim=False)
 
     cleaned = books.clean_values(repaired, strict, rules)
     report = {

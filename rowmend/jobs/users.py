@@ -7,7 +7,7 @@ from rowmend.jobs.result import JobResult, finish
 from rowmend.operators.shaping import preview
 from rowmend.plans.users import clean_users, rename_users
 from rowmend.sources.files import read_csv, write_csv
-from rowmend.sources.storage import require_separate
+from rowmend.sources.storage import join_uri, require_separate
 from rowmend.sources.tables import USERS
 
 
@@ -18,20 +18,27 @@ def export_clean_users(
     strict: bool = False,
     profile: bool = True,
     multiline: bool = True,
+    quarantine_uri: str | None = None,
 ) -> JobResult:
     """Read the reader CSV, split the location and overwrite ``output_uri`` with fully quoted CSV.
 
     The whole percentage of nulls in each input column is counted while the export is written. With
     ``profile`` the report also has preview rows from before and after the cleaning. A value that
-    does not fit its type becomes null; if ``strict``, it fails the job, as does a short record.
+    does not fit its type becomes null. Such records, and short or long ones, are counted as
+    ``n_unparsed``, and their text is kept at ``quarantine_uri``, by default in the output's sub-folder
+    ``_unparsed``, which readers of the export skip. If ``strict``, they fail the job.
     """
-    require_separate(spark, input_uri, output_uri)
-    mode = "FAILFAST" if strict else "PERMISSIVE"
-    raw = rename_users(read_csv(spark, input_uri, USERS.csv_schema, multiline, mode=mode))
+    require_separate(spark, input_uri, output_uri, *filter(None, [quarantine_uri]))
+    options = {"mode": "FAILFAST" if strict else "PERMISSIVE", "columnNameOfCorruptRecord": "unparsed"}
+    records = rename_users(read_csv(spark, input_uri, f"{USERS.csv_schema}, unparsed string", multiline, **options))
+    raw = records.drop("unparsed")
     counts = Observation()
     nulls = [F.count_if(F.col(name).isNull()).alias(name) for name in raw.columns]
-    observed = raw.observe(counts, F.count("*").alias("n_rows"), *nulls)
-    write_csv(clean_users(observed, strict), output_uri, quote_all=True)
+    observed = records.observe(counts, F.count("*").alias("n_rows"), F.count("unparsed").alias("n_unparsed"), *nulls)
+    write_csv(clean_users(observed.drop("unparsed"), strict), output_uri, quote_all=True)
+    if counts.get["n_unparsed"] or quarantine_uri:
+        unparsed = records.where(F.col("unparsed").isNotNull())
+        write_csv(unparsed, quarantine_uri or join_uri(output_uri, "_unparsed"), quote_all=True, trim=False)
 
     cleaned = clean_users(raw, strict)
     n_rows = counts.get["n_rows"]
@@ -39,6 +46,7 @@ def export_clean_users(
         "input_schema": dict(raw.dtypes),
         "output_schema": dict(cleaned.dtypes),
         "n_rows": n_rows,
+        "n_unparsed": counts.get["n_unparsed"],
         "missing_percent": {name: 100 * counts.get[name] // n_rows if n_rows else None for name in raw.columns},
     }
     if profile:

@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from rowmend.jobs.users import export_clean_users
 from rowmend.operators.locations import parse_location, parse_location_tolerant
 from rowmend.plans.users import city_variants, clean_users
+from rowmend.sources.files import read_csv
 from rowmend.sources.tables import USERS
 from tests.support import assert_same_rows, csv_records, frame, rows_of
 
@@ -64,6 +65,15 @@ def test_an_age_in_words_is_null_unless_strict(spark, tmp_path):
         export_clean_users(spark, str(source), str(tmp_path / "strict"), strict=True)
 
 
+def test_records_that_do_not_parse_are_counted_and_kept(spark, tmp_path):
+    # The broken id is made up for the test.
+    source, output = tmp_path / "Users.csv", tmp_path / "clean"
+    source.write_text("User-ID,Location,Age\n1,leeds,40\nu-2,porto,30\n")
+    assert export_clean_users(spark, str(source), str(output)).report["n_unparsed"] == 1
+    assert [record[-1].strip() for record in csv_records(output / "_unparsed")] == ["unparsed", "u-2,porto,30"]
+    assert read_csv(spark, str(output)).count() == 2
+
+
 def test_strict_cleaning_fails_on_an_age_beyond_int(spark):
     with pytest.raises(PySparkException, match="not a 32-bit integer"):
         clean_users(frame(spark, [(1, "x", 3e9)], USERS.schema), strict=True).collect()
