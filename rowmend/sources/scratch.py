@@ -1,17 +1,22 @@
 """Intermediate tables, kept in the shared folder that ``spark.checkpoint.dir`` names.
 
 A written table survives the loss of any executor, and Spark plans later joins by its true size.
-Each one gets a new sub-folder; nothing is deleted, so give the shared folder a retention rule.
+Each one gets a new sub-folder, which stays unless it was made within ``released_scratch``.
 """
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rowmend.sources.files import store_parquet
-from rowmend.sources.storage import join_uri
+from rowmend.sources.storage import delete_folder, join_uri
+
+# For each open ``released_scratch`` block, the folders that were made within it.
+_made_in_block: list[list[str]] = []
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,7 +33,24 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_uri(spark: SparkSession, label: str) -> str:
     """A URI in the shared folder that no other run uses."""
-    return join_uri(shared_folder(spark), "rowmend", f"{label}-{uuid.uuid4().hex}")
+    uri = join_uri(shared_folder(spark), "rowmend", f"{label}-{uuid.uuid4().hex}")
+    for made in _made_in_block[-1:]:
+        made.append(uri)
+    return uri
+
+
+@contextmanager
+def released_scratch(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, delete the intermediate tables that any thread made within it.
+
+    DataFrames that read them stop working then, so write out what is needed before the block ends.
+    """
+    _made_in_block.append([])
+    try:
+        yield
+    finally:
+        for uri in _made_in_block.pop():
+            delete_folder(spark, uri)
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:

@@ -79,6 +79,12 @@ def folder_size(spark: SparkSession, uri: str) -> tuple[int, int]:
     return summary.getFileCount(), summary.getLength()
 
 
+def delete_folder(spark: SparkSession, uri: str) -> None:
+    """Delete a folder that this run made, with all that is in it."""
+    file_system, path = _open(spark, uri)
+    file_system.delete(path, True)
+
+
 def require_separate(spark: SparkSession, input_uri: str, *output_uris: str) -> None:
     """Refuse outputs that would overwrite the input or each other."""
     folders = [qualified_uri(spark, uri).rstrip("/") + "/" for uri in (input_uri, *output_uris)]
