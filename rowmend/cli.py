@@ -11,15 +11,16 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from rowmend.functions.mojibake import DEFAULT_RULES, UNSHADOWED_RULES
-from rowmend.jobs import books, landing, quarantine, ratings, refresh, trips, users
+from rowmend.jobs import books, landing, quarantine, ratings, raw_files, refresh, trips, users, warehouse
 from rowmend.jobs.result import log
 from rowmend.plans.books import validate_books
 from rowmend.plans.trips import MIN_FARE, validate_trips
 from rowmend.queries import all_queries
 from rowmend.session import build_session
 from rowmend.sources.files import read_parquet, write_parquet
+from rowmend.sources.scratch import released_scratch
 from rowmend.sources.storage import require_separate, storage_options
-from rowmend.sources.tables import SCHEMAS
+from rowmend.sources.tables import DATASETS, SCHEMAS, Dataset
 from rowmend.steps import StepFailed
 from rowmend.streaming.books import append_clean_books, monitor_quality
 from rowmend.streaming.deliveries import ingest_files
@@ -54,12 +55,14 @@ def _books(spark: SparkSession, args: Namespace) -> None:
         realign=args.realign,
         rules=_RULES[args.rules],
         multiline=not args.single_line,
+        fused_uri=args.fused,
     )
 
 
 def _users(spark: SparkSession, args: Namespace) -> None:
     """Measure and clean the reader CSV, and export it as CSV."""
-    users.export_clean_users(spark, args.input, args.output, args.strict, multiline=not args.single_line)
+    multiline = not args.single_line
+    users.export_clean_users(spark, args.input, args.output, args.strict, True, multiline, args.quarantine)
 
 
 def _ratings(spark: SparkSession, args: Namespace) -> None:
@@ -87,6 +90,18 @@ def _trips_load(spark: SparkSession, args: Namespace) -> None:
     trips.load_monthly_files(_parquet_source(spark, args), args.output)
 
 
+def _trips_conform(spark: SparkSession, args: Namespace) -> None:
+    """Load Parquet trip files whose column names, types and order differ into one table."""
+    trips.load_mixed_files(spark, args.inputs, args.output)
+
+
+def _warehouse(spark: SparkSession, args: Namespace) -> None:
+    """Clean books, readers and ratings, and merge them into a star of three tables with lasting keys."""
+    require_separate(spark, args.root, args.books, args.users, args.ratings)
+    sources = [_typed_source(spark, DATASETS[name], getattr(args, name)) for name in ("books", "users", "ratings")]
+    warehouse.load_warehouse(*sources, args.root)
+
+
 def _book_reports(spark: SparkSession, args: Namespace) -> None:
     """Write the recent books and the books per author as two CSV reports."""
     books.write_reports(_source(spark, args), args.output, args.after_year)
@@ -126,6 +141,11 @@ def _land(spark: SparkSession, args: Namespace) -> None:
         log.info("landed %s at %s", name, uri)
 
 
+def _land_files(spark: SparkSession, args: Namespace) -> None:
+    """Store delivered files in the raw zone byte for byte, and show their sizes and digests."""
+    raw_files.land_files(read_parquet(spark, args.input), args.root, args.keyfile).show(truncate=False)
+
+
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Land tables, then rebuild the cleaned ones from the raw zone."""
     refresh.refresh_dataset(spark, dict(args.tables), args.root, args.jobs, args.profile, args.split).show()
@@ -159,6 +179,11 @@ def _source(spark: SparkSession, args: Namespace) -> DataFrame:
     return landing.read_source(spark, args.input)
 
 
+def _typed_source(spark: SparkSession, dataset: Dataset, uri: str) -> DataFrame:
+    table = landing.read_source(spark, uri)
+    return table.select(*[table[name].try_cast(data_type) for name, _, data_type in dataset.fields])
+
+
 def _parquet_source(spark: SparkSession, args: Namespace) -> DataFrame:
     require_separate(spark, args.input, args.output)
     return read_parquet(spark, args.input)
@@ -193,6 +218,8 @@ def _parser() -> argparse.ArgumentParser:
     clean_books, clean_users = command(_books, "input", "output"), command(_users, "input", "output")
     for sub in (clean_books, clean_users, command(_ratings, "input", "output", "quarantine")):
         sub.add_argument("--single-line", action="store_true", help="no field spans lines, so split big files")
+    clean_users.add_argument("--quarantine", metavar="URI", help="where to keep records that do not parse")
+    clean_books.add_argument("--fused", metavar="URI", help="also write all rows with a fused title here")
     clean_books.add_argument("--plain", action="store_true", help="quote fields only where needed")
     clean_books.add_argument("--realign", action="store_true", help="also put the cover addresses back")
     clean_books.add_argument("--rules", choices=_RULES, default="default", help="order of the encoding rules")
@@ -202,6 +229,9 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--min-fare", type=float, default=MIN_FARE, help="keep fares above this")
     sample.add_argument("--order-by", nargs="+", metavar="COLUMN", help="take the first rows in this order")
     command(_trips_load, "input", "output")
+    command(_trips_conform, "output").add_argument("inputs", nargs="+", metavar="URI", help="a delivery")
+    command(_warehouse, "books", "users", "ratings", "root")
+    command(_land_files, "input", "root")
     command(_book_reports, "input", "output").add_argument("--after-year", type=int, default=2000)
     command(_books_dedupe, "input", "output")
     command(_books_merge, "base", "input", "output")
@@ -216,7 +246,8 @@ def _parser() -> argparse.ArgumentParser:
     table = {"dest": "tables", "type": _pair, "action": "append", "default": [], "metavar": "NAME=URI"}
     land, flow = command(_land, "root"), command(_refresh, "root")
     for sub in (land, flow):
-        sub.add_argument("--split", action="store_true", help="read each CSV source file with many tasks")
+        meaning = "read each CSV file with many tasks; without, one task reads it whole and past stray quotes"
+        sub.add_argument("--split", action=argparse.BooleanOptionalAction, default=True, help=meaning)
     land.add_argument("--table", required=True, help="a table to land", **table)
     flow.add_argument("--table", help="a table to land first", **table)
     flow.add_argument("--jobs", nargs="*", choices=refresh.JOBS, default=refresh.DEFAULT_JOBS)
@@ -238,7 +269,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def session_settings(args: Namespace) -> dict[str, str]:
     """The Spark settings that the URIs, key file and options of a command call for."""
-    uris = [getattr(args, name, None) for name in ("input", "output", "quarantine", "root", "base", "data")]
+    names = ("input", "output", "quarantine", "fused", "root", "base", "data", "books", "users", "ratings")
+    uris = [getattr(args, name, None) for name in names] + getattr(args, "inputs", [])
     uris += [uri for _, uri in (*getattr(args, "tables", ()), *args.conf)]
     settings: dict[str, str] = {}
     for uri in filter(None, uris):
@@ -262,7 +294,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(stream=sys.stdout, format="%(message)s")
     log.setLevel(logging.INFO)
     try:
-        args.run(build_session(f"rowmend {args.command}", args.master, session_settings(args)), args)
+        spark = build_session(f"rowmend {args.command}", args.master, session_settings(args))
+        with released_scratch(spark):
+            args.run(spark, args)
     except (AnalysisException, StepFailed, ValueError) as error:
         cause = f": {error.__cause__}" if error.__cause__ else ""
         print(f"rowmend {args.command}: {error}{cause}", file=sys.stderr)

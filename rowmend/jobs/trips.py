@@ -3,8 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from rowmend.jobs.result import JobResult, finish
+from rowmend.operators.shaping import preview
 from rowmend.plans.trips import (
     MIN_FARE,
     MONTH,
@@ -15,7 +17,12 @@ from rowmend.plans.trips import (
     with_pickup_month,
 )
 from rowmend.sources.files import read_parquet, replace_partitions, store_parquet, write_csv, write_parquet
+from rowmend.sources.mixed_schemas import read_conformed
+from rowmend.sources.scratch import materialize
 from rowmend.sources.storage import require_separate
+from rowmend.sources.tables import SCHEMAS
+
+_PREVIEW_ROWS = 20
 
 
 def export_sample(
@@ -29,13 +36,10 @@ def export_sample(
     """Overwrite ``output_uri`` with one CSV file of ``n`` trips above a fare, with their pickup month."""
     require_separate(spark, input_uri, output_uri)
     chosen = sample_trips(read_parquet(spark, input_uri), min_fare, n, order_by)
-    # A limit may pick other rows each time it runs. Fetching them once makes the preview, the file
-    # and the result agree, and stops the scan as soon as there are enough.
-    rows = chosen.collect()
-    # Left to itself, Spark would spread these few rows over one task per core of the cluster.
-    sample = spark.createDataFrame(spark.sparkContext.parallelize(rows, 1), chosen.schema)
+    # A limit may pick other rows each time it runs. Storing them makes the preview, the file and the result agree.
+    sample = materialize(chosen, "trip-sample")
     write_csv(sample, output_uri, files=1)
-    return finish("trips sample", sample, {"preview": [row.asDict() for row in rows]})
+    return finish("trips sample", sample, {"preview": preview(sample, _PREVIEW_ROWS)})
 
 
 def export_top_fares(
@@ -65,5 +69,19 @@ def load_monthly_files(trips: DataFrame, table_uri: str) -> DataFrame:
     that month being read or rewritten, and loading a file again, even after a stop, adds nothing.
     """
     rows = with_pickup_month(drop_copies(trips)).withColumn("delivery", trips["file_month"])
-    replace_partitions(rows, table_uri, [*MONTH, "delivery"])
+    folders = [*MONTH, "delivery"]
+    # Clustered by folder, so that a rare month gets one file; adaptive execution splits the busy ones.
+    replace_partitions(rows.hint("rebalance", *folders), table_uri, folders)
     return read_parquet(trips.sparkSession, table_uri, rows.schema).drop("delivery")
+
+
+def load_mixed_files(spark: SparkSession, input_uris: Sequence[str], output_uri: str) -> JobResult:
+    """Overwrite ``output_uri`` with the trips of Parquet deliveries whose schemas differ, under one schema.
+
+    The report names, per delivery, the columns that were renamed, converted, absent or ignored. Nothing is shuffled.
+    """
+    for uri in input_uris:
+        require_separate(spark, uri, output_uri)
+    trips, differences = read_conformed(spark, input_uris, StructType.fromDDL(SCHEMAS["taxi_trips"]))
+    report = {uri: found._asdict() for uri, found in differences.items()}
+    return finish("trips delivery", store_parquet(trips, output_uri), report)

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rowmend.jobs.landing import convert_to_quoted, describe_landed, land_table, land_tables
+from rowmend.jobs.raw_files import land_files
 from rowmend.jobs.refresh import refresh_dataset
+from rowmend.jobs.warehouse import load_warehouse, member_summary
 from rowmend.operators.profiling import value_counts
 from rowmend.plans.books import stack_reports
 from rowmend.plans.trips import MONTH, fares_above
@@ -32,6 +34,22 @@ RAW_LANDING_SQL = sql.union_all(
 )
 
 
+def raw_file_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land each delivered CSV file byte for byte, and measure and digest it as it reads back."""
+    return land_files(load_table(spark, data_dir, "landed_files"), scratch_uri(spark, "file-landing"))
+
+
+RAW_FILE_LANDING_SQL = """
+    SELECT file_id, file_name, strlen(body) AS n_bytes, sha256(body) AS sha256
+    FROM landed_files WHERE file_name IN ('Books.csv', 'Users.csv', 'Ratings.csv')"""
+
+
+def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load cleaned books, readers and ratings into a star, and list each book and reader with its ratings."""
+    tables = load_datasets(spark, data_dir)
+    return member_summary(load_warehouse(*tables.values(), scratch_uri(spark, "warehouse")))
+
+
 def dataset_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the three tables, rebuild the cleaned books and users from them, and measure all five."""
     return refresh_dataset(spark, load_datasets(spark, data_dir), scratch_uri(spark, "refresh"))

@@ -40,6 +40,11 @@ class KeyedTable:
         if not self._has_snapshot(generation):
             self._write_snapshot(rows, generation)
 
+    def is_started(self) -> bool:
+        """Whether starting rows or changes have been stored."""
+        generation = self._generation()
+        return self._has_snapshot(generation) or self._has_changes(generation)
+
     def merge(self, changes: DataFrame) -> None:
         """Add a batch of new and changed rows."""
         generation = self._generation()

@@ -4,7 +4,7 @@ import random
 from datetime import datetime
 
 from rowmend.jobs.quarantine import write_validated
-from rowmend.jobs.trips import export_by_month, export_sample, export_top_fares, load_monthly_files
+from rowmend.jobs.trips import export_by_month, export_sample, export_top_fares, load_mixed_files, load_monthly_files
 from rowmend.plans.trips import (
     MONTH,
     charge_audit,
@@ -17,7 +17,7 @@ from rowmend.plans.trips import (
 from rowmend.sources.tables import SCHEMAS
 from tests import odd_rows
 from tests.odd_rows import INF, NAN, trip
-from tests.support import assert_same_rows, csv_records, frame, part_files, rows_of, write_rows
+from tests.support import assert_same_rows, csv_records, frame, part_files, rows_of, session_settings, write_rows
 
 SCHEMA = SCHEMAS["taxi_trips"]
 DECEMBER, JANUARY, FEBRUARY = datetime(2023, 12, 31, 23, 59, 59), datetime(2024, 1, 1), datetime(2024, 2, 29, 12)
@@ -82,6 +82,29 @@ def test_loading_a_month_keeps_stored_trips_and_can_be_repeated(spark, tmp_path)
     assert {path: path.stat().st_mtime_ns for path in earlier_files} == earlier_files
 
 
+def test_a_rare_month_gets_one_file_however_many_tasks_there_are(spark, tmp_path):
+    rows = [trip(at, JANUARY if at % 20 else DECEMBER) for at in range(1000)]
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        load_monthly_files(frame(spark, rows, SCHEMA).repartition(5), str(tmp_path))
+    assert len(part_files(tmp_path / "pickup_year=2023")) == 1
+
+
+def test_deliveries_with_other_names_types_and_order_become_one_table(spark, tmp_path):
+    usual = write_rows(tmp_path / "usual.parquet", TRIPS, SCHEMA)
+    schema = "note string, passenger_count double, Airport_fee double, TRIP_ID int"
+    other = write_rows(tmp_path / "other.parquet", [("a", 2.0, 1.5, 8), ("b", 2.5, None, 9)], schema)
+    table, report = load_mixed_files(spark, [usual, other], str(tmp_path / "all"))
+
+    assert table.dtypes == frame(spark, [], SCHEMA).dtypes
+    assert_same_rows(table.where("trip_id < 8"), TRIPS)
+    added = table.where("trip_id >= 8").select("trip_id", "passenger_count", "airport_fee", "fare_amount")
+    assert_same_rows(added, [(8, 2, 1.5, None), (9, None, None, None)])
+    assert not any(report[usual].values())
+    assert report[other]["renamed"] == {"trip_id": "TRIP_ID", "airport_fee": "Airport_fee"}
+    assert report[other]["converted"] == {"trip_id": "int", "passenger_count": "double"}
+    assert (len(report[other]["absent"]), report[other]["ignored"]) == (18, ["note"])
+
+
 def test_every_trip_is_accepted_or_quarantined_once(spark, tmp_path):
     accepted, quarantined = write_validated(validate_trips(frame(spark, odd_rows.TRIPS, SCHEMA)), str(tmp_path))
     stored = accepted.unionByName(quarantined.drop("reasons"))
