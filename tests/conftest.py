@@ -34,6 +34,8 @@ def no_broadcasts(spark):
 @pytest.fixture(scope="session")
 def sample_dir():
     """The sample tables as they are."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
