@@ -1,10 +1,12 @@
 """A quality classifier by compression.
 
 One zstandard dictionary is built from good texts and one from bad texts. A text compresses better
-with the dictionary of its own kind, and a logistic curve turns the difference into a probability.
+with the dictionary of its own kind, and isotonic regression turns the difference into a probability.
+Texts are compressed in short passages, as a long text would soon be its own best dictionary.
 """
 
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -17,20 +19,19 @@ from pyspark.sql import functions as F
 from rowmend.llm.arrays import sliced_udf
 from rowmend.llm.staging import sample_texts, stage, with_fields
 
-_PASSAGE_BYTES = 2048
-_SLICE_BYTES = 8 << 20
-_RIDGE = 0.01
+_PASSAGE_BYTES = 1024
+_SLICE_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The two dictionaries, and the log-odds of a good text as ``slope * margin + intercept``."""
+    """The two dictionaries, and the curve through ``margins`` and ``scores`` that calibrates their verdict."""
 
     good: bytes
     bad: bytes
     level: int
-    slope: float = 0.0
-    intercept: float = 0.0
+    margins: Sequence[float] = (0.0,)
+    scores: Sequence[float] = (0.5,)
 
 
 def fit_quality(
@@ -61,61 +62,70 @@ def fit_quality(
     bad, good = ([bytes(text) for _, label, text in texts if label == kind] for kind in (0, 1))
     model = QualityModel(_dictionary(good, dictionary_bytes, level), _dictionary(bad, dictionary_bytes, level), level)
 
-    seen = sorted(sample.where(F.col("half") == 0).select("quality", _margin(model)).collect())
-    slope, intercept = _calibrate(np.array(seen, float).reshape(-1, 2), n_rows.get(0, 0), n_rows.get(1, 0))
-    return replace(model, slope=slope, intercept=intercept)
+    seen = sorted(sample.where(F.col("half") == 0).select(_verdict(model)["margin"], "quality").collect())
+    margins, scores = _calibrate(seen, [n_rows.get(0, 0), n_rows.get(1, 0)])
+    return replace(model, margins=margins, scores=scores)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, min_score: float = 0.3) -> DataFrame:
     """Append ``score``, the probability that the whole ``text`` is good, ``predicted`` and ``margin``.
 
     ``predicted`` is 1 from ``min_score`` on, else 0. ``margin`` is the size with the bad dictionary
-    less that with the good one, over their sum. Null and empty texts have a margin of 0 and its
+    less that with the good one, per byte of text. Null and empty texts have a margin of 0 and its
     score. Nothing is shuffled, and repeated rows stay.
     """
-    measured = with_fields(docs, F.struct(_margin(model).alias("margin")), ["margin"])
-    score = 1 / (1 + F.exp(-(F.col("margin") * model.slope + model.intercept)))
-    return measured.withColumns({"score": score, "predicted": (score >= min_score).cast("int")})
+    scored = with_fields(docs, _verdict(model), ["score", "margin"])
+    return scored.withColumn("predicted", (F.col("score") >= min_score).cast("int"))
+
+
+def _passages(text: bytes) -> list[bytes]:
+    return [text[at : at + _PASSAGE_BYTES] for at in range(0, len(text), _PASSAGE_BYTES)]
 
 
 def _dictionary(texts: list[bytes], n_bytes: int, level: int) -> bytes:
-    passages = [text[at : at + _PASSAGE_BYTES] for text in texts for at in range(0, len(text), _PASSAGE_BYTES)]
+    passages = [passage for text in texts for passage in _passages(text)]
     if sum(map(len, passages)) <= 2 * n_bytes:
         # Too little to select from: the texts themselves serve, after a byte that no dictionary header starts with.
         return b" " + b"".join(passages)[:n_bytes]
     return zstandard.train_dictionary(n_bytes, passages, k=200, d=6, level=level, dict_id=1).as_bytes()
 
 
-def _margin(model: QualityModel) -> Column:
-    return sliced_udf(partial(_margin_function, model), "double", _SLICE_BYTES)(F.col("text"))
+def _verdict(model: QualityModel) -> Column:
+    return sliced_udf(partial(_judge, model), "score double, margin double", _SLICE_BYTES)(F.col("text"))
 
 
-def _margin_function(model: QualityModel) -> Callable[[pa.Array], pa.Array]:
-    compressors = [
-        zstandard.ZstdCompressor(model.level, zstandard.ZstdCompressionDict(dictionary), write_dict_id=False)
+def _judge(model: QualityModel) -> Callable[[pa.Array], pa.Array]:
+    good, bad = (
+        zstandard.ZstdCompressor(model.level, zstandard.ZstdCompressionDict(dictionary), write_dict_id=False).compress
         for dictionary in (model.good, model.bad)
-    ]
-
-    def margins(texts: pa.Array) -> pa.Array:
-        raw = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
-        good, bad = (np.array([len(compressor.compress(text)) for text in raw]) for compressor in compressors)
-        return pa.array((bad - good) / (bad + good))
-
-    return margins
-
-
-def _calibrate(seen: np.ndarray, n_bad: int, n_good: int) -> tuple[float, float]:
-    """Platt scaling of rows (label, margin), shifted from the sample's odds to those of all rows."""
-    labels, margins = seen.T
-    prior = float(np.log((n_good + 1) / (n_bad + 1)))
-    if len(set(labels)) < 2 or margins.std() == 0:
-        return 0.0, prior
-    n_positive, n_negative = labels.sum(), (1 - labels).sum()
-    targets = np.where(labels == 1, (n_positive + 1) / (n_positive + 2), 1 / (n_negative + 2))
-    inputs, fitted = np.column_stack([margins / margins.std(), np.ones(len(margins))]), np.zeros(2)
-    for _ in range(50):
-        scores = 0.5 + 0.5 * np.tanh(inputs @ fitted / 2)
-        curvature = inputs.T * (scores * (1 - scores)) @ inputs + _RIDGE * np.eye(2)
-        step = np.linalg.solve(curvature, inputs.T @ (targets - scores) - _RIDGE * fitted)
-        fitted += step / max(1, np.abs(step).max() / 2)
-    return float(fitted[0] / margins.std()), float(fitted[1] - np.log(n_positive / n_negative) + prior)
+    )
+
+    def margin(text: bytes) -> float:
+        return sum(len(bad(passage)) - len(good(passage)) for passage in _passages(text)) / max(len(text), 1)
+
+    def verdicts(texts: pa.Array) -> pa.Array:
+        margins = np.array([margin(text) for text in texts.cast(pa.large_binary()).fill_null(b"").to_pylist()])
+        scores = np.interp(margins, model.margins, model.scores).clip(0, 1)
+        return pa.StructArray.from_arrays([scores, margins], ["score", "margin"])
+
+    return verdicts
+
+
+def _calibrate(seen: Sequence[tuple[float, int]], n_rows: Sequence[int]) -> tuple[list[float], list[float]]:
+    """The rising curve that best fits sorted rows (margin, label), weighted to each label's ``n_rows``.
+
+    Neighbouring rows are pooled into steps until the share of good ones rises from step to step.
+    """
+    n_seen = Counter(label for _, label in seen)
+    if len(n_seen) < 2:
+        return [0.0], [(n_rows[1] + 1) / (sum(n_rows) + 2)]
+    steps: list[tuple[float, float, float, float]] = []
+    for margin, label in seen:
+        low, weight = margin, n_rows[label] / n_seen[label]
+        good = label * weight
+        while steps and (steps[-1][1] == low or steps[-1][2] / steps[-1][3] >= good / weight):
+            low, _, more_good, more_weight = steps.pop()
+            good, weight = good + more_good, weight + more_weight
+        steps.append((low, margin, good, weight))
+    margins = [edge for low, high, _, _ in steps for edge in (low, high)]
+    return margins, [good / weight for _, _, good, weight in steps for _ in range(2)]
