@@ -36,7 +36,7 @@ def count_fields(record: Column) -> Column:
 
 def has_odd_quotes(line: Column) -> Column:
     """Whether a line opens a quoted field and leaves it open, or closes one that an earlier line opened."""
-    return (F.octet_length(line) - F.octet_length(replace_text(line, '"', ""))) % 2 == 1
+    return count_quotes(line) % 2 == 1
 
 
 def ends_in_open_field(line: Column) -> Column:
@@ -54,3 +54,15 @@ def unquote(field: Column) -> Column:
 def field_value(field: Column) -> Column:
     """The text that a field stands for, or null if it is empty, quoted or not."""
     return F.when(~field.isin("", '""'), unquote(field))
+
+
+def count_quotes(text: Column) -> Column:
+    """How many double quotes a text holds."""
+    return F.octet_length(text) - F.octet_length(replace_text(text, '"', ""))
+
+
+def cut_at_record_ends(stretch: Column, starts_in_quotes: Column) -> Column:
+    """Any stretch of a file as pieces that each end with a record's line feed, and an unfinished rest."""
+    opened = F.when(starts_in_quotes, F.concat(F.lit('"'), stretch)).otherwise(stretch)
+    pieces = F.regexp_extract_all(opened, F.lit(r'(?:"[^"]*+"?|[^"\n]++)*+\n?'), 0)
+    return F.transform(pieces, lambda piece, at: F.substr(piece, 1 + (starts_in_quotes & (at == 0)).cast("int")))

@@ -23,8 +23,8 @@ MISSING = "missing"
 _FEATURES = ("1.0D", "miles", "minutes")
 # Errors below this many currency units weigh alike; larger ones weigh less the larger they are.
 _SMALL_ERROR = 0.25
-# Every tariff is fitted as if it also had trips of this total weight at the rates of all trips together.
-_POOLED_WEIGHT = 0.01
+# Every tariff is fitted as if it also had this many trips, of its usual weight, at the pooled rates.
+_POOLED_TRIPS = 0.002
 _RIDGE = 1e-6
 _MAX_RATE = 1e300
 
@@ -71,13 +71,14 @@ def fit_fares(training: DataFrame, passes: int = 4) -> FareModel:
     for _ in range(passes):
         error = F.abs(F.col("fare_amount") - F.col("expected_fare"))
         weighted = model.price(training).withColumn("weight", 1 / F.greatest(error, F.lit(_SMALL_ERROR)))
-        systems = materialize(weighted.groupBy("tariff").agg(F.array(*sums).alias("sums")), "tariff-sums")
+        by_tariff = weighted.groupBy("tariff").agg(F.array(*sums).alias("sums"), F.avg("weight").alias("weight"))
+        systems = materialize(by_tariff, "tariff-sums")
         totals = systems.agg(*[F.sum(F.col("sums")[at]) for at in range(len(sums))]).first()
         system = np.nan_to_num(np.array(totals, float)).reshape(3, 4)
         pooled = np.nan_to_num(np.linalg.lstsq(system[:, :3], system[:, 3], rcond=1e-10)[0]).clip(-_MAX_RATE, _MAX_RATE)
-        prior = _POOLED_WEIGHT * system[:, :3] / (system[0, 0] or 1) + _RIDGE * np.eye(3)
+        prior = _POOLED_TRIPS * system[:, :3] / (system[0, 0] or 1) + _RIDGE * np.eye(3)
         added = F.lit(np.column_stack([prior, prior @ pooled]).ravel().tolist())
-        shrunk = F.zip_with("sums", added, lambda own, prior_sum: own + prior_sum)
+        shrunk = F.zip_with("sums", added, lambda own, prior_sum: own + F.col("weight") * prior_sum)
         rates = systems.withColumn("sums", shrunk).select("tariff", _solved(F.col("sums")).alias("rates"))
         model = FareModel(pooled.tolist(), materialize(rates, "tariff-rates"))
     return model

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowmend.jobs.quarantine import audit_deliveries, write_validated
 from rowmend.plans import deliveries
+from rowmend.plans.blocks import read_blocks
 from rowmend.queries import sql
 from rowmend.sources.scratch import scratch_uri
 from rowmend.sources.tables import BOOKS, load_table
@@ -20,6 +21,18 @@ BOOKS_CSV_SCAN_SQL = f"""
     FROM ({sql.RECORDS}) WHERE file_name = 'Books.csv'"""
 
 
+def catalog_blocks_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read one very large catalogue CSV file, stored as blocks of text, with many tasks."""
+    return read_blocks(load_table(spark, data_dir, "catalog_blocks"), BOOKS).drop("record_no")
+
+
+CATALOG_BLOCKS_SCAN_SQL = f"""
+    WITH landed_files AS (
+        SELECT 0 AS file_id, 'Books.csv' AS file_name, string_agg(body, '' ORDER BY block_id) AS body
+        FROM catalog_blocks)
+    SELECT * EXCLUDE (file_id) FROM ({BOOKS_CSV_SCAN_SQL})"""
+
+
 def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the column types of each landed dataset from all of its files."""
     return deliveries.column_types(load_table(spark, data_dir, "landed_files"))

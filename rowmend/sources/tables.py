@@ -70,6 +70,7 @@ SCHEMAS = {
     "book_updates": f"{_UPDATE}, {BOOKS.schema}",
     "user_updates": f"{_UPDATE}, {USERS.schema}",
     "landed_files": "file_id bigint, file_name string, landed_at timestamp_ntz, body string",
+    "catalog_blocks": "block_id bigint, body string",
     "taxi_trips": (
         "trip_id bigint, file_month string, vendor_id bigint, tpep_pickup_datetime timestamp_ntz, "
         "tpep_dropoff_datetime timestamp_ntz, passenger_count bigint, trip_distance double, "

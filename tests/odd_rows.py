@@ -130,7 +130,11 @@ _FILES = [
 ]
 FILES = [(FIRST_ID + at, name, _NOON, body) for at, (name, body) in enumerate(_FILES)]
 
+# The end of the large file, one character to a block, so that a border falls at every place.
+CATALOG_BLOCKS = list(enumerate('\r\nodd,"a ""b"",\r\n\r",,"",5\r\n\r\n\nshort\n1,2,3,4,5,6,7,8,long', FIRST_ID))
+
 ODD_ROWS = {
+    "catalog_blocks": CATALOG_BLOCKS,
     "raw_books": BOOKS,
     "raw_users": USERS,
     "raw_ratings": RATINGS,
