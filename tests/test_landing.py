@@ -37,9 +37,10 @@ def test_files_land_byte_for_byte_and_once_after_a_stop(spark, tmp_path):
     (root / "raw/files/1/.Users.csv.part").write_text("left by a stopped run")
 
     manifest = land_files(frame(spark, rows, SCHEMAS["landed_files"]), str(root))
-    expected = [(at, "Users.csv", len(body.encode()), hashlib.sha256(body.encode()).hexdigest()) for at, body in bodies.items()]
+    delivered = {file_id: body.encode() for file_id, body in bodies.items()}
+    expected = [(at, "Users.csv", len(body), hashlib.sha256(body).hexdigest()) for at, body in delivered.items()]
     assert_same_rows(manifest, expected)
     source = write_rows(tmp_path / "deliveries.parquet", rows, SCHEMAS["landed_files"])
     assert cli.main(["land-files", "--input", source, "--root", str(root)]) == 0
     stored = {str(path.relative_to(root)): path.read_bytes() for path in root.rglob("*") if path.is_file()}
-    assert stored == {f"raw/files/{at}/Users.csv": body.encode() for at, body in bodies.items()}
+    assert stored == {f"raw/files/{at}/Users.csv": body for at, body in delivered.items()}

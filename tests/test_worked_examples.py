@@ -56,7 +56,8 @@ def test_top_books_per_country_count_known_readers_once(run):
 
 
 def test_reader_activity_keeps_idle_readers(run):
-    ratings = [(1, "b", 9), (1, "a", 9), (1, "a", 2), (1, "c", 3), (1, "d", None), (1, None, 5), (2, "a", 11), (9, "a", 5)]
+    ratings = [(1, "b", 9), (1, "a", 9), (1, "a", 2), (1, "c", 3), (1, "d", None)]
+    ratings += [(1, None, 5), (2, "a", 11), (9, "a", 5)]
     assert_same_rows(
         run("reader_activity", raw_ratings=ratings, raw_users=[(at, None, None) for at in (1, 2, 3)]),
         [(1, 4, 3, 7.0, "a"), (2, 1, 0, None, None), (3, 0, 0, None, None)],
@@ -114,11 +115,13 @@ def test_a_publishers_first_three_authors(run):
 def test_books_per_year_run_on_without_the_null_year(run):
     years = [("a", " 1999\t"), ("a", "+1999"), (None, "0"), ("b", "1999.0"), ("c", "99999999999"), ("d", "-5")]
     books = [book(isbn, "Title", year=year) for isbn, year in years] + [book("e", "Title", "1999", "Press")]
-    assert_same_rows(run("books_per_year", raw_books=books), [(-5, 1, 1, 1), (0, 1, 0, 2), (1999, 3, 2, 5), (None, 2, 2, None)])
+    expected = [(-5, 1, 1, 1), (0, 1, 0, 2), (1999, 3, 2, 5), (None, 2, 2, None)]
+    assert_same_rows(run("books_per_year", raw_books=books), expected)
 
 
 def test_countries_are_filled_from_peers_and_ties_go_to_the_least(run):
-    places = ["york, north, usa", "york, north, uk", "york, north", "york, south, n/a", "york, n/a", "york, n/a, uk", None]
+    places = ["york, north, usa", "york, north, uk", "york, north", "york, south, n/a"]
+    places += ["york, n/a", "york, n/a, uk", None]
     assert_same_rows(
         run("users_country_backfill", raw_users=[(at, place, None) for at, place in enumerate(places)]),
         [
@@ -154,7 +157,8 @@ def test_inferred_types_fit_every_field_of_every_file(run):
 
 
 def test_only_records_of_three_fields_with_an_id_are_loaded(run):
-    body = 'User-ID,Location,Age\n+1,"a,\n""b""",1e1\n2,,old\n2,,old\n3,short\n4,a,1,long\nx,a,1\n9223372036854775808,a,1'
+    body = 'User-ID,Location,Age\n+1,"a,\n""b""",1e1\n2,,old\n2,,old\n'
+    body += "3,short\n4,a,1,long\nx,a,1\n9223372036854775808,a,1"
     files = [(7, "Users.csv", EARLY, body), (8, "Books.csv", EARLY, body)]
     expected = [(7, 1, 'a,\n"b"', 10.0), (7, 2, None, None), (7, 2, None, None)]
     assert_same_rows(run("users_csv_to_parquet", landed_files=files), expected)
