@@ -5,7 +5,7 @@ chunk once, so that equal fingerprints are verified byte by byte. From then on a
 recipe, the ordered list of its chunks' identifiers, and two texts are equal if their recipes are.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowmend.llm.staging import DOC_KEY, doc_key, kept_rows, stage
@@ -90,6 +90,6 @@ def _recipes(docs: DataFrame, fingerprint_bits: int) -> DataFrame:
 
 def _variants(occurrences: DataFrame) -> DataFrame:
     """The chunks that share their fingerprint with a smaller chunk, each with a number from 1."""
-    different = occurrences.select("fingerprint", "chunk").distinct()
-    in_order = Window.partitionBy("fingerprint").orderBy("chunk")
-    return different.withColumn("variant", F.row_number().over(in_order) - 1).where(F.col("variant") > 0)
+    different = occurrences.groupBy("fingerprint").agg(F.collect_set("chunk").alias("chunks"))
+    numbered = F.posexplode(F.sort_array("chunks")).alias("variant", "chunk")
+    return different.where(F.size("chunks") > 1).select("fingerprint", numbered).where(F.col("variant") > 0)
