@@ -20,8 +20,8 @@ from rowmend.llm.vocabulary import BPE, BYTE, CONTROL, MARK, NORMAL, UNIGRAM, UN
 
 # How SentencePiece spells the unknown piece when it decodes.
 _UNKNOWN_TEXT = " ⁇ "
-_SLICE_BYTES = 6 << 20
-_SLICE_TOKENS = 2 << 20
+_SLICE_BYTES = 2 << 20
+_SLICE_TOKENS = 1 << 20
 _MAX_KNOWN_BYTES = 16 << 20
 
 
