@@ -1,7 +1,11 @@
 """Graph algorithms as repeated joins. Each iteration is stored, so a lost executor costs one at most."""
 
+from collections.abc import Callable, Iterator
 from itertools import count, cycle
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,12 +14,14 @@ from rowmend.operators.profiling import value_counts
 from rowmend.sources.scratch import LoopTable, materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = 1 << 20) -> DataFrame:
     """For edges (a, b), each node with an edge to another and its component: node, component.
 
     A component is named after an arbitrary one of its nodes. The method is randomised contraction
     (Bögeholz, Brand and Todor, 2020): every node merges into the neighbour with the lowest hash,
-    which shrinks the graph by a constant factor, so even long chains take few iterations.
+    which shrinks the graph by a constant factor, so even long chains take few iterations. Before
+    each, a task replaces its own ``edges_per_task`` edges by stars that connect the same nodes, which
+    saves the many last iterations on a graph that has become small.
     """
     state = LoopTable(edges.sparkSession, "edges")
     contractions = []
@@ -24,6 +30,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges, n_edges = state.advance(ordered.where(F.col("a") != F.col("b")).distinct())
         if n_edges == 0:
             break
+        shares = edges.repartition(-(-n_edges // edges_per_task)).select("a", "b", *_hashes(seed))
+        edges = materialize(shares.mapInArrow(_star_maker(), edges.schema), "stars")
         lowest = F.least(_hashed("a", seed), _hashed("b", seed))
         ends = edges.select(lowest.alias("lowest"), F.explode(F.array("a", "b")).alias("node"))
         parents = materialize(ends.groupBy("node").agg(F.min("lowest")["id"].alias("component")), "parents")
@@ -40,6 +48,37 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components.select("node", "component")
 
 
+def _star_maker() -> Callable:
+    """The function that links each node of a task's edges to the lowest one connected to it there.
+
+    It is a closure, so executors need not import this package.
+    """
+
+    def make_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (batches := list(batches)):
+            return
+        edges = pa.concat_batches(batches)
+        ends = pa.concat_arrays([edges["a"], edges["b"]]).dictionary_encode()
+        hashes = np.empty(len(ends.dictionary), np.int64)
+        hashes[ends.indices.to_numpy()] = np.concatenate([edges["hash_a"], edges["hash_b"]])
+        order = np.lexsort((pc.rank(ends.dictionary).to_numpy(), hashes))
+        a, b = np.argsort(order)[ends.indices.to_numpy()].reshape(2, -1)
+        root = np.arange(len(order))
+        while (root[a] != root[b]).any():
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while (root[root] != root).any():
+                root = root[root]
+        leaves = np.flatnonzero(root != np.arange(len(root)))
+        nodes = ends.dictionary.take(order)
+        yield pa.record_batch({"a": nodes.take(leaves), "b": nodes.take(root[leaves])})
+
+    return make_stars
+
+
+def _hashes(seed: int) -> list[Column]:
+    return [_hashed(end, seed)["hash"].alias(f"hash_{end}") for end in "ab"]
+
+
 def _hashed(end: str, seed: int) -> Column:
     return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id"))
 

@@ -80,6 +80,12 @@ def test_copies_in_many_tasks_take_one_place_in_a_ranking(spark):
     assert_same_rows(top, [("a", 9, 1), ("a", 8, 2), ("a", 7, 3), (None, 1, 1), ("b", None, 1)])
 
 
+def test_a_ranking_may_be_deeper_than_spark_trims_by_itself(spark):
+    table = spark.range(6000, numPartitions=3).withColumn("key", F.col("id") % 2)
+    top = ranking.top_per_group(table, ["key"], ["id"], 1500)
+    assert_same_rows(top, [(at, at % 2, at // 2 + 1) for at in range(3000)])
+
+
 def test_medians_from_running_totals_are_exact(spark, no_broadcasts):
     chance = random.Random(2)
     groups = {"hot": 1001, "even": 10, None: 4, "one": 1}
@@ -98,17 +104,18 @@ def test_a_bucket_of_several_blocks_loses_and_repeats_no_pair(spark):
     assert_same_rows(pairs, [(bucket, *pair) for bucket, items in buckets.items() for pair in combinations(items, 2)])
 
 
-def test_components_of_a_chain_a_star_and_loops(spark):
+@pytest.mark.parametrize("edges_per_task", [40, 1000])
+def test_components_of_a_chain_a_star_and_loops(spark, edges_per_task):
     parts = [range(60), range(100, 200), range(300, 302)]
     edges = [(at, at + 1) for at in range(59)] + [(100, at) for at in parts[1]] + [(301, 300), (300, 301), (400, 400)]
     members = defaultdict(list)
-    for node, component in rows_of(connected_components(frame(spark, edges, "a int, b int"))):
+    for node, component in rows_of(connected_components(frame(spark, edges, "a int, b int"), edges_per_task)):
         members[component].append(node)
     assert sorted(map(sorted, members.values())) == [list(part) for part in parts]
 
 
-@pytest.mark.parametrize("options", [{}, {"heavy_above": 8}, {"heavy_above": 8, "max_heavy": 3}])
-def test_neighbours_are_exact_however_heavy_owners_are_treated(spark, options):
+@pytest.mark.parametrize("options", [{}, {"block_items": 16}, {"block_items": 30, "tile_links": 100}])
+def test_neighbours_are_exact_however_tiles_are_cut(spark, options):
     chance = random.Random(4)
     sizes = [70, 60, 50, 30, 20, 12, *[chance.randint(1, 7) for _ in range(80)]]
     links = [(owner, f"i{item}") for owner, n in enumerate(sizes) for item in chance.sample(range(80), n)]
