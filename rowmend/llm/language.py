@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rowmend.llm.arrays import group_sums, sizes_of, sliced_udf, slices, split_words
 from rowmend.llm.lattice import MIN_PROBABILITY, PieceTrie, word_lattices
-from rowmend.llm.staging import sample_texts, stage, with_fields
+from rowmend.llm.staging import sample_by_hash, stage, with_fields
 from rowmend.llm.vocabulary import MARK, NORMAL, Vocabulary
 
 UNDETERMINED = "und"
@@ -43,8 +43,9 @@ def fit_languages(
     At most ``texts_per_language`` different whole texts of each language are used. Rows with a null
     language or without a letter teach nothing, and an empty table gives a model without languages.
     """
-    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text")
-    sample = sample_texts(labelled, "lang", texts_per_language).select("lang", "text")
+    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    hashed = labelled.select("lang", F.xxhash64("text").alias("hash"), "text")
+    sample = sample_by_hash(hashed, "lang", texts_per_language).drop("hash")
     counted = sample.mapInArrow(_count_words, "lang string, word string, n long")
     words = stage(counted.groupBy("lang", "word").agg(F.sum("n").alias("n")), "language-words")
     languages = sorted(row.lang for row in words.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect())

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowmend.llm.arrays import sliced_udf
-from rowmend.llm.staging import sample_texts, stage, with_fields
+from rowmend.llm.staging import sample_by_hash, stage, with_fields
 
 _PASSAGE_BYTES = 1024
 _SLICE_BYTES = 4 << 20
@@ -25,7 +25,7 @@ _SLICE_BYTES = 4 << 20
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The two dictionaries, and the curve through ``margins`` and ``scores`` that calibrates their verdict."""
+    """The two dictionaries, and the curve through ``margins`` and ``scores`` that calibrates them."""
 
     good: bytes
     bad: bytes
@@ -35,25 +35,29 @@ class QualityModel:
 
 
 def fit_quality(
-    labelled: DataFrame,
+    docs: DataFrame,
+    labels: DataFrame,
     texts_per_label: int = 1000,
     training_bytes: int = 4 << 20,
     dictionary_bytes: int = 64 << 10,
     level: int = 3,
 ) -> QualityModel:
-    """Learn from ``text`` and ``quality``, 1 for good and 0 for bad; rows with another label are ignored.
+    """Learn from ``labels`` (doc_id, quality), 1 being good and 0 bad. Other labels and null ids are ignored.
 
     At most ``texts_per_label`` different texts of each label are used. Half of them, up to
-    ``training_bytes`` per label, reach the driver and build the dictionaries. The other half, which the
+    ``training_bytes`` per label, are collected and build the dictionaries. The other half, which the
     dictionaries have not seen, calibrates the score to the labels' shares among all labelled rows.
     A label without texts gets an empty dictionary, and without any labels every score is 0.5.
     """
-    known = labelled.where(F.col("quality").isin(0, 1))
-    known = known.select(F.col("quality").cast("int").alias("quality"), F.coalesce("text", F.lit("")).alias("text"))
-    n_rows = dict(known.groupBy("quality").count().collect())
+    hashed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("hash", F.xxhash64("text"))
+    known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int")).distinct()
+    labelled = stage(hashed.drop("text").join(known, "doc_id").drop("doc_id"), "labelled-hashes")
+    n_rows = dict(labelled.groupBy("quality").count().collect())
     in_order = Window.partitionBy("quality").orderBy("hash")
-    numbered = sample_texts(known, "quality", texts_per_label).withColumn("half", F.row_number().over(in_order) % 2)
-    sample = stage(numbered, "quality-sample")
+    chosen = sample_by_hash(labelled, "quality", texts_per_label).withColumn("half", F.row_number().over(in_order) % 2)
+    # At most twice texts_per_label hashes, which bounds the broadcast. No other text is shuffled.
+    fetched = hashed.drop("doc_id").join(F.broadcast(chosen), "hash").dropDuplicates(["quality", "hash"])
+    sample = stage(fetched, "quality-sample")
 
     building = sample.where(F.col("half") == 1).withColumn("before", F.sum(F.octet_length("text")).over(in_order))
     room = (training_bytes - F.col("before") + F.octet_length("text")).cast("int")
@@ -62,7 +66,7 @@ def fit_quality(
     bad, good = ([bytes(text) for _, label, text in texts if label == kind] for kind in (0, 1))
     model = QualityModel(_dictionary(good, dictionary_bytes, level), _dictionary(bad, dictionary_bytes, level), level)
 
-    seen = sorted(sample.where(F.col("half") == 0).select(_verdict(model)["margin"], "quality").collect())
+    seen = sorted(sample.where(F.col("half") == 0).select(_scored(model)["margin"], "quality").collect())
     margins, scores = _calibrate(seen, [n_rows.get(0, 0), n_rows.get(1, 0)])
     return replace(model, margins=margins, scores=scores)
 
@@ -74,7 +78,7 @@ def score_quality(docs: DataFrame, model: QualityModel, min_score: float = 0.3)
     less that with the good one, per byte of text. Null and empty texts have a margin of 0 and its
     score. Nothing is shuffled, and repeated rows stay.
     """
-    scored = with_fields(docs, _verdict(model), ["score", "margin"])
+    scored = with_fields(docs, _scored(model), ["score", "margin"])
     return scored.withColumn("predicted", (F.col("score") >= min_score).cast("int"))
 
 
@@ -90,7 +94,7 @@ def _dictionary(texts: list[bytes], n_bytes: int, level: int) -> bytes:
     return zstandard.train_dictionary(n_bytes, passages, k=200, d=6, level=level, dict_id=1).as_bytes()
 
 
-def _verdict(model: QualityModel) -> Column:
+def _scored(model: QualityModel) -> Column:
     return sliced_udf(partial(_judge, model), "score double, margin double", _SLICE_BYTES)(F.col("text"))
 
 
@@ -103,12 +107,12 @@ def _judge(model: QualityModel) -> Callable[[pa.Array], pa.Array]:
     def margin(text: bytes) -> float:
         return sum(len(bad(passage)) - len(good(passage)) for passage in _passages(text)) / max(len(text), 1)
 
-    def verdicts(texts: pa.Array) -> pa.Array:
+    def score(texts: pa.Array) -> pa.Array:
         margins = np.array([margin(text) for text in texts.cast(pa.large_binary()).fill_null(b"").to_pylist()])
         scores = np.interp(margins, model.margins, model.scores).clip(0, 1)
         return pa.StructArray.from_arrays([scores, margins], ["score", "margin"])
 
-    return verdicts
+    return score
 
 
 def _calibrate(seen: Sequence[tuple[float, int]], n_rows: Sequence[int]) -> tuple[list[float], list[float]]:

@@ -36,8 +36,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score, by a model that never sees the labels of the held-out fifth."""
     docs = load(spark, data_dir, "documents").select("doc_id", in_fold(0, 5).alias("held_out"), "text")
-    labels = load(spark, data_dir, "labels").select("doc_id", "quality")
-    model = quality.fit_quality(docs.where(~F.col("held_out")).join(labels, "doc_id"))
+    model = quality.fit_quality(docs, load(spark, data_dir, "labels").where(~in_fold(0, 5)))
     return quality.score_quality(docs, model).select("doc_id", "held_out", "score", "predicted", "margin")
 
 

@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowmend.operators.ranking import top_distinct_per_group
+from rowmend.operators.ranking import top_per_group
 from rowmend.session import fallback_settings
 from rowmend.sources.scratch import materialize
 
 LAST_ID = 2**63 - 1
 DOC_KEY = ["id", "tag"]
 
+_SAMPLE_MARGIN = 64
 _STAGE_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
     # Once a step is stored, nothing reads its shuffle files again.
@@ -58,16 +59,16 @@ def shared_keys(df: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     return stage(counted.where(F.col("n_rows") > 1), "shared-keys")
 
 
-def sample_texts(labelled: DataFrame, label: str, n_texts: int) -> DataFrame:
-    """Of each label's different texts, the ``n_texts`` with the lowest hash: label, hash, text.
+def sample_by_hash(hashed: DataFrame, label: str, n_rows: int) -> DataFrame:
+    """Per label, one row for each of its ``n_rows`` lowest values of the 64-bit column ``hash``.
 
-    The choice depends on nothing but the texts, and only the chosen ones are shuffled.
+    An estimate of each label's different hashes gives a bound that about twice as many pass, and only
+    those rows are shuffled and ranked.
     """
-    hashed = labelled.select(label, F.xxhash64("text").alias("hash"), "text")
-    lowest = top_distinct_per_group(hashed.select(label, "hash"), [label], ["hash"], n_texts)
-    limits = stage(lowest.groupBy(label).agg(F.max("hash").alias("limit")), "sample-limits")
-    chosen = hashed.join(limits, label).where(F.col("hash") <= F.col("limit"))
-    return chosen.drop("limit").dropDuplicates([label, "hash"])
+    share = (2 * n_rows + _SAMPLE_MARGIN) / F.approx_count_distinct("hash")
+    shares = stage(hashed.groupBy(label).agg(share.alias("share")), "sample-shares")
+    passing = hashed.join(shares, label).where(F.col("hash") / 2.0**64 + 0.5 <= F.col("share"))
+    return top_per_group(passing.drop("share").dropDuplicates([label, "hash"]), [label], ["hash"], n_rows).drop("rank")
 
 
 def with_fields(df: DataFrame, struct: Column, names: Sequence[str]) -> DataFrame:

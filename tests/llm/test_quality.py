@@ -12,14 +12,14 @@ SCHEMA = "doc_id long, text string, quality int"
 def labelled(seeds):
     # The bad texts are made-up shouting.
     good = [(at, prose(at, 150), 1) for at in seeds]
-    return good + [(at, prose(-at, 150).upper().replace(" ", "!! "), 0) for at in seeds[::3]]
+    return good + [(-1 - at, prose(-at, 150).upper().replace(" ", "!! "), 0) for at in seeds[::3]]
 
 
 @pytest.fixture(scope="module")
 def model(spark):
-    odd = [(None, None, 1), (1, "no label", None), (2, "another label", 7), (3, prose("long", 100_000), 1)]
-    rows = labelled(range(120)) + odd + labelled(range(3))
-    return fit_quality(documents(spark, rows, SCHEMA), training_bytes=50_000, dictionary_bytes=4096)
+    odd = [(None, "no id", 1), (200, None, 1), (201, "no label", None), (202, "odd", 7), (203, prose(0, 100_000), 1)]
+    docs = documents(spark, labelled(range(120)) + odd + labelled(range(3)), SCHEMA)
+    return fit_quality(docs, docs, training_bytes=50_000, dictionary_bytes=4096)
 
 
 def test_held_out_texts_get_their_label(spark, model):
@@ -30,13 +30,15 @@ def test_held_out_texts_get_their_label(spark, model):
 
 def test_odd_texts_have_scores(spark, model):
     rows = [(1, None, None), (2, "", None), (3, prose(3, 200_000), None), (None, "😀", None), (None, "😀", None)]
-    scored = rows_of(score_quality(documents(spark, rows, SCHEMA), model).select("doc_id", "score", "predicted", "margin"))
-    assert len(scored) == 5 and all(0 <= score <= 1 and predicted == (score >= 0.3) for _, score, predicted, _ in scored)
+    found = score_quality(documents(spark, rows, SCHEMA), model)
+    scored = rows_of(found.select("doc_id", "score", "predicted", "margin"))
+    assert len(scored) == 5
+    assert all(0 <= score <= 1 and predicted == (score >= 0.3) for _, score, predicted, _ in scored)
     assert {margin for doc_id, _, _, margin in scored if doc_id in (1, 2)} == {0.0}
 
 
 @pytest.mark.parametrize(("rows", "score"), [([], 0.5), ([(1, "a", 1), (2, "b", 1), (3, "c", 1)], 0.8)])
 def test_without_both_labels_every_text_gets_the_prior(spark, rows, score):
-    model = fit_quality(documents(spark, rows, SCHEMA))
+    model = fit_quality(*[documents(spark, rows, SCHEMA)] * 2)
     assert rows_of(score_quality(documents(spark, [(1, "text")]), model).select("score")) == [(pytest.approx(score),)]
     assert rows_of(score_quality(documents(spark, []), model)) == []
