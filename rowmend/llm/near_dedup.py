@@ -1,12 +1,13 @@
 """Near-duplicate classes by DartMinHash signatures and a banded join.
 
 Two texts are linked if the weighted Jaccard similarity of their word shingles reaches a threshold,
-and a class is all that links connect. No bucket is ever paired in full:
+and a class is all that links connect. No large bucket is ever paired in full:
 
 1. Texts with the same shingles become one node.
-2. Nodes that agree in a band of their signatures share a bucket. Each is compared with just one
-   partner, the best-connected node of its buckets, and takes that one's label if they are similar.
-3. Buckets that still hold several labels are settled by an exact prefix filter, which pairs only
+2. Nodes that agree in a band of their signatures share a bucket. The two of a bucket of two are
+   compared. Each node is also compared with the best-connected node of its buckets, and takes that
+   one's label if they are similar.
+3. Larger buckets that still hold several labels are settled by an exact prefix filter, which pairs only
    nodes of different labels that share rare shingles. A passage that many texts quote pairs none.
 
 Every link is verified on the shingles. With the default bands, a pair at 0.8 shares no bucket with
@@ -85,15 +86,19 @@ def _links(docs: DataFrame, nodes: DataFrame, threshold: float, shingle_words: i
 
     ranked = members.join(reach, "node").select("bucket", F.struct("reach", "node").alias("hub"))
     hubs = stage(ranked.groupBy("bucket").agg(F.max("hub").alias("hub")), "hubs")
-    partners = members.join(hubs, "bucket").groupBy(F.col("node").alias("a")).agg(F.max("hub")["node"].alias("b"))
-    stars = _verified(partners.where(F.col("a") != F.col("b")), shingles, threshold)
-
-    labels = stars.select(F.col("a").alias("node"), F.col("b").alias("label"))
-    labelled = stage(members.join(labels, "node", "left").select("bucket", "node", _or_node("label")), "labelled")
+    is_couple, hub = F.col("n_rows") == 2, F.col("hub.node")
+    chosen = F.array_union(F.array(F.max("hub")["node"]), F.collect_set(F.when(is_couple, hub)))
+    partners = members.join(hubs, "bucket").groupBy(F.col("node").alias("a")).agg(chosen.alias("partners"))
+    pairs = partners.select("a", F.posexplode("partners").alias("choice", "b")).where(F.col("a") != F.col("b"))
+    stars = _verified(pairs, shingles, threshold)
+
+    labels = stars.where(F.col("choice") == 0).select(F.col("a").alias("node"), F.col("b").alias("label"))
+    crowded = members.where(~is_couple).join(labels, "node", "left")
+    labelled = stage(crowded.select("bucket", "node", _or_node("label")), "labelled")
     mixed = labelled.groupBy("bucket").agg((F.min("label") != F.max("label")).alias("is_mixed")).where("is_mixed")
     unsettled = labelled.join(stage(mixed, "mixed-buckets"), "bucket", "left_semi").select("node", "label").distinct()
     rest = stage(shingles.join(unsettled, "node"), "unsettled")
-    return stars.union(_verified(_prefix_pairs(rest, threshold), rest, threshold))
+    return stars.drop("choice").union(_verified(_prefix_pairs(rest, threshold), rest, threshold))
 
 
 def _shingles(docs: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
@@ -111,7 +116,7 @@ def _verified(pairs: DataFrame, shingles: DataFrame, threshold: float) -> DataFr
     both = stage(pairs, "pairs").join(side("a"), "a").join(side("b"), "b")
     overlap = F.size(F.array_intersect("cells_a", "cells_b"))
     is_similar = overlap >= _needed(F.size("cells_a"), F.size("cells_b"), threshold)
-    return stage(both.where(is_similar).select("a", "b"), "links")
+    return stage(both.where(is_similar).select(pairs.columns), "links")
 
 
 def _needed(size: Column, other_size: Column, threshold: float) -> Column:
