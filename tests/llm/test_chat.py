@@ -48,7 +48,8 @@ def test_deltas_edits_regenerations_and_odd_events_fold_in_sequence(spark):
     ]
     random.Random(0).shuffle(events)
     first = "<turn>user<says>Hi <\\/turn></turn>\n<turn>assistant<says>Hoo!</turn>\n"
-    expected = [(1, 0, first, [{"start": 56, "end": 60}]), (2, 0, "", []), (None, None, "<turn><says>lost start</turn>\n", [])]
+    orphan = "<turn><says>lost start</turn>\n"
+    expected = [(1, 0, first, [{"start": 56, "end": 60}]), (2, 0, "", []), (None, None, orphan, [])]
     assert_same_rows(format_chats(documents(spark, events, SCHEMA)), expected)
 
 
@@ -59,7 +60,8 @@ def test_a_huge_conversation_is_rendered_in_parts_and_reads_back_whole(spark):
     said = "".join(f"{role}\n{text}\n" for role, text in turns)
     loss = "".join(text for role, text in turns if role == "assistant")
     digests = [hashlib.sha256(text.encode()).hexdigest() for text in (said, loss)]
-    assert rows_of(read_back(parts)) == [(9, 1000, digests[0], len(loss), digests[1], len(ChatTemplate().render(turns)[0]))]
+    rendered, _ = ChatTemplate().render(turns)
+    assert rows_of(read_back(parts)) == [(9, 1000, digests[0], len(loss), digests[1], len(rendered))]
 
 
 def test_an_empty_log_gives_no_rows(spark):

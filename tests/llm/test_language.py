@@ -18,7 +18,8 @@ PIECES = [b" ", b"a", b"b", b" a", b"ab", b"aba", b"bb"]
 def segmentations(text):
     if not text:
         return [[]]
-    return [[at, *rest] for at, piece in enumerate(PIECES) if text.startswith(piece) for rest in segmentations(text[len(piece) :])]
+    firsts = [(at, piece) for at, piece in enumerate(PIECES) if text.startswith(piece)]
+    return [[at, *rest] for at, piece in firsts for rest in segmentations(text[len(piece) :])]
 
 
 def test_likelihoods_and_expected_counts_sum_over_all_segmentations():
@@ -56,7 +57,8 @@ def test_odd_texts(spark, model):
     docs = documents(spark, [(None, text, None) for text in texts], SCHEMA)
     found = identify_language(docs, model)
     assert_same_rows(found.select("text", "lang_pred"), zip(texts, ["und"] * 3 + ["de"] * 4))
-    assert all(math.isfinite(score) and (score == 0) == (name == "und") for name, score in rows_of(found[["lang_pred", "score"]]))
+    for name, score in rows_of(found.select("lang_pred", "score")):
+        assert math.isfinite(score) and (score == 0) == (name == "und")
     kept = keep_identified(docs, model)
     assert kept.columns == docs.columns
     assert_same_rows(kept.select("text", "score"), [(text, "extra") for text in texts[3:]])

@@ -33,11 +33,12 @@ def test_query_matches_its_sql(spark, sample_dir, sql, query, statement):
 def test_languages_of_held_out_documents(spark, sample_dir, sql):
     sql.register("found", queries.document_languages(spark, sample_dir).toArrow())
     statement = "SELECT avg((lang = lang_pred)::INT) FROM found JOIN documents USING (doc_id) WHERE held_out"
-    assert sql.sql(statement).fetchone()[0] > 0.97
+    [(accuracy,)] = sql.sql(statement).fetchall()
+    assert accuracy > 0.97
 
 
 def test_quality_of_held_out_documents(spark, sample_dir, sql):
     sql.register("found", queries.document_quality(spark, sample_dir).toArrow())
-    statement = "SELECT avg(predicted) FROM found JOIN labels USING (doc_id) WHERE held_out GROUP BY quality ORDER BY quality"
-    (bad_passed,), (good_passed,) = sql.sql(statement).fetchall()
-    assert bad_passed < 0.3 and good_passed > 0.97
+    statement = "SELECT quality, avg(predicted) FROM found JOIN labels USING (doc_id) WHERE held_out GROUP BY quality"
+    passed = dict(sql.sql(statement).fetchall())
+    assert passed[0] < 0.3 and passed[1] > 0.97

@@ -43,7 +43,8 @@ def test_odd_ids_decode_to_defined_text(spark, vocabulary):
 
 
 def best_score(word):
-    return max((SCORES[piece] + best_score(word[len(piece) :]) for piece in SCORES if word.startswith(piece)), default=0)
+    firsts = [piece for piece in SCORES if word.startswith(piece)]
+    return max((SCORES[piece] + best_score(word[len(piece) :]) for piece in firsts), default=0)
 
 
 @settings(deadline=None)
