@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowmend.llm.arrays import GOLDEN, expand, list_array, mix, offsets_of, sizes_of, slices, split_words, valid_text
-from rowmend.llm.staging import DOC_KEY, doc_key, shared_keys, stage
+from rowmend.llm.staging import DOC_KEY, doc_key, join_texts, shared_keys, stage
 
 _LINE_KEY = [*DOC_KEY, "number"]
 _SUMMARIES = "id long, tag int, number int, high long, low long, segments array<long>"
@@ -54,7 +54,7 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, unit: str = "word
 
     by_doc = removed.groupBy(*DOC_KEY).agg(F.sort_array(F.collect_set("number")).alias("removed"))
     gone = F.coalesce("removed", F.array().cast("array<int>"))
-    cut = texts.join(stage(by_doc, "removed-lines"), DOC_KEY, "left").withColumn("lines", F.split("text", "\n"))
+    cut = join_texts(texts, stage(by_doc, "removed-lines"), DOC_KEY, "left").withColumn("lines", F.split("text", "\n"))
     kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), gone), lambda at: F.get("lines", at))
     return cut.select(
         "doc_id",
@@ -82,7 +82,7 @@ def _sharing_a_segment(texts: DataFrame, lines: DataFrame) -> DataFrame:
     segments = lines.select(*_LINE_KEY, F.explode("segments").alias("segment"))
     sharing = segments.join(shared_keys(segments, "segment"), "segment", "left_semi")
     wanted = stage(sharing.groupBy(*DOC_KEY).agg(F.collect_set("number").alias("numbers")), "wanted-lines")
-    found = texts.join(wanted, DOC_KEY).select(*DOC_KEY, "numbers", F.split("text", "\n").alias("lines"))
+    found = join_texts(texts, wanted, DOC_KEY).select(*DOC_KEY, "numbers", F.split("text", "\n").alias("lines"))
     picked = F.transform("numbers", lambda at: F.struct(at.alias("number"), F.get("lines", at).alias("text")))
     return stage(found.select(*DOC_KEY, F.inline(picked)), "candidate-lines")
 

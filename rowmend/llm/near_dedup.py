@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from rowmend.llm.arrays import GOLDEN, group_sums, list_array, mix, sliced_udf
 from rowmend.llm.darts import band_keys, shingle_sets, signatures, unit_cells
-from rowmend.llm.staging import DOC_KEY, doc_key, kept_rows, shared_keys, stage
+from rowmend.llm.staging import DOC_KEY, doc_key, join_texts, kept_rows, shared_keys, stage
 from rowmend.operators.graphs import connected_components
 
 _SLICE_BYTES = 4 << 20
@@ -104,7 +104,7 @@ def _links(docs: DataFrame, nodes: DataFrame, threshold: float, shingle_words: i
 def _shingles(docs: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
     """node and cells: the hashed shingles of each node's first document."""
     firsts = stage(nodes.select("node", "first.id", "first.tag"), "node-documents")
-    texts = docs.select(*doc_key(), "text").join(firsts, DOC_KEY).dropDuplicates(DOC_KEY)
+    texts = join_texts(docs.select(*doc_key(), "text"), firsts, DOC_KEY).dropDuplicates(DOC_KEY)
     cells = sliced_udf(lambda: partial(_cells, shingle_words), "array<long>", _SLICE_BYTES)
     return stage(texts.select("node", cells(F.col("text")).alias("cells")), "shingles")
 

@@ -48,9 +48,18 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(*doc_key(), F.struct("*").alias("row"))
 
 
+def join_texts(texts: DataFrame, notes: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join documents to a narrow table with at most one row for each.
+
+    That table grows with the corpus, so it is never broadcast. It is hashed within each partition,
+    which lets the long texts stream past without being sorted.
+    """
+    return texts.join(notes.hint("shuffle_hash"), list(keys), how)
+
+
 def kept_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """One row of ``docs`` for each document whose key is in ``keys``, with the same columns."""
-    return keyed_rows(docs).join(keys, DOC_KEY, "left_semi").dropDuplicates(DOC_KEY).select("row.*")
+    return join_texts(keyed_rows(docs), keys, DOC_KEY, "left_semi").dropDuplicates(DOC_KEY).select("row.*")
 
 
 def shared_keys(df: DataFrame, key: str, *aggregates: Column) -> DataFrame:
