@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowmend.llm.arrays import GOLDEN, cut_bytes, flat_bytes, mix, offsets_of, ranges, run_starts, sizes_of, slices
-from rowmend.llm.staging import DOC_KEY, doc_key, stage
+from rowmend.llm.staging import DOC_KEY, doc_key, join_texts, stage
 from rowmend.llm.suffix_array import permuted_common_prefixes, suffix_array
 from rowmend.session import shuffle_partitions
 
@@ -66,7 +66,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 100, shard_bytes: int = 1
     by_doc = reduce(DataFrame.union, repeated).groupBy(*DOC_KEY).agg(runs)
     cuts = stage(by_doc.select(*DOC_KEY, _merged(F.col("runs")).alias("spans")), "repeated-spans")
     spans = F.coalesce("spans", F.array().cast(cuts.schema["spans"].dataType))
-    return texts.join(cuts, DOC_KEY, "left").select(
+    return join_texts(texts, cuts, DOC_KEY, "left").select(
         "doc_id",
         F.octet_length("data").cast("long").alias("n_bytes"),
         spans.alias("spans"),
@@ -100,7 +100,7 @@ def _owned_spans(spans: DataFrame, min_length: int, anchor_length: int, shard_by
 
     runs = F.sort_array(F.collect_set(F.struct("first", "end", "owner"))).alias("runs")
     by_span = stage(anchors.join(owners, "anchor").groupBy(*_SPAN_KEY).agg(runs), "owned-runs")
-    owned = spans.join(by_span, _SPAN_KEY).dropDuplicates(_SPAN_KEY).select(*_SPAN_KEY, "data", "runs")
+    owned = join_texts(spans, by_span, _SPAN_KEY).dropDuplicates(_SPAN_KEY).select(*_SPAN_KEY, "data", "runs")
     return stage(owned.mapInArrow(partial(_cut_spans, min_length, stretch), _OWNED), "owned-spans")
 
 
