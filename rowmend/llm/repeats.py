@@ -7,7 +7,8 @@ it, so all copies of a window must meet in one shard:
    anchor occurs once in the corpus cannot repeat, and stay where they are.
 2. The others go to the owner of their anchor, a stretch of one document that holds it. Neighbouring
    windows mostly have the same owner, so they travel together as one span of text.
-3. Owners are packed into shards, and each shard is sorted by induced sorting.
+3. Owners are packed into shards, and each shard is sorted by induced sorting. Spans with the same
+   bytes enter it once, as their earliest.
 4. An owner with more than a shard of spans is split over several. The windows that come first in
    each of those take another turn, as their own anchors, until no owner is too large.
 
@@ -217,6 +218,13 @@ def _search_shards(min_length: int, shard_bytes: int, batches: Iterator[pa.Recor
 def _search_shard(rows: pa.RecordBatch, min_length: int) -> Iterator[pa.RecordBatch]:
     # In corpus order, the earliest copy of a window is the one with the smallest place in the shard.
     rows = rows.sort_by([(name, "ascending") for name in _SPAN_KEY])
+    is_earliest = np.zeros(len(rows), bool)
+    is_earliest[np.unique(rows["data"].dictionary_encode().indices.to_numpy(), return_index=True)[1]] = True
+    copies, rows = rows.filter(~is_earliest), rows.filter(is_earliest)
+    ends = copies["start"].to_numpy() + sizes_of(copies["data"]) - min_length + 1
+    keys = {name: copies[name] for name in _SPAN_KEY}
+    yield pa.record_batch({**keys, "end": ends, "data": pa.nulls(len(copies), pa.binary())})
+
     data, offsets = flat_bytes(rows["data"])
     text, lengths = np.insert(data, offsets[1:], _SEPARATOR), np.diff(offsets)
     offsets = offsets + np.arange(len(offsets))
