@@ -74,21 +74,23 @@ def sample_trips(
 def highest_fares(trips: DataFrame, min_fare: float = MIN_FARE, n: int = 10) -> DataFrame:
     """The ``n`` different trips with the highest fares, ties going to the lower trip_id.
 
-    Dropping copies first would shuffle the table. Instead a top-k scan of two columns finds the
-    winners, and a second scan fetches their rows. Should copies crowd the top-k, it is repeated
-    without the trips found so far, at most ``n`` times.
+    Dropping copies first would shuffle the table. Instead a top-k scan of two columns finds the last
+    winner, and a second scan fetches the rows up to it. Should copies crowd the top-k, the first scan
+    goes on after the last trip found, at most ``n`` times. Only that one trip's place is collected.
     """
     qualifying = real_fares_above(trips, min_fare)
     order = [F.desc("fare_amount"), "trip_id"]
-    depth = 10 * n
-    winners: list[int] = []
-    while len(winners) < n:
-        rest = qualifying.where(~F.col("trip_id").isin(*winners)).select("trip_id", "fare_amount")
-        page = first_rows(rest, depth, order).collect()
-        winners += dict.fromkeys(row.trip_id for row in page)
-        if len(page) < depth:
+    fare, trip_id = F.col("fare_amount"), F.col("trip_id")
+    n_missing, is_winner = n, F.lit(False)
+    while n_missing > 0:
+        page = first_rows(qualifying.where(~is_winner).select(trip_id, fare), 10 * n, order)
+        found = first_rows(page.distinct(), n_missing, order)
+        n_found, last = found.agg(F.count("*"), F.max(F.struct((-fare).alias("loss"), trip_id))).first()
+        if not n_found:
             break
-    return qualifying.where(F.col("trip_id").isin(*winners[:n])).dropDuplicates(["trip_id"])
+        n_missing -= n_found
+        is_winner = (fare > -last.loss) | ((fare == -last.loss) & (trip_id <= last.trip_id))
+    return qualifying.where(is_winner).dropDuplicates(["trip_id"])
 
 
 def validate_trips(trips: DataFrame) -> Validated:

@@ -62,6 +62,12 @@ def test_copies_do_not_crowd_out_the_top_fares(spark):
     assert_same_rows(top.select("trip_id"), [(1,), (2,), (3,)])
 
 
+def test_top_fares_go_on_within_a_tie_and_stop_when_the_trips_run_out(spark):
+    tied = frame(spark, [trip(at, JANUARY, 50.0) for at in (-4, 6, 2) for _ in range(60)], SCHEMA)
+    for n, expected in ((0, []), (2, [(-4,), (2,)]), (5, [(-4,), (2,), (6,)])):
+        assert_same_rows(highest_fares(tied, n=n).select("trip_id"), expected)
+
+
 def test_a_second_export_by_month_replaces_every_month(spark, tmp_path):
     output = tmp_path / "months"
     export_by_month(spark, write_rows(tmp_path / "all.parquet", TRIPS, SCHEMA), str(output))
