@@ -5,10 +5,11 @@ import numpy as np
 from rowmend.llm.arrays import offsets_of, ranges, run_starts
 
 _EMPTY = -1
-_MAX_BLOCK = 1 << 15
+_BLOCK_BITS = 15
+_MAX_BLOCK = 1 << _BLOCK_BITS
 # Below this many known slots in a row, a plain loop over the next few is faster than NumPy.
-_MIN_BLOCK = 96
-_PLAIN_STEPS = 384
+_MIN_BLOCK = 32
+_PLAIN_STEPS = 96
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
@@ -48,18 +49,18 @@ def _sort_suffixes(text: np.ndarray) -> np.ndarray:
         return np.zeros(1, np.int32)
     is_smaller = _classify(text)
     leftmost = (np.flatnonzero(is_smaller[1:] & ~is_smaller[:-1]) + 1).astype(np.int32)
-    bounds = offsets_of(np.bincount(text))
+    buckets = _Buckets(text, is_smaller, leftmost)
 
     # Inducing from the leftmost-smaller suffixes in any order sorts the substrings between them.
-    roughly = _induce(text, is_smaller, bounds, leftmost[np.argsort(text[leftmost])])
+    roughly = buckets.induce(np.sort(text.take(leftmost).astype(np.int64) << 32 | leftmost).astype(np.int32))
     number = np.full(len(text), -1, np.int32)
     number[leftmost] = np.arange(len(leftmost), dtype=np.int32)
-    order = number[roughly]
-    order = order[order >= 0]
+    order = number.take(roughly)
+    order = order.compress(order >= 0)
     names = _name_substrings(text, leftmost, order)
     if names.max() + 1 < len(names):
         order = _sort_suffixes(names)
-    return _induce(text, is_smaller, bounds, leftmost[order])
+    return buckets.induce(leftmost.take(order))
 
 
 def _classify(text: np.ndarray) -> np.ndarray:
@@ -83,53 +84,72 @@ def _name_substrings(text: np.ndarray, leftmost: np.ndarray, order: np.ndarray)
     return names
 
 
-def _induce(text: np.ndarray, is_smaller: np.ndarray, bounds: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """Place the seeds at their buckets' ends, induce the larger suffixes from them, and the smaller from those."""
-    n_larger = np.bincount(text[~is_smaller], minlength=len(bounds) - 1)
-    n_seeds = np.bincount(text[seeds], minlength=len(bounds) - 1)
-    # Slots that stay unused in the first scan hold suffix 0, which induces nothing.
-    slots = np.zeros(len(text), np.int32)
-    slots[ranges(bounds[:-1], n_larger)] = _EMPTY
-    slots[ranges(bounds[1:] - n_seeds, n_seeds)] = seeds
-    _scan(slots, _preceding(text, ~is_smaller), bounds[:-1].copy())
+class _Buckets:
+    """The slots of a suffix array, in one bucket per first symbol: larger suffixes first, then smaller ones."""
 
-    slots[ranges(bounds[:-1] + n_larger, np.diff(bounds) - n_larger)] = _EMPTY
-    slots[0] = len(text) - 1
-    backwards = slots[::-1].copy()
-    _scan(backwards, _preceding(text, is_smaller), len(text) - bounds[1:])
-    return backwards[::-1].copy()
+    def __init__(self, text: np.ndarray, is_smaller: np.ndarray, leftmost: np.ndarray) -> None:
+        n_buckets = int(text.max()) + 1
+        counts = np.bincount(2 * text + is_smaller, minlength=2 * n_buckets)
+        self._bounds = offsets_of(counts)[::2]
+        self._holds_larger = np.repeat(np.tile([True, False], n_buckets), counts)
+        n_seeds = np.bincount(text.take(leftmost), minlength=n_buckets)
+        self._seed_slots = ranges(self._bounds[1:] - n_seeds, n_seeds)
+        # The second scan runs from the right, and so numbers the buckets from there.
+        self._larger_keys = _preceding(text, ~is_smaller, n_buckets)
+        self._smaller_keys = _preceding(n_buckets - 1 - text, is_smaller, n_buckets)
 
+    def induce(self, seeds: np.ndarray) -> np.ndarray:
+        """Place the seeds at their buckets' ends, induce the larger suffixes from them, and the smaller from those."""
+        # Slots that stay unused in the first scan hold suffix 0, which induces nothing.
+        slots = self._holds_larger * np.int32(_EMPTY)
+        slots[self._seed_slots] = seeds
+        _scan(slots, self._larger_keys, self._bounds[:-1].copy())
 
-def _preceding(text: np.ndarray, is_wanted: np.ndarray) -> np.ndarray:
-    """For each suffix, the bucket of the one that starts a symbol earlier if that is wanted, else -1."""
-    return np.append(np.int32(-1), np.where(is_wanted, text, np.int32(-1))[:-1])
+        backwards = np.where(self._holds_larger, slots, np.int32(_EMPTY))[::-1].copy()
+        backwards[-1] = len(slots) - 1
+        _scan(backwards, self._smaller_keys, len(slots) - self._bounds[:0:-1])
+        return backwards[::-1]
 
 
-def _scan(slots: np.ndarray, buckets: np.ndarray, heads: np.ndarray) -> None:
+def _preceding(buckets: np.ndarray, is_wanted: np.ndarray, n_buckets: int) -> np.ndarray:
+    """For each suffix, the bucket of the one that starts a symbol earlier if that is wanted, else -1.
+
+    The numbers are shifted, to leave room for a place in a block.
+    """
+    keys = np.full(len(buckets), -1, np.int32 if n_buckets << _BLOCK_BITS < 2**31 else np.int64)
+    keys[1:] += (buckets[:-1] + 1) * is_wanted[:-1]
+    keys <<= _BLOCK_BITS
+    return keys
+
+
+def _scan(slots: np.ndarray, bucket_keys: np.ndarray, heads: np.ndarray) -> None:
     """Pass over the slots, each suffix putting the one before it at the head of its bucket.
 
     All slots up to the first empty one are final, so they induce together, in their order.
     """
     at, reach = 0, _MAX_BLOCK
-    plain_slots, plain_buckets, plain_heads = memoryview(slots), memoryview(buckets), memoryview(heads)
+    steps = np.arange(min(len(slots), _MAX_BLOCK))
+    key_steps, zero = steps.astype(bucket_keys.dtype), bucket_keys.dtype.type(0)
+    plain_slots, plain_keys, plain_heads = memoryview(slots), memoryview(bucket_keys), memoryview(heads)
     while at < len(slots):
         block = slots[at : at + reach]
         lowest = int(block.argmin())
-        size = lowest if block[lowest] == _EMPTY else len(block)
+        size = lowest if plain_slots[at + lowest] == _EMPTY else len(block)
         reach = min(4 * max(size, _MIN_BLOCK), _MAX_BLOCK)
         if size < _MIN_BLOCK:
             for suffix in plain_slots[at : at + _PLAIN_STEPS]:
-                if (bucket := plain_buckets[suffix]) >= 0:
+                if (bucket := plain_keys[suffix] >> _BLOCK_BITS) >= 0:
                     plain_slots[plain_heads[bucket]] = suffix - 1
                     plain_heads[bucket] += 1
             at += _PLAIN_STEPS
             continue
-        keys = buckets.take(block[:size]).astype(np.int64) * _MAX_BLOCK + np.arange(size)
-        keys = np.sort(keys[keys >= 0])
-        targets = keys // _MAX_BLOCK
-        firsts = run_starts(targets)
-        counts, touched = np.diff(firsts, append=len(keys)), targets[firsts]
-        places = np.repeat(heads[touched] - firsts, counts) + np.arange(len(keys))
+        keys = bucket_keys.take(block[:size])
+        keys += key_steps[:size]
+        keys.sort()
+        keys = keys[keys.searchsorted(zero) :].astype(np.intp, copy=False)
+        targets, ranks = keys >> _BLOCK_BITS, steps[: len(keys)]
+        # No bucket overflows into the next, so the running maximum is always that of a bucket's first suffix.
+        places = np.maximum.accumulate(heads.take(targets) - ranks) + ranks
         slots[places] = block.take(keys & (_MAX_BLOCK - 1)) - 1
-        heads[touched] += counts
+        np.add.at(heads, targets, 1)
         at += size

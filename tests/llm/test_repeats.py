@@ -32,6 +32,14 @@ def test_a_text_large_enough_for_block_scans_and_deep_recursion():
     assert suffix_array(np.frombuffer(text, np.uint8)).tolist() == expected
 
 
+@pytest.mark.parametrize("n_symbols", [2, 65_534, 65_535, 200_000])
+def test_alphabets_on_both_sides_of_the_width_of_32_bit_keys(n_symbols):
+    text = np.random.default_rng(n_symbols).integers(0, n_symbols, 60_000)
+    text[[7, 30_000]] = n_symbols - 1
+    symbols = text.tolist()
+    assert suffix_array(text).tolist() == sorted(range(len(symbols)), key=lambda start: symbols[start : start + 64])
+
+
 def by_brute_force(rows, length):
     seen, results = set(), {}
     for doc_id, text in in_corpus_order(rows):
