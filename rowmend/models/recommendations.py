@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowmend.models.taste import N_GROUPS, main_group, most_read, reader_tastes
+from rowmend.operators.cooccurrence import shared_owner_counts
 from rowmend.operators.joins import HotKeys, salted_join
 from rowmend.operators.profiling import value_counts
 from rowmend.operators.ranking import running_total, top_per_group
@@ -16,8 +17,6 @@ _RANKS_PER_TASK = 10_000
 _EVERYONE = -1
 # Popularity among everyone only breaks ties and fills lists that would be short.
 _EVERYONE_WEIGHT = 1e-6
-# A reader's books are dealt onto shelves of about this many, and books on one shelf go together.
-_SHELF_BOOKS = 16
 # Taken off every count of two books together, as once is mostly chance; and added to each book's total.
 _DISCOUNT = 0.9
 _DAMPING = 50
@@ -54,11 +53,8 @@ def recommend(reads: DataFrame, k: int = 10, n_bestsellers: int = 20) -> DataFra
 
 
 def _companions(read: DataFrame, k: int, hot_books: HotKeys) -> DataFrame:
-    """Offers of the ``k`` books most often shelved with each of a reader's books. Shelves keep the work linear."""
-    shelf = F.pmod(F.xxhash64("user_id", "isbn"), F.ceil(F.col("n_reads") / _SHELF_BOOKS))
-    shelves = read.groupBy("user_id", shelf).agg(F.collect_list("isbn").alias("books"))
-    pairs = shelves.select(F.explode("books").alias("isbn"), "books").select("isbn", F.explode("books").alias("other"))
-    together = materialize(value_counts(pairs.where(F.col("isbn") != F.col("other")), ["isbn", "other"]), "together")
+    """Offers of the ``k`` books most often read with each of a reader's books."""
+    together = shared_owner_counts(read.select("user_id", "isbn").toDF("owner", "item")).toDF("isbn", "other", "count")
     totals = together.groupBy("isbn").agg(F.sum("count").alias("total"))
     best = top_per_group(together, ["isbn"], [F.desc("count"), "other"], k).join(totals, "isbn")
     chances = best.select("isbn", "other", ((F.col("count") - _DISCOUNT) / (F.col("total") + _DAMPING)).alias("chance"))

@@ -2,8 +2,8 @@
 
 Items are dealt into blocks, and every two blocks form a tile. An owner sends each tile the items that
 it has in the two blocks, so an owner of many items costs their number times the blocks, not their
-square. A tile counts in a matrix, in which each pair of items has one cell, and passes on only each
-item's best partners.
+square. A tile counts in a matrix, in which each pair of items has one cell, and passes on all pairs
+or only each item's best partners.
 """
 
 import numpy as np
@@ -29,8 +29,26 @@ def shared_owner_neighbours(links: DataFrame, k: int, block_items: int = 2048, t
     Ties go to the higher n_both, then to the lesser partner. Every owner counts, exactly. A tile
     with more than ``tile_links`` links, such as a bestseller's, is split by owner.
     """
+    counted = _count_in_tiles(links, k, _MIN_SHARED, block_items, tile_links)
+    partners = counted.groupBy("item", "n", "other", "other_n").agg(F.sum("n_both").alias("n_both"))
+
+    similarity = F.col("n_both") / (F.col("n") + F.col("other_n") - F.col("n_both"))
+    scored = partners.where(F.col("n_both") >= _MIN_SHARED).withColumn("similarity", similarity)
+    best = top_per_group(scored, ["item"], [F.desc("similarity"), F.desc("n_both"), "other"], k)
+    return best.select("item", "rank", "other", "n_both", "similarity")
+
+
+def shared_owner_counts(links: DataFrame, block_items: int = 2048, tile_links: int = 1 << 20) -> DataFrame:
+    """For distinct links (owner, item), every two items that share an owner, both ways: item, other, n_both."""
+    counted = materialize(_count_in_tiles(links, None, 1, block_items, tile_links), "shared-owners")
+    summed = counted.where(~F.col("is_whole")).groupBy("item", "other").agg(F.sum("n_both").alias("n_both"))
+    return counted.where("is_whole").drop("is_whole").unionByName(materialize(summed, "split-tiles"))
+
+
+def _count_in_tiles(links: DataFrame, k: int | None, min_shared: int, block_items: int, tile_links: int) -> DataFrame:
+    """Each tile's ``k`` best partners of an item, or all without ``k``. Split tiles give partial counts."""
     links = materialize(links, "links")
-    items = materialize(value_counts(links, ["item"], name="n").where(F.col("n") >= _MIN_SHARED), "items")
+    items = materialize(value_counts(links, ["item"], name="n").where(F.col("n") >= min_shared), "items")
     n_blocks = -(-items.count() // block_items) or 1
     shelves = salted_join(links, items, ["item"]).groupBy("owner", F.pmod(F.hash("item"), n_blocks).alias("block"))
     shelves = materialize(shelves.agg(F.collect_list(F.struct("item", "n")).alias("items")), "shelves")
@@ -44,20 +62,16 @@ def shared_owner_neighbours(links: DataFrame, k: int, block_items: int = 2048, t
 
     item_type = links.schema["item"].dataType.simpleString()
     schema = f"item {item_type}, n long, other {item_type}, other_n long, n_both long"
+    if k is None:
+        schema = f"item {item_type}, other {item_type}, n_both long, is_whole boolean"
     # A fixed number of tasks: adaptive execution would size them by their bytes, not by their counting.
     tiles = parts.repartition(shuffle_partitions(links.sparkSession), *_TILE, "part").groupBy(*_TILE, "part")
-    counted = tiles.applyInArrow(_tile_counter(k), schema)
-    partners = counted.groupBy("item", "n", "other", "other_n").agg(F.sum("n_both").alias("n_both"))
-
-    similarity = F.col("n_both") / (F.col("n") + F.col("other_n") - F.col("n_both"))
-    scored = partners.where(F.col("n_both") >= _MIN_SHARED).withColumn("similarity", similarity)
-    best = top_per_group(scored, ["item"], [F.desc("similarity"), F.desc("n_both"), "other"], k)
-    return best.select("item", "rank", "other", "n_both", "similarity")
+    return tiles.applyInArrow(_tile_counter(k, min_shared), schema)
 
 
-def _tile_counter(k: int):
+def _tile_counter(k: int | None, min_shared: int):
     """The function that counts one tile. It is a closure, so executors need not import this package."""
-    min_shared, pairs_at_once = _MIN_SHARED, 1 << 21
+    pairs_at_once = 1 << 21
 
     def side(shelves: pa.ChunkedArray, min_owners: int) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
         """The sorted items that have enough owners here and their n; per link its owner's row and its item."""
@@ -92,6 +106,10 @@ def _tile_counter(k: int):
         for ours, theirs, matrix in [(lows, highs, cells), (highs, lows, cells.T)][: 1 if is_diagonal else 2]:
             item, other = np.nonzero(matrix >= min_owners)
             n, other_n, n_both = ours[1][item], theirs[1][other], matrix[item, other].astype(np.int64)
+            if k is None:
+                columns = (ours[0].take(item), theirs[0].take(other), n_both, np.full(len(item), is_whole))
+                found.append(pa.table([*columns], ["item", "other", "n_both", "is_whole"]))
+                continue
             order = np.lexsort((-n_both, -n_both / (n + other_n - n_both), item))
             chosen = order[np.arange(len(item)) - np.searchsorted(item, item) < k] if is_whole else order
             columns = (ours[0].take(item[chosen]), n[chosen], theirs[0].take(other[chosen]), other_n[chosen])

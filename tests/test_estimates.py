@@ -126,6 +126,16 @@ def test_a_book_that_few_have_read_is_recommended_to_those_it_suits(spark):
     assert (5004, 1, "rare sequel") in picks
 
 
+def test_books_that_only_very_active_readers_share_go_together(spark):
+    reads = [(user_id, f"b{user_id}-{at}") for user_id in range(3) for at in range(300)]
+    reads += [(user_id, isbn) for user_id in range(3) for isbn in ("rare", "rare sequel")] + [(3, "rare")]
+    reads += [(user_id, "as often read") for user_id in range(4, 7)]
+    # The same bestsellers put everyone in one taste group, so only reading together sets the sequel apart.
+    reads += [(user_id, f"bestseller {at}") for user_id in range(7) for at in range(16)]
+    picks = rows_of(recommend(frame(spark, reads, "user_id bigint, isbn string"), k=1, n_bestsellers=16))
+    assert (3, 1, "rare sequel") in picks
+
+
 def test_estimated_ages_beat_the_median_and_ignore_held_out_ages(spark, odd_dir, odd_sql):
     years = sql.whole("age")
     plausible = f"CASE WHEN {years} BETWEEN 5 AND 100 THEN {years} END"

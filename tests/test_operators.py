@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rowmend.functions.numbers import magnitude_band
 from rowmend.operators import profiling, ranking, shaping
-from rowmend.operators.cooccurrence import shared_owner_neighbours
+from rowmend.operators.cooccurrence import shared_owner_counts, shared_owner_neighbours
 from rowmend.operators.graphs import connected_components
 from rowmend.operators.history import validity_periods
 from rowmend.operators.joins import HotKeys, salted_join
@@ -114,6 +114,16 @@ def test_components_of_a_chain_a_star_and_loops(spark, edges_per_task):
     assert sorted(map(sorted, members.values())) == [list(part) for part in parts]
 
 
+@pytest.mark.parametrize("options", [{}, {"block_items": 30, "tile_links": 100}])
+def test_every_shared_owner_is_counted_however_tiles_are_cut(spark, options):
+    chance = random.Random(5)
+    owned = [chance.sample(range(90), n) for n in (70, 40, 17, 5, 2, 1)]
+    links = [(owner, item) for owner, items in enumerate(owned) for item in items]
+    expected = Counter(pair for items in owned for pair in permutations(items, 2))
+    found = shared_owner_counts(frame(spark, links, "owner int, item int"), **options)
+    assert_same_rows(found, [(*pair, n_both) for pair, n_both in expected.items()])
+
+
 @pytest.mark.parametrize("options", [{}, {"block_items": 16}, {"block_items": 30, "tile_links": 100}])
 def test_neighbours_are_exact_however_tiles_are_cut(spark, options):
     chance = random.Random(4)
