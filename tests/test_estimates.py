@@ -6,7 +6,9 @@ import statistics
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import datetime
+from itertools import permutations
 
+import pytest
 from pyspark.sql import functions as F
 
 from rowmend.models.ages import impute_ages
@@ -16,6 +18,8 @@ from rowmend.models.holdout import is_held_out, is_held_out_pair
 from rowmend.models.recommendations import recommend
 from rowmend.models.scores import predict_held_out_scores
 from rowmend.models.segments import segment_readers
+from rowmend.models.taste import N_GROUPS, main_group, reader_tastes
+from rowmend.operators.joins import HotKeys
 from rowmend.operators.sketches import distinct_estimates, frequent_values
 from rowmend.queries import estimates, sql
 from rowmend.sources.tables import BOOKS, DATASETS, RATINGS, SCHEMAS, USERS, load_table, load_tables
@@ -136,6 +140,39 @@ def test_books_that_only_very_active_readers_share_go_together(spark):
     assert (3, 1, "rare sequel") in picks
 
 
+@pytest.mark.parametrize("options", [{}, {"tile_rows": 400}])
+def test_recommendations_are_the_best_of_all_unread_books(spark, options):
+    chance = random.Random(1)
+    sizes = [58, 45, 30, *[chance.randint(1, 14) for _ in range(90)]]
+    reads = [(user_id, f"b{at}") for user_id, n in enumerate(sizes) for at in chance.sample(range(60), n)]
+    table, popularity = frame(spark, reads, "user_id bigint, isbn string"), Counter(isbn for _, isbn in reads)
+    leaders = sorted(popularity, key=lambda isbn: (-popularity[isbn], isbn))
+    seeds = {isbn: popularity[isbn] for isbn in leaders[:N_GROUPS]}
+    tastes = reader_tastes(table, seeds, {key: HotKeys(table, key) for key in table.columns})
+    groups = dict(rows_of(tastes.select("user_id", main_group())))
+
+    known, in_group = defaultdict(list), defaultdict(Counter)
+    for user_id, isbn in reads:
+        if isbn not in leaders[:2]:
+            known[user_id].append(isbn)
+            in_group[groups[user_id]][isbn] += 1
+    together, everyone = defaultdict(Counter), sum(in_group.values(), Counter())
+    for isbn, other in (pair for books in known.values() for pair in permutations(books, 2)):
+        together[isbn][other] += 1
+
+    def score(user_id, isbn):
+        lists, group = [together[own] for own in known[user_id]], in_group[groups[user_id]]
+        beside = sum((counts[isbn] - 0.9) / (counts.total() + 50) for counts in lists if counts[isbn])
+        shares = group[isbn] / group.total() + 1e-6 * everyone[isbn] / everyone.total()
+        return round(beside / sizes[user_id] + shares, 15)
+
+    expected = []
+    for user_id, books in known.items():
+        ranked = sorted((-score(user_id, isbn), isbn) for isbn in everyone if isbn not in books)
+        expected += [(user_id, rank, isbn) for rank, (_, isbn) in enumerate(ranked[:3], 1)]
+    assert_same_rows(recommend(table, k=3, n_bestsellers=2, **options), expected)
+
+
 def test_estimated_ages_beat_the_median_and_ignore_held_out_ages(spark, odd_dir, odd_sql):
     years = sql.whole("age")
     plausible = f"CASE WHEN {years} BETWEEN 5 AND 100 THEN {years} END"
