@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rowmend.operators.joins import HotKeys, salted_join
 from rowmend.operators.profiling import value_counts
+from rowmend.session import shuffle_partitions
 from rowmend.sources.scratch import LoopTable, materialize
 
 
@@ -21,7 +22,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = 1 << 20) -> Dat
     (Bögeholz, Brand and Todor, 2020): every node merges into the neighbour with the lowest hash,
     which shrinks the graph by a constant factor, so even long chains take few iterations. Before
     each, a task replaces its own ``edges_per_task`` edges by stars that connect the same nodes, which
-    saves the many last iterations on a graph that has become small.
+    saves the many last iterations on a graph that has become small. The first iteration is spread
+    over at least as many tasks as a shuffle, so only a contracted remainder can meet in one task.
     """
     state = LoopTable(edges.sparkSession, "edges")
     contractions = []
@@ -30,7 +32,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = 1 << 20) -> Dat
         edges, n_edges = state.advance(ordered.where(F.col("a") != F.col("b")).distinct())
         if n_edges == 0:
             break
-        shares = edges.repartition(-(-n_edges // edges_per_task)).select("a", "b", *_hashes(seed))
+        min_tasks = 1 if contractions else shuffle_partitions(edges.sparkSession)
+        shares = edges.repartition(max(-(-n_edges // edges_per_task), min_tasks)).select("a", "b", *_hashes(seed))
         edges = materialize(shares.mapInArrow(_star_maker(), edges.schema), "stars")
         lowest = F.least(_hashed("a", seed), _hashed("b", seed))
         ends = edges.select(lowest.alias("lowest"), F.explode(F.array("a", "b")).alias("node"))

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowmend.functions.numbers import magnitude_band
-from rowmend.operators import profiling, ranking, shaping
+from rowmend.operators import graphs, profiling, ranking, shaping
 from rowmend.operators.cooccurrence import shared_owner_counts, shared_owner_neighbours
 from rowmend.operators.graphs import connected_components
 from rowmend.operators.history import validity_periods
@@ -114,6 +114,20 @@ def test_components_of_a_chain_a_star_and_loops(spark, edges_per_task):
     assert sorted(map(sorted, members.values())) == [list(part) for part in parts]
 
 
+def test_no_task_gets_the_whole_graph_before_it_is_contracted(spark, monkeypatch):
+    n_tasks, materialize = defaultdict(list), graphs.materialize
+
+    def recording(df, label):
+        stored = materialize(df, label)
+        n_tasks[label].append(len(stored.inputFiles()))
+        return stored
+
+    monkeypatch.setattr(graphs, "materialize", recording)
+    components = rows_of(connected_components(frame(spark, [(at, at + 1) for at in range(200)], "a int, b int")))
+    assert len(components) == 201 and len({component for _, component in components}) == 1
+    assert n_tasks["stars"][0] >= int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @pytest.mark.parametrize("options", [{}, {"block_items": 30, "tile_links": 100}])
 def test_every_shared_owner_is_counted_however_tiles_are_cut(spark, options):
     chance = random.Random(5)
