@@ -8,7 +8,9 @@ edits leave one of k + 1 segments of a line intact, so a line that shares no seg
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,19 @@ _SLICE_BYTES = 2 << 20
 _VARIANTS_AT_ONCE = 1 << 18
 
 
-def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, unit: str = "word", min_units: int = 5) -> DataFrame:
+@dataclass(frozen=True)
+class _Bound:
+    """When two lines are near."""
+
+    unit: str
+    max_edits: int
+    min_units: int
+    min_characters: int
+
+
+def remove_repeated_lines(
+    docs: DataFrame, max_edits: int = 1, unit: str = "word", min_units: int = 5, min_characters: int = 11
+) -> DataFrame:
     """For every row: doc_id, n_lines, removed (line numbers, from 0) and text, without those lines.
 
     A line goes if an earlier line of the input, in a document with a smaller id or in the same one,
@@ -35,13 +49,18 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, unit: str = "word
     stay, and with words the white space between them is ignored. A line of n units has about
     n ** ``max_edits`` variants. Lines count as equal if their 128-bit fingerprints are.
 
+    With words, lines too short for that, such as URLs, footers and scripts without spaces, are compared
+    by character if both have ``min_characters``, one space counting between words. As an edit can add
+    a word, this holds among all lines of fewer than ``min_units + max_edits`` words.
+
     A null text stays null and has no lines, and a null id comes last. Rows equal in id and text are
     one document, and each gets its result. Different texts under one id are ordered by a hash.
     """
-    if unit not in ("word", "character") or not 0 <= max_edits < min_units:
-        raise ValueError("unit must be word or character, and max_edits from 0 to below min_units")
+    if unit not in ("word", "character") or not 0 <= max_edits < min(min_units, min_characters):
+        raise ValueError("unit must be word or character, and max_edits from 0 to below min_units and min_characters")
+    bound = _Bound(unit, max_edits, min_units, min_characters)
     texts = docs.select("doc_id", *doc_key(), "text")
-    summarise = partial(_summarise_lines, unit, max_edits, min_units)
+    summarise = partial(_summarise_lines, bound)
     lines = stage(texts.drop("doc_id").mapInArrow(summarise, _SUMMARIES), "lines")
 
     fingerprinted = lines.select(F.struct("high", "low").alias("fingerprint"), _line())
@@ -50,7 +69,7 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, unit: str = "word
     removed = stage(later.select("line.*"), "equal-lines")
     if max_edits:
         different = lines.join(removed, _LINE_KEY, "left_anti")
-        removed = removed.union(_near_lines(_sharing_a_segment(texts, different), unit, max_edits))
+        removed = removed.union(_near_lines(_sharing_a_segment(texts, different), bound))
 
     by_doc = removed.groupBy(*DOC_KEY).agg(F.sort_array(F.collect_set("number")).alias("removed"))
     gone = F.coalesce("removed", F.array().cast("array<int>"))
@@ -87,24 +106,24 @@ def _sharing_a_segment(texts: DataFrame, lines: DataFrame) -> DataFrame:
     return stage(found.select(*DOC_KEY, F.inline(picked)), "candidate-lines")
 
 
-def _near_lines(lines: DataFrame, unit: str, max_edits: int) -> DataFrame:
+def _near_lines(lines: DataFrame, bound: _Bound) -> DataFrame:
     """The keys of those lines that are within the bound of an earlier one.
 
     Whether two lines with one variant are near depends only on the gaps that the deletions left: gaps
     at one place are a substitution. So a line meets just the earliest line of each pattern of gaps,
     however many lines share the variant.
     """
-    variants = stage(lines.mapInArrow(partial(_emit_variants, unit, max_edits), _VARIANTS), "variants")
+    variants = stage(lines.mapInArrow(partial(_emit_variants, bound), _VARIANTS), "variants")
     shared = variants.join(shared_keys(variants, "variant"), "variant", "left_semi")
     shared = stage(shared.select("variant", "gaps", _line()), "shared-variants")
     earliest = shared.groupBy("variant", F.col("gaps").alias("other_gaps")).agg(F.min("line").alias("other"))
-    is_near = (F.col("other") < F.col("line")) & (F.size(F.array_union("gaps", "other_gaps")) <= max_edits)
+    is_near = (F.col("other") < F.col("line")) & (F.size(F.array_union("gaps", "other_gaps")) <= bound.max_edits)
     pairs = shared.join(stage(earliest, "earliest-variants"), "variant").where(is_near).select("line", "other")
 
     ours = lines.select(_line(), "text")
     both = stage(pairs.distinct(), "line-pairs").join(ours, "line").join(ours.toDF("other", "other_text"), "other")
     verified = both.select("line.*", "text", "other_text").mapInArrow(
-        partial(_verify, unit, max_edits), "id long, tag int, number int"
+        partial(_verify, bound), "id long, tag int, number int"
     )
     return stage(verified, "near-lines")
 
@@ -162,19 +181,31 @@ def _slices_of(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa
     return (batch[part] for batch in batches for part in slices(sizes_of(batch["text"]), max_bytes))
 
 
-def _summarise_lines(
-    unit: str, max_edits: int, min_units: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _readings(lines: pa.Array, units: _Units, bound: _Bound) -> Iterator[tuple[_Units, np.ndarray, np.ndarray]]:
+    """Each way to compare lines: its units, the lines that take part, and their places among those units."""
+    long = np.flatnonzero(units.lengths >= bound.min_units)
+    yield units, long, long
+    if bound.unit == "word":
+        short = np.flatnonzero((units.lengths > 0) & (units.lengths < bound.min_units + bound.max_edits))
+        words = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(lines.take(short)))
+        characters = _Units(pc.binary_join(words, pa.scalar(" ", lines.type)), "character")
+        enough = np.flatnonzero(characters.lengths >= bound.min_characters)
+        yield characters, short[enough], enough
+
+
+def _summarise_lines(bound: _Bound, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in _slices_of(batches, _SLICE_BYTES):
         by_doc = pc.split_pattern(valid_text(rows["text"]), "\n")
         doc, number = expand(sizes_of(by_doc))
-        units = _Units(by_doc.flatten(), unit)
-        is_long = (units.lengths >= min_units) & (max_edits > 0)
-        keys = units.segment_keys(np.flatnonzero(is_long), max_edits)
+        units = _Units(by_doc.flatten(), bound.unit)
+        readings = list(_readings(by_doc.flatten(), units, bound))
+        keys = np.concatenate([reading.segment_keys(places, bound.max_edits) for reading, _, places in readings])
+        owners = np.concatenate([lines for _, lines, _ in readings])
+        n_keys = np.bincount(owners, minlength=len(doc)) * keys.shape[1] * (bound.max_edits > 0)
         high, low = units.fingerprints()
         columns = {name: rows[name].take(doc) for name in DOC_KEY}
         columns |= {"number": number.astype(np.int32), "high": high, "low": low}
-        columns["segments"] = list_array(keys.reshape(-1), offsets_of(is_long * keys.shape[1]))
+        columns["segments"] = list_array(keys[np.argsort(owners, kind="stable")].reshape(-1), offsets_of(n_keys))
         yield pa.record_batch(columns).filter(sizes_of(pc.utf8_trim_whitespace(by_doc.flatten())) > 0)
 
 
@@ -187,32 +218,44 @@ def _deletions(lengths: np.ndarray, n_deleted: int) -> tuple[np.ndarray, np.ndar
     return line, gaps[:, 1:]
 
 
-def _emit_variants(unit: str, max_edits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _emit_variants(bound: _Bound, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    max_edits = bound.max_edits
     for batch in batches:
         n_variants = np.minimum((sizes_of(batch["text"]) + 1.0) ** max_edits, _VARIANTS_AT_ONCE)
         for part in slices(n_variants.astype(int), _VARIANTS_AT_ONCE):
             rows = batch[part]
-            units = _Units(valid_text(rows["text"]), unit)
-            for n_deleted in range(max_edits + 1):
-                line, gaps = _deletions(units.lengths, n_deleted)
+            texts = valid_text(rows["text"])
+            readings = _readings(texts, _Units(texts, bound.unit), bound)
+            for (units, lines, places), n_deleted in product(readings, range(max_edits + 1)):
+                which, gaps = _deletions(units.lengths[places], n_deleted)
+                line = places[which]
                 first, deleted = units.offsets[line], units.offsets[line, None] + gaps + np.arange(n_deleted)
                 starts, ends = [first, *(deleted + 1).T], [*deleted.T, units.offsets[line + 1]]
                 variant = sum(units.stretch(starts[at], ends[at], first + at) for at in range(n_deleted + 1))
                 # Gaps at one place are numbered, so that a union of two patterns counts the edits.
                 repeats = np.tril(gaps[:, :, None] == gaps[:, None, :], -1).sum(2)
                 numbered = (gaps * max_edits + repeats).astype(np.int32).reshape(-1)
-                columns = {name: rows[name].take(line) for name in _LINE_KEY}
+                columns = {name: rows[name].take(lines[which]) for name in _LINE_KEY}
                 columns["variant"] = variant.view(np.int64)
                 yield pa.record_batch(columns | {"gaps": list_array(numbered, np.arange(len(line) + 1) * n_deleted)})
 
 
-def _verify(unit: str, max_edits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _verify(bound: _Bound, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def sequences(lines: pa.Array) -> list:
         lines = valid_text(lines)
-        if unit == "character":
+        if bound.unit == "character":
             return lines.to_pylist()
         return [[word for word in words if word] for words in pc.utf8_split_whitespace(lines).to_pylist()]
 
+    def is_near(ours: list, theirs: list) -> bool:
+        fewer, more = sorted((len(ours), len(theirs)))
+        if fewer >= bound.min_units and edit_distance_within(ours, theirs, bound.max_edits):
+            return True
+        if bound.unit == "character" or more >= bound.min_units + bound.max_edits:
+            return False
+        spelled = " ".join(ours), " ".join(theirs)
+        return min(map(len, spelled)) >= bound.min_characters and edit_distance_within(*spelled, bound.max_edits)
+
     for rows in _slices_of(batches, _SLICE_BYTES):
         pairs = zip(sequences(rows["text"]), sequences(rows["other_text"]))
-        yield rows.select(_LINE_KEY).filter([edit_distance_within(ours, theirs, max_edits) for ours, theirs in pairs])
+        yield rows.select(_LINE_KEY).filter([is_near(ours, theirs) for ours, theirs in pairs])

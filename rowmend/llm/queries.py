@@ -52,7 +52,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that equal an earlier line, or differ from one in a single word."""
+    """Each document without the lines that equal an earlier line, or differ from one in a single word.
+
+    A word may differ only between lines of five words or more. A shorter line goes if it differs from an
+    earlier one in a single character and both have 11 characters or more; below that, only if it is equal.
+    """
     cleaned = line_dedup.remove_repeated_lines(load(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "n_lines", F.size("removed").alias("n_removed"), "removed", "text")
 

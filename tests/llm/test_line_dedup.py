@@ -81,5 +81,14 @@ def test_odd_rows_a_hot_template_and_very_long_lines(spark):
     assert_same_rows(remove_repeated_lines(documents(spark, rows + posts)), expected)
 
 
+def test_lines_of_few_words_are_compared_by_character(spark):
+    # The addresses and sentences are made up for the test.
+    first = ["https://example.org/a/1", "Page 1 of 9", "今日は天気がとても良いですね", "one two three fourfive", "Yes."]
+    near = ["https://example.org/a/12", " Page  2 of 9", "今日は天気がとても悪いですね", "one two three four five"]
+    far = ["https://example.org/b/3", "Page 3 of 8", "Yes!"]
+    found = remove_repeated_lines(documents(spark, [(1, "\n".join(first)), (2, "\n".join(near + far))]))
+    assert_same_rows(found, [(1, 5, [], "\n".join(first)), (2, 7, [0, 1, 2, 3], "\n".join(far))])
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert rows_of(remove_repeated_lines(documents(spark, []))) == []
