@@ -48,6 +48,9 @@ def fit_quality(
     ``training_bytes`` per label, are collected and build the dictionaries. The other half, which the
     dictionaries have not seen, calibrates the score to the labels' shares among all labelled rows.
     A label without texts gets an empty dictionary, and without any labels every score is 0.5.
+
+    A label with at most twice ``dictionary_bytes`` of building text has too little to train on, so all
+    of that text is its dictionary. The other label's may still be trained; calibration uses both as they are.
     """
     hashed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("hash", F.xxhash64("text"))
     known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int")).distinct()
@@ -90,7 +93,7 @@ def _dictionary(texts: list[bytes], n_bytes: int, level: int) -> bytes:
     passages = [passage for text in texts for passage in _passages(text)]
     if sum(map(len, passages)) <= 2 * n_bytes:
         # Too little to select from: the texts themselves serve, after a byte that no dictionary header starts with.
-        return b" " + b"".join(passages)[:n_bytes]
+        return b" " + b"".join(passages)
     return zstandard.train_dictionary(n_bytes, passages, k=200, d=6, level=level, dict_id=1).as_bytes()
 
 

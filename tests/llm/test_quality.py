@@ -28,6 +28,13 @@ def test_held_out_texts_get_their_label(spark, model):
         assert predicted == quality and abs(score - quality) < 0.3
 
 
+def test_a_small_label_keeps_all_its_building_text(spark):
+    texts = [prose(at, 400)[:1000] for at in range(12)]
+    docs = documents(spark, [(at, text, 1) for at, text in enumerate(texts)], SCHEMA)
+    model = fit_quality(docs, docs, dictionary_bytes=4096)
+    assert sum(text.encode() in model.good for text in texts) == 6
+
+
 def test_odd_texts_have_scores(spark, model):
     rows = [(1, None, None), (2, "", None), (3, prose(3, 200_000), None), (None, "😀", None), (None, "😀", None)]
     found = score_quality(documents(spark, rows, SCHEMA), model)
