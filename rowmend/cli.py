@@ -246,7 +246,7 @@ def _parser() -> argparse.ArgumentParser:
     table = {"dest": "tables", "type": _pair, "action": "append", "default": [], "metavar": "NAME=URI"}
     land, flow = command(_land, "root"), command(_refresh, "root")
     for sub in (land, flow):
-        meaning = "read each CSV file with many tasks; without, one task reads it whole and past stray quotes"
+        meaning = "split CSV records by counting quotes, and fail on a stray one; without, read past stray quotes"
         sub.add_argument("--split", action=argparse.BooleanOptionalAction, default=True, help=meaning)
     land.add_argument("--table", required=True, help="a table to land", **table)
     flow.add_argument("--table", help="a table to land first", **table)

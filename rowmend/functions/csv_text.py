@@ -16,6 +16,7 @@ from rowmend.functions.text import replace_text
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 _STRICT_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
 
 
 def split_records(body: Column) -> Column:
@@ -44,6 +45,17 @@ def ends_in_open_field(line: Column) -> Column:
     return line.rlike(rf'^(?:{_STRICT_FIELD},)*+"(?:[^"]++|"")*+\z')
 
 
+def leaves_field_open(line: Column, starts_in_field: bool) -> Column:
+    """Whether a line ends inside a quoted field, given how it starts. Stray quotes are data."""
+    opened = F.concat(F.lit('"'), line) if starts_in_field else line
+    return opened.rlike(rf'^(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z')
+
+
+def has_undoubled_quote(line: Column) -> Column:
+    """Whether a line would close a quoted field that it starts in."""
+    return ~line.rlike(rf"^{_QUOTED_TEXT}\z")
+
+
 def unquote(field: Column) -> Column:
     """The text that a field stands for."""
     is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')

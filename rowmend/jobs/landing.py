@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rowmend.operators.profiling import content_profile
 from rowmend.operators.shaping import rename_columns, stack
 from rowmend.sources.files import read_csv, read_parquet, write_csv
-from rowmend.sources.large_csv import read_large_csv, read_whole_csv
+from rowmend.sources.large_csv import read_large_csv
 from rowmend.sources.storage import join_uri, require_separate
 from rowmend.sources.tables import DATASETS
 from rowmend.steps import run_steps
@@ -28,13 +28,13 @@ def raw_uri(root_uri: str, name: str) -> str:
 def read_source(spark: SparkSession, uri: str, split: bool = True) -> DataFrame:
     """Parquet if the URI ends in ``.parquet``, else CSV as text. Known CSV headers become column names.
 
-    With ``split``, each CSV file is read by many tasks, and a stray quote fails the job. Without it, each
-    is read whole by one task. Both keep every line break inside a field as it is.
+    Each CSV file is read by many tasks, and every line break inside a field stays as it is. With ``split``,
+    records are told apart by counting quotes, and a stray one fails the job. Without it, that quote is data.
     """
     if uri.rstrip("/").endswith(".parquet"):
         table = read_parquet(spark, uri)
     else:
-        table = read_large_csv(spark, uri) if split else read_whole_csv(spark, uri)
+        table = read_large_csv(spark, uri, strict=split)
     known = [dataset for dataset in DATASETS.values() if set(dataset.headers) <= set(table.columns)]
     return rename_columns(table, dict(zip(known[0].headers, known[0].columns))) if known else table
 

@@ -5,6 +5,9 @@ task that starts in the middle cannot tell whether it is inside a quoted field.
 a line starts inside one exactly if an odd number of quotes comes before it. So one scan counts the
 quotes per split, and a second puts the records together within each split. Only the fragments of
 records that cross a border are shuffled.
+
+Stray quotes spoil that count. To read past them, the first scan follows each split from both states,
+inside and outside a field, and chaining these few outcomes gives the state in which each split starts.
 """
 
 from collections import Counter
@@ -16,19 +19,27 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowmend.functions.csv_text import ends_in_open_field, field_value, has_odd_quotes, split_fields, split_records
+from rowmend.functions.csv_text import (
+    ends_in_open_field,
+    field_value,
+    has_odd_quotes,
+    has_undoubled_quote,
+    leaves_field_open,
+    split_fields,
+)
 from rowmend.sources.files import read_csv
 from rowmend.sources.scratch import materialize
 
 _PIECES = "file string, split long, line_no long, record_no long, record string"
-_BYTE_ORDER_MARK = "\ufeff"
+_OUTCOMES = "file string, split long, from_outside long, from_inside long, last_quote long"
+_MARKED = "file string, split long, line string, is_odd boolean, can_open boolean"
 
 
-def read_large_csv(spark: SparkSession, uri: str) -> DataFrame:
+def read_large_csv(spark: SparkSession, uri: str, strict: bool = True) -> DataFrame:
     """Headed CSV as text columns, each file read by many tasks.
 
     Every file must start with the same header line. A quote that opens a field without closing it,
-    or a lone quote inside an unquoted field, fails the job: only ``read_whole_csv`` reads past these.
+    or a lone quote inside an unquoted field, fails the job if ``strict``, and is data otherwise.
     """
     lines = spark.read.text(str(uri), lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
@@ -36,9 +47,12 @@ def read_large_csv(spark: SparkSession, uri: str) -> DataFrame:
         F.col("value").alias("line"),
         has_odd_quotes(F.col("value")).alias("is_odd"),
     )
-    can_open = F.when(F.col("is_odd"), ends_in_open_field(F.col("line"))).otherwise(False)
-    assembled = lines.withColumn("can_open", can_open).mapInArrow(_assembler(_odd_lines_before(lines)), _PIECES)
-    pieces = materialize(assembled, "csv-records")
+    if strict:
+        can_open = F.when(F.col("is_odd"), ends_in_open_field(F.col("line"))).otherwise(False)
+        marked, odd_before = lines.withColumn("can_open", can_open), _odd_lines_before(lines)
+    else:
+        marked, odd_before = _past_stray_quotes(lines)
+    pieces = materialize(marked.mapInArrow(_assembler(odd_before), _PIECES), "csv-records")
 
     is_header, record = (F.col("split") == 0) & (F.col("line_no") == 0), F.col("record")
     in_order = F.array_sort(F.collect_list(F.struct("split", "line_no", "record")))["record"]
@@ -53,15 +67,6 @@ def read_large_csv(spark: SparkSession, uri: str) -> DataFrame:
     return _as_columns(trimmed.where(record != ""), read_csv(spark, uri).columns)
 
 
-def read_whole_csv(spark: SparkSession, uri: str) -> DataFrame:
-    """What ``read_large_csv`` gives, also past stray quotes. Each file must fit in one task's memory."""
-    files = spark.read.text(str(uri), wholetext=True)
-    body = F.ltrim(F.col("value"), F.lit(_BYTE_ORDER_MARK))
-    records = files.select(F.col("_metadata.file_path").alias("file"), F.posexplode(split_records(body)))
-    named = records.select("file", (F.col("pos") == 0).alias("is_header"), F.col("col").alias("record"))
-    return _as_columns(named, read_csv(spark, uri).columns)
-
-
 def _as_columns(records: DataFrame, names: list[str]) -> DataFrame:
     fields = F.col("fields")
     is_expected = F.transform(fields, lambda field: F.lower(field_value(field))) == F.lit([n.lower() for n in names])
@@ -84,6 +89,68 @@ def _odd_lines_before(lines: DataFrame) -> dict[tuple[str, int], int]:
     return before
 
 
+def _past_stray_quotes(lines: DataFrame) -> tuple[DataFrame, dict[tuple[str, int], int]]:
+    """The lines, called odd if they open or close a record, and how many such come before each split.
+
+    No field that opens in the last line with an undoubled quote is ever closed, so that quote is data.
+    Its functions are closures, so executors need not import this package.
+    """
+    line = F.col("line")
+    states = [leaves_field_open(line, False).alias("opens"), leaves_field_open(line, True).alias("stays_open")]
+    lines = lines.select("file", "split", line, *states, has_undoubled_quote(line).alias("has_quote"))
+
+    def by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], int, pa.RecordBatch]]:
+        n_lines = Counter()
+        for batch in batches:
+            moves = [pc.not_equal(batch[name][1:], batch[name][:-1]) for name in ("file", "split")]
+            borders = [0, *(pc.indices_nonzero(pc.or_(*moves)).to_numpy() + 1).tolist(), len(batch)]
+            for rows in (batch[start:end] for start, end in zip(borders, borders[1:])):
+                key = rows["file"][0].as_py(), rows["split"][0].as_py()
+                yield key, n_lines[key], rows
+                n_lines[key] += len(rows)
+
+    def follow(rows: pa.RecordBatch, start: int) -> np.ndarray:
+        """1 for inside a field, before the first line and after each. A line keeps, flips or sets the state."""
+        opens, stays_open = (rows[name].to_numpy(zero_copy_only=False) for name in ("opens", "stays_open"))
+        n_flips = np.cumsum(np.append(0, opens & ~stays_open))
+        last_set = np.maximum.accumulate(np.append(0, (opens == stays_open) * np.arange(1, len(rows) + 1)))
+        return (np.append(start, opens)[last_set] + n_flips - n_flips[last_set]) % 2
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        outcomes = {}
+        for key, first, rows in by_split(batches):
+            outcome = outcomes.setdefault(key, {"from_outside": 0, "from_inside": 0, "last_quote": -1})
+            for start, name in enumerate(("from_outside", "from_inside")):
+                outcome[name] += int(np.count_nonzero(np.diff(follow(rows, (start + outcome[name]) % 2))))
+            if len(quoted := pc.indices_nonzero(rows["has_quote"])):
+                outcome["last_quote"] = first + quoted[-1].as_py()
+        for (file, split), outcome in outcomes.items():
+            yield pa.RecordBatch.from_pylist([{"file": file, "split": split, **outcome}])
+
+    outcomes = sorted(lines.drop("line").mapInArrow(summarise, _OUTCOMES).collect())
+    last_quotes = {row.file: (row.split, row.last_quote) for row in outcomes if row.last_quote >= 0}
+    before, so_far = {}, Counter()
+    for file, split, *n_odd, _ in outcomes:
+        before[file, split] = so_far[file]
+        so_far[file] += n_odd[so_far[file] % 2]
+        if split == last_quotes.get(file, (None,))[0]:
+            so_far[file] += so_far[file] % 2
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        state = {key: n_odd % 2 for key, n_odd in before.items()}
+        for key, first, rows in by_split(batches):
+            is_open, (last_split, last_quote) = follow(rows, state[key]), last_quotes.get(key[0], (None, None))
+            if key[1] == last_split:
+                is_open[max(last_quote - first + 1, 0) :] = 0
+            state[key], is_odd = is_open[-1], pa.array(np.diff(is_open) != 0)
+            marked = rows.select(["file", "split", "line"]).append_column("is_odd", is_odd)
+            is_blank = pc.is_in(rows["line"], pa.array(["", "\r"])).to_numpy(zero_copy_only=False)
+            if len(kept := marked.append_column("can_open", is_odd).filter(~is_blank | (is_open[:-1] == 1))):
+                yield kept
+
+    return lines.mapInArrow(mark, _MARKED), before
+
+
 def _assembler(odd_before: Mapping[tuple[str, int], int]) -> Callable:
     """The function that joins a task's lines. It is a closure, so executors need not import this package.
 

@@ -6,10 +6,10 @@ from datetime import datetime
 import pytest
 
 from rowmend import cli
-from rowmend.jobs.landing import land_table, read_landed
+from rowmend.jobs.landing import land_table, read_landed, read_source
 from rowmend.jobs.raw_files import land_files
 from rowmend.sources.tables import SCHEMAS
-from tests.support import assert_same_rows, frame, write_rows
+from tests.support import assert_same_rows, frame, session_settings, write_rows
 
 
 @pytest.mark.parametrize("split", [True, False])
@@ -28,6 +28,17 @@ def test_whole_files_are_read_past_a_stray_quote(spark, tmp_path):
     assert_same_rows(read_landed(spark, "disks", str(tmp_path / "lake")), [('5" disk', "1"), ("x", "2")])
 
 
+def test_a_file_with_stray_quotes_is_read_by_many_tasks(spark, tmp_path):
+    block = '5" disk,"two\n\nlines"\n"a\n""b",3" and 4"\n"x\ny","z\n"\n' * 60
+    (tmp_path / "t.csv").write_text(f'\na,b\n{block}1,"cut off\n' + 'plain,""\n' * 200)
+    rows = [('5" disk', "two\n\nlines"), ('a\n"b', '3" and 4"'), ("x\ny", "z\n")] * 60
+    settings = {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    with session_settings(spark, settings):
+        table = read_source(spark, str(tmp_path / "t.csv"), split=False)
+        assert_same_rows(table, [*rows, ("1", '"cut off'), *[("plain", None)] * 200])
+        assert len(table.inputFiles()) > 5
+
+
 def test_files_land_byte_for_byte_and_once_after_a_stop(spark, tmp_path):
     bodies = {1: '\ufeffa,"b\r\n\r"\n\nshort', 2: "", 3: "é\r\n", 4: "é\r\n"}
     rows = [(file_id, "Users.csv", datetime(2024, 1, 1), body) for file_id, body in bodies.items()]
