@@ -1,6 +1,6 @@
 """Graph algorithms as repeated joins. Each iteration is stored, so a lost executor costs one at most."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import count, cycle
 
 import numpy as np
@@ -34,7 +34,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = 1 << 20) -> Dat
             break
         min_tasks = 1 if contractions else shuffle_partitions(edges.sparkSession)
         shares = edges.repartition(max(-(-n_edges // edges_per_task), min_tasks)).select("a", "b", *_hashes(seed))
-        edges = materialize(shares.mapInArrow(_star_maker(), edges.schema), "stars")
+        edges = materialize(shares.mapInArrow(_make_stars, edges.schema), "stars")
         lowest = F.least(_hashed("a", seed), _hashed("b", seed))
         ends = edges.select(lowest.alias("lowest"), F.explode(F.array("a", "b")).alias("node"))
         parents = materialize(ends.groupBy("node").agg(F.min("lowest")["id"].alias("component")), "parents")
@@ -51,31 +51,28 @@ def connected_components(edges: DataFrame, edges_per_task: int = 1 << 20) -> Dat
     return components.select("node", "component")
 
 
-def _star_maker() -> Callable:
-    """The function that links each node of a task's edges to the lowest one connected to it there.
-
-    It is a closure, so executors need not import this package.
-    """
-
-    def make_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (batches := list(batches)):
-            return
-        edges = pa.concat_batches(batches)
-        ends = pa.concat_arrays([edges["a"], edges["b"]]).dictionary_encode()
-        hashes = np.empty(len(ends.dictionary), np.int64)
-        hashes[ends.indices.to_numpy()] = np.concatenate([edges["hash_a"], edges["hash_b"]])
-        order = np.lexsort((pc.rank(ends.dictionary).to_numpy(), hashes))
-        a, b = np.argsort(order)[ends.indices.to_numpy()].reshape(2, -1)
-        root = np.arange(len(order))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root[root] != root).any():
-                root = root[root]
-        leaves = np.flatnonzero(root != np.arange(len(root)))
-        nodes = ends.dictionary.take(order)
-        yield pa.record_batch({"a": nodes.take(leaves), "b": nodes.take(root[leaves])})
-
-    return make_stars
+def merge_roots(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Within one task, each node's lowest connected node, once the edges (a, b) join those that ``roots`` names."""
+    while (roots[a] != roots[b]).any():
+        np.minimum.at(roots, np.maximum(roots[a], roots[b]), np.minimum(roots[a], roots[b]))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return roots
+
+
+def _make_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link each node of a task's edges to the lowest one that is connected to it there."""
+    if not (batches := list(batches)):
+        return
+    edges = pa.concat_batches(batches)
+    ends = pa.concat_arrays([edges["a"], edges["b"]]).dictionary_encode()
+    hashes = np.empty(len(ends.dictionary), np.int64)
+    hashes[ends.indices.to_numpy()] = np.concatenate([edges["hash_a"], edges["hash_b"]])
+    order = np.lexsort((pc.rank(ends.dictionary).to_numpy(), hashes))
+    roots = merge_roots(np.arange(len(order)), *np.argsort(order)[ends.indices.to_numpy()].reshape(2, -1))
+    leaves = np.flatnonzero(roots != np.arange(len(roots)))
+    nodes = ends.dictionary.take(order)
+    yield pa.record_batch({"a": nodes.take(leaves), "b": nodes.take(roots[leaves])})
 
 
 def _hashes(seed: int) -> list[Column]:
