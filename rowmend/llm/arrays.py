@@ -62,17 +62,17 @@ def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
-def list_array(values: np.ndarray, offsets: np.ndarray, is_null: pa.Array | None = None) -> pa.Array:
+def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray, is_null: pa.Array | None = None) -> pa.Array:
     """The lists between consecutive offsets of ``values``."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values), mask=is_null)
 
 
-def slices(sizes: np.ndarray, max_size: int) -> Iterator[slice]:
+def slices(sizes: np.ndarray, max_size: int, max_items: int = MAX_SLICE_ROWS) -> Iterator[slice]:
     """Cut items into consecutive slices of at most ``max_size`` in all; a larger item stands alone."""
     offsets, start = offsets_of(sizes), 0
     while start < len(sizes):
         fitting = int(np.searchsorted(offsets, offsets[start] + max_size, "right")) - 1
-        end = min(max(fitting, start + 1), start + MAX_SLICE_ROWS)
+        end = min(max(fitting, start + 1), start + max_items)
         yield slice(start, end)
         start = end
 
@@ -124,10 +124,10 @@ def valid_text(texts: pa.Array) -> pa.Array:
     return texts
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Cut texts at white space. Null has no words."""
-    texts = valid_text(texts)
-    parts = pc.utf8_split_whitespace(pc.utf8_lower(texts) if lower else texts)
+def split_words(texts: pa.Array, lower: bool = False, ascii_only: bool = False) -> Words:
+    """Cut texts at white space, or only at that of ASCII. Null has no words."""
+    texts, split = valid_text(texts), pc.ascii_split_whitespace if ascii_only else pc.utf8_split_whitespace
+    parts = split(pc.utf8_lower(texts) if lower else texts)
     is_word = sizes_of(parts.flatten()) > 0
     encoded = parts.flatten().dictionary_encode()
     return Words(encoded.dictionary, encoded.indices.to_numpy()[is_word], offsets_of(is_word)[parts.offsets.to_numpy()])
