@@ -6,19 +6,15 @@
 ``repeats``       removes byte strings that occurred earlier in the corpus
 ``exact_dedup``   groups equal texts
 ``near_dedup``    groups texts whose word shingles mostly agree
+``simhash``       groups texts whose 64-bit fingerprints differ in a few bits
+``periodic``      finds and collapses stretches of words that repeat in a loop
 ``line_dedup``    removes lines that equal or nearly equal an earlier one
 ``mixing``        takes from each source its weighted share of a word budget
 ``neighbours``    finds each query vector's largest inner products
+``negatives``     mines hard negatives from labelled vectors
 ``tokenizing``    encodes and decodes with a SentencePiece model
 ``queries``       each of these over a folder of tables
 
 Documents are rows with a ``doc_id`` and a ``text``. An operator that adds columns replaces any that
 have the same names, and no other column is in its way. Nothing else in ``rowmend`` imports this package.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry the code that they run, so executors need only the third-party packages.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -7,7 +7,20 @@ state a result, the constant after the function states it for DuckDB, and the te
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowmend.llm import exact_dedup, language, line_dedup, mixing, near_dedup, neighbours, quality, repeats, tokenizing
+from rowmend.llm import (
+    exact_dedup,
+    language,
+    line_dedup,
+    mixing,
+    near_dedup,
+    negatives,
+    neighbours,
+    periodic,
+    quality,
+    repeats,
+    simhash,
+    tokenizing,
+)
 from rowmend.llm.vocabulary import load_vocabulary
 from rowmend.sources.files import read_parquet
 from rowmend.sources.tables import table_uri
@@ -112,3 +125,37 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text."""
     docs = load(spark, data_dir, "documents").select("doc_id", "text")
     return tokenizing.encode(docs, load_vocabulary(spark)).drop("text")
+
+
+def simhash_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash of three-word shingles, and its component under links of three bits at most."""
+    components = simhash.simhash_components(load(spark, data_dir, "documents"))
+    return components.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
+def collapsed_loops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's runs of 24 words and three periods or more, and its words without their repeats."""
+    return periodic.periodic_runs(load(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+
+
+def contrastive_triples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth vector and its five positives, ten negatives at 30 to 90% of the positive's score."""
+    return negatives.hard_negatives(load(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+CONTRASTIVE_TRIPLES_SQL = """
+WITH usable AS (
+    SELECT vec_id, label, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS v FROM embeddings
+    WHERE label IS NOT NULL AND len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+), scored AS (
+    SELECT a.vec_id AS anchor_id, c.vec_id, a.label = c.label AS is_alike, list_inner_product(a.v, c.v)::BIGINT AS score
+    FROM usable a JOIN usable c ON len(a.v) = len(c.v) AND a.vec_id <> c.vec_id WHERE a.vec_id % 100 = 0
+), positives AS (
+    FROM scored WHERE is_alike QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
+)
+SELECT anchor_id, p.vec_id AS positive_id,
+       row_number() OVER (PARTITION BY anchor_id, p.vec_id ORDER BY n.score DESC, n.vec_id)::INTEGER AS rank,
+       n.vec_id AS negative_id, p.score AS positive_score, n.score AS negative_score
+FROM positives p JOIN scored n USING (anchor_id)
+WHERE NOT n.is_alike AND 100 * n.score BETWEEN 30 * p.score AND 90 * p.score QUALIFY rank <= 10
+"""

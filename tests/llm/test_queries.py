@@ -5,6 +5,7 @@ import pytest
 
 from rowmend.llm import queries
 from rowmend.sources.tables import table_uri
+from tests.llm import test_periodic, test_simhash
 from tests.support import assert_same_rows
 
 
@@ -21,8 +22,9 @@ def sql(sample_dir):
     [
         (queries.exact_duplicate_groups, queries.EXACT_DUPLICATE_GROUPS_SQL),
         (queries.embedding_neighbours, queries.EMBEDDING_NEIGHBOURS_SQL),
+        (queries.contrastive_triples, queries.CONTRASTIVE_TRIPLES_SQL),
     ],
-    ids=["exact duplicates", "neighbours"],
+    ids=["exact duplicates", "neighbours", "triples"],
 )
 def test_query_matches_its_sql(spark, sample_dir, sql, query, statement):
     result, expected = query(spark, sample_dir).toArrow(), sql.sql(statement).to_arrow_table()
@@ -42,3 +44,15 @@ def test_quality_of_held_out_documents(spark, sample_dir, sql):
     statement = "SELECT quality, avg(predicted) FROM found JOIN labels USING (doc_id) WHERE held_out GROUP BY quality"
     passed = dict(sql.sql(statement).fetchall())
     assert passed[0] < 0.3 and passed[1] > 0.97
+
+
+def test_simhash_classes_equal_all_pairs(spark, sample_dir, sql):
+    rows = test_simhash.by_brute_force(sql.sql("SELECT doc_id, text FROM documents").fetchall())
+    expected = [(doc_id, f"{fingerprint % 2**64:016x}", *rest) for doc_id, fingerprint, *rest in rows]
+    assert_same_rows(queries.simhash_classes(spark, sample_dir), expected)
+
+
+def test_collapsed_loops_equal_a_search_of_every_period(spark, sample_dir, sql):
+    rows = sql.sql("SELECT doc_id, text FROM documents").fetchall()
+    expected = [(doc_id, *test_periodic.by_brute_force(text)) for doc_id, text in rows]
+    assert_same_rows(queries.collapsed_loops(spark, sample_dir), expected)
