@@ -16,11 +16,13 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowmend.llm.arrays import sliced_udf
+from rowmend.llm.arrays import sizes_of, sliced_udf
 from rowmend.llm.staging import sample_by_hash, stage, with_fields
 
 _PASSAGE_BYTES = 1024
 _SLICE_BYTES = 4 << 20
+# Every dictionary also sees these, so that the trainer has enough samples however small a label is.
+_NEUTRAL_PASSAGES = [bytes(range(256))] * 8
 
 
 @dataclass(frozen=True)
@@ -44,15 +46,15 @@ def fit_quality(
 ) -> QualityModel:
     """Learn from ``labels`` (doc_id, quality), 1 being good and 0 bad. Other labels and null ids are ignored.
 
-    At most ``texts_per_label`` different texts of each label are used. Half of them, up to
-    ``training_bytes`` per label, are collected and build the dictionaries. The other half, which the
-    dictionaries have not seen, calibrates the score to the labels' shares among all labelled rows.
-    A label without texts gets an empty dictionary, and without any labels every score is 0.5.
+    At most ``texts_per_label`` different texts of each label are used. Half of them are collected, whole,
+    and train the dictionaries; the longest are left out if a label's exceed ``training_bytes``. The other
+    half, which the dictionaries have not seen, calibrates the score to the labels' shares among all labelled
+    rows. Both dictionaries get the same room: ``dictionary_bytes``, or what the smaller label can fill.
 
-    A label with at most twice ``dictionary_bytes`` of building text has too little to train on, so all
-    of that text is its dictionary. The other label's may still be trained; calibration uses both as they are.
+    Null and empty texts teach nothing, repeated labels count once, and a text under both labels counts
+    for both. Without texts of both labels, as in an empty table, the score is the good ones' smoothed share.
     """
-    hashed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("hash", F.xxhash64("text"))
+    hashed = docs.where(F.col("text") != "").select("doc_id", "text", F.xxhash64("text").alias("hash"))
     known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int")).distinct()
     labelled = stage(hashed.drop("text").join(known, "doc_id").drop("doc_id"), "labelled-hashes")
     n_rows = dict(labelled.groupBy("quality").count().collect())
@@ -62,12 +64,13 @@ def fit_quality(
     fetched = hashed.drop("doc_id").join(F.broadcast(chosen), "hash").dropDuplicates(["quality", "hash"])
     sample = stage(fetched, "quality-sample")
 
-    building = sample.where(F.col("half") == 1).withColumn("before", F.sum(F.octet_length("text")).over(in_order))
-    room = (training_bytes - F.col("before") + F.octet_length("text")).cast("int")
-    fitting = building.where(F.col("before") - F.octet_length("text") < training_bytes)
-    texts = sorted(fitting.select("hash", "quality", F.substring(F.col("text").cast("binary"), 1, room)).collect())
-    bad, good = ([bytes(text) for _, label, text in texts if label == kind] for kind in (0, 1))
-    model = QualityModel(_dictionary(good, dictionary_bytes, level), _dictionary(bad, dictionary_bytes, level), level)
+    shortest_first = Window.partitionBy("quality").orderBy(F.octet_length("text"), "hash")
+    building = sample.where(F.col("half") == 1).withColumn("total", F.sum(F.octet_length("text")).over(shortest_first))
+    fitting = building.where(F.col("total") <= training_bytes).select("hash", "quality", F.col("text").cast("binary"))
+    texts = sorted(fitting.collect())
+    sides = [[bytes(text) for _, label, text in texts if label == kind] for kind in (1, 0)]
+    room = max(min(dictionary_bytes, *[sum(map(len, side)) for side in sides]), _PASSAGE_BYTES)
+    model = QualityModel(*[_dictionary(side, room, level) for side in sides], level)
 
     seen = sorted(sample.where(F.col("half") == 0).select(_scored(model)["margin"], "quality").collect())
     margins, scores = _calibrate(seen, [n_rows.get(0, 0), n_rows.get(1, 0)])
@@ -78,8 +81,9 @@ def score_quality(docs: DataFrame, model: QualityModel, min_score: float = 0.3)
     """Append ``score``, the probability that the whole ``text`` is good, ``predicted`` and ``margin``.
 
     ``predicted`` is 1 from ``min_score`` on, else 0. ``margin`` is the size with the bad dictionary
-    less that with the good one, per byte of text. Null and empty texts have a margin of 0 and its
-    score. Nothing is shuffled, and repeated rows stay.
+    less that with the good one, per byte of text. Equal margins get equal scores. A null or empty
+    text has the margin 0 and the score 0, and a text of any length counts whole. Nothing is shuffled, and
+    repeated rows stay. Columns with the three names are replaced, and an empty table gives no rows.
     """
     scored = with_fields(docs, _scored(model), ["score", "margin"])
     return scored.withColumn("predicted", (F.col("score") >= min_score).cast("int"))
@@ -90,10 +94,7 @@ def _passages(text: bytes) -> list[bytes]:
 
 
 def _dictionary(texts: list[bytes], n_bytes: int, level: int) -> bytes:
-    passages = [passage for text in texts for passage in _passages(text)]
-    if sum(map(len, passages)) <= 2 * n_bytes:
-        # Too little to select from: the texts themselves serve, after a byte that no dictionary header starts with.
-        return b" " + b"".join(passages)
+    passages = [passage for text in texts for passage in _passages(text)] + _NEUTRAL_PASSAGES
     return zstandard.train_dictionary(n_bytes, passages, k=200, d=6, level=level, dict_id=1).as_bytes()
 
 
@@ -112,7 +113,7 @@ def _judge(model: QualityModel) -> Callable[[pa.Array], pa.Array]:
 
     def score(texts: pa.Array) -> pa.Array:
         margins = np.array([margin(text) for text in texts.cast(pa.large_binary()).fill_null(b"").to_pylist()])
-        scores = np.interp(margins, model.margins, model.scores).clip(0, 1)
+        scores = np.interp(margins, model.margins, model.scores).clip(0, 1) * (sizes_of(texts) > 0)
         return pa.StructArray.from_arrays([scores, margins], ["score", "margin"])
 
     return score

@@ -1,7 +1,14 @@
 """The compression classifier on held-out texts."""
 
+import random
+from collections import Counter
+
+import numpy as np
 import pytest
+import zstandard
+from pyspark.sql import functions as F
 
+from rowmend.llm import quality
 from rowmend.llm.quality import fit_quality, score_quality
 from tests.llm.corpus import documents, prose
 from tests.support import rows_of
@@ -24,15 +31,54 @@ def model(spark):
 
 def test_held_out_texts_get_their_label(spark, model):
     scored = score_quality(documents(spark, labelled(range(500, 560)), SCHEMA), model)
-    for quality, predicted, score in rows_of(scored.select("quality", "predicted", "score")):
-        assert predicted == quality and abs(score - quality) < 0.3
+    for label, predicted, score in rows_of(scored.select("quality", "predicted", "score")):
+        assert predicted == label and abs(score - label) < 0.3
+
+
+def margin_of(text, model):
+    def size(dictionary):
+        data, trained = text.encode(), zstandard.ZstdCompressionDict(dictionary)
+        compressor = zstandard.ZstdCompressor(model.level, trained)
+        return sum(len(compressor.compress(data[at : at + 1024])) for at in range(0, len(data), 1024))
+
+    return (size(model.bad) - size(model.good)) / len(text.encode())
+
+
+def test_margins_and_the_calibration_equal_brute_force(spark):
+    # Made-up texts whose share of German words only tends to make them bad. Text 0 has both labels.
+    rng = random.Random(0)
+    texts = [f"{prose(at, 200 - at)} {prose(at, at, 'de')}" for at in range(160)]
+    rows = [(at, text, int(at < rng.randint(1, 220))) for at, text in enumerate(texts)] + [(-1, texts[0], 0)]
+    docs = documents(spark, rows, SCHEMA)
+    model = fit_quality(docs, docs)
+    found = sorted(rows_of(score_quality(docs, model).select(F.xxhash64("text"), "quality", "text", "margin", "score")))
+    assert [margin for *_, margin, _ in found] == [margin_of(text, model) for _, _, text, _, _ in found]
+
+    good, weight, scores = Counter(), Counter(), {}
+    for label in (0, 1):
+        own = [row for row in found if row[1] == label]
+        for *_, margin, score in own[1::2]:
+            scores[margin] = score
+            weight[margin] += len(own) / len(own[1::2])
+            good[margin] += label * len(own) / len(own[1::2])
+    goods, weights = (np.cumsum([0] + [sums[margin] for margin in sorted(scores)]) for sums in (good, weight))
+    for at, margin in enumerate(sorted(scores)):
+        shares = [((goods[at + 1 :] - goods[low]) / (weights[at + 1 :] - weights[low])).min() for low in range(at + 1)]
+        assert scores[margin] == pytest.approx(max(shares))
+    assert len(set(scores.values())) > 3
 
 
-def test_a_small_label_keeps_all_its_building_text(spark):
-    texts = [prose(at, 400)[:1000] for at in range(12)]
-    docs = documents(spark, [(at, text, 1) for at, text in enumerate(texts)], SCHEMA)
-    model = fit_quality(docs, docs, dictionary_bytes=4096)
-    assert sum(text.encode() in model.good for text in texts) == 6
+@pytest.mark.parametrize("n_bad", [1, 6, 400])
+def test_both_dictionaries_are_trained_alike_on_whole_texts(spark, monkeypatch, n_bad):
+    trained, train = [], quality._dictionary
+    monkeypatch.setattr(quality, "_dictionary", lambda *given: trained.append(given) or train(*given))
+    texts = [prose(at, 20_000 if at % 50 == 49 else 150) for at in range(800)]
+    docs = documents(spark, [(at, text, int(at >= n_bad)) for at, text in enumerate(texts)], SCHEMA)
+    model = fit_quality(docs, docs, training_bytes=150_000)
+    (good, good_room, _), (bad, bad_room, _) = trained
+    assert good_room == bad_room and model.good[:4] == model.bad[:4]
+    assert set(good + bad) <= {text.encode() for text in texts}
+    assert 149_000 < sum(map(len, good)) <= 150_000 and len(good) > 140 and len(bad) >= min(n_bad / 2, 140)
 
 
 def test_odd_texts_have_scores(spark, model):
@@ -41,7 +87,7 @@ def test_odd_texts_have_scores(spark, model):
     scored = rows_of(found.select("doc_id", "score", "predicted", "margin"))
     assert len(scored) == 5
     assert all(0 <= score <= 1 and predicted == (score >= 0.3) for _, score, predicted, _ in scored)
-    assert {margin for doc_id, _, _, margin in scored if doc_id in (1, 2)} == {0.0}
+    assert {row[1:] for row in scored if row[0] in (1, 2)} == {(0.0, 0, 0.0)}
 
 
 @pytest.mark.parametrize(("rows", "score"), [([], 0.5), ([(1, "a", 1), (2, "b", 1), (3, "c", 1)], 0.8)])
