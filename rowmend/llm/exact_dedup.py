@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 
 from rowmend.llm.staging import DOC_KEY, doc_key, kept_rows, stage
 
+# Bit i of a window's hash is the parity of the last byte of its i-th character under mask i. The masks are
+# arbitrary, but all hold the two lowest bits, so that even a small alphabet has letters of both parities.
+_HASH_MASKS = [(37 * at % 64) << 2 | 3 for at in range(8)]
+
 
 def fold_ascii_case(text: Column) -> Column:
     """The text with A to Z in lower case and all other letters as they are. Null becomes empty."""
@@ -20,21 +24,23 @@ def fold_ascii_case(text: Column) -> Column:
     return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(F.array_join(folded, ""))
 
 
-def content_chunks(text: Column, max_line_bytes: int = 2048) -> Column:
-    """A list of chunks that join to the text and one more line break.
+def content_chunks(text: Column, min_bytes: int = 256, max_bytes: int = 8192) -> Column:
+    """A list of chunks that join to the text's UTF-8 bytes.
 
-    Chunks end at line breaks. In a longer line they end at the first full stop after an eighth of
-    ``max_line_bytes``, or else at a fixed length. So borders fall back into step after an insertion.
+    From ``min_bytes`` on, a chunk ends where the 8-bit hash of its last eight characters is all ones, so
+    about every 256 characters, in any script and with or without punctuation. Borders thus fall back into
+    step after an insertion. Only text that never meets the hash, such as one repeated letter, is cut at
+    about ``max_bytes``. A regular expression tests the hash bit by bit, on the bytes read as Latin-1.
     """
-    reach = f"{{0,{max_line_bytes}}}+"
-    in_long_line = F.lit(rf"(?s).{{1,{max_line_bytes // 8}}}+(?:[^.]{reach}\.|.{reach})")
+    to_last_byte = r"(?:[\x80-\xff](?=[\x80-\xbf]))*+"
+    border, reach = to_last_byte.join(map(_odd_parity_class, _HASH_MASKS)), f".{{0,{max_bytes - min_bytes}}}"
+    pattern = F.lit(f"(?s).{{1,{min_bytes}}}+(?:{reach}?{border}|{reach}+)")
+    chunks = F.regexp_extract_all(F.decode(text.cast("binary"), "ISO-8859-1"), pattern, 0)
+    return F.transform(chunks, lambda chunk: F.encode(chunk, "ISO-8859-1"))
 
-    def chunks_of(line: Column) -> Column:
-        ended = F.concat(line, F.lit("\n"))
-        is_short = F.octet_length(line) <= max_line_bytes
-        return F.when(is_short, F.array(ended)).otherwise(F.regexp_extract_all(ended, in_long_line, 0))
 
-    return F.flatten(F.transform(F.split(text, "\n"), chunks_of))
+def _odd_parity_class(mask: int) -> str:
+    return "[" + "".join(rf"\x{byte:02x}" for byte in range(256) if (byte & mask).bit_count() % 2) + "]"
 
 
 def exact_duplicates(docs: DataFrame, fingerprint_bits: int = 64) -> DataFrame:
@@ -42,7 +48,8 @@ def exact_duplicates(docs: DataFrame, fingerprint_bits: int = 64) -> DataFrame:
 
     Texts are equal if they are identical after ``fold_ascii_case``; null and empty texts form one
     group. Of a group, the largest doc_id stays; a null id stays only if the group has no other.
-    Repeated rows are all counted and returned, with the same result. ``fingerprint_bits`` changes
+    Repeated rows are all counted and returned, with the same result. Texts of any length are compared
+    whole, other columns are ignored, and an empty table gives no rows. ``fingerprint_bits`` changes
     only how many chunks need a variant number, never the result.
     """
     return _judge(docs, fingerprint_bits).drop(*DOC_KEY)

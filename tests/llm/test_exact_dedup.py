@@ -1,11 +1,14 @@
 """Exact deduplication against a dictionary of folded texts."""
 
 import hashlib
+import random
 import re
 
 import pytest
 
+from rowmend.llm import exact_dedup
 from rowmend.llm.exact_dedup import content_chunks, drop_exact_duplicates, exact_duplicates
+from rowmend.llm.staging import stage
 from tests.llm.corpus import documents, prose
 from tests.support import assert_same_rows, evaluate, plan_of, rows_of
 
@@ -39,10 +42,12 @@ def by_brute_force(rows):
 
 
 @pytest.mark.parametrize("fingerprint_bits", [64, 2])
-def test_groups_are_exact_however_often_fingerprints_collide(spark, no_broadcasts, fingerprint_bits):
+def test_groups_are_exact_however_often_fingerprints_collide(spark, no_broadcasts, monkeypatch, fingerprint_bits):
+    plans = []
+    monkeypatch.setattr(exact_dedup, "stage", lambda df, label: plans.append(plan_of(df)) or stage(df, label))
     groups = exact_duplicates(documents(spark, ROWS), fingerprint_bits)
     assert_same_rows(groups, by_brute_force(ROWS))
-    assert not re.search("Python|Arrow|Pandas", plan_of(groups))
+    assert len(plans) > 2 and not re.search("Python|Arrow|Pandas", "".join([*plans, plan_of(groups)]))
 
 
 def test_one_row_of_each_group_stays_unchanged(spark):
@@ -54,12 +59,25 @@ def test_one_row_of_each_group_stays_unchanged(spark):
     assert_same_rows(kept.select("doc_id", "text", "kept"), expected)
 
 
-def test_chunks_are_bounded_and_survive_an_insertion(spark):
-    texts = [LONG, "New start. " + LONG, "😀" * 9000 + "\nb"]
-    before, after, unbroken = evaluate(spark, content_chunks, texts)
-    assert ["".join(chunks) for chunks in (before, after, unbroken)] == [text + "\n" for text in texts]
-    assert max(map(len, before + unbroken)) <= 2305
-    assert len(set(before) & set(after)) > 0.9 * len(before)
+def scrambled(alphabet):
+    """Made-up text without any structure."""
+    return "".join(random.Random(0).choices(alphabet, k=100_000))
+
+
+def test_chunks_survive_an_insertion_in_any_script(spark):
+    letters = {"han": range(0x4E00, 0x5A00), "kana": range(0x3041, 0x3097), "cyrillic": range(0x430, 0x450)}
+    alphabets = [*[[*map(chr, codes), "。"] for codes in letters.values()], "acgt", "0123456789"]
+    originals = [LONG, prose("no full stop", 20_000), *map(scrambled, alphabets)]
+    texts = [edited for text in originals for edited in (text, "x" + text, text[:999] + prose(1, 50) + text[999:])]
+    found = evaluate(spark, content_chunks, texts)
+    assert [b"".join(chunks).decode() for chunks in found] == texts
+    for before, *edits in zip(found[::3], found[1::3], found[2::3]):
+        assert len(before) > 100 and all(len(set(before) & set(after)) > 0.95 * len(before) for after in edits)
+
+
+def test_chunks_are_bounded_where_no_border_comes(spark):
+    [chunks] = evaluate(spark, content_chunks, ["😀" * 9000 + "\nb"])
+    assert b"".join(chunks).decode() == "😀" * 9000 + "\nb" and max(map(len, chunks)) <= 8192 + 32
 
 
 def test_an_empty_table_gives_no_rows(spark):
