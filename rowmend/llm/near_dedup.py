@@ -1,7 +1,7 @@
 """Near-duplicate classes by DartMinHash signatures and a banded join.
 
 Two texts are linked if the weighted Jaccard similarity of their word shingles reaches a threshold,
-and a class is all that links connect. No large bucket is ever paired in full:
+and a class is all that links connect. The work for a group of near copies follows its size, not its square:
 
 1. Texts with the same shingles become one node.
 2. Nodes that agree in a band of their signatures share a bucket. The two of a bucket of two are
@@ -9,6 +9,9 @@ and a class is all that links connect. No large bucket is ever paired in full:
    one's label if they are similar.
 3. Larger buckets that still hold several labels are settled by an exact prefix filter, which pairs only
    nodes of different labels that share rare shingles. A passage that many texts quote pairs none.
+4. That filter first pairs a node with only a few holders of each such shingle, and then with ever more, until
+   all have had their turn. In between, connected nodes take one label, so one link ends their comparing.
+   Only groups that stay just below the threshold are compared across in full, as nothing less can tell.
 
 Every link is verified on the shingles. With the default bands, a pair at 0.8 shares no bucket with
 a probability of 5 in 100,000, and one at 0.85 with 4 in 10 million.
@@ -29,6 +32,9 @@ from rowmend.operators.graphs import connected_components
 _SLICE_BYTES = 4 << 20
 # Keeps a similarity that equals the threshold on the right side of rounding.
 _SLACK = 1e-9
+# How many holders of a shingle the first pairing draws, and by what factor each later one draws more.
+_FIRST_DRAW = 6
+_DRAW_GROWTH = 16
 
 
 def near_duplicates(
@@ -38,7 +44,8 @@ def near_duplicates(
 
     Words are split at white space and lower-cased. A text shorter than a shingle matches only texts
     with the same words, and null or blank texts form one class. A null id comes after all others.
-    Repeated rows are all counted and returned, with the same result.
+    Repeated rows are all counted and returned, with the same result. A similarity at the threshold links.
+    Texts of any length count whole, other columns are ignored, and an empty table gives no rows.
     """
     return _classify(docs, threshold, shingle_words, n_bands, band_rows).drop(*DOC_KEY)
 
@@ -62,8 +69,8 @@ def _classify(docs: DataFrame, threshold: float, shingle_words: int, n_bands: in
     by_shingles = sketches.groupBy("fingerprint", "bands").agg(first, F.count("*").alias("n_docs"))
     nodes = stage(by_shingles.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
-    links = _links(docs, nodes, threshold, shingle_words)
-    components = nodes.join(connected_components(links), "node", "left")
+    links, unsettled = _hub_links(docs, nodes, threshold, shingle_words)
+    components = nodes.join(_settle(links, unsettled, threshold), "node", "left")
     members = stage(components.select("fingerprint", "first", "n_docs", _or_node("component")), "class-members")
     totals = members.groupBy("component").agg(F.min("first").alias("head"), F.sum("n_docs").alias("class_size"))
     classes = stage(members.join(stage(totals, "classes"), "component").drop("first"), "node-classes")
@@ -77,8 +84,8 @@ def _or_node(name: str) -> Column:
     return F.coalesce(name, "node").alias(name)
 
 
-def _links(docs: DataFrame, nodes: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
-    """Verified links (a, b) that connect what all the links within buckets connect."""
+def _hub_links(docs: DataFrame, nodes: DataFrame, threshold: float, shingle_words: int) -> tuple[DataFrame, DataFrame]:
+    """Verified links (a, b) to hubs, and node, cells and label for the buckets that still hold several labels."""
     banded = nodes.select("node", F.explode("bands").alias("bucket"))
     members = stage(banded.join(shared_keys(banded, "bucket"), "bucket"), "bucket-members")
     reach = stage(members.groupBy("node").agg(F.sum("n_rows").alias("reach")), "reach")
@@ -97,8 +104,32 @@ def _links(docs: DataFrame, nodes: DataFrame, threshold: float, shingle_words: i
     labelled = stage(crowded.select("bucket", "node", _or_node("label")), "labelled")
     mixed = labelled.groupBy("bucket").agg((F.min("label") != F.max("label")).alias("is_mixed")).where("is_mixed")
     unsettled = labelled.join(stage(mixed, "mixed-buckets"), "bucket", "left_semi").select("node", "label").distinct()
-    rest = stage(shingles.join(unsettled, "node"), "unsettled")
-    return stars.drop("choice").union(_verified(_prefix_pairs(rest, threshold), rest, threshold))
+    return stars.drop("choice"), stage(shingles.join(unsettled, "node"), "unsettled")
+
+
+def _settle(links: DataFrame, unsettled: DataFrame, threshold: float) -> DataFrame:
+    """node and component, under ``links`` and every link between two of the unsettled nodes."""
+    probes, n_drawn, components = _prefixes(unsettled, threshold), _FIRST_DRAW, None
+    # Only early shingles can be the first that the smaller set of a pair has in common with the other.
+    is_early = F.col("remaining") >= _needed(F.col("size"), F.col("size"), threshold)
+    while True:
+        holders = F.when(F.min("label") != F.max("label"), F.count_if(is_early)).alias("n_holders")
+        contested = stage(probes.groupBy("cell").agg(holders).where(F.col("n_holders") > 0), "contested-shingles")
+        if contested.isEmpty():
+            return connected_components(links) if components is None else components
+        is_drawn = (F.xxhash64("node") / 2.0**64 + 0.5) * F.col("n_holders") <= n_drawn
+        drawn = stage(probes.where(is_early).join(contested, "cell").where(is_drawn).select(probes.columns), "drawn")
+        found = _verified(_prefix_pairs(probes, drawn, threshold), unsettled, threshold)
+        is_last = contested.where(F.col("n_holders") > n_drawn).isEmpty()
+        if components is None or not found.isEmpty():
+            components = connected_components(links.union(found))
+            links = components.toDF("a", "b")
+            if not is_last:
+                labelled = probes.join(components, "node", "left").withColumn("label", _or_node("component"))
+                probes = stage(labelled.select(probes.columns), "prefixes")
+        if is_last:
+            return components
+        n_drawn *= _DRAW_GROWTH
 
 
 def _shingles(docs: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
@@ -124,8 +155,8 @@ def _needed(size: Column, other_size: Column, threshold: float) -> Column:
     return (size + other_size) * (threshold / (1 + threshold)) - _SLACK
 
 
-def _prefix_pairs(rest: DataFrame, threshold: float) -> DataFrame:
-    """A superset of the similar pairs (a, b) with different labels, a being no smaller than b.
+def _prefixes(rest: DataFrame, threshold: float) -> DataFrame:
+    """Shingles of each node, such that two similar nodes with different labels have one in common.
 
     Shingles that occur under one label alone cannot add to such a pair's overlap. The others are
     ordered by rarity. The overlap is at most what remains of either set from their first common
@@ -142,20 +173,19 @@ def _prefix_pairs(rest: DataFrame, threshold: float) -> DataFrame:
         "node", "label", "size", F.size("cells").alias("n_common"), F.posexplode(F.slice("cells", 1, n_prefix))
     )
     prefixes = prefixes.withColumns({"cell": F.col("col"), "remaining": F.col("n_common") - F.col("pos")})
-    probes = stage(prefixes.select("cell", "node", "label", "size", "remaining"), "prefixes")
+    return stage(prefixes.select("cell", "node", "label", "size", "remaining"), "prefixes")
 
-    indexed = probes.where(remaining >= _needed(size, size, threshold))
-    indexed = indexed.toDF("cell", "b", "label_b", "size_b", "remaining_b")
-    can_reach = (size >= F.col("size_b")) & (
-        F.least(remaining, "remaining_b") >= _needed(size, F.col("size_b"), threshold)
-    )
+
+def _prefix_pairs(probes: DataFrame, drawn: DataFrame, threshold: float) -> DataFrame:
+    """The pairs (a, b) of a probe and a drawn holder of its shingle that differ in label and may be similar."""
+    drawn = drawn.toDF("cell", "b", "label_b", "size_b", "remaining_b")
+    can_reach = F.least("remaining", "remaining_b") >= _needed(F.col("size"), F.col("size_b"), threshold)
     # A probe first meets whole labels, so that the members of one label never meet each other.
     bounds = F.min("size_b").alias("size_b"), F.max("remaining_b").alias("remaining_b")
-    best = indexed.groupBy("cell", "label_b").agg(*bounds)
+    best = drawn.groupBy("cell", "label_b").agg(*bounds)
     reachable = probes.join(stage(best, "label-bounds"), "cell").where((F.col("label") != F.col("label_b")) & can_reach)
-    pairs = reachable.drop("size_b", "remaining_b").join(indexed, ["cell", "label_b"]).where(can_reach)
-    once = pairs.where((size > F.col("size_b")) | (F.col("node") < F.col("b")))
-    return once.select(F.col("node").alias("a"), "b").distinct()
+    pairs = reachable.drop("size_b", "remaining_b").join(drawn, ["cell", "label_b"]).where(can_reach)
+    return pairs.select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
 
 
 def _sketch(shingle_words: int, n_bands: int, band_rows: int, texts: pa.Array) -> pa.Array:

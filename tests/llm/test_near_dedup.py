@@ -7,8 +7,10 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from rowmend.llm import near_dedup
 from rowmend.llm.darts import WeightedSets, signatures
 from rowmend.llm.near_dedup import drop_near_duplicates, near_duplicates
+from rowmend.llm.staging import stage
 from tests.llm.corpus import documents, in_corpus_order, prose
 from tests.support import assert_same_rows, rows_of
 
@@ -57,6 +59,35 @@ def test_chains_hot_groups_and_shared_passages_give_the_classes_of_all_pairs(spa
     assert_same_rows(near_duplicates(documents(spark, rows)), by_brute_force(rows))
 
 
+def two_templates(n_copies, n_shared):
+    """Copies that differ in a word, of two texts of 1,000 words that start alike."""
+    templates = [f"{prose('shared', n_shared)} {prose(own, 1000 - n_shared)}" for own in "ab"]
+    return [(at, edited(templates[at % 2], at, 1)) for at in range(2 * n_copies)]
+
+
+@pytest.mark.parametrize(("n_shared", "n_classes"), [(892, 1), (885, 2)])
+def test_two_groups_around_the_threshold_give_the_classes_of_all_pairs(spark, n_shared, n_classes):
+    rows = two_templates(40, n_shared)
+    expected = by_brute_force(rows)
+    assert len({class_id for _, class_id, _, _ in expected}) == n_classes
+    assert_same_rows(near_duplicates(documents(spark, rows)), expected)
+
+
+@pytest.mark.parametrize("n_copies", [400, 800])
+def test_the_verified_pairs_of_large_groups_follow_their_size(spark, monkeypatch, n_copies):
+    n_rows = Counter()
+
+    def counting(df, label):
+        stored = stage(df, label)
+        n_rows[label] += stored.count() if label in ("pairs", "links") else 0
+        return stored
+
+    monkeypatch.setattr(near_dedup, "stage", counting)
+    classes = near_duplicates(documents(spark, two_templates(n_copies, 892)))
+    assert rows_of(classes.select("class_id", "class_size").distinct()) == [(0, 2 * n_copies)]
+    assert 2 * n_copies - 1 <= n_rows["links"] <= n_rows["pairs"] < 20 * n_copies
+
+
 def test_odd_rows_and_a_tie_at_the_threshold(spark):
     long, words = prose("long", 60_000), [f"w{at}" for at in range(14)]
     rows = [
