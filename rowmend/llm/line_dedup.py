@@ -3,18 +3,20 @@
 Two lines within k edits become equal when at most k units are deleted from each. So every line emits
 its variants as hashed keys, equal keys are joined, and the edit distance of each pair is verified.
 
-Two exact reductions keep that affordable. Equal lines are first collapsed to their earliest. And k
+Three exact reductions keep that affordable. Equal lines are first collapsed to their earliest. Then, k
 edits leave one of k + 1 segments of a line intact, so a line that shares no segment emits no variants.
+And a single edit can only lie in a block of units without which the line equals another, so only those are deleted.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import product
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,9 +24,11 @@ from rowmend.llm.arrays import GOLDEN, expand, list_array, mix, offsets_of, size
 from rowmend.llm.staging import DOC_KEY, doc_key, join_texts, shared_keys, stage
 
 _LINE_KEY = [*DOC_KEY, "number"]
-_SUMMARIES = "id long, tag int, number int, high long, low long, segments array<long>"
+_SUMMARIES = "id long, tag int, number int, fingerprint binary, segments array<long>"
+_BLOCKS = "id long, tag int, number int, block int, rest long"
 _VARIANTS = "id long, tag int, number int, variant long, gaps array<int>"
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 1 << 19
+_BLOCK_UNITS = 32
 _VARIANTS_AT_ONCE = 1 << 18
 
 
@@ -34,42 +38,42 @@ class _Bound:
 
     unit: str
     max_edits: int
-    min_units: int
-    min_characters: int
+    units_per_edit: int
+
+    def edits(self, n_units: np.ndarray | int) -> np.ndarray:
+        return np.minimum(self.max_edits, n_units // self.units_per_edit)
 
 
 def remove_repeated_lines(
-    docs: DataFrame, max_edits: int = 1, unit: str = "word", min_units: int = 5, min_characters: int = 11
+    docs: DataFrame, max_edits: int = 1, unit: str = "character", units_per_edit: int = 20
 ) -> DataFrame:
     """For every row: doc_id, n_lines, removed (line numbers, from 0) and text, without those lines.
 
-    A line goes if an earlier line of the input, in a document with a smaller id or in the same one,
-    equals it, or if both have ``min_units`` units and are within ``max_edits`` insertions, deletions or
-    substitutions of a ``unit``: ``word`` or ``character``. Lines end at line feeds, blank lines always
-    stay, and with words the white space between them is ignored. A line of n units has about
-    n ** ``max_edits`` variants. Lines count as equal if their 128-bit fingerprints are.
-
-    With words, lines too short for that, such as URLs, footers and scripts without spaces, are compared
-    by character if both have ``min_characters``, one space counting between words. As an edit can add
-    a word, this holds among all lines of fewer than ``min_units + max_edits`` words.
+    A line goes if an earlier line of the input, in a document with a smaller id or in the same one, is
+    within min(``max_edits``, n // ``units_per_edit``) edits of it, n being the length of the shorter. So by
+    default two lines may differ in one character, if that is at most 5% of them. An edit inserts, deletes or
+    replaces a ``unit``: a ``character``, or a ``word``, in which case white space is ignored. Lines end at
+    line feeds, and blank ones always stay. A line has up to n ** ``max_edits`` variants. Lines count as equal
+    if their 128-bit fingerprints are.
 
-    A null text stays null and has no lines, and a null id comes last. Rows equal in id and text are
-    one document, and each gets its result. Different texts under one id are ordered by a hash.
+    A null text stays null and has no lines, and a null id comes last. Rows equal in id and text are one
+    document, and each gets its result. Different texts under one id are ordered by a hash. Texts and lines
+    of any length count whole, other columns are ignored, and an empty table gives no rows.
     """
-    if unit not in ("word", "character") or not 0 <= max_edits < min(min_units, min_characters):
-        raise ValueError("unit must be word or character, and max_edits from 0 to below min_units and min_characters")
-    bound = _Bound(unit, max_edits, min_units, min_characters)
+    if unit not in ("word", "character") or max_edits < 0 or units_per_edit < 2:
+        raise ValueError("unit must be word or character, max_edits at least 0 and units_per_edit at least 2")
+    bound = _Bound(unit, max_edits, units_per_edit)
     texts = docs.select("doc_id", *doc_key(), "text")
     summarise = partial(_summarise_lines, bound)
     lines = stage(texts.drop("doc_id").mapInArrow(summarise, _SUMMARIES), "lines")
 
-    fingerprinted = lines.select(F.struct("high", "low").alias("fingerprint"), _line())
+    fingerprinted = lines.select("fingerprint", _line())
     earliest = shared_keys(fingerprinted, "fingerprint", F.min("line").alias("earliest"))
     later = fingerprinted.join(earliest, "fingerprint").where(F.col("line") != F.col("earliest"))
     removed = stage(later.select("line.*"), "equal-lines")
     if max_edits:
-        different = lines.join(removed, _LINE_KEY, "left_anti")
-        removed = removed.union(_near_lines(_sharing_a_segment(texts, different), bound))
+        candidates = _sharing_a_segment(texts, lines.join(removed, _LINE_KEY, "left_anti"))
+        removed = removed.union(_near_lines(_with_blocks(candidates, bound), bound))
 
     by_doc = removed.groupBy(*DOC_KEY).agg(F.sort_array(F.collect_set("number")).alias("removed"))
     gone = F.coalesce("removed", F.array().cast("array<int>"))
@@ -106,6 +110,16 @@ def _sharing_a_segment(texts: DataFrame, lines: DataFrame) -> DataFrame:
     return stage(found.select(*DOC_KEY, F.inline(picked)), "candidate-lines")
 
 
+def _with_blocks(lines: DataFrame, bound: _Bound) -> DataFrame:
+    """Under a bound of one edit, the lines with the ``blocks`` in which it can lie. More edits can lie anywhere."""
+    if bound.max_edits > 1:
+        return lines
+    rests = stage(lines.mapInArrow(partial(_omit_blocks, bound.unit), _BLOCKS), "line-rests")
+    sharing = rests.join(shared_keys(rests, "rest"), "rest", "left_semi")
+    blocks = stage(sharing.groupBy(*_LINE_KEY).agg(F.collect_set("block").alias("blocks")), "edited-blocks")
+    return stage(join_texts(lines, blocks, _LINE_KEY), "candidate-lines")
+
+
 def _near_lines(lines: DataFrame, bound: _Bound) -> DataFrame:
     """The keys of those lines that are within the bound of an earlier one.
 
@@ -129,32 +143,34 @@ def _near_lines(lines: DataFrame, bound: _Bound) -> DataFrame:
 
 
 class _Units:
-    """Lines as sequences of hashed units, with the hash of any stretch in constant time."""
+    """Lines as sequences of units, with the hash of any stretch in constant time."""
 
     def __init__(self, lines: pa.Array, unit: str) -> None:
         if unit == "word":
             words = split_words(lines)
             self.values, self.offsets = words.hashes(), words.offsets
         else:
-            code_points = np.frombuffer("".join(lines.to_pylist()).encode("utf-32-le"), np.uint32)
-            self.values = mix(code_points + GOLDEN)
-            self.offsets = offsets_of(pc.utf8_length(lines).to_numpy())
+            spelled = lines.to_pylist()
+            self.values = np.frombuffer("".join(spelled).encode("utf-32-le"), np.uint32) + np.uint32(1)
+            self.offsets = offsets_of(np.fromiter(map(len, spelled), np.int64))
         self.lengths = np.diff(self.offsets)
-        self._sums = np.append(np.uint64(0), np.cumsum(self.values * self._powers(int(GOLDEN))[:-1]))
+        self._sums = self._powers(int(GOLDEN))
+        self._sums[1:] *= self.values
+        np.cumsum(self._sums, out=self._sums)
         self._inverses = self._powers(pow(int(GOLDEN), -1, 2**64))
 
     def _powers(self, base: int) -> np.ndarray:
-        return np.append(np.uint64(1), np.cumprod(np.full(len(self.values), base, np.uint64)))
+        powers = np.full(len(self.values) + 1, base, np.uint64)
+        return np.cumprod(powers, out=powers)
 
     def stretch(self, start: np.ndarray, end: np.ndarray, origin: np.ndarray) -> np.ndarray:
         """The polynomial hash of units from ``start`` to ``end``, their places counted from ``origin``."""
         return (self._sums[end] - self._sums[start]) * self._inverses[origin]
 
-    def fingerprints(self) -> list[np.ndarray]:
-        """Two independent hashes of each line, from its units and their places."""
-        placed = mix(self.values + expand(self.lengths)[1].astype(np.uint64) * GOLDEN)
-        sums = [np.append(np.uint64(0), np.cumsum(terms)) for terms in (placed, mix(placed + GOLDEN))]
-        return [np.diff(running[self.offsets]).view(np.int64) for running in sums]
+    def fingerprints(self) -> pa.Array:
+        """A 128-bit hash of each line."""
+        spans = pairwise(self.offsets.tolist())
+        return pa.array([xxhash.xxh3_128_digest(self.values[start:end]) for start, end in spans], pa.binary())
 
     def segment_keys(self, lines: np.ndarray, max_edits: int) -> np.ndarray:
         """Per line, keys of which two lines within the bound share one (Li, Deng, Wang and Feng, 2011).
@@ -181,34 +197,34 @@ def _slices_of(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa
     return (batch[part] for batch in batches for part in slices(sizes_of(batch["text"]), max_bytes))
 
 
-def _readings(lines: pa.Array, units: _Units, bound: _Bound) -> Iterator[tuple[_Units, np.ndarray, np.ndarray]]:
-    """Each way to compare lines: its units, the lines that take part, and their places among those units."""
-    long = np.flatnonzero(units.lengths >= bound.min_units)
-    yield units, long, long
-    if bound.unit == "word":
-        short = np.flatnonzero((units.lengths > 0) & (units.lengths < bound.min_units + bound.max_edits))
-        words = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(lines.take(short)))
-        characters = _Units(pc.binary_join(words, pa.scalar(" ", lines.type)), "character")
-        enough = np.flatnonzero(characters.lengths >= bound.min_characters)
-        yield characters, short[enough], enough
-
-
 def _summarise_lines(bound: _Bound, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in _slices_of(batches, _SLICE_BYTES):
         by_doc = pc.split_pattern(valid_text(rows["text"]), "\n")
         doc, number = expand(sizes_of(by_doc))
         units = _Units(by_doc.flatten(), bound.unit)
-        readings = list(_readings(by_doc.flatten(), units, bound))
-        keys = np.concatenate([reading.segment_keys(places, bound.max_edits) for reading, _, places in readings])
-        owners = np.concatenate([lines for _, lines, _ in readings])
-        n_keys = np.bincount(owners, minlength=len(doc)) * keys.shape[1] * (bound.max_edits > 0)
-        high, low = units.fingerprints()
+        may_differ = bound.edits(units.lengths) > 0
+        keys = units.segment_keys(np.flatnonzero(may_differ), bound.max_edits)
         columns = {name: rows[name].take(doc) for name in DOC_KEY}
-        columns |= {"number": number.astype(np.int32), "high": high, "low": low}
-        columns["segments"] = list_array(keys[np.argsort(owners, kind="stable")].reshape(-1), offsets_of(n_keys))
+        columns |= {"number": number.astype(np.int32), "fingerprint": units.fingerprints()}
+        columns["segments"] = list_array(keys.reshape(-1), offsets_of(may_differ * keys.shape[1]))
         yield pa.record_batch(columns).filter(sizes_of(pc.utf8_trim_whitespace(by_doc.flatten())) > 0)
 
 
+def _omit_blocks(unit: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per line and block, a hash of the rest: once as it is, and once as if the block held an inserted unit."""
+    for rows in _slices_of(batches, _SLICE_BYTES):
+        units = _Units(valid_text(rows["text"]), unit)
+        for inserted in (0, 1):
+            line, block = expand((units.lengths - inserted) // _BLOCK_UNITS + 1)
+            first, last = units.offsets[line], units.offsets[line + 1]
+            start = first + block * _BLOCK_UNITS
+            end = np.minimum(start + _BLOCK_UNITS + inserted, last)
+            before = mix(units.stretch(first, start, first) + (last - first - inserted).astype(np.uint64))
+            rest = (before + units.stretch(end, last, end)).view(np.int64)
+            keys = {name: rows[name].take(line) for name in _LINE_KEY}
+            yield pa.record_batch(keys | {"block": block.astype(np.int32), "rest": rest})
+
+
 def _deletions(lengths: np.ndarray, n_deleted: int) -> tuple[np.ndarray, np.ndarray]:
     """Each way to delete ``n_deleted`` units of each line: the line, and the ascending gaps in what is left."""
     line, gaps = np.arange(len(lengths)), np.zeros((len(lengths), 1), np.intp)
@@ -219,25 +235,29 @@ def _deletions(lengths: np.ndarray, n_deleted: int) -> tuple[np.ndarray, np.ndar
 
 
 def _emit_variants(bound: _Bound, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    max_edits = bound.max_edits
     for batch in batches:
-        n_variants = np.minimum((sizes_of(batch["text"]) + 1.0) ** max_edits, _VARIANTS_AT_ONCE)
+        n_variants = np.minimum((sizes_of(batch["text"]) + 1.0) ** bound.max_edits, _VARIANTS_AT_ONCE)
         for part in slices(n_variants.astype(int), _VARIANTS_AT_ONCE):
-            rows = batch[part]
-            texts = valid_text(rows["text"])
-            readings = _readings(texts, _Units(texts, bound.unit), bound)
-            for (units, lines, places), n_deleted in product(readings, range(max_edits + 1)):
-                which, gaps = _deletions(units.lengths[places], n_deleted)
-                line = places[which]
-                first, deleted = units.offsets[line], units.offsets[line, None] + gaps + np.arange(n_deleted)
-                starts, ends = [first, *(deleted + 1).T], [*deleted.T, units.offsets[line + 1]]
-                variant = sum(units.stretch(starts[at], ends[at], first + at) for at in range(n_deleted + 1))
-                # Gaps at one place are numbered, so that a union of two patterns counts the edits.
-                repeats = np.tril(gaps[:, :, None] == gaps[:, None, :], -1).sum(2)
-                numbered = (gaps * max_edits + repeats).astype(np.int32).reshape(-1)
-                columns = {name: rows[name].take(lines[which]) for name in _LINE_KEY}
-                columns["variant"] = variant.view(np.int64)
-                yield pa.record_batch(columns | {"gaps": list_array(numbered, np.arange(len(line) + 1) * n_deleted)})
+            units = _Units(valid_text(batch["text"][part]), bound.unit)
+            yield from (_variants(batch[part], units, bound, n_deleted) for n_deleted in range(bound.max_edits + 1))
+
+
+def _variants(rows: pa.RecordBatch, units: _Units, bound: _Bound, n_deleted: int) -> pa.RecordBatch:
+    allowed = np.flatnonzero(bound.edits(units.lengths) >= n_deleted)
+    which, gaps = _deletions(units.lengths[allowed], n_deleted)
+    line = allowed[which]
+    if n_deleted and "blocks" in rows.schema.names:
+        blocks = expand(sizes_of(rows["blocks"]))[0] << 32 | rows["blocks"].flatten().to_numpy()
+        is_in_block = np.isin(line << 32 | gaps[:, 0] // _BLOCK_UNITS, blocks)
+        line, gaps = line[is_in_block], gaps[is_in_block]
+    first, deleted = units.offsets[line], units.offsets[line, None] + gaps + np.arange(n_deleted)
+    starts, ends = [first, *(deleted + 1).T], [*deleted.T, units.offsets[line + 1]]
+    variant = sum(units.stretch(starts[at], ends[at], first + at) for at in range(n_deleted + 1))
+    # Gaps at one place are numbered, so that a union of two patterns counts the edits.
+    repeats = np.tril(gaps[:, :, None] == gaps[:, None, :], -1).sum(2)
+    numbered = (gaps * bound.max_edits + repeats).astype(np.int32).reshape(-1)
+    columns = {name: rows[name].take(line) for name in _LINE_KEY} | {"variant": variant.view(np.int64)}
+    return pa.record_batch(columns | {"gaps": list_array(numbered, np.arange(len(line) + 1) * n_deleted)})
 
 
 def _verify(bound: _Bound, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -247,15 +267,7 @@ def _verify(bound: _Bound, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
             return lines.to_pylist()
         return [[word for word in words if word] for words in pc.utf8_split_whitespace(lines).to_pylist()]
 
-    def is_near(ours: list, theirs: list) -> bool:
-        fewer, more = sorted((len(ours), len(theirs)))
-        if fewer >= bound.min_units and edit_distance_within(ours, theirs, bound.max_edits):
-            return True
-        if bound.unit == "character" or more >= bound.min_units + bound.max_edits:
-            return False
-        spelled = " ".join(ours), " ".join(theirs)
-        return min(map(len, spelled)) >= bound.min_characters and edit_distance_within(*spelled, bound.max_edits)
-
     for rows in _slices_of(batches, _SLICE_BYTES):
         pairs = zip(sequences(rows["text"]), sequences(rows["other_text"]))
-        yield rows.select(_LINE_KEY).filter([is_near(ours, theirs) for ours, theirs in pairs])
+        are_near = [edit_distance_within(*pair, int(bound.edits(min(map(len, pair))))) for pair in pairs]
+        yield rows.select(_LINE_KEY).filter(are_near)

@@ -25,9 +25,10 @@ def test_the_bounded_check_agrees_with_the_edit_distance(ours, theirs, bound):
     assert edit_distance_within(ours, theirs, bound) == (edit_distance(ours, theirs) <= bound)
 
 
-def by_brute_force(rows, max_edits, unit, min_units):
+def by_brute_force(rows, max_edits=1, unit="character", units_per_edit=20):
     def is_near(a, b):
-        return a == b or (min(len(a), len(b)) >= min_units and edit_distance(a, b) <= max_edits)
+        bound = min(max_edits, min(len(a), len(b)) // units_per_edit)
+        return abs(len(a) - len(b)) <= bound and edit_distance(a, b) <= bound
 
     earlier, results = [], {}
     for doc_id, text in in_corpus_order(rows):
@@ -47,8 +48,8 @@ def test_random_lines_over_a_small_alphabet(spark, no_broadcasts, max_edits, uni
     rng, joint = random.Random(max_edits), " " if unit == "word" else ""
     lines = [joint.join(rng.choices("abcé", k=rng.randint(0, 9))) for _ in range(300)]
     rows = [(at, "\n".join(lines[at : at + 5])) for at in range(0, 300, 5)]
-    found = remove_repeated_lines(documents(spark, rows), max_edits, unit, min_units=4)
-    assert_same_rows(found, by_brute_force(rows, max_edits, unit, 4))
+    found = remove_repeated_lines(documents(spark, rows), max_edits, unit, units_per_edit=3)
+    assert_same_rows(found, by_brute_force(rows, max_edits, unit, 3))
 
 
 def test_odd_rows_a_hot_template_and_very_long_lines(spark):
@@ -78,17 +79,38 @@ def test_odd_rows_a_hot_template_and_very_long_lines(spark):
         (100, 1, [], posts[0][1]),
         *[(doc_id, 1, [0], "") for doc_id, _ in posts[1:]],
     ]
-    assert_same_rows(remove_repeated_lines(documents(spark, rows + posts)), expected)
+    assert_same_rows(remove_repeated_lines(documents(spark, rows + posts), unit="word", units_per_edit=5), expected)
 
 
-def test_lines_of_few_words_are_compared_by_character(spark):
+def test_the_default_rule_equals_brute_force_at_every_length(spark, no_broadcasts):
+    rng, lines = random.Random(0), []
+    for length in (1, 5, 18, 19, 20, 21, 31, 32, 33, 63, 64, 65, 130):
+        original = "".join(rng.choices("ab é天😀", k=length))
+        for _ in range(25):
+            line = original
+            for _ in range(rng.randint(0, 2)):
+                at = rng.choice([0, 31, 32, len(line), rng.randint(0, len(line))])
+                line = line[:at] + rng.choice(["", "a", "天"]) + line[at + rng.randint(0, 1) :]
+            lines.append(line)
+    rng.shuffle(lines)
+    rows = [(at, "\n".join(lines[at : at + 5])) for at in range(0, len(lines), 5)]
+    assert_same_rows(remove_repeated_lines(documents(spark, rows)), by_brute_force(rows))
+
+
+def test_one_character_may_differ_in_any_script_and_in_very_long_lines(spark):
     # The addresses and sentences are made up for the test.
-    first = ["https://example.org/a/1", "Page 1 of 9", "今日は天気がとても良いですね", "one two three fourfive", "Yes."]
-    near = ["https://example.org/a/12", " Page  2 of 9", "今日は天気がとても悪いですね", "one two three four five"]
-    far = ["https://example.org/b/3", "Page 3 of 8", "Yes!"]
+    long, weather = prose("long", 100_000), "今日は天気がとても良いですね。明日も晴れるでしょう"
+    first = ["https://example.org/a/1", "Thank you for visiting our web site", weather, long, "Total due: $100"]
+    near = ["https://example.org/a/12", "Thank you for visiting our website", weather.replace("良", "悪"), long[1:]]
+    far = ["https://example.org/b/3", "Total due: $900", f"<{long}>"]
     found = remove_repeated_lines(documents(spark, [(1, "\n".join(first)), (2, "\n".join(near + far))]))
     assert_same_rows(found, [(1, 5, [], "\n".join(first)), (2, 7, [0, 1, 2, 3], "\n".join(far))])
 
 
+def test_of_different_texts_under_one_id_one_keeps_a_shared_line(spark):
+    found = rows_of(remove_repeated_lines(documents(spark, [(1, "shared\na"), (1, "shared\nb")])).select("text"))
+    assert sorted(found) in ([("a",), ("shared\nb",)], [("b",), ("shared\na",)])
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert rows_of(remove_repeated_lines(documents(spark, []))) == []
