@@ -81,16 +81,23 @@ class ChatTemplate:
         return [(self.unescape(role), self.unescape(text)) for role, text in turns]
 
 
+def message_log(turns: DataFrame) -> DataFrame:
+    """Finished turns (conv_id, turn, role, text) as a log. Every row is a message, also a repeated one."""
+    unnumbered, opening = F.lit(None).cast("long").alias("seq"), F.lit("message").alias("kind")
+    return turns.select("conv_id", "turn", unnumbered, opening, "role", "text").fillna("", ["role", "text"])
+
+
 def format_chats(events: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = 256) -> DataFrame:
     """Fold and render a log: conv_id, part, text and loss_spans.
 
     A conversation is its parts in order, and nearly always just part 0. Cutting it every
-    ``turns_per_part`` turns spreads a huge one over many tasks and bounds the size of a row.
+    ``turns_per_part`` turns spreads a huge one over many tasks. A message of any length stays whole.
 
     A null text or role is empty. Null turns and sequence numbers come last, a null conv_id is one
     conversation, and events of an unknown kind are ignored. An event that arrives twice under one
     sequence number applies once, and other ties go by kind, role and text. A change to a turn without
     an open message opens one. A conversation whose messages were all deleted has an empty text.
+    Other columns are ignored, and an empty log gives no rows.
     """
     keys = [F.col(name).cast("long").alias(name) for name in ("conv_id", "turn", "seq")]
     log = events.select(*keys, "kind", "role", "text").withColumn("part", F.floor(F.col("turn") / turns_per_part))

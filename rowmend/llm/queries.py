@@ -1,13 +1,14 @@
 """Each operator with its production parameters, as a function of ``(spark, data_dir)``.
 
-``data_dir`` holds ``documents``, ``labels`` and ``embeddings`` as ``<table>.parquet``. Where SQL can
-state a result, the constant after the function states it for DuckDB, and the tests compare the two.
+``data_dir`` holds ``documents``, ``labels``, ``conversations`` and ``embeddings`` as ``<table>.parquet``. Where
+SQL can state a result, the constant after the function states it for DuckDB, and the tests compare the two.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowmend.llm import (
+    chat,
     exact_dedup,
     language,
     line_dedup,
@@ -53,6 +54,26 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.score_quality(docs, model).select("doc_id", "held_out", "score", "predicted", "margin")
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation rendered as training text, and digests of what reads back from it and from its loss mask."""
+    return chat.read_back(chat.format_chats(chat.message_log(load(spark, data_dir, "conversations"))))
+
+
+FORMATTED_CONVERSATIONS_SQL = r"""
+WITH turns AS (
+    SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations
+), joined AS (
+    SELECT conv_id, count(*) AS n_turns,
+           string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn NULLS LAST, role, text) AS said,
+           string_agg(CASE role WHEN 'assistant' THEN text ELSE '' END, '' ORDER BY turn NULLS LAST, role, text) AS loss
+    FROM turns GROUP BY conv_id
+)
+SELECT conv_id, n_turns, sha256(said) AS turns_sha256, length(loss) AS loss_chars, sha256(loss) AS loss_sha256,
+       length(said) + 18 * n_turns + len(regexp_extract_all(said, '<\\*(turn>|says>|/turn>)')) AS formatted_chars
+FROM joined
+"""
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 100-byte strings that occurred earlier."""
     return repeats.remove_repeats(load(spark, data_dir, "documents"), min_length=100).select(
@@ -65,11 +86,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that equal an earlier line, or differ from one in a single word.
-
-    A word may differ only between lines of five words or more. A shorter line goes if it differs from an
-    earlier one in a single character and both have 11 characters or more; below that, only if it is equal.
-    """
+    """Each document without the lines within one character edit, and within 5%, of an earlier line."""
     cleaned = line_dedup.remove_repeated_lines(load(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "n_lines", F.size("removed").alias("n_removed"), "removed", "text")
 

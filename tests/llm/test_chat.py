@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from rowmend.llm.chat import ChatTemplate, format_chats, read_back
+from rowmend.llm.chat import ChatTemplate, format_chats, message_log, read_back
 from tests.llm.corpus import documents
 from tests.support import assert_same_rows, rows_of
 
@@ -53,6 +53,38 @@ def test_deltas_edits_regenerations_and_odd_events_fold_in_sequence(spark):
     assert_same_rows(format_chats(documents(spark, events, SCHEMA)), expected)
 
 
+def naive_fold(events):
+    """Each conversation's messages, by replaying its different events one by one."""
+    conversations, open_turn = {}, None
+    for conv_id, turn, _, kind, role, text in sorted(set(events)):
+        messages, is_open = conversations.setdefault(conv_id, []), open_turn == (conv_id, turn)
+        if kind == "delete":
+            del messages[len(messages) - is_open :]
+        elif kind == "message" or not is_open:
+            messages.append((role, text))
+        else:
+            messages[-1] = (messages[-1][0], messages[-1][1] * (kind == "delta") + text)
+        open_turn = None if kind == "delete" else (conv_id, turn)
+    return conversations
+
+
+def test_random_logs_with_tied_and_repeated_events_equal_a_naive_fold(spark):
+    rng, kinds = random.Random(0), ["message", "delta", "delta", "edit", "regenerate", "delete"]
+    choices = [range(60), range(4), range(6), kinds, ["user", "assistant"], ["", "a", "<", "/turn>", "\\", "😀"]]
+    events = [tuple(map(rng.choice, choices)) for _ in range(2000)]
+    parts = rows_of(format_chats(documents(spark, events + events[:300], SCHEMA)).select("conv_id", "text"))
+    assert {conv_id: ChatTemplate().parse(text) for conv_id, text in parts} == naive_fold(events)
+
+
+def test_finished_turns_all_stay_however_odd_or_long(spark):
+    long = "é<turn> " * 1_000_000
+    turns = [(1, 0, "user", "hi"), (1, 0, "user", "hi"), (1, None, None, None), (1, 1, "assistant", long)]
+    log = message_log(documents(spark, turns, "conv_id long, turn int, role string, text string"))
+    digests = read_back(format_chats(log))
+    said = hashlib.sha256(f"user\nhi\nuser\nhi\nassistant\n{long}\n\n\n".encode()).hexdigest()
+    assert rows_of(digests.select("n_turns", "turns_sha256", "loss_chars")) == [(4, said, len(long))]
+
+
 def test_a_huge_conversation_is_rendered_in_parts_and_reads_back_whole(spark):
     turns = [(("user", "assistant")[at % 2], f"é<turn>{at}" * (100_000 if at == 7 else 1)) for at in range(1000)]
     parts = format_chats(documents(spark, [(9, at, 0, "message", *turn) for at, turn in enumerate(turns)], SCHEMA))

@@ -12,7 +12,7 @@ from tests.support import assert_same_rows
 @pytest.fixture
 def sql(sample_dir):
     with duckdb.connect() as connection:
-        for table in ("documents", "labels", "embeddings"):
+        for table in ("documents", "labels", "conversations", "embeddings"):
             connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{table_uri(sample_dir, table)}')")
         yield connection
 
@@ -23,8 +23,9 @@ def sql(sample_dir):
         (queries.exact_duplicate_groups, queries.EXACT_DUPLICATE_GROUPS_SQL),
         (queries.embedding_neighbours, queries.EMBEDDING_NEIGHBOURS_SQL),
         (queries.contrastive_triples, queries.CONTRASTIVE_TRIPLES_SQL),
+        (queries.formatted_conversations, queries.FORMATTED_CONVERSATIONS_SQL),
     ],
-    ids=["exact duplicates", "neighbours", "triples"],
+    ids=["exact duplicates", "neighbours", "triples", "conversations"],
 )
 def test_query_matches_its_sql(spark, sample_dir, sql, query, statement):
     result, expected = query(spark, sample_dir).toArrow(), sql.sql(statement).to_arrow_table()
