@@ -124,9 +124,15 @@ def valid_text(texts: pa.Array) -> pa.Array:
     return texts
 
 
+def split_at_white_space(texts: pa.Array) -> pa.Array:
+    """The parts of each text between Unicode white space; some may be empty."""
+    # After white space at the end of its input, Arrow decodes the next byte in memory, and misses the cut if it fails.
+    return pc.utf8_split_whitespace(pc.utf8_rtrim_whitespace(texts))
+
+
 def split_words(texts: pa.Array, lower: bool = False, ascii_only: bool = False) -> Words:
     """Cut texts at white space, or only at that of ASCII. Null has no words."""
-    texts, split = valid_text(texts), pc.ascii_split_whitespace if ascii_only else pc.utf8_split_whitespace
+    texts, split = valid_text(texts), pc.ascii_split_whitespace if ascii_only else split_at_white_space
     parts = split(pc.utf8_lower(texts) if lower else texts)
     is_word = sizes_of(parts.flatten()) > 0
     encoded = parts.flatten().dictionary_encode()

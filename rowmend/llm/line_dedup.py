@@ -20,7 +20,18 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowmend.llm.arrays import GOLDEN, expand, list_array, mix, offsets_of, sizes_of, slices, split_words, valid_text
+from rowmend.llm.arrays import (
+    GOLDEN,
+    expand,
+    list_array,
+    mix,
+    offsets_of,
+    sizes_of,
+    slices,
+    split_at_white_space,
+    split_words,
+    valid_text,
+)
 from rowmend.llm.staging import DOC_KEY, doc_key, join_texts, shared_keys, stage
 
 _LINE_KEY = [*DOC_KEY, "number"]
@@ -265,7 +276,7 @@ def _verify(bound: _Bound, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         lines = valid_text(lines)
         if bound.unit == "character":
             return lines.to_pylist()
-        return [[word for word in words if word] for words in pc.utf8_split_whitespace(lines).to_pylist()]
+        return [[word for word in words if word] for words in split_at_white_space(lines).to_pylist()]
 
     for rows in _slices_of(batches, _SLICE_BYTES):
         pairs = zip(sequences(rows["text"]), sequences(rows["other_text"]))
