@@ -2,6 +2,7 @@
 
 Each language gives every piece a probability. A text's likelihood is the sum over all the ways to
 cut it into pieces, so no tokenizer's favourite cut, which suits some languages better, decides.
+A background model, to which all pieces are equally likely, stands for gibberish and unlearned scripts.
 """
 
 from collections.abc import Iterator
@@ -15,15 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowmend.llm.arrays import group_sums, sizes_of, sliced_udf, slices, split_words
-from rowmend.llm.lattice import MIN_PROBABILITY, PieceTrie, word_lattices
+from rowmend.llm.lattice import MIN_PROBABILITY, PieceTrie, expected_piece_counts, word_log_likelihoods
 from rowmend.llm.staging import sample_by_hash, stage, with_fields
 from rowmend.llm.vocabulary import MARK, NORMAL, Vocabulary
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 512
 
 _SMOOTHING = 0.05
-_SLICE_BYTES = 8 << 20
+# Bytes of text times models that a task scores at once.
+_SLICE_CELLS = 40 << 20
+_MAX_SLICE_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -42,15 +44,14 @@ def fit_languages(
 
     At most ``texts_per_language`` different whole texts of each language are used. Rows with a null
     language or without a letter teach nothing, and an empty table gives a model without languages.
+    Every value of ``lang`` is learned, and adds eight bytes per piece to the model.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     hashed = labelled.select("lang", F.xxhash64("text").alias("hash"), "text")
     sample = sample_by_hash(hashed, "lang", texts_per_language).drop("hash")
     counted = sample.mapInArrow(_count_words, "lang string, word string, n long")
     words = stage(counted.groupBy("lang", "word").agg(F.sum("n").alias("n")), "language-words")
-    languages = sorted(row.lang for row in words.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect())
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"lang holds more than {MAX_LANGUAGES} values; map them to language codes first")
+    languages = sorted(row.lang for row in words.select("lang").distinct().collect())
 
     trie = PieceTrie(_lower_case_pieces(vocabulary))
     model = LanguageModel(languages, trie, np.full((trie.n_pieces, len(languages)), 1 / trie.n_pieces))
@@ -67,14 +68,17 @@ def fit_languages(
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Append ``lang_pred``, the likeliest language of the whole ``text``, and ``score``, from 0 to 1.
 
-    The score is that language's posterior probability, with the evidence of n words divided by the
-    root of n because words are not independent. Case is ignored, and ties go to the first language
-    in code point order. A text that is null or has no letter gets ``und`` and 0, as does every text
-    if the model knows no language. Nothing is shuffled, and repeated rows stay.
+    The score is that language's posterior probability beside the others and the background, so it is
+    near 0 for a text that fits none. The evidence of n words is divided by the root of n, because words
+    are not independent. Case is ignored, and ties go to the first language in code point order.
+
+    A text that is null or has no letter gets ``und`` and 0, as does every text if the model knows no
+    language. Texts and words of any length count whole. Nothing is shuffled, and repeated rows stay.
+    Columns with the two names are replaced, and an empty table gives no rows.
     """
-    predict = sliced_udf(
-        lambda: partial(_predict, model, model.trie.transitions()), "lang_pred string, score double", _SLICE_BYTES
-    )
+    n_bytes = min(_SLICE_CELLS // (len(model.languages) + 1), _MAX_SLICE_BYTES)
+    schema = "lang_pred string, score double"
+    predict = sliced_udf(lambda: partial(_predict, _with_background(model), model.trie.transitions()), schema, n_bytes)
     return with_fields(docs, predict(F.col("text")), ["lang_pred", "score"])
 
 
@@ -94,7 +98,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for language in batch["lang"].unique():
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
-            for part in slices(sizes_of(texts), _SLICE_BYTES):
+            for part in slices(sizes_of(texts), _MAX_SLICE_BYTES):
                 words = split_words(texts[part], lower=True)
                 counts = np.bincount(words.codes, minlength=len(words.distinct))
                 columns = {"lang": pa.repeat(language, len(counts)), "word": words.distinct, "n": counts}
@@ -106,25 +110,28 @@ def _expect_pieces(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> I
     for batch in batches:
         for language in batch["lang"].unique():
             rows, at = batch.filter(pc.equal(batch["lang"], language)), model.languages.index(language.as_py())
-            for word, lattice in word_lattices(model.trie, transitions, rows["word"]):
-                counts[:, at] += lattice.expected_counts(model.probabilities[:, at], rows["n"].to_numpy()[word])
+            probabilities, weights = model.probabilities[:, at].copy(), rows["n"].to_numpy()
+            counts[:, at] += expected_piece_counts(model.trie, transitions, rows["word"], probabilities, weights)
     piece, language = np.nonzero(counts)
     columns = {"language": language.astype(np.int32), "piece": piece.astype(np.int32), "n": counts[piece, language]}
     yield pa.record_batch(columns)
 
 
+def _with_background(model: LanguageModel) -> LanguageModel:
+    uniform = np.full((model.trie.n_pieces, 1), 1 / model.trie.n_pieces)
+    return LanguageModel([*model.languages, UNDETERMINED], model.trie, np.hstack([model.probabilities, uniform]))
+
+
 def _predict(model: LanguageModel, transitions: np.ndarray, texts: pa.Array) -> pa.Array:
-    names, n_languages = np.array([*model.languages, UNDETERMINED], object), len(model.languages)
-    best, scores = np.full(len(texts), n_languages), np.zeros(len(texts))
-    if n_languages:
+    """The best language and its posterior under a model whose last column is the background."""
+    best, scores = np.full(len(texts), -1), np.zeros(len(texts))
+    if len(model.languages) > 1:
         words = split_words(texts, lower=True)
-        by_word = np.zeros((n_languages, len(words.distinct)), np.float32)
-        for word, lattice in word_lattices(model.trie, transitions, words.distinct, n_languages):
-            for totals, found in zip(by_word, lattice.log_likelihoods(model.probabilities).T):
-                np.add.at(totals, word, found.astype(np.float32))
-        by_text = np.array([group_sums(totals.astype(float)[words.codes], words.offsets) for totals in by_word])
-        evidence = (by_text - by_text.max(0)) / np.sqrt(np.maximum(np.diff(words.offsets), 1))
+        by_word = word_log_likelihoods(model.trie, transitions, words.distinct, model.probabilities)
+        by_text = np.array([group_sums(totals.copy()[words.codes], words.offsets) for totals in by_word.T])
+        odds = np.exp((by_text - by_text.max(0)) / np.sqrt(np.maximum(np.diff(words.offsets), 1)))
         is_lettered = pc.match_substring_regex(words.distinct, r"\pL").to_numpy(zero_copy_only=False)
         has_letter = group_sums(is_lettered[words.codes], words.offsets)
-        best[has_letter], scores[has_letter] = by_text.argmax(0)[has_letter], 1 / np.exp(evidence).sum(0)[has_letter]
-    return pa.StructArray.from_arrays([pa.array(names[best], pa.string()), scores], ["lang_pred", "score"])
+        best, scores = np.where(has_letter, by_text[:-1].argmax(0), -1), has_letter * odds[:-1].max(0) / odds.sum(0)
+    names = pa.array(np.array(model.languages, object)[best], pa.string())
+    return pa.StructArray.from_arrays([names, scores], ["lang_pred", "score"])

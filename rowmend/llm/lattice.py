@@ -1,6 +1,11 @@
-"""Sums over all segmentations of words into vocabulary pieces, for many words at once."""
+"""Sums over all segmentations of words into vocabulary pieces, for many words at once.
+
+The sums are exact for words of any length: they are kept as logarithms wherever a double could underflow, and
+a word too long for one lattice is read in overlapping windows, each of which starts from the sums of the last.
+"""
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -8,10 +13,11 @@ import pyarrow.compute as pc
 
 from rowmend.llm.arrays import expand, flat_bytes, offsets_of, ranges, slices
 
-# With no piece less likely than MIN_PROBABILITY, a stretch this long cannot underflow a double.
-MAX_STRETCH = 32
 MIN_PROBABILITY = 1e-9
-_CELLS_AT_ONCE = 1 << 19
+
+# With no piece less likely than MIN_PROBABILITY, paths over this many bytes need no logarithms, which are slow.
+_BYTES_WITHOUT_UNDERFLOW = 32
+_CELLS_AT_ONCE = 1 << 18
 
 
 class PieceTrie:
@@ -22,7 +28,7 @@ class PieceTrie:
         for piece in pieces:
             for end in range(1, len(piece) + 1):
                 nodes.setdefault(piece[:end], len(nodes) + 1)
-        self.n_pieces = len(pieces)
+        self.n_pieces, self.max_length = len(pieces), max(map(len, pieces))
         self.piece_at = np.full(len(nodes) + 1, -1, np.int32)
         self.piece_at[[nodes[piece] for piece in pieces]] = np.arange(len(pieces))
         self._links = np.array([nodes[path[:-1]] * 256 + path[-1] for path in nodes if path], np.int32)
@@ -35,61 +41,99 @@ class PieceTrie:
 
 
 class Lattice:
-    """Every occurrence of a piece in some stretches of bytes, as an edge between two byte borders."""
+    """Every occurrence of a piece in some words, as an edge between two byte borders. Each byte must be a piece."""
 
     def __init__(self, trie: PieceTrie, transitions: np.ndarray, data: np.ndarray, lengths: np.ndarray) -> None:
-        self._n_borders = int(lengths.sum()) + len(lengths)
-        self._first = offsets_of(lengths + 1)[:-1]
-        self._last = self._first + lengths
-        # No piece holds this byte after its first, as UTF-8 never does, so matches stop at a stretch's end.
-        padded = np.full(self._n_borders, 0xFF, np.uint8)
-        padded[ranges(self._first, lengths)] = data
-        self._edges: list[tuple[np.ndarray, int, np.ndarray]] = []
-        for place in range(int(lengths.max(initial=0))):
-            starts = self._first[lengths > place] + place
-            nodes, length = transitions[256 + padded[starts].astype(np.intp)].astype(np.intp), 1
-            while len(starts):
-                pieces = trie.piece_at[nodes]
-                found = np.flatnonzero(pieces >= 0)
-                self._edges.append((starts[found], length, pieces[found]))
-                nodes = transitions[nodes * 256 + padded[starts + length]]
-                alive = np.flatnonzero(nodes)
-                starts, nodes, length = starts[alive], nodes[alive].astype(np.intp), length + 1
-
-    def _forward(self, probabilities: np.ndarray) -> np.ndarray:
-        alpha = np.zeros((self._n_borders, probabilities.shape[1]))
-        alpha[self._first] = 1
-        for starts, length, pieces in self._edges:
-            reached = alpha.take(starts, 0) * probabilities.take(pieces, 0)
-            alpha[starts + length] = alpha.take(starts + length, 0) + reached
-        return alpha
-
-    def log_likelihoods(self, probabilities: np.ndarray) -> np.ndarray:
-        """The log of each stretch's summed probability, under each column of piece probabilities."""
-        return np.log(self._forward(probabilities)[self._last])
+        self._lengths, (self._words, self._places) = lengths, expand(lengths + 1)
+        self.word_ends = offsets_of(lengths + 1)[1:] - 1
+        # No piece holds this byte after its first, as UTF-8 never does, so matches stop at a word's end.
+        padded, starts = np.full(len(self._places), 0xFF, np.uint8), ranges(self.word_ends - lengths, lengths)
+        padded[starts] = data
+        nodes, edges = np.ones(len(starts), np.intp), []
+        while len(starts):
+            nodes = transitions[nodes * 256 + padded[starts + len(edges)]]
+            alive = np.flatnonzero(nodes)
+            starts, nodes = starts[alive], nodes[alive].astype(np.intp)
+            pieces = trie.piece_at[nodes]
+            found = np.flatnonzero(pieces >= 0)
+            edges.append((starts[found], starts[found] + len(edges) + 1, pieces[found]))
+        self._starts, self._ends, self._pieces = map(np.concatenate, zip(*edges))
+
+    def forward(self, probabilities: np.ndarray, known: np.ndarray | None = None) -> np.ndarray:
+        """Per border, the log of the summed probability of all that precedes it, under each column of probabilities.
+
+        For the window of one word, ``known`` has these values for the first borders.
+        """
+        return _path_sums(self._places, self._starts, self._ends, self._pieces, probabilities, known)
 
     def expected_counts(self, probabilities: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """How often each piece is expected in the weighted stretches, by the forward-backward algorithm."""
-        alpha = self._forward(probabilities[:, None])[:, 0]
-        beta, counts = np.zeros(self._n_borders), np.zeros(len(probabilities))
-        beta[self._last] = weights / alpha[self._last]
-        for starts, length, pieces in reversed(self._edges):
-            onward = probabilities[pieces] * beta[starts + length]
-            beta[starts] += onward
-            np.add.at(counts, pieces, alpha[starts] * onward)
-        return counts
-
-
-def word_lattices(
-    trie: PieceTrie, transitions: np.ndarray, words: pa.Array, n_models: int = 1
-) -> Iterator[tuple[np.ndarray, Lattice]]:
-    """Lattices of a bounded size that cover the words, each with the word of each of its stretches.
-
-    A word is read with a space before it. One longer than ``MAX_STRETCH`` bytes is cut into stretches.
-    """
+        """How often each piece is expected in the weighted words, by the forward-backward algorithm."""
+        before, to_go = self.forward(probabilities[:, None])[:, 0], self._lengths[self._words] - self._places
+        after = _path_sums(to_go, self._ends, self._starts, self._pieces, probabilities[:, None], None)[:, 0]
+        word = self._words[self._starts]
+        around = np.exp(before[self._starts] + after[self._ends] - before[self.word_ends][word])
+        return np.bincount(self._pieces, around * weights[word], len(probabilities)) * probabilities
+
+
+def word_log_likelihoods(
+    trie: PieceTrie, transitions: np.ndarray, words: pa.Array, probabilities: np.ndarray, cells: int = _CELLS_AT_ONCE
+) -> np.ndarray:
+    """The log of each word's summed probability under each column of probabilities, ``cells`` sums at a time."""
+    totals, overlap = np.zeros((len(words), probabilities.shape[1])), trie.max_length
+    n_bytes = max(cells // probabilities.shape[1], overlap)
+    for chosen, data, lengths in _batches(words, n_bytes):
+        lattice = Lattice(trie, transitions, data[:n_bytes], np.minimum(lengths, n_bytes))
+        sums = lattice.forward(probabilities)
+        for start in range(n_bytes, len(data), n_bytes):
+            window = data[start - overlap : start + n_bytes]
+            lattice = Lattice(trie, transitions, window, np.array([len(window)]))
+            sums = lattice.forward(probabilities, known=sums[-overlap - 1 :])
+        totals[chosen] = sums[lattice.word_ends]
+    return totals
+
+
+def expected_piece_counts(
+    trie: PieceTrie, transitions: np.ndarray, words: pa.Array, probabilities: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
+    """How often each piece is expected in the weighted words."""
+    counts = np.zeros(len(probabilities))
+    for chosen, data, lengths in _batches(words, _CELLS_AT_ONCE):
+        counts += Lattice(trie, transitions, data, lengths).expected_counts(probabilities, weights[chosen])
+    return counts
+
+
+def _batches(words: pa.Array, n_bytes: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Words of like lengths, each with a space before it: their numbers, bytes and lengths."""
     data, offsets = flat_bytes(pc.utf8_replace_slice(words, 0, 0, " "))
-    word, place = expand(-(-np.diff(offsets) // MAX_STRETCH))
-    borders = np.append(offsets[word] + place * MAX_STRETCH, len(data))
-    lengths = np.diff(borders)
-    for part in slices(lengths, _CELLS_AT_ONCE // n_models):
-        yield word[part], Lattice(trie, transitions, data[borders[part.start] : borders[part.stop]], lengths[part])
+    order = np.argsort(np.diff(offsets), kind="stable")
+    lengths = np.diff(offsets)[order]
+    for part in slices(lengths, n_bytes):
+        yield order[part], data[ranges(offsets[order[part]], lengths[part])], lengths[part]
+
+
+def _path_sums(
+    places: np.ndarray,
+    sources: np.ndarray,
+    targets: np.ndarray,
+    pieces: np.ndarray,
+    probabilities: np.ndarray,
+    known: np.ndarray | None,
+) -> np.ndarray:
+    """Per border, the log of the summed probability of the paths from place 0. Each place is one step for all words."""
+    borders, rank = offsets_of(np.bincount(places)), np.empty(len(places), np.intp)
+    rank[np.argsort(places.astype(np.min_scalar_type(len(borders))), kind="stable")] = np.arange(len(places))
+    # Edges keep their order within a border, so a word's sums do not depend on the words beside it.
+    order = np.sort(rank[targets] << 32 | np.arange(len(targets))) & 0xFFFFFFFF
+    edges = offsets_of(np.bincount(rank[targets], minlength=len(places)))
+    sources, weights = rank[sources[order]], probabilities.take(pieces[order], 0)
+
+    in_logs = known is not None or places.max() > _BYTES_WITHOUT_UNDERFLOW
+    times, plus, weights = (np.add, np.logaddexp, np.log(weights)) if in_logs else (np.multiply, np.add, weights)
+    sums = np.full((len(places), weights.shape[1]), times.identity, float)
+    if known is not None:
+        sums[: len(known)] = known
+    for first, last in pairwise(borders[1 if known is None else len(known) :].tolist()):
+        own = slice(edges[first], edges[last])
+        arriving = times(sums.take(sources[own], 0), weights[own])
+        sums[first:last] = plus.reduceat(arriving, edges[first:last] - own.start)
+    return (sums if in_logs else np.log(sums)).take(rank, 0)

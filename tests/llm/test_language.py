@@ -1,13 +1,15 @@
 """The forward algorithm against an enumeration of segmentations, and languages on held-out texts."""
 
 import math
+import random
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from rowmend.llm.language import fit_languages, identify_language, keep_identified
-from rowmend.llm.lattice import PieceTrie, word_lattices
+from rowmend.llm.lattice import PieceTrie, expected_piece_counts, word_log_likelihoods
+from rowmend.llm.vocabulary import MARK, NORMAL, UNIGRAM, Vocabulary
 from tests.llm.corpus import SYLLABLES, documents, prose
 from tests.support import assert_same_rows, rows_of
 
@@ -25,15 +27,34 @@ def segmentations(text):
 def test_likelihoods_and_expected_counts_sum_over_all_segmentations():
     words, weights = ["ababa", "b", "abbbab"], np.array([1.0, 2.0, 3.0])
     trie, probabilities = PieceTrie(PIECES), np.random.default_rng(0).dirichlet(np.ones(len(PIECES)), 2).T
-    ((_, lattice),) = word_lattices(trie, trie.transitions(), pa.array(words))
-    counts = np.zeros(len(PIECES))
-    for word, weight, found in zip(words, weights, lattice.log_likelihoods(probabilities)):
+    given, counts = (trie, trie.transitions(), pa.array(words)), np.zeros(len(PIECES))
+    for word, weight, found in zip(words, weights, word_log_likelihoods(*given, probabilities)):
         paths = segmentations(f" {word}".encode())
         chances = np.array([probabilities[path].prod(0) for path in paths])
         assert found == pytest.approx(np.log(chances.sum(0)))
         for path, chance in zip(paths, chances[:, 0]):
             np.add.at(counts, path, weight * chance / chances[:, 0].sum())
-    assert lattice.expected_counts(probabilities[:, 0], weights) == pytest.approx(counts)
+    assert expected_piece_counts(*given, probabilities[:, 0], weights) == pytest.approx(counts)
+
+
+def forward_sum(data, log_probabilities):
+    """The plain forward algorithm over bytes, given each piece's log probability under each model."""
+    sums = [0.0]
+    for end in range(1, len(data) + 1):
+        starts = [start for start in range(max(end - 64, 0), end) if data[start:end] in log_probabilities]
+        sums.append(np.logaddexp.reduce([sums[start] + log_probabilities[data[start:end]] for start in starts]))
+    return sums[-1]
+
+
+@pytest.mark.parametrize("cells", [14, 1000, 1 << 18])
+def test_long_runs_without_spaces_equal_a_plain_forward_sum_in_any_windows(cells):
+    words = ["".join(random.Random(n).choices("ab", k=n)) for n in (10_000, 3, 31, 32, 33, 499, 500)]
+    trie, probabilities = PieceTrie(PIECES), np.random.default_rng(1).uniform(1e-9, 1e-3, (len(PIECES), 2))
+    expected = [forward_sum(f" {word}".encode(), dict(zip(PIECES, np.log(probabilities)))) for word in words]
+    found = word_log_likelihoods(trie, trie.transitions(), pa.array(words), probabilities, cells)
+    assert found == pytest.approx(np.array(expected), rel=1e-12)
+    counts = expected_piece_counts(trie, trie.transitions(), pa.array(words), probabilities[:, 0], np.ones(len(words)))
+    assert counts @ [piece.count(b"a") for piece in PIECES] == pytest.approx("".join(words).count("a"))
 
 
 @pytest.fixture(scope="module")
@@ -50,6 +71,39 @@ def test_held_out_texts_get_their_language(spark, model):
     assert all(lang == predicted and 0.5 < score <= 1 for lang, predicted, score in found)
 
 
+def test_predictions_equal_plain_forward_sums_over_whole_texts(spark, vocabulary, model):
+    pieces = {vocabulary.pieces[at].replace(MARK, " ").lower().encode() for at in vocabulary.ids_of_type(NORMAL)}
+    log_probabilities = dict(zip(sorted(pieces | {bytes([byte]) for byte in range(256)}), np.log(model.probabilities)))
+    texts = ["Er ver", "que Ung\tthe", prose(1, 1500, "fr").replace(" ", ""), "é" * 40, prose(2, 30) + " 天気" * 9]
+    expected = []
+    for text in texts:
+        sums = forward_sum("".join(f" {word}" for word in text.lower().split()).encode(), log_probabilities)
+        uniform = dict.fromkeys(log_probabilities, -math.log(len(log_probabilities)))
+        background = sum(forward_sum(f" {word}".encode(), uniform) for word in text.lower().split())
+        evidence = np.append(sums, background) / math.sqrt(len(text.split()))
+        score = math.exp(evidence[sums.argmax()] - np.logaddexp.reduce(evidence))
+        expected.append((text, model.languages[sums.argmax()], score))
+    found = identify_language(documents(spark, enumerate(texts)), model)
+    assert_same_rows(found.select("text", "lang_pred", "score"), expected)
+
+
+def test_gibberish_and_unlearned_scripts_are_rejected(spark, model):
+    # The gibberish and the sentences are made up for the test.
+    unknown = ["xkqjv zzpfm bkwdx qqvjp", "今日は天気がとても良いですね", "Сегодня очень хорошая погода"]
+    clean = [prose("new", 12, lang) for lang in SYLLABLES]
+    docs = documents(spark, enumerate(unknown + clean))
+    assert_same_rows(keep_identified(docs, model).select("text"), zip(clean))
+    assert {name for (name,) in rows_of(identify_language(docs, model).select("lang_pred"))} <= set(SYLLABLES)
+
+
+def test_hundreds_of_languages_are_learned_and_ties_go_to_the_first(spark):
+    small = Vocabulary([MARK + "a", "bb"], [0.0, 0.0], [NORMAL, NORMAL], UNIGRAM, b"")
+    rows = [(at, "abb " * 20 if at < 598 else "ccc " * 20, f"l{at:03}") for at in range(600)]
+    model = fit_languages(documents(spark, rows, SCHEMA), small, iterations=1)
+    found = identify_language(documents(spark, [(1, "abb " * 99), (2, "ccc " * 99)]), model)
+    assert_same_rows(found.select("lang_pred", "score"), [("l000", 1 / 598), ("l598", 0.5)])
+
+
 def test_odd_texts(spark, model):
     # The whole text counts: this one only starts in English.
     long = prose(1, 2000) + " " + prose(1, 100_000, "de")
