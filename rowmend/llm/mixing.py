@@ -38,7 +38,9 @@ def mix_counts(
     Documents are taken whole, so a source misses its target by at most half a document.
 
     Null is a source like any other, and one without a positive weight gives nothing. A null or empty
-    text has size 0. Rows equal in id and text count each, and are taken or left together.
+    text has size 0. Rows equal in id and text count each, and are taken or left together; on a tie
+    between the two they are taken. Texts of any length count whole, other columns are ignored, and
+    an empty table gives no rows.
     """
     sizes = _sizes(docs, seed)
     planned = sizes.join(_plan(sizes, weights, budget_share, max_repeats), "key")

@@ -46,7 +46,8 @@ def nearest_neighbours(
     Both tables have a vec_id and an embedding, and a query never finds its own id. Ties go to the
     smaller id. A row takes no part if its id is null, or its vector null, empty, zero or not finite
     throughout. Only vectors of one length are compared, and an id that several rows hold counts once,
-    with its best score. A tile has about ``query_rows`` by ``candidate_rows`` vectors.
+    with its best score. Other columns are ignored, and an empty table on either side gives no rows.
+    A tile has about ``query_rows`` by ``candidate_rows`` vectors.
     """
     queries, candidates = _usable(queries), _usable(candidates)
     n_query_blocks, n_blocks = -(-queries.count() // query_rows) or 1, -(-candidates.count() // candidate_rows) or 1

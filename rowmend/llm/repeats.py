@@ -48,7 +48,8 @@ def remove_repeats(docs: DataFrame, min_length: int = 100, shard_bytes: int = 1
     and never cross documents. A cut may fall inside a character, which is why ``kept`` is binary.
 
     A null text is empty, and a null id comes last. Rows equal in id and text are one document, and
-    each gets its result. Different texts under one id are ordered by a hash.
+    each gets its result. Different texts under one id are ordered by a hash. Texts of any length count
+    whole, other columns are ignored, and an empty table gives no rows.
     """
     if not 1 <= min_length <= min(shard_bytes // 4, _WINDOWS_AT_ONCE):
         raise ValueError(f"min_length must lie from 1 to a quarter of shard_bytes, and to {_WINDOWS_AT_ONCE}")

@@ -31,7 +31,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     The ids are those of the SentencePiece library, without start or end tokens. An empty text has
     none, and a null text has null ids, 0 tokens and a round trip. As in that library, a "▁" in a
     text decodes as a space, so such a text has no round trip. Texts of any length are encoded whole,
-    and repeated rows stay.
+    and repeated rows stay. A word with several best segmentations always gets the same one. Columns
+    with the three names are replaced, and an empty table gives no rows.
     """
     _require_supported(vocabulary)
     schema = "token_ids array<int>, n_tokens long, round_trip boolean"

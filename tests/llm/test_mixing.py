@@ -1,8 +1,10 @@
 """Source mixing on hand-worked targets."""
 
 from collections import Counter
+from itertools import accumulate
 
 import pytest
+from pyspark.sql import functions as F
 
 from rowmend.llm.mixing import mix, mix_counts, rotating_weights, word_count
 from tests.llm.corpus import documents
@@ -47,6 +49,23 @@ def test_a_capped_source_leaves_its_excess_to_the_others(spark, no_broadcasts):
     assert Counter(doc_id for (doc_id,) in rows_of(mixed.select("doc_id"))) == +Counter({r[0]: r[5] for r in counts})
 
 
+def test_the_chosen_documents_are_those_of_a_sort_by_hash(spark):
+    docs = documents(spark, ROWS, SCHEMA)
+    hashes = dict(rows_of(docs.select("doc_id", F.xxhash64(F.lit(0), "doc_id", "text"))))
+    counts = [row for row in rows_of(mix_counts(docs, rotating_weights(docs, [5, 2, 1]), 0.937)) if row[1]]
+    for source_size, target in {row[2:4] for row in counts}:
+        own = sorted((row for row in counts if row[2] == source_size), key=lambda row: hashes[row[0]] % 2**64)
+        passes, rest = divmod(target, source_size)
+        totals = [0, *accumulate(size for _, size, *_ in own)]
+        n_more = min(reversed(range(len(totals))), key=lambda n: abs(totals[n] - rest))
+        assert [copies for *_, copies in own] == [passes + (at < n_more) for at in range(len(own))]
+
+
+def test_a_very_long_text_is_repeated_whole(spark):
+    docs = documents(spark, [(1, "word " * 1_000_000, "s")], SCHEMA)
+    assert rows_of(mix(docs, rotating_weights(docs, [1]), 2.0).select(F.length("text"))) == [(5_000_000,)] * 2
+
+
 def test_a_larger_budget_takes_all_that_a_smaller_one_takes(spark):
     docs, weights = documents(spark, ROWS, SCHEMA), frame(spark, [("a", 1.0)], "source string, weight double")
     small, large = (set(rows_of(mix(docs, weights, share).select("doc_id", "source"))) for share in (0.1, 0.3))

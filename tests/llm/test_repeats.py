@@ -84,5 +84,10 @@ def test_owners_that_outgrow_a_shard_are_split_without_changing_the_result(spark
     assert_same_rows(found, by_brute_force(rows, length))
 
 
+def test_of_different_texts_under_one_id_one_keeps_a_shared_passage(spark):
+    found = rows_of(remove_repeats(documents(spark, [(1, "a passage"), (1, "b passage")]), 8).select("kept"))
+    assert sorted(found) in ([(b"a",), (b"b passage",)], [(b"a passage",), (b"b",)])
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert rows_of(remove_repeats(documents(spark, []))) == []

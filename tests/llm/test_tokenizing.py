@@ -57,6 +57,13 @@ def test_a_unigram_model_gives_each_word_its_best_segmentation(words):
         assert sum(SCORES[piece] for piece in pieces[start:end]) == best_score(word)
 
 
+def test_a_tie_between_segmentations_falls_alike_beside_any_words():
+    tied = Vocabulary(["a", "b", "ab", "ba"], [-1.0, -1.0, -2.0, -2.0], [NORMAL] * 4, UNIGRAM, b"")
+    alone, _ = Segmenter(tied).segment(["abab"])
+    pieces, ends = Segmenter(tied).segment(["ab", "aba", "abab", "ababa"])
+    assert pieces[ends[1] : ends[2]] == alone and "".join(reversed(alone)) == "abab"
+
+
 def test_a_model_is_read_from_a_uri_and_one_without_byte_fallback_is_refused(spark, vocabulary, tmp_path):
     (tmp_path / "copy.model").write_bytes(vocabulary.serialized)
     assert load_vocabulary(spark, (tmp_path / "copy.model").as_uri()) == vocabulary
