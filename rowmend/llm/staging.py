@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from rowmend.operators.ranking import top_per_group
 from rowmend.session import fallback_settings
-from rowmend.sources.scratch import materialize
+from rowmend.sources.files import store_parquet
+from rowmend.sources.scratch import scratch_uri
 
 LAST_ID = 2**63 - 1
 DOC_KEY = ["id", "tag"]
@@ -28,8 +29,13 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     a shuffle, which lets adaptive execution split a hot key over many tasks, and Spark broadcasts a
     side only if its true size allows.
     """
+    return stage_at(df, scratch_uri(df.sparkSession, label))
+
+
+def stage_at(df: DataFrame, uri: str) -> DataFrame:
+    """``stage`` in a folder of the caller's choice."""
     with fallback_settings(df.sparkSession, _STAGE_SETTINGS):
-        return materialize(df, label)
+        return store_parquet(df, uri)
 
 
 def doc_key() -> list[Column]:
