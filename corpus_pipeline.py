@@ -1,43 +1,60 @@
 """From a raw corpus to token ids: identify languages, deduplicate, mix the sources and tokenize.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the
-last return the columns of ``docs``. ``run`` stores each result as Parquet in the shared folder that
-``spark.checkpoint.dir`` names and reads it again, so a lost executor costs part of one stage.
+last return rows of ``docs`` unchanged, whatever further columns they have and however those are named.
+Every stage reads texts of any length whole, and gives no rows for an empty table. ``run`` stores each
+result as Parquet and reads it again, so a lost executor costs part of one stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rowmend.llm import exact_dedup, language, mixing, near_dedup, tokenizing
 from rowmend.llm.queries import SOURCE_WEIGHTS, load
-from rowmend.llm.staging import stage
+from rowmend.llm.staging import stage_at
 from rowmend.llm.vocabulary import load_vocabulary
+from rowmend.sources.files import read_parquet
+from rowmend.sources.scratch import released_scratch, scratch_uri
+from rowmend.sources.storage import delete_folder, exists, join_uri
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the rows that have a ``lang``, and drop texts that fit none clearly.
 
-    Texts that are null or have no letter go, and so do all texts if no row has a ``lang``.
+    Gibberish, unlearned scripts and texts that are null or have no letter go, and so do all texts if
+    no row has a ``lang``. A tie between two languages scores at most the 0.5 needed. Repeated rows stay.
     """
     return language.keep_identified(docs, language.fit_languages(docs, load_vocabulary(spark)))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that are equal but for ASCII case, keep one row: that with the largest doc_id. Null is empty."""
+    """Of texts that are equal but for ASCII case, keep one row: that with the largest doc_id.
+
+    A null text is empty, a null id is the last choice, and a repeated row stays once at most.
+    """
     return exact_dedup.drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of near copies, keep one row: that with the smallest doc_id. Null is empty."""
+    """Of each class of near copies, keep one row: that with the smallest doc_id.
+
+    A null text is empty, a null id is the last choice, and a repeated row stays once at most.
+    """
     return near_dedup.drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row 0 to 3 times, so that each source, null included, has its weighted share of the words."""
+    """Give each row 0 to 3 times, so that each source, null included, has its weighted share of the words.
+
+    A null or empty text has no words. Repeated rows each count, and are taken or left together.
+    """
     return mixing.mix(docs, mixing.rotating_weights(docs, SOURCE_WEIGHTS))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by token_ids, n_tokens and round_trip. A null text has null ids."""
+    """Replace each row's text, and any columns of these names, by token_ids, n_tokens and round_trip.
+
+    A null text has null ids and an empty one has none. Repeated rows stay.
+    """
     return tokenizing.encode(docs, load_vocabulary(spark)).drop("text")
 
 
@@ -50,9 +67,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents`` in ``sf_dir``. An empty table gives no rows."""
-    docs = load(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, work_uri: str | None = None) -> DataFrame:
+    """Apply the stages to the table ``documents`` in ``sf_dir``.
+
+    A stage's inner tables are deleted once its result is stored. By default the results lie in the shared
+    folder that ``spark.checkpoint.dir`` names, each only until the next is complete. With ``work_uri`` they
+    all stay in that folder, and a run that was stopped resumes there with its first unfinished stage.
+    """
+    docs, root, previous = load(spark, sf_dir, "documents"), work_uri or scratch_uri(spark, "pipeline"), None
     for name, function in STAGES:
-        docs = stage(function(spark, docs, sf_dir), name)
+        uri = join_uri(root, name)
+        if previous is None and exists(spark, join_uri(uri, "_SUCCESS")):
+            docs = read_parquet(spark, uri)
+            continue
+        with released_scratch(spark):
+            docs = stage_at(function(spark, docs, sf_dir), uri)
+        if previous and not work_uri:
+            delete_folder(spark, previous)
+        previous = uri
     return docs
