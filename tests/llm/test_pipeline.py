@@ -1,9 +1,11 @@
 """The corpus pipeline, stage by stage, on made-up documents."""
 
+import pytest
+
 import corpus_pipeline
 from rowmend.llm.staging import stage
 from tests.llm.corpus import documents, prose
-from tests.support import rows_of, write_rows
+from tests.support import rows_of, session_settings, write_rows
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -39,6 +41,35 @@ def test_each_stage_takes_effect_and_copes_with_odd_rows(spark):
     assert len(results) == len(ids["source_mix"]) and all(n_tokens > 0 and is_same for n_tokens, is_same in results)
 
 
+def small_corpus(folder):
+    """Eight clean texts, a copy, a near copy and three made-up texts in no learned language."""
+    clean = [(at, prose(at, 100, lang), lang, "web", None) for at, lang in enumerate(["en", "de"] * 4)]
+    texts = [clean[0][1], clean[1][1] + " zu", "xkqjv zzpfm bkwdx", "今日は良い天気ですね", "Сегодня хорошая погода"]
+    others = [(10 + at, text, None, "web", None) for at, text in enumerate(texts)]
+    write_rows(folder / "documents.parquet", clean + others, SCHEMA)
+    return str(folder)
+
+
+def test_a_run_keeps_the_clean_documents_and_only_its_last_table(spark, tmp_path):
+    with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with session_settings(spark, {"spark.checkpoint.dir": str(tmp_path / "shared")}):
+            tokens = corpus_pipeline.run(spark, small_corpus(tmp_path))
+    assert sorted(rows_of(tokens.select("doc_id", "round_trip"))) == [(at, True) for at in (*range(1, 8), 10)]
+    assert {path.parent.name for path in (tmp_path / "shared").rglob("*.parquet")} == {"tokenize"}
+
+
+def test_a_stopped_run_resumes_with_its_first_unfinished_stage(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    data, work, (first, *_, last) = small_corpus(tmp_path), str(tmp_path / "work"), corpus_pipeline.STAGES
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, (last[0], stop)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, data, work)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(first[0], stop), last])
+    assert sorted(rows_of(corpus_pipeline.run(spark, data, work).select("doc_id"))) == list(zip([*range(8), 10, 11]))
+
+
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
     write_rows(tmp_path / "documents.parquet", [], SCHEMA)
     tokens = corpus_pipeline.run(spark, str(tmp_path))
