@@ -1,30 +1,24 @@
-"""Recommending to each reader what goes with their own books, and what readers of their taste read."""
+"""Recommending to each reader what readers of their taste read, and what belongs with their own books.
 
-from collections.abc import Callable
+No reader is scored against the whole catalogue, and yet the ranking is exact. A book that is no companion of a
+reader's own scores just its share in the reader's taste group. So of all those books, only the first unread ones
+in the group's list can be among the best, and the work follows the number of reads.
+"""
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowmend.models.taste import N_GROUPS, main_group, most_read, reader_tastes
-from rowmend.operators.cooccurrence import shared_owner_counts
+from rowmend.operators.cooccurrence import similar_items
 from rowmend.operators.joins import HotKeys, salted_join
 from rowmend.operators.profiling import value_counts
 from rowmend.operators.ranking import top_per_group
-from rowmend.operators.shaping import stack
 from rowmend.plans.ratings import reader_book_pairs
-from rowmend.session import shuffle_partitions
 from rowmend.sources.scratch import materialize
 
-_TILE = ["reader_block", "book_block"]
-_EVERYONE = -1
 # Popularity among everyone only breaks ties and fills lists that would be short.
 _EVERYONE_WEIGHT = 1e-6
-# Taken off every count of two books together, as once is mostly chance; and added to each book's total.
-_DISCOUNT = 0.9
-_DAMPING = 50
+_FIRST_DEPTH_PER_PICK = 50
 
 
 def catalogued_reads(ratings: DataFrame, raw_books: DataFrame) -> DataFrame:
@@ -34,118 +28,79 @@ def catalogued_reads(ratings: DataFrame, raw_books: DataFrame) -> DataFrame:
     return reads.select("user_id", "isbn")
 
 
-def recommend(reads: DataFrame, k: int = 10, n_bestsellers: int = 20, tile_rows: int = 1 << 20) -> DataFrame:
+def recommend(
+    reads: DataFrame,
+    k: int = 10,
+    n_bestsellers: int = 20,
+    n_groups: int = N_GROUPS,
+    min_similarity: float = 0.3,
+    min_shared: int = 3,
+) -> DataFrame:
     """``k`` unread books, or all that remain, for each reader of a book that is no bestseller.
 
-    Gives user_id, rank and isbn. Bestsellers tell of taste but are not recommended. A book's score for
-    a reader adds the chance of meeting it beside one of the reader's own books to its share of the
-    reads of the reader's taste group. So any book can be recommended, however few have read it.
+    Gives user_id, rank and isbn. Bestsellers tell of taste but are not recommended. A book's score for a
+    reader is its share of the reads of the reader's taste group, one of ``n_groups``, plus its mean
+    similarity to the reader's books. Ties go to the lesser ISBN.
 
-    Every unread book is scored in full, and ties go to the lesser ISBN. Readers and books are dealt
-    into blocks, and a task scores one block of each from about ``tile_rows`` reads and as many offers.
+    Similarity is readers of both over readers of either, and counts only between companions, such as the
+    volumes of a series: books that reach ``min_similarity`` with ``min_shared`` readers. Less is mostly
+    chance. So any book can be recommended, however few have read it.
     """
     reads = materialize(reads, "reads")
-    leaders = most_read(value_counts(reads, ["isbn"], name="n_reads"), max(n_bestsellers, N_GROUPS))
-    if not leaders:
-        return reads.select("user_id", F.lit(1).alias("rank"), "isbn")
-    seeds = dict(list(leaders.items())[:N_GROUPS])
+    leaders = most_read(value_counts(reads, ["isbn"], name="n_reads"), max(n_bestsellers + 1, n_groups))
+    if len(leaders) <= n_bestsellers:
+        return reads.select("user_id", F.lit(1).alias("rank"), "isbn").limit(0)
+    seeds = dict(list(leaders.items())[:n_groups])
     is_candidate = ~F.col("isbn").isin(*list(leaders)[:n_bestsellers])
     hot = {key: HotKeys(reads, key) for key in ("user_id", "isbn")}
 
     groups = reader_tastes(reads, seeds, hot).select("user_id", "n_reads", main_group(len(seeds)).alias("group"))
     read = materialize(salted_join(reads.where(is_candidate), groups, ["user_id"], hot=hot["user_id"]), "grouped")
-    together = shared_owner_counts(read.select("user_id", "isbn").toDF("owner", "item")).toDF("isbn", "other", "count")
-    totals = materialize(together.groupBy("isbn").agg(F.sum("count").alias("total")), "companion-totals")
-    weight = 1 / (F.coalesce("total", F.lit(0)) + _DAMPING) / F.col("n_reads")
-    weighted = salted_join(read, totals, ["isbn"], "left", hot["isbn"]).withColumn("weight", weight)
-    companions = together.select("isbn", "other", (F.col("count") - _DISCOUNT).alias("value"))
-    best = _best_in_tiles(weighted.drop("total", "n_reads"), companions, _group_shares(read), k, tile_rows)
-    return top_per_group(best, ["user_id"], [F.desc("score"), "isbn"], k).select("user_id", "rank", "isbn")
-
-
-def _group_shares(read: DataFrame) -> DataFrame:
-    """Each book's weighted share of the reads of each group and of everyone: group, other, value."""
-    in_groups = read.withColumn("group", F.explode(F.array("group", F.lit(_EVERYONE))))
-    counts = materialize(value_counts(in_groups, ["group", "isbn"]), "group-reads")
-    # One row per group, which bounds the broadcast.
-    totals = F.broadcast(counts.groupBy("group").agg(F.sum("count").alias("total")))
-    weight = F.when(F.col("group") == _EVERYONE, _EVERYONE_WEIGHT).otherwise(1.0)
-    value = (weight * F.col("count") / F.col("total")).alias("value")
-    return counts.join(totals, "group").select("group", F.col("isbn").alias("other"), value)
-
-
-def _best_in_tiles(read: DataFrame, companions: DataFrame, shares: DataFrame, k: int, tile_rows: int) -> DataFrame:
-    """Each reader's ``k`` best unread books of each block of books: user_id, isbn, score.
-
-    A tile gets all reads of its readers and all that is offered to them of its books, so its scores are final.
+    books = _group_shares(read, len(seeds))
+    companions = similar_items(read.select("user_id", "isbn").toDF("owner", "item"), min_similarity, min_shared)
+    offers = _group_offers(read, books, k).unionByName(_companion_offers(read, books, companions, hot["isbn"]))
+
+    # Rounded, so that the order in which similarities are added does not decide a tie.
+    score = (F.max("share") + F.round(F.sum("similarity"), 12)).alias("score")
+    unread = offers.groupBy("user_id", "isbn").agg(score).join(read, ["user_id", "isbn"], "left_anti")
+    return top_per_group(unread, ["user_id"], [F.desc("score"), "isbn"], k).select("user_id", "rank", "isbn")
+
+
+def _group_shares(read: DataFrame, n_groups: int) -> DataFrame:
+    """Per book, the array of its ``shares`` of the reads of each group."""
+    totals = dict(value_counts(read, ["group"]).collect())
+    overall = _EVERYONE_WEIGHT * F.count("*") / sum(totals.values())
+    shares = [F.count_if(F.col("group") == group) / totals.get(group, 1) + overall for group in range(n_groups)]
+    return materialize(read.groupBy("isbn").agg(F.array(*shares).alias("shares")), "group-shares")
+
+
+def _group_offers(read: DataFrame, books: DataFrame, k: int) -> DataFrame:
+    """For each reader, as much of the head of their group's list as holds ``k`` unread books, or the whole list.
+
+    The lists are ranked ever deeper until that is so for everyone.
     """
-    n_reader_blocks = -(-read.count() // tile_rows) or 1
-    n_book_blocks = -(-(companions.count() + shares.count()) // tile_rows) or 1
-    read = materialize(read.withColumn("reader_block", F.pmod(F.xxhash64("user_id"), n_reader_blocks)), "weighted")
-    wanted = materialize(read.select("isbn", "reader_block").distinct(), "wanted-books")
-    every_block = F.explode(F.sequence(F.lit(0), F.lit(n_reader_blocks - 1)).cast("array<long>"))
-    offers = stack(
-        [
-            companions.join(wanted, "isbn").withColumn("group", F.lit(None).cast("int")),
-            shares.withColumn("reader_block", every_block).withColumn("isbn", F.lit(None).cast("string")),
-        ]
-    ).withColumn("book_block", F.pmod(F.hash("other"), n_book_blocks))
-    readers = read.withColumn("book_block", F.explode(F.sequence(F.lit(0), F.lit(n_book_blocks - 1))))
-
-    # A fixed number of tasks: adaptive execution would size them by their bytes, not by their scoring.
-    n_tasks = shuffle_partitions(read.sparkSession)
-    readers, offers = (side.repartition(n_tasks, *_TILE).groupBy(*_TILE) for side in (readers, offers))
-    schema = f"user_id {dict(read.dtypes)['user_id']}, isbn string, score double"
-    return readers.cogroup(offers).applyInArrow(_tile_ranker(k), schema)
-
-
-def _tile_ranker(k: int) -> Callable:
-    """The function that scores one tile. It is a closure, so executors need not import this package."""
-    n_groups, everyone, at_once = N_GROUPS, _EVERYONE, 1 << 18
-
-    def places(values: pa.ChunkedArray, among: pa.Array) -> np.ndarray:
-        return pc.index_in(values, among).fill_null(-1).to_numpy().astype(np.intp)
-
-    def add_lists(cells: np.ndarray, origins, weights, starts, sizes, columns: np.ndarray, values: np.ndarray) -> None:
-        """For each read, add its book's list of companions, weighted, to its reader's row of cells."""
-        borders = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // at_once)) + 1
-        for chunk in np.split(np.arange(len(sizes)), borders):
-            n = sizes[chunk]
-            at = np.arange(n.sum()) + np.repeat(starts[chunk] - (np.cumsum(n) - n), n)
-            np.add.at(cells, np.repeat(origins[chunk], n) + columns[at], np.repeat(weights[chunk], n) * values[at])
-
-    def rank_tile(reads: pa.Table, offers: pa.Table) -> pa.Table:
-        if not (len(reads) and len(offers)):
-            return reads.select(["user_id", "isbn", "weight"]).rename_columns(["user_id", "isbn", "score"])[:0]
-        # A fixed order of adding gives the same sums when a lost task runs again.
-        reads = reads.sort_by([("user_id", "ascending"), ("isbn", "ascending")])
-        readers, books, sources = pc.unique(reads["user_id"]), pc.unique(offers["other"]).sort(), reads["isbn"].unique()
-        shares, companions = (offers.filter(offers[name].is_valid()) for name in ("group", "isbn"))
-        by_group = np.zeros((n_groups + 1, len(books)))
-        by_group[shares["group"].to_numpy(), places(shares["other"], books)] = shares["value"].to_numpy()
-        by_group = by_group[:n_groups] + by_group[everyone]
-
-        owners = places(companions["isbn"], sources)
-        order = np.argsort(owners)
-        lists = places(companions["other"], books)[order], companions["value"].to_numpy()[order]
-        offsets = np.searchsorted(owners[order], np.arange(len(sources) + 1))
-        rows, source = places(reads["user_id"], readers), places(reads["isbn"], sources)
-        starts, sizes, own = offsets[source], np.diff(offsets)[source], places(reads["isbn"], books)
-        firsts, weights = np.searchsorted(rows, np.arange(len(readers) + 1)), reads["weight"].to_numpy()
-        groups = reads["group"].to_numpy()[firsts[:-1]]
-
-        found, step, last = [], at_once // len(books) + 1, max(len(books) - k, 0)
-        for first in range(0, len(readers), step):
-            part = slice(firsts[first], firsts[min(first + step, len(readers))])
-            scores, origins = by_group[groups[first : first + step]], (rows[part] - first) * len(books)
-            add_lists(scores.reshape(-1), origins, weights[part], starts[part], sizes[part], *lists)
-            scores.reshape(-1)[(origins + own[part])[own[part] >= 0]] = -1
-            scores = scores.round(15)
-            row, book = np.nonzero(scores >= np.partition(scores, last)[:, [last]].clip(0))
-            chosen = np.lexsort((-scores[row, book], row))[np.arange(len(row)) - np.searchsorted(row, row) < k]
-            row, book = row[chosen], book[chosen]
-            found.append((row + first, book, scores[row, book]))
-        row, book, score = map(np.concatenate, zip(*found))
-        return pa.table({"user_id": readers.take(row), "isbn": books.take(book), "score": score})
-
-    return rank_tile
+    shares, depth = books.select("isbn", F.posexplode("shares").alias("group", "share")), _FIRST_DEPTH_PER_PICK * k
+    while True:
+        heads = materialize(top_per_group(shares, ["group"], [F.desc("share"), "isbn"], depth, "place"), "list-heads")
+        # A reader's own books cannot push an unread one past this place.
+        n_in_the_way = F.count_if(F.col("place") < F.col("n_reads") + k)
+        placed = salted_join(read, heads, ["group", "isbn"], "left")
+        readers = materialize(placed.groupBy("user_id", "group").agg((n_in_the_way + k).alias("depth")), "depths")
+        if readers.where(F.col("depth") > depth).isEmpty():
+            break
+        depth *= 8
+    places = readers.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("depth").cast("int"))))
+    offers = salted_join(places, heads, ["group", "place"])
+    return offers.select("user_id", "isbn", "share", F.lit(0.0).alias("similarity"))
+
+
+def _companion_offers(read: DataFrame, books: DataFrame, companions: DataFrame, hot_books: HotKeys) -> DataFrame:
+    """For each read, the companions of its book, with their share and their part of the reader's mean similarity."""
+    with_shares = companions.join(books.withColumnRenamed("isbn", "other"), "other")
+    offered = materialize(with_shares.withColumnRenamed("item", "isbn"), "companions")
+    return salted_join(read, offered, ["isbn"], hot=hot_books).select(
+        "user_id",
+        F.col("other").alias("isbn"),
+        F.get("shares", F.col("group")).alias("share"),
+        (F.col("similarity") / F.col("n_reads")).alias("similarity"),
+    )

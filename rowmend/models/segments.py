@@ -24,7 +24,9 @@ _YEARS_PER_UNIT = 10
 _TASTE_WEIGHT = 2
 
 
-def assign_segments(users: DataFrame, reads: DataFrame, k: int = 8, seed: int = 0) -> DataFrame:
+def assign_segments(
+    users: DataFrame, reads: DataFrame, k: int = 8, seed: int = 0, n_taste_groups: int = N_GROUPS
+) -> DataFrame:
     """Each reader's age, country, n_reads and ``segment``, by k-means. ``reads`` should be stored.
 
     A missing age is estimated from the reader's country and books. A reader without books has no
@@ -32,7 +34,7 @@ def assign_segments(users: DataFrame, reads: DataFrame, k: int = 8, seed: int =
     """
     aged = estimate_ages(users.select("user_id", "location", plausible_age(F.col("age")).alias("age")), reads)
     readers = parse_location_tolerant(aged, "location").select("user_id", "age", "estimated_age", "country")
-    seeds = most_read(value_counts(reads, ["isbn"], name="n_reads"), N_GROUPS)
+    seeds = most_read(value_counts(reads, ["isbn"], name="n_reads"), n_taste_groups)
     shares = share_columns(len(seeds))
     if seeds:
         hot = {key: HotKeys(reads, key) for key in ("user_id", "isbn")}

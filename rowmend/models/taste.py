@@ -1,4 +1,4 @@
-"""Readers' tastes, as shares in a fixed number of taste groups.
+"""Readers' tastes, as shares in a chosen number of taste groups.
 
 Each group starts as the readers of one much-read book. Then, by turns, a book leans toward the
 groups that read it more than the rest do, and a reader toward the groups that their books lean to.
@@ -23,12 +23,12 @@ _SMOOTHING = 10
 _SHARPNESS = 4
 
 
-def share_columns(n_groups: int = N_GROUPS) -> list[str]:
+def share_columns(n_groups: int) -> list[str]:
     """The names of the columns that hold a reader's shares."""
     return [f"taste_{group}" for group in range(n_groups)]
 
 
-def main_group(n_groups: int = N_GROUPS) -> Column:
+def main_group(n_groups: int) -> Column:
     """The number of the group in which a reader has the largest share."""
     shares = F.array(*share_columns(n_groups))
     return (F.array_position(shares, F.array_max(shares)) - 1).cast("int")

@@ -1,119 +1,150 @@
-"""Exact nearest neighbours of items by the owners they share, as a sparse matrix product in tiles.
+"""Exact similarities of items by the owners they share, as a sparse matrix product in tiles.
 
-Items are dealt into blocks, and every two blocks form a tile. An owner sends each tile the items that
-it has in the two blocks, so an owner of many items costs their number times the blocks, not their
-square. A tile counts in a matrix, in which each pair of items has one cell, and passes on all pairs
-or only each item's best partners.
+Items are dealt into blocks, and every two blocks form a tile. There are about as many tiles as tasks, however
+many items there are. A link goes to one tile for each block in which its owner has an item, so an owner of many
+items costs their number times the blocks, not their square, and is never gathered in one place. A tile counts
+its pairs sparsely, a few items at a time, and passes on only the pairs that are wanted.
 """
 
+import math
+from itertools import pairwise
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowmend.operators.joins import salted_join
+from rowmend.operators.joins import HotKeys, salted_join
 from rowmend.operators.profiling import value_counts
 from rowmend.operators.ranking import top_per_group
 from rowmend.session import shuffle_partitions
 from rowmend.sources.scratch import materialize
 
-_MIN_SHARED = 2
 _TILE = ["low", "high"]
+_PAIRS_AT_ONCE = 1 << 20
+
+
+class _Wanted(NamedTuple):
+    """The pairs to keep: those that reach both bounds, and of these each item's best ``k``."""
 
+    min_shared: int
+    min_similarity: float = 0
+    k: float = math.inf
 
-def shared_owner_neighbours(links: DataFrame, k: int, block_items: int = 2048, tile_links: int = 1 << 20) -> DataFrame:
+
+def shared_owner_neighbours(links: DataFrame, k: int, tile_links: int = 1 << 21) -> DataFrame:
     """For distinct links (owner, item), each item's best ``k`` partners that share two or more owners.
 
     Gives item, rank, other, n_both and similarity, which is shared owners over owners of either.
-    Ties go to the higher n_both, then to the lesser partner. Every owner counts, exactly. A tile
-    with more than ``tile_links`` links, such as a bestseller's, is split by owner.
+    Ties go to the higher n_both, then to the lesser partner. Every owner counts, exactly.
     """
-    counted = _count_in_tiles(links, k, _MIN_SHARED, block_items, tile_links)
-    partners = counted.groupBy("item", "n", "other", "other_n").agg(F.sum("n_both").alias("n_both"))
-
-    similarity = F.col("n_both") / (F.col("n") + F.col("other_n") - F.col("n_both"))
-    scored = partners.where(F.col("n_both") >= _MIN_SHARED).withColumn("similarity", similarity)
-    best = top_per_group(scored, ["item"], [F.desc("similarity"), F.desc("n_both"), "other"], k)
+    partners = _partners(links, _Wanted(min_shared=2, k=k), tile_links)
+    best = top_per_group(partners, ["item"], [F.desc("similarity"), F.desc("n_both"), "other"], k)
     return best.select("item", "rank", "other", "n_both", "similarity")
 
 
-def shared_owner_counts(links: DataFrame, block_items: int = 2048, tile_links: int = 1 << 20) -> DataFrame:
-    """For distinct links (owner, item), every two items that share an owner, both ways: item, other, n_both."""
-    counted = materialize(_count_in_tiles(links, None, 1, block_items, tile_links), "shared-owners")
-    summed = counted.where(~F.col("is_whole")).groupBy("item", "other").agg(F.sum("n_both").alias("n_both"))
-    return counted.where("is_whole").drop("is_whole").unionByName(materialize(summed, "split-tiles"))
+def similar_items(links: DataFrame, min_similarity: float, min_shared: int, tile_links: int = 1 << 21) -> DataFrame:
+    """Of the same, all pairs that reach both bounds, in both directions: item, other, n_both and similarity."""
+    partners = _partners(links, _Wanted(min_shared, min_similarity), tile_links)
+    return partners.select("item", "other", "n_both", "similarity")
 
 
-def _count_in_tiles(links: DataFrame, k: int | None, min_shared: int, block_items: int, tile_links: int) -> DataFrame:
-    """Each tile's ``k`` best partners of an item, or all without ``k``. Split tiles give partial counts."""
+def tiled_links(links: DataFrame, min_shared: int, tile_links: int) -> DataFrame:
+    """The links that each tile (low, high) needs: owner, item, the item's ``n`` owners and its block.
+
+    A tile with more than ``tile_links`` is cut by owner, and its rows get a ``part``. Bestsellers, which cause
+    that, have a block of their own, so that the partial counts of such tiles concern few pairs.
+    """
     links = materialize(links, "links")
     items = materialize(value_counts(links, ["item"], name="n").where(F.col("n") >= min_shared), "items")
-    n_blocks = -(-items.count() // block_items) or 1
-    shelves = salted_join(links, items, ["item"]).groupBy("owner", F.pmod(F.hash("item"), n_blocks).alias("block"))
-    shelves = materialize(shelves.agg(F.collect_list(F.struct("item", "n")).alias("items")), "shelves")
+    n_blocks, max_tile_links = _plan_blocks(links, tile_links)
+    block, other_block = F.col("block"), F.col("other_block")
+    dealt = F.when(F.col("n") > tile_links / 4, n_blocks).otherwise(F.pmod(F.hash("item"), F.lit(n_blocks)))
+    placed = salted_join(links, items, ["item"]).withColumn("block", dealt)
+
+    owners = placed.groupBy("owner").agg(F.collect_set(block).alias("blocks"), F.count("*").alias("n_items"))
+    owners = materialize(owners.where(F.col("n_items") > 1).drop("n_items"), "owner-blocks")
+    copies = salted_join(placed, owners, ["owner"], hot=HotKeys(links, "owner"))
+    copies = copies.withColumn("other_block", F.explode("blocks"))
+    low, high = F.least(block, other_block).alias("low"), F.greatest(block, other_block).alias("high")
+    tiled = copies.select("owner", "item", "n", block, low, high)
+    if max_tile_links <= tile_links:
+        return tiled.withColumn("part", F.lit(None).cast("long"))
+    sizes = tiled.groupBy(*_TILE).agg(F.ceil(F.count("*") / tile_links).alias("n_parts"))
+    parted = salted_join(tiled, materialize(sizes.where(F.col("n_parts") > 1), "large-tiles"), _TILE, "left")
+    return parted.withColumn("part", F.pmod(F.xxhash64("owner"), "n_parts")).drop("n_parts")
+
+
+def _plan_blocks(links: DataFrame, tile_links: int) -> tuple[int, int]:
+    """Enough blocks to give every task a tile and to leave an average tile half empty; and the number of links."""
+    size_class = F.pow(F.lit(2), F.ceil(F.log2("count")))
+    by_owner_size = value_counts(links, ["owner"]).groupBy(size_class).agg(F.sum("count")).collect()
+    n_blocks = math.ceil(math.sqrt(2 * shuffle_partitions(links.sparkSession)))
+    while 4 * sum(n_links * min(size, n_blocks) for size, n_links in by_owner_size) > tile_links * n_blocks**2:
+        n_blocks += n_blocks // 8 + 1
+    return n_blocks, sum(n_links for _, n_links in by_owner_size)
+
+
+def _partners(links: DataFrame, wanted: _Wanted, tile_links: int) -> DataFrame:
+    """The wanted pairs, and under a finite ``k`` some more."""
+    item_type = links.schema["item"].dataType.simpleString()
 
-    low, high = F.col("low"), F.col("high")
-    meetings = shelves.toDF("owner", "low", "lows").join(shelves.toDF("owner", "high", "highs"), "owner")
-    meetings = meetings.where((low < high) | ((low == high) & (F.size("lows") > 1)))
-    n_parts = F.ceil(F.sum(F.size("lows") + F.size("highs")) / tile_links).alias("n_parts")
-    large = materialize(meetings.groupBy(*_TILE).agg(n_parts).where(F.col("n_parts") > 1), "large-tiles")
-    parts = meetings.join(large, _TILE, "left").withColumn("part", F.pmod(F.hash("owner"), "n_parts"))
+    def count(tile: pa.Table) -> pa.Table:
+        # A part of a tile knows only partial counts, so it can leave nothing out.
+        return _count_tile(tile, _Wanted(min_shared=1) if tile["part"][0].is_valid else wanted)
 
-    item_type = links.schema["item"].dataType.simpleString()
-    schema = f"item {item_type}, n long, other {item_type}, other_n long, n_both long"
-    if k is None:
-        schema = f"item {item_type}, other {item_type}, n_both long, is_whole boolean"
     # A fixed number of tasks: adaptive execution would size them by their bytes, not by their counting.
-    tiles = parts.repartition(shuffle_partitions(links.sparkSession), *_TILE, "part").groupBy(*_TILE, "part")
-    return tiles.applyInArrow(_tile_counter(k, min_shared), schema)
-
-
-def _tile_counter(k: int | None, min_shared: int):
-    """The function that counts one tile. It is a closure, so executors need not import this package."""
-    pairs_at_once = 1 << 21
-
-    def side(shelves: pa.ChunkedArray, min_owners: int) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-        """The sorted items that have enough owners here and their n; per link its owner's row and its item."""
-        shelves = shelves.combine_chunks()
-        (names, n), rows = shelves.flatten().flatten(), pc.list_parent_indices(shelves).to_numpy()
-        _, firsts, codes, counts = np.unique(
-            pc.rank(names, tiebreaker="dense").to_numpy(), return_index=True, return_inverse=True, return_counts=True
-        )
-        is_kept = counts >= min_owners
-        firsts, has_kept = firsts[is_kept], is_kept[codes]
-        return names.take(firsts), n.to_numpy()[firsts], rows[has_kept], (np.cumsum(is_kept) - 1)[codes[has_kept]]
-
-    def product(rows: np.ndarray, codes: np.ndarray, other_rows: np.ndarray, others: np.ndarray, shape: tuple):
-        cells = np.zeros(shape[0] * shape[1], np.int32)
-        starts, ends = np.searchsorted(other_rows, rows), np.searchsorted(other_rows, rows, "right")
-        before = np.cumsum(ends - starts) - (ends - starts)
-        for chunk in np.split(np.arange(len(rows)), np.flatnonzero(np.diff(before // pairs_at_once)) + 1):
-            sizes = ends[chunk] - starts[chunk]
-            at = np.arange(sizes.sum()) + np.repeat(starts[chunk] - (np.cumsum(sizes) - sizes), sizes)
-            np.add.at(cells, np.repeat(codes[chunk] * shape[1], sizes) + others[at], np.int32(1))
-        return cells.reshape(shape)
-
-    def count_tile(tile: pa.Table) -> pa.Table:
-        # A part of a split tile knows only partial counts, so it can leave nothing out.
-        is_whole, is_diagonal = not tile["part"][0].is_valid, tile["low"][0] == tile["high"][0]
-        min_owners = min_shared if is_whole else 1
-        lows, highs = side(tile["lows"], min_owners), side(tile["highs"], min_owners)
-        cells = product(*lows[2:], *highs[2:], (len(lows[1]), len(highs[1])))
-        if is_diagonal:
-            np.fill_diagonal(cells, 0)
-        found = []
-        for ours, theirs, matrix in [(lows, highs, cells), (highs, lows, cells.T)][: 1 if is_diagonal else 2]:
-            item, other = np.nonzero(matrix >= min_owners)
-            n, other_n, n_both = ours[1][item], theirs[1][other], matrix[item, other].astype(np.int64)
-            if k is None:
-                columns = (ours[0].take(item), theirs[0].take(other), n_both, np.full(len(item), is_whole))
-                found.append(pa.table([*columns], ["item", "other", "n_both", "is_whole"]))
-                continue
-            order = np.lexsort((-n_both, -n_both / (n + other_n - n_both), item))
-            chosen = order[np.arange(len(item)) - np.searchsorted(item, item) < k] if is_whole else order
-            columns = (ours[0].take(item[chosen]), n[chosen], theirs[0].take(other[chosen]), other_n[chosen])
-            found.append(pa.table([*columns, n_both[chosen]], ["item", "n", "other", "other_n", "n_both"]))
-        return pa.concat_tables(found)
-
-    return count_tile
+    tiled = tiled_links(links, wanted.min_shared, tile_links)
+    tiles = tiled.repartition(shuffle_partitions(links.sparkSession), *_TILE, "part").groupBy(*_TILE, "part")
+    counted = tiles.applyInArrow(count, f"item {item_type}, other {item_type}, n_summed long, n_both long")
+    partners = counted.groupBy("item", "other", "n_summed").agg(F.sum("n_both").alias("n_both"))
+    scored = partners.withColumn("similarity", F.col("n_both") / (F.col("n_summed") - F.col("n_both")))
+    return scored.where((F.col("n_both") >= wanted.min_shared) & (F.col("similarity") >= wanted.min_similarity))
+
+
+def _count_tile(tile: pa.Table, wanted: _Wanted) -> pa.Table:
+    """An owner has a shelf of items in each of the two blocks, and each link meets the shelf opposite."""
+    names = pc.unique(tile["item"]).sort()
+    item, owner = _codes(tile["item"], names), _codes(tile["owner"], pc.unique(tile["owner"]))
+    n_items, n_owners = len(names), np.zeros(len(names), np.int64)
+    n_owners[item] = tile["n"].to_numpy()
+    shelf, opposite = (2 * owner + (tile["block"].to_numpy() != tile[end].to_numpy()) for end in _TILE)
+    shelved, shelf_sizes = np.sort(shelf * n_items + item), np.bincount(shelf, minlength=2 * owner.max() + 2)
+    shelf_starts = np.cumsum(shelf_sizes) - shelf_sizes
+
+    order = np.lexsort((shelf_sizes[opposite], item))
+    item, opposite = item[order], opposite[order]
+    sizes, firsts = shelf_sizes[opposite], np.searchsorted(item, np.arange(n_items + 1))
+    # A pair that needs two owners turns up without the item's largest shelf, which is then only looked into.
+    largest, skips_largest = firsts[1:] - 1, wanted.min_shared > 1
+    if skips_largest:
+        sizes[largest] = 0
+
+    found, before = [], np.cumsum(sizes) - sizes
+    cuts = firsts[np.flatnonzero(np.diff(before[firsts[:-1]] // _PAIRS_AT_ONCE, prepend=-1))]
+    for links in (slice(*ends) for ends in pairwise([*cuts, len(item)])):
+        shifts = np.repeat(shelf_starts[opposite[links]] - before[links], sizes[links])
+        met = shelved[before[links.start] + np.arange(len(shifts)) + shifts] % n_items
+        pairs, n_both = np.unique(np.repeat(item[links], sizes[links]) * n_items + met, return_counts=True)
+        ours, theirs = np.divmod(pairs, n_items)
+        if skips_largest:
+            sought = opposite[largest[ours]] * n_items + theirs
+            n_both += shelved.take(np.searchsorted(shelved, sought), mode="clip") == sought
+        found.append(_keep(wanted, np.array([ours, theirs, n_owners[ours] + n_owners[theirs], n_both])))
+    ours, theirs, n_summed, n_both = np.hstack(found)
+    return pa.table({"item": names.take(ours), "other": names.take(theirs), "n_summed": n_summed, "n_both": n_both})
+
+
+def _codes(values: pa.ChunkedArray, among: pa.Array) -> np.ndarray:
+    return pc.index_in(values, among).to_numpy().astype(np.int64)
+
+
+def _keep(wanted: _Wanted, pairs: np.ndarray) -> np.ndarray:
+    """The wanted columns of the rows item, other, n_summed and n_both, which are in order of the first two."""
+    item, other, n_summed, n_both = pairs
+    similarity = n_both / (n_summed - n_both)
+    fit = np.flatnonzero((item != other) & (n_both >= wanted.min_shared) & (similarity >= wanted.min_similarity))
+    ranked = fit[np.lexsort((-n_both[fit], -similarity[fit], item[fit]))]
+    return pairs[:, ranked[np.arange(len(fit)) - np.searchsorted(item[fit], item[fit]) < wanted.k]]

@@ -11,6 +11,7 @@ from itertools import permutations
 import pytest
 from pyspark.sql import functions as F
 
+from rowmend.models import recommendations
 from rowmend.models.ages import impute_ages
 from rowmend.models.encoding_rules import learn_rules
 from rowmend.models.fares import fare_outliers, predict_held_out_fares
@@ -122,6 +123,21 @@ def test_a_reader_of_nearly_everything_gets_the_rest(spark):
     assert {isbn for user_id, _, isbn in picks if user_id == 0} == {"b28", "b29"}
 
 
+def test_a_reader_of_the_whole_head_of_the_list_gets_what_comes_after_it(spark):
+    reads = [(user_id, f"b{at:04}") for user_id, n in enumerate([1000, 1003]) for at in range(n)]
+    picks = recommend(frame(spark, reads, "user_id bigint, isbn string"), k=2, n_bestsellers=1)
+    assert_same_rows(picks, [(0, 1, "b1000"), (0, 2, "b1001")])
+
+
+@pytest.mark.parametrize("n_readers", [2000, 4000])
+def test_the_books_scored_per_reader_do_not_grow_with_readers_and_books(spark, monkeypatch, n_readers):
+    ranked, rank, chance = [], recommendations.top_per_group, random.Random(0)
+    monkeypatch.setattr(recommendations, "top_per_group", lambda df, *how: ranked.append(df) or rank(df, *how))
+    reads = [(user_id, f"b{at}") for user_id in range(n_readers) for at in chance.sample(range(n_readers), 6)]
+    recommend(frame(spark, reads, "user_id bigint, isbn string"))
+    assert 10 * n_readers <= ranked[-1].count() < 11 * n_readers
+
+
 def test_a_book_that_few_have_read_is_recommended_to_those_it_suits(spark):
     chance = random.Random(0)
     reads = [(user_id, f"b{at}") for user_id in range(4000) for at in chance.sample(range(2500), 5)]
@@ -140,16 +156,16 @@ def test_books_that_only_very_active_readers_share_go_together(spark):
     assert (3, 1, "rare sequel") in picks
 
 
-@pytest.mark.parametrize("options", [{}, {"tile_rows": 400}])
+@pytest.mark.parametrize("options", [{"min_similarity": 0.3}, {"min_similarity": 0.15, "n_groups": 5}])
 def test_recommendations_are_the_best_of_all_unread_books(spark, options):
     chance = random.Random(1)
     sizes = [58, 45, 30, *[chance.randint(1, 14) for _ in range(90)]]
     reads = [(user_id, f"b{at}") for user_id, n in enumerate(sizes) for at in chance.sample(range(60), n)]
     table, popularity = frame(spark, reads, "user_id bigint, isbn string"), Counter(isbn for _, isbn in reads)
     leaders = sorted(popularity, key=lambda isbn: (-popularity[isbn], isbn))
-    seeds = {isbn: popularity[isbn] for isbn in leaders[:N_GROUPS]}
+    seeds = {isbn: popularity[isbn] for isbn in leaders[: options.get("n_groups", N_GROUPS)]}
     tastes = reader_tastes(table, seeds, {key: HotKeys(table, key) for key in table.columns})
-    groups = dict(rows_of(tastes.select("user_id", main_group())))
+    groups = dict(rows_of(tastes.select("user_id", main_group(len(seeds)))))
 
     known, in_group = defaultdict(list), defaultdict(Counter)
     for user_id, isbn in reads:
@@ -161,10 +177,11 @@ def test_recommendations_are_the_best_of_all_unread_books(spark, options):
         together[isbn][other] += 1
 
     def score(user_id, isbn):
-        lists, group = [together[own] for own in known[user_id]], in_group[groups[user_id]]
-        beside = sum((counts[isbn] - 0.9) / (counts.total() + 50) for counts in lists if counts[isbn])
+        group, shared = in_group[groups[user_id]], [(together[own][isbn], popularity[own]) for own in known[user_id]]
+        similarities = [n_both / (n + popularity[isbn] - n_both) for n_both, n in shared if n_both >= 3]
+        beside = sum(similarity for similarity in similarities if similarity >= options["min_similarity"])
         shares = group[isbn] / group.total() + 1e-6 * everyone[isbn] / everyone.total()
-        return round(beside / sizes[user_id] + shares, 15)
+        return shares + round(beside / sizes[user_id], 12)
 
     expected = []
     for user_id, books in known.items():

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rowmend.functions.numbers import magnitude_band
 from rowmend.operators import graphs, profiling, ranking, shaping
-from rowmend.operators.cooccurrence import shared_owner_counts, shared_owner_neighbours
+from rowmend.operators.cooccurrence import shared_owner_neighbours, similar_items, tiled_links
 from rowmend.operators.graphs import connected_components
 from rowmend.operators.history import validity_periods
 from rowmend.operators.joins import HotKeys, salted_join
@@ -128,21 +128,22 @@ def test_no_task_gets_the_whole_graph_before_it_is_contracted(spark, monkeypatch
     assert n_tasks["stars"][0] >= int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-@pytest.mark.parametrize("options", [{}, {"block_items": 30, "tile_links": 100}])
+@pytest.mark.parametrize("options", [{}, {"tile_links": 10}])
 def test_every_shared_owner_is_counted_however_tiles_are_cut(spark, options):
     chance = random.Random(5)
     owned = [chance.sample(range(90), n) for n in (70, 40, 17, 5, 2, 1)]
     links = [(owner, item) for owner, items in enumerate(owned) for item in items]
     expected = Counter(pair for items in owned for pair in permutations(items, 2))
-    found = shared_owner_counts(frame(spark, links, "owner int, item int"), **options)
-    assert_same_rows(found, [(*pair, n_both) for pair, n_both in expected.items()])
+    found = similar_items(frame(spark, links, "owner int, item int"), min_similarity=0, min_shared=1, **options)
+    assert_same_rows(found.drop("similarity"), [(*pair, n_both) for pair, n_both in expected.items()])
 
 
-@pytest.mark.parametrize("options", [{}, {"block_items": 16}, {"block_items": 30, "tile_links": 100}])
-def test_neighbours_are_exact_however_tiles_are_cut(spark, options):
+@pytest.mark.parametrize("options", [{}, {"tile_links": 100}, {"tile_links": 30}])
+def test_neighbours_are_exact_however_tiles_are_cut(spark, no_broadcasts, options):
     chance = random.Random(4)
     sizes = [70, 60, 50, 30, 20, 12, *[chance.randint(1, 7) for _ in range(80)]]
     links = [(owner, f"i{item}") for owner, n in enumerate(sizes) for item in chance.sample(range(80), n)]
+    links += [(owner, "bestseller") for owner in range(300)]
     owners = defaultdict(set)
     for owner, item in links:
         owners[item].add(owner)
@@ -159,6 +160,19 @@ def test_neighbours_are_exact_however_tiles_are_cut(spark, options):
     assert_same_rows(shared_owner_neighbours(frame(spark, links, "owner int, item string"), 3, **options), expected)
 
 
+@pytest.mark.parametrize("n_items", [2000, 200_000])
+def test_the_rows_shuffled_per_link_do_not_grow_with_the_items(spark, n_items):
+    links = spark.range(2 * n_items).selectExpr("id div 1000 AS owner", f"id % {n_items} AS item")
+    assert tiled_links(links, min_shared=2, tile_links=1 << 21).count() == 4 * links.count()
+
+
+def test_an_owner_of_everything_is_not_paired_out(spark):
+    n_items = 300_000
+    links = spark.range(2 * n_items).selectExpr(f"if(id < {n_items}, -1, id div 2) AS owner", f"id % {n_items} AS item")
+    neighbours = shared_owner_neighbours(links, 5)
+    assert rows_of(neighbours.groupBy(F.expr("item ^ other"), "rank", "n_both").count()) == [(1, 1, 2, n_items)]
+
+
 def test_validity_periods_join_runs_across_minutes(spark):
     chance = random.Random(5)
     records, expected = [], []
