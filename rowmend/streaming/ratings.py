@@ -1,73 +1,36 @@
 """Streams of ratings."""
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import StructType
 
 from rowmend.plans.ratings import rated_from
 from rowmend.session import fits_broadcast
-from rowmend.sources.keyed_table import KeyedTable
 from rowmend.sources.scratch import materialize
-from rowmend.streaming.runner import StreamJob
-
-_TOTALS = ("n_readers", "n_votes", "points")
-_SCHEMA = "isbn string, n_readers bigint, n_votes bigint, points bigint, mean_score double, batch_id bigint"
-_UNREAD = -1
+from rowmend.streaming.runner import StreamJob, keep_aggregate
 
 
 def keep_book_scores(ratings: DataFrame, raw_books: DataFrame, table_uri: str) -> StreamJob:
     """Keep each catalogue book's readers, votes and mean score. A reader's highest rating stands."""
-    spark = ratings.sparkSession
-    table = KeyedTable(spark, table_uri, StructType.fromDDL(_SCHEMA), ["isbn"], ["batch_id"])
-    catalogued = materialize(raw_books.select("isbn").distinct(), "catalogued")
-    rated = rated_from(ratings, 0).select("user_id", "isbn", "book_rating")
-    if fits_broadcast(catalogued):
-        # Keeps unknown books out of the state. A shuffled join would put a bestseller in one task.
-        rated = rated.join(F.broadcast(catalogued), "isbn", "left_semi")
+    return keep_aggregate(book_scores(ratings, raw_books), ["isbn"], table_uri)
 
-    def add_batch(gains: DataFrame, batch_id: int) -> None:
-        # Joined after summing, the catalogue and the totals meet one row per book, hot or not.
-        per_book = gains.groupBy("isbn").agg(*[F.sum(name).alias(f"more_{name}") for name in _TOTALS])
-        table.merge(_add_gains(per_book.join(catalogued, "isbn", "left_semi"), table.read(), batch_id))
 
-    writer = _gains(rated).writeStream.outputMode("update").foreachBatch(add_batch)
-    return StreamJob(spark, writer, table_uri, lambda: table.read().drop("points", "batch_id"))
+def book_scores(ratings: DataFrame, raw_books: DataFrame) -> DataFrame:
+    """The running isbn, n_readers, n_votes and mean_score, with all state in the JVM.
 
-
-def _gains(ratings: DataFrame) -> DataFrame:
-    """For each reader and book whose rating rose in a batch, what that adds to the book's totals.
-
-    The state is the pair's standing rating. A batch that runs again starts from the same state, and
-    so gives the same gains.
+    A rating of r climbs the levels 0 to r, and a reader reaches each level of a book only once. The levels
+    reached so far thus add up to the highest rating, and a higher one needs nothing to be taken back:
+    level 0 is a new reader, level 1 a new vote, and every level from 1 on is one more point.
     """
-    unread, names = _UNREAD, pd.Index(["isbn", "before", "after"])
-
-    def raise_rating(pair, batches, state):
-        before = state.get[0] if state.exists else unread
-        after = int(max(batch["book_rating"].to_numpy().max() for batch in batches))
-        if after > before:
-            state.update((after,))
-            # One block of objects makes by far the cheapest frame to build.
-            yield pd.DataFrame(np.array([[pair[1], before, after]], object), columns=names, copy=False)
-
-    rises = ratings.groupBy("user_id", "isbn").applyInPandasWithState(
-        raise_rating, "isbn string, before int, after int", "rating tinyint", "update", GroupStateTimeout.NoTimeout
-    )
-    before, after = F.col("before"), F.col("after")
-    is_first_vote = (before <= 0) & (after > 0)
-    gains = ((before == _UNREAD).cast("int"), is_first_vote.cast("int"), after - F.greatest(before, F.lit(0)))
-    return rises.select("isbn", *gains).toDF("isbn", *_TOTALS)
-
-
-def _add_gains(gains: DataFrame, totals: DataFrame, batch_id: int) -> DataFrame:
-    """The new totals of each book that gained. One that has this batch's gain already is left out."""
-    sums = [(F.coalesce(name, F.lit(0)) + F.col(f"more_{name}")).alias(name) for name in _TOTALS]
-    return (
-        gains.join(totals, "isbn", "left")
-        .where(~F.col("batch_id").eqNullSafe(batch_id))
-        .select("isbn", *sums, F.lit(batch_id).cast("bigint").alias("batch_id"))
-        .withColumn("mean_score", F.try_divide("points", "n_votes"))
+    catalogued, level = materialize(raw_books.select("isbn").distinct(), "catalogued"), F.col("level")
+    rated, is_small = rated_from(ratings, 0), fits_broadcast(catalogued)
+    if is_small:
+        # Keeps unknown books out of the state. A shuffled join would put a bestseller in one task.
+        rated = rated.join(F.broadcast(catalogued), "isbn", "left_semi")
+    levels = rated.select("user_id", "isbn", F.explode(F.sequence(F.lit(0), "book_rating")).alias("level"))
+    n_votes = F.count_if(level == 1)
+    scores = levels.dropDuplicates().groupBy("isbn").agg(
+        F.count_if(level == 0).alias("n_readers"),
+        n_votes.alias("n_votes"),
+        F.try_divide(F.count_if(level > 0), n_votes).alias("mean_score"),
     )
+    return scores if is_small else scores.join(catalogued, "isbn", "left_semi")

@@ -15,13 +15,13 @@ from rowmend.sources.files import read_parquet
 from rowmend.sources.tables import BOOKS, SCHEMAS, USERS
 from rowmend.streaming.books import append_clean_books, monitor_quality
 from rowmend.streaming.deliveries import ingest_files
-from rowmend.streaming.ratings import keep_book_scores
+from rowmend.streaming.ratings import book_scores, keep_book_scores
 from rowmend.streaming.runner import StreamJob, read_arrivals
 from rowmend.streaming.trips import keep_hourly_totals
 from rowmend.streaming.users import upsert_users
 from tests import odd_rows
 from tests.odd_rows import book
-from tests.support import assert_same_rows, frame, write_rows
+from tests.support import assert_same_rows, frame, session_settings, write_rows
 
 EARLY, LATE = datetime(2024, 1, 1), datetime(2024, 2, 1)
 
@@ -85,7 +85,8 @@ def test_a_higher_rating_replaces_a_lower_one(spark, run_with_a_stop):
     assert_same_rows(stored, [("a", 4, 3, 6.0), ("b", 1, 0, None)])
 
 
-def test_book_scores_are_the_same_over_many_batches(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_book_scores_are_the_same_over_many_batches_and_need_no_python(spark, tmp_path, broadcast_limit):
     chance, schema = random.Random(3), SCHEMAS["raw_ratings"]
     highest = {}
     for at in range(4):
@@ -101,7 +102,10 @@ def test_book_scores_are_the_same_over_many_batches(spark, tmp_path):
 
     catalogue = frame(spark, [book(isbn, "Title") for isbn in "abc"], BOOKS.schema)
     arrivals = read_arrivals(spark, str(tmp_path / "inbox"), schema, max_files=1)
-    assert_same_rows(keep_book_scores(arrivals, catalogue, str(tmp_path / "table")).catch_up(), expected)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert_same_rows(keep_book_scores(arrivals, catalogue, str(tmp_path / "table")).catch_up(), expected)
+        plan = book_scores(arrivals, catalogue)._jdf.queryExecution().analyzed().toString()
+    assert "Deduplicate" in plan and not any(kind in plan for kind in ("Python", "Pandas", "Arrow"))
 
 
 def test_ratings_without_any_catalogue_book_give_no_scores(spark, tmp_path):
