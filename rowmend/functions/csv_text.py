@@ -15,7 +15,6 @@ from rowmend.functions.text import replace_text
 # Possessive quantifiers keep the matcher iterative, so a field of any length is safe.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
-_STRICT_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 
 
@@ -35,14 +34,9 @@ def count_fields(record: Column) -> Column:
     return F.array_size(split_fields(record))
 
 
-def has_odd_quotes(line: Column) -> Column:
-    """Whether a line opens a quoted field and leaves it open, or closes one that an earlier line opened."""
-    return count_quotes(line) % 2 == 1
-
-
-def ends_in_open_field(line: Column) -> Column:
-    """Whether a line is the well-quoted start of a record whose last field goes on in the next line."""
-    return line.rlike(rf'^(?:{_STRICT_FIELD},)*+"(?:[^"]++|"")*+\z')
+def has_odd_quotes(record: Column) -> Column:
+    """Whether a record has a quote without a partner."""
+    return count_quotes(record) % 2 == 1
 
 
 def leaves_field_open(line: Column, starts_in_field: bool) -> Column:
@@ -51,11 +45,6 @@ def leaves_field_open(line: Column, starts_in_field: bool) -> Column:
     return opened.rlike(rf'^(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z')
 
 
-def has_undoubled_quote(line: Column) -> Column:
-    """Whether a line would close a quoted field that it starts in."""
-    return ~line.rlike(rf"^{_QUOTED_TEXT}\z")
-
-
 def unquote(field: Column) -> Column:
     """The text that a field stands for."""
     is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')

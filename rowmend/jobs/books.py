@@ -12,7 +12,8 @@ from rowmend.operators.repair import FUSED_DELIMITER, rows_with_delimiter
 from rowmend.operators.shaping import column, empty_as_null, preview
 from rowmend.plans import books
 from rowmend.plans.updates import VERSION, as_oldest_version, newest_updates, one_row_per_isbn
-from rowmend.sources.files import read_csv, store_parquet, write_csv, write_outputs
+from rowmend.sources.csv_input import Layout, read_text_columns
+from rowmend.sources.files import store_parquet, write_csv, write_outputs
 from rowmend.sources.keyed_table import KeyedTable
 from rowmend.sources.storage import require_separate
 
@@ -28,7 +29,7 @@ def export_clean_books(
     realign: bool = False,
     rules: Sequence[Rule] = DEFAULT_RULES,
     profile: bool = True,
-    multiline: bool = True,
+    layout: Layout = Layout.ANY,
     fused_uri: str | None = None,
 ) -> JobResult:
     """Read the catalogue CSV, clean it and overwrite ``output_uri`` with fully quoted or plain CSV.
@@ -36,10 +37,11 @@ def export_clean_books(
     The row count, the nulls per column and the rows with a fused title before and after repair are
     counted while the export is written. With ``profile`` the report also has preview rows, examples
     of fused titles and the exact number of different ISBNs, which takes a second pass. With
-    ``fused_uri``, all rows with a fused title are written there as they arrived.
+    ``fused_uri``, all rows with a fused title are written there as they arrived. By default even one
+    huge file is read by many tasks; ``layout`` can name a cheaper way for files that allow it.
     """
     require_separate(spark, input_uri, output_uri, *filter(None, [fused_uri]))
-    raw = books.rename_books(read_csv(spark, input_uri, multiline=multiline))
+    raw = books.rename_books(read_text_columns(spark, input_uri, layout))
     repaired = books.unshift(raw, strict, realign)
     n_fused = F.count_if(F.col("title").contains(FUSED_DELIMITER))
     nulls = F.struct(*[F.count_if(column(name).isNull()).alias(name) for name in raw.columns])

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rowmend.jobs.result import JobResult, finish
 from rowmend.operators.graphs import bipartite_core
 from rowmend.plans import ratings
+from rowmend.sources.csv_input import Layout, read_typed_columns
 from rowmend.sources.files import read_csv, store_parquet, write_csv
 from rowmend.sources.scratch import materialize
 from rowmend.sources.storage import require_separate
@@ -16,7 +17,7 @@ _CLEAN_SCHEMA = "user_id bigint, isbn string, rating int, n_rows bigint"
 
 
 def export_clean_ratings(
-    spark: SparkSession, input_uri: str, output_uri: str, quarantine_uri: str, multiline: bool = True
+    spark: SparkSession, input_uri: str, output_uri: str, quarantine_uri: str, layout: Layout = Layout.ANY
 ) -> JobResult:
     """Read the ratings CSV and overwrite ``output_uri`` with one valid rating per reader and book.
 
@@ -24,8 +25,7 @@ def export_clean_ratings(
     type, the column ``unparsed`` there keeps the text of the record. Both are fully quoted CSV.
     """
     require_separate(spark, input_uri, output_uri, quarantine_uri)
-    schema = f"{RATINGS.csv_schema}, unparsed string"
-    raw = ratings.rename_ratings(read_csv(spark, input_uri, schema, multiline, columnNameOfCorruptRecord="unparsed"))
+    raw = ratings.rename_ratings(read_typed_columns(spark, input_uri, RATINGS.csv_schema, layout))
     accepted, quarantined = ratings.validate_ratings(raw)
 
     rejected, kept = Observation(), Observation()

@@ -12,6 +12,7 @@ from rowmend.jobs.ratings import export_clean_ratings
 from rowmend.jobs.users import export_clean_users
 from rowmend.operators.profiling import row_count
 from rowmend.operators.shaping import stack
+from rowmend.sources.csv_input import Layout
 from rowmend.sources.files import read_csv
 from rowmend.sources.storage import join_uri
 from rowmend.steps import run_steps
@@ -55,11 +56,11 @@ def refresh_dataset(
 def _clean(spark: SparkSession, name: str, root_uri: str, profile: bool) -> None:
     source, target = raw_uri(root_uri, name), transformed_uri(root_uri, name)
     if name == "books":
-        export_clean_books(spark, source, target, profile=profile)
+        export_clean_books(spark, source, target, profile=profile, layout=Layout.LANDED)
     elif name == "users":
-        export_clean_users(spark, source, target, profile=profile)
+        export_clean_users(spark, source, target, profile=profile, layout=Layout.LANDED)
     else:
-        export_clean_ratings(spark, source, target, join_uri(root_uri, "quarantine", name))
+        export_clean_ratings(spark, source, target, join_uri(root_uri, "quarantine", name), Layout.LANDED)
 
 
 def _measure(spark: SparkSession, root_uri: str, zone: str, name: str) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from rowmend.jobs.result import JobResult, finish
 from rowmend.operators.shaping import preview
 from rowmend.plans.users import clean_users, rename_users
-from rowmend.sources.files import read_csv, write_csv
+from rowmend.sources.csv_input import UNPARSED, Layout, read_typed_columns
+from rowmend.sources.files import write_csv
 from rowmend.sources.storage import join_uri, require_separate
 from rowmend.sources.tables import USERS
 
@@ -17,7 +18,7 @@ def export_clean_users(
     output_uri: str,
     strict: bool = False,
     profile: bool = True,
-    multiline: bool = True,
+    layout: Layout = Layout.ANY,
     quarantine_uri: str | None = None,
 ) -> JobResult:
     """Read the reader CSV, split the location and overwrite ``output_uri`` with fully quoted CSV.
@@ -26,18 +27,19 @@ def export_clean_users(
     ``profile`` the report also has preview rows from before and after the cleaning. A value that
     does not fit its type becomes null. Such records, and short or long ones, are counted as
     ``n_unparsed``, and their text is kept at ``quarantine_uri``, by default in the output's sub-folder
-    ``_unparsed``, which readers of the export skip. If ``strict``, they fail the job.
+    ``_unparsed``, which readers of the export skip. If ``strict``, they fail the job before it writes.
+    By default even one huge file is read by many tasks; ``layout`` can name a cheaper way.
     """
     require_separate(spark, input_uri, output_uri, *filter(None, [quarantine_uri]))
-    options = {"mode": "FAILFAST" if strict else "PERMISSIVE", "columnNameOfCorruptRecord": "unparsed"}
-    records = rename_users(read_csv(spark, input_uri, f"{USERS.csv_schema}, unparsed string", multiline, **options))
-    raw = records.drop("unparsed")
+    records = rename_users(read_typed_columns(spark, input_uri, USERS.csv_schema, layout))
+    raw, unparsed = records.drop(UNPARSED), records.where(F.col(UNPARSED).isNotNull())
+    if strict and (malformed := unparsed.first()):
+        raise ValueError(f"malformed record: {malformed[UNPARSED]!r}")
     counts = Observation()
     nulls = [F.count_if(F.col(name).isNull()).alias(name) for name in raw.columns]
-    observed = records.observe(counts, F.count("*").alias("n_rows"), F.count("unparsed").alias("n_unparsed"), *nulls)
-    write_csv(clean_users(observed.drop("unparsed"), strict), output_uri, quote_all=True)
+    observed = records.observe(counts, F.count("*").alias("n_rows"), F.count(UNPARSED).alias("n_unparsed"), *nulls)
+    write_csv(clean_users(observed.drop(UNPARSED), strict), output_uri, quote_all=True)
     if counts.get["n_unparsed"] or quarantine_uri:
-        unparsed = records.where(F.col("unparsed").isNotNull())
         write_csv(unparsed, quarantine_uri or join_uri(output_uri, "_unparsed"), quote_all=True, trim=False)
 
     cleaned = clean_users(raw, strict)

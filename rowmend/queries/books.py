@@ -9,6 +9,7 @@ from rowmend.jobs.quarantine import write_validated
 from rowmend.jobs.refresh import transformed_uri
 from rowmend.plans import books
 from rowmend.queries import sql
+from rowmend.sources.csv_input import Layout
 from rowmend.sources.scratch import scratch_uri
 from rowmend.sources.tables import BOOKS, load_table
 
@@ -17,7 +18,7 @@ def books_clean_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the catalogue as CSV, profile it, repair shifted rows and garbled titles, and export it."""
     root = scratch_uri(spark, "books")
     landed = land_table(spark, "books", load_table(spark, data_dir, "raw_books"), root)
-    return export_clean_books(spark, landed, transformed_uri(root, "books")).table
+    return export_clean_books(spark, landed, transformed_uri(root, "books"), layout=Layout.LANDED).table
 
 
 BOOKS_CLEAN_EXPORT_SQL = sql.CLEAN_BOOKS

@@ -8,6 +8,7 @@ from rowmend.jobs.refresh import transformed_uri
 from rowmend.plans import ratings
 from rowmend.queries import sql
 from rowmend.sources.files import store_parquet
+from rowmend.sources.csv_input import Layout
 from rowmend.sources.scratch import scratch_uri
 from rowmend.sources.storage import join_uri
 from rowmend.sources.tables import load_table, load_tables
@@ -17,7 +18,8 @@ def ratings_clean_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the ratings as CSV, quarantine invalid ones, and export one per reader and book."""
     root = scratch_uri(spark, "ratings")
     landed = land_table(spark, "ratings", load_table(spark, data_dir, "raw_ratings"), root)
-    return export_clean_ratings(spark, landed, transformed_uri(root, "ratings"), join_uri(root, "quarantine")).table
+    outputs = transformed_uri(root, "ratings"), join_uri(root, "quarantine")
+    return export_clean_ratings(spark, landed, *outputs, Layout.LANDED).table
 
 
 RATINGS_CLEAN_EXPORT_SQL = f"""

@@ -9,6 +9,7 @@ from rowmend.operators.locations import PLACE_COLUMNS, parse_location_tolerant
 from rowmend.operators.profiling import missing_percent
 from rowmend.plans import users
 from rowmend.queries import sql
+from rowmend.sources.csv_input import Layout
 from rowmend.sources.scratch import scratch_uri
 from rowmend.sources.tables import USERS, load_table
 
@@ -17,7 +18,7 @@ def users_clean_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the readers as CSV, measure missing values, split the location, and export them."""
     root = scratch_uri(spark, "users")
     landed = land_table(spark, "users", load_table(spark, data_dir, "raw_users"), root)
-    return export_clean_users(spark, landed, transformed_uri(root, "users")).table
+    return export_clean_users(spark, landed, transformed_uri(root, "users"), layout=Layout.LANDED).table
 
 
 USERS_CLEAN_EXPORT_SQL = f"""

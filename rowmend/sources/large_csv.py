@@ -1,189 +1,191 @@
-"""Reading CSV files whose fields span lines, with every line break kept as it is.
+"""Reading CSV files whose fields span lines, with many tasks a file and every line break kept as it is.
 
-Spark's reader turns CRLF inside quoted fields into LF, and gives such a file to one task, because a
-task that starts in the middle cannot tell whether it is inside a quoted field. Counting settles that:
-a line starts inside one exactly if an odd number of quotes comes before it. So one scan counts the
-quotes per split, and a second puts the records together within each split. Only the fragments of
-records that cross a border are shuffled.
+Spark's reader turns CRLF inside quoted fields into LF, and gives such a file to one task, because a task that
+starts in the middle cannot tell whether it is inside a quoted field. Here it need not know:
 
-Stray quotes spoil that count. To read past them, the first scan follows each split from both states,
-inside and outside a field, and chaining these few outcomes gives the state in which each split starts.
+1. One scan follows each split from both starts, outside a field and inside one. A line that opens or closes a
+   multi-line record is a *turn*. The scan stores pieces of text, parsed where they may be whole records, and
+   the number of turns that the split takes from either start.
+2. A window over those two numbers per split gives each split's true start.
+3. That tells which pieces are whole. Only the fragments of records that cross a border are shuffled.
+
+The files are read once, and the driver holds nothing of them.
 """
 
-from collections import Counter
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
-from rowmend.functions.csv_text import (
-    ends_in_open_field,
-    field_value,
-    has_odd_quotes,
-    has_undoubled_quote,
-    leaves_field_open,
-    split_fields,
-)
-from rowmend.sources.files import read_csv
+from rowmend.functions.csv_text import field_value, has_odd_quotes, leaves_field_open, split_fields
+from rowmend.sources.files import Schema, read_csv
 from rowmend.sources.scratch import materialize
 
-_PIECES = "file string, split long, line_no long, record_no long, record string"
-_OUTCOMES = "file string, split long, from_outside long, from_inside long, last_quote long"
-_MARKED = "file string, split long, line string, is_odd boolean, can_open boolean"
+_SPLIT = ["file", "split"]
+# For a fragment, the last two hold the turns that its split has taken by then; for a whole record, null.
+# A row without a line number ends each split, and has all its turns.
+_PIECES = "file string, split long, line_no long, is_header boolean, text string, if_outside long, if_inside long"
+
 
+def read_large_csv(
+    spark: SparkSession, uri: str, schema: Schema | None = None, strict: bool = True, unparsed: str | None = None
+) -> DataFrame:
+    """Headed CSV whose inner quotes are doubled, as text columns or under a declared ``schema``.
 
-def read_large_csv(spark: SparkSession, uri: str, strict: bool = True) -> DataFrame:
-    """Headed CSV as text columns, each file read by many tasks.
+    Records end in LF or CRLF, and empty lines are skipped. An empty field is null, and so is a value that
+    does not fit its type. Short records are padded and long ones cut. ``unparsed`` names one more column,
+    which keeps the text of the records that lost or lacked something in these ways.
 
-    Every file must start with the same header line. A quote that opens a field without closing it,
-    or a lone quote inside an unquoted field, fails the job if ``strict``, and is data otherwise.
+    A file whose header has other names raises ``ValueError``. If ``strict``, so does a quote that opens a
+    field without closing it, or a lone quote inside an unquoted field. Otherwise such a quote is data, and
+    each line of a record that is never closed is a record of its own.
     """
+    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema or read_csv(spark, uri).schema
+    pieces = materialize(_scan(spark, uri, columns), "csv-pieces")
+    starts = materialize(_split_starts(pieces.where(F.col("line_no").isNull())), "csv-starts")
+    mended = materialize(_parsed(_mended(pieces, starts), columns), "csv-mended")
+
+    inside = starts.where("starts_inside").select(*_SPLIT, "starts_inside")
+    whole = pieces.join(inside, _SPLIT, "left").where(_turns().isNull())
+    records = whole.select("file", "is_stray", "row").union(mended.select("file", "is_stray", "row"))
+    _require_sound(mended, records if strict else None, columns.names)
+    table = records.where(F.col("row").isNotNull()).select("row.*")
+    return table.toDF(*columns.names, unparsed) if unparsed else table.drop("unparsed").toDF(*columns.names)
+
+
+def _scan(spark: SparkSession, uri: str, columns: StructType) -> DataFrame:
+    line = F.col("value")
     lines = spark.read.text(str(uri), lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
-        F.col("value").alias("line"),
-        has_odd_quotes(F.col("value")).alias("is_odd"),
-    )
-    if strict:
-        can_open = F.when(F.col("is_odd"), ends_in_open_field(F.col("line"))).otherwise(False)
-        marked, odd_before = lines.withColumn("can_open", can_open), _odd_lines_before(lines)
-    else:
-        marked, odd_before = _past_stray_quotes(lines)
-    pieces = materialize(marked.mapInArrow(_assembler(odd_before), _PIECES), "csv-records")
-
-    is_header, record = (F.col("split") == 0) & (F.col("line_no") == 0), F.col("record")
-    in_order = F.array_sort(F.collect_list(F.struct("split", "line_no", "record")))["record"]
-    mended = (
-        pieces.where(F.col("record_no").isNotNull())
-        .groupBy("file", "record_no")
-        .agg(F.bool_or(is_header).alias("is_header"), F.array_join(in_order, "\n").alias("record"))
-    )
-    whole = pieces.where(F.col("record_no").isNull()).select("file", is_header.alias("is_header"), record)
-    records = whole.unionByName(mended.drop("record_no"))
-    trimmed = records.withColumn("record", F.when(record.endswith("\r"), _without_last(record)).otherwise(record))
-    return _as_columns(trimmed.where(record != ""), read_csv(spark, uri).columns)
-
-
-def _as_columns(records: DataFrame, names: list[str]) -> DataFrame:
-    fields = F.col("fields")
-    is_expected = F.transform(fields, lambda field: F.lower(field_value(field))) == F.lit([n.lower() for n in names])
-    failure = F.raise_error(F.concat(F.col("file"), F.lit(": its header differs from that of the first file")))
-    return (
-        records.select("file", "is_header", F.explode(F.array(split_fields(F.col("record")))).alias("fields"))
-        .where(F.when(F.col("is_header"), F.when(is_expected, False).otherwise(failure)).otherwise(True))
-        .select(*[field_value(F.get(fields, at)).alias(name) for at, name in enumerate(names)])
+        line.alias("line"),
+        (line.contains('"') & leaves_field_open(line, False)).alias("opens"),
+        (~line.contains('"') | leaves_field_open(line, True)).alias("stays_open"),
     )
+    pieces = _parsed(lines.mapInArrow(_cut_splits, _PIECES).withColumn("is_stray", F.lit(False)), columns)
+    may_be_fragment = F.coalesce("if_outside", "if_inside").isNotNull()
+    return pieces.withColumn("text", F.when(may_be_fragment, F.col("text")))
 
 
-def _odd_lines_before(lines: DataFrame) -> dict[tuple[str, int], int]:
-    """By file and split, how many earlier lines have odd quotes: one number for each task of the scan."""
-    before, so_far = {}, Counter()
-    for file, split, n_odd in sorted(lines.groupBy("file", "split").agg(F.count_if("is_odd")).collect()):
-        before[file, split] = so_far[file]
-        so_far[file] += n_odd
-    if broken := [file for file, n_odd in so_far.items() if n_odd % 2]:
-        raise ValueError(f"cannot split {broken[0]}: its quotes do not pair up")
-    return before
+def _turns() -> Column:
+    return F.when(F.col("starts_inside"), F.col("if_inside")).otherwise(F.col("if_outside"))
 
 
-def _past_stray_quotes(lines: DataFrame) -> tuple[DataFrame, dict[tuple[str, int], int]]:
-    """The lines, called odd if they open or close a record, and how many such come before each split.
+def _split_starts(ends: DataFrame) -> DataFrame:
+    """Per split, whether it ``starts_inside`` a field, and the turns of its file before it and in all.
 
-    No field that opens in the last line with an undoubled quote is ever closed, so that quote is data.
-    Its functions are closures, so executors need not import this package.
-    """
-    line = F.col("line")
-    states = [leaves_field_open(line, False).alias("opens"), leaves_field_open(line, True).alias("stays_open")]
-    lines = lines.select("file", "split", line, *states, has_undoubled_quote(line).alias("has_quote"))
-
-    def by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], int, pa.RecordBatch]]:
-        n_lines = Counter()
-        for batch in batches:
-            moves = [pc.not_equal(batch[name][1:], batch[name][:-1]) for name in ("file", "split")]
-            borders = [0, *(pc.indices_nonzero(pc.or_(*moves)).to_numpy() + 1).tolist(), len(batch)]
-            for rows in (batch[start:end] for start, end in zip(borders, borders[1:])):
-                key = rows["file"][0].as_py(), rows["split"][0].as_py()
-                yield key, n_lines[key], rows
-                n_lines[key] += len(rows)
-
-    def follow(rows: pa.RecordBatch, start: int) -> np.ndarray:
-        """1 for inside a field, before the first line and after each. A line keeps, flips or sets the state."""
-        opens, stays_open = (rows[name].to_numpy(zero_copy_only=False) for name in ("opens", "stays_open"))
-        n_flips = np.cumsum(np.append(0, opens & ~stays_open))
-        last_set = np.maximum.accumulate(np.append(0, (opens == stays_open) * np.arange(1, len(rows) + 1)))
-        return (np.append(start, opens)[last_set] + n_flips - n_flips[last_set]) % 2
-
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        outcomes = {}
-        for key, first, rows in by_split(batches):
-            outcome = outcomes.setdefault(key, {"from_outside": 0, "from_inside": 0, "last_quote": -1})
-            for start, name in enumerate(("from_outside", "from_inside")):
-                outcome[name] += int(np.count_nonzero(np.diff(follow(rows, (start + outcome[name]) % 2))))
-            if len(quoted := pc.indices_nonzero(rows["has_quote"])):
-                outcome["last_quote"] = first + quoted[-1].as_py()
-        for (file, split), outcome in outcomes.items():
-            yield pa.RecordBatch.from_pylist([{"file": file, "split": split, **outcome}])
-
-    outcomes = sorted(lines.drop("line").mapInArrow(summarise, _OUTCOMES).collect())
-    last_quotes = {row.file: (row.split, row.last_quote) for row in outcomes if row.last_quote >= 0}
-    before, so_far = {}, Counter()
-    for file, split, *n_odd, _ in outcomes:
-        before[file, split] = so_far[file]
-        so_far[file] += n_odd[so_far[file] % 2]
-        if split == last_quotes.get(file, (None,))[0]:
-            so_far[file] += so_far[file] % 2
-
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        state = {key: n_odd % 2 for key, n_odd in before.items()}
-        for key, first, rows in by_split(batches):
-            is_open, (last_split, last_quote) = follow(rows, state[key]), last_quotes.get(key[0], (None, None))
-            if key[1] == last_split:
-                is_open[max(last_quote - first + 1, 0) :] = 0
-            state[key], is_odd = is_open[-1], pa.array(np.diff(is_open) != 0)
-            marked = rows.select(["file", "split", "line"]).append_column("is_odd", is_odd)
-            is_blank = pc.is_in(rows["line"], pa.array(["", "\r"])).to_numpy(zero_copy_only=False)
-            if len(kept := marked.append_column("can_open", is_odd).filter(~is_blank | (is_open[:-1] == 1))):
-                yield kept
-
-    return lines.mapInArrow(mark, _MARKED), before
-
-
-def _assembler(odd_before: Mapping[tuple[str, int], int]) -> Callable:
-    """The function that joins a task's lines. It is a closure, so executors need not import this package.
-
-    Lines with odd quotes open and close a record by turns, which numbers the multi-line records of a
-    file. A piece carries that ``record_no`` if its record goes on beyond the lines at hand.
+    A split keeps the state, flips it, or ends alike from both starts. So its end follows from the last
+    split that did the latter and from the flips since.
     """
+    in_file = Window.partitionBy("file")
+    so_far = in_file.orderBy("split")
+    from_outside, from_inside = F.col("if_outside") % 2, (F.col("if_inside") + 1) % 2
+    flipped = ends.withColumn("flips", F.count_if(from_outside > from_inside).over(so_far))
+    last_set = F.last(F.when(from_outside == from_inside, from_outside + F.col("flips")), True).over(so_far)
+    ended = flipped.withColumn("ends_inside", (F.coalesce(last_set, F.lit(0)) + F.col("flips")) % 2 == 1)
+    return ended.withColumn("starts_inside", F.lag("ends_inside", 1, False).over(so_far)).select(
+        *_SPLIT,
+        "starts_inside",
+        (F.sum(_turns()).over(so_far) - _turns()).alias("turns_before"),
+        F.sum(_turns()).over(in_file).alias("all_turns"),
+    )
 
-    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n_odd_so_far, n_lines_so_far = dict(odd_before), Counter()
-        for batch in batches:
-            moves = [pc.not_equal(batch[name][1:], batch[name][:-1]) for name in ("file", "split")]
-            borders = [0, *(pc.indices_nonzero(pc.or_(*moves)).to_numpy() + 1).tolist(), len(batch)]
-            for rows in (batch[start:end] for start, end in zip(borders, borders[1:])):
-                key = rows["file"][0].as_py(), rows["split"][0].as_py()
-                is_odd, can_open = (rows[name].to_numpy(zero_copy_only=False) for name in ("is_odd", "can_open"))
-                n_odd = n_odd_so_far[key] + np.cumsum(is_odd)
-                is_open = n_odd % 2 == 1
-                if (is_open & is_odd & ~can_open).any():
-                    raise ValueError(f"cannot split {key[0]}: its quotes do not pair up")
-
-                starts = np.flatnonzero(np.append(True, ~is_open[:-1]))
-                is_whole = np.ones(len(starts), bool)
-                is_whole[0] = n_odd_so_far[key] % 2 == 0
-                is_whole[-1] &= not is_open[-1]
-                grouped = pa.ListArray.from_arrays(np.append(starts, len(rows)).astype(np.int32), rows["line"])
-                columns = {name: rows[name][: len(starts)] for name in ("file", "split")}
-                columns["line_no"] = n_lines_so_far[key] + starts
-                columns["record_no"] = pa.array((n_odd[starts] + 1) // 2, mask=is_whole)
-                yield pa.record_batch(columns | {"record": pc.binary_join(grouped, "\n")})
-                n_odd_so_far[key], n_lines_so_far[key] = n_odd[-1], n_lines_so_far[key] + len(rows)
-
-    return assemble
-
-
-def _without_last(text: Column) -> Column:
-    return F.left(text, F.length(text) - 1)
+
+def _mended(pieces: DataFrame, starts: DataFrame) -> DataFrame:
+    """The headers and the records that cross a border. A record's fragments have had equally many turns."""
+    fragments = pieces.where(F.col("text").isNotNull()).join(starts, _SPLIT).where(_turns().isNotNull())
+    fragments = fragments.withColumn("turns", F.col("turns_before") + _turns())
+    is_unclosed = (F.col("turns") == F.col("all_turns")) & (F.col("all_turns") % 2 == 1)
+    # What is never closed may be the whole rest of a file, so its pieces are not brought together.
+    apart = F.when(is_unclosed, F.struct("split", "line_no")).alias("apart")
+    in_order = F.array_sort(F.collect_list(F.struct("split", "line_no", "text")))["text"]
+    grouped = fragments.groupBy("file", "turns", apart).agg(
+        F.bool_or("is_header").alias("is_header"), F.array_join(in_order, "\n").alias("text")
+    )
+    is_stray = F.col("apart").isNotNull()
+    texts = F.posexplode(F.when(is_stray, F.split("text", "\n")).otherwise(F.array("text"))).alias("place", "text")
+    records = grouped.select("file", "is_header", is_stray.alias("is_stray"), texts)
+    return records.withColumn("is_header", F.col("is_header") & (F.col("place") == 0)).drop("place")
+
+
+def _parsed(pieces: DataFrame, columns: StructType) -> DataFrame:
+    """Append ``row``, the values that ``text`` has as a record; it is null for headers and empty lines."""
+    record, fields = F.col("record"), F.col("fields")
+    split = pieces.withColumn("record", _without_return(F.col("text"))).withColumn("fields", split_fields(record))
+    texts = [field_value(F.get(fields, at)) for at in range(len(columns))]
+    values = [text.try_cast(column.dataType) for text, column in zip(texts, columns)]
+    is_malformed = F.size(fields) != len(columns)
+    for text, value, column in zip(texts, values, columns):
+        if column.dataType != StringType():
+            is_malformed |= text.isNotNull() & value.isNull()
+    unparsed = F.when(is_malformed, record).alias("unparsed")
+    row = F.when(~F.col("is_header") & (record != ""), F.struct(*values, unparsed))
+    is_stray = F.col("is_stray") | has_odd_quotes(record)
+    return split.withColumns({"row": row, "is_stray": is_stray}).drop("record", "fields")
+
+
+def _without_return(text: Column) -> Column:
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+
+
+def _require_sound(mended: DataFrame, records: DataFrame | None, names: list[str]) -> None:
+    """Fail on a wrong header, or on a stray quote among ``records``, before any job replaces its output."""
+    header = F.transform(split_fields(_without_return(F.col("text"))), lambda field: F.lower(field_value(field)))
+    # A column without a name, such as a row index, is whatever the expected names call it.
+    matches = F.zip_with(header, F.lit([name.lower() for name in names]), lambda a, b: F.coalesce(a == b, F.lit(True)))
+    is_wrong = (F.size(header) != len(names)) | F.array_contains(matches, False)
+    faults = mended.where(F.col("is_header") & is_wrong).select("file", F.lit(f"its header differs from {names}"))
+    if records is not None:
+        faults = faults.union(records.where("is_stray").select("file", F.lit("its quotes do not pair up")))
+    if fault := faults.agg(F.min(F.struct("*"))).first()[0]:
+        raise ValueError(f"cannot read {fault[0]}: {fault[1]}")
+
+
+def _cut_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut the lines of each split wherever a record ends under either start."""
+    for (file, split), portions in groupby(_portions(batches), lambda lines: tuple(lines[key][0] for key in _SPLIT)):
+        lacks_header = split.as_py() == 0
+        # The first split of a file is known to start outside.
+        is_open, n_turns, n_lines = np.array([0, not lacks_header]), np.zeros(2, np.int64), 0
+        for lines in portions:
+            states = _follow(lines, is_open)
+            turns = n_turns[:, None] + np.cumsum(np.diff(states) != 0, axis=1)
+            borders = np.concatenate([[0], np.flatnonzero(~states[:, 1:-1].all(0)) + 1, [len(lines)]])
+            firsts, ends = borders[:-1], borders[1:]
+            texts = pc.binary_join(pa.ListArray.from_arrays(borders.astype(np.int32), lines["line"]), "\n")
+            is_header = np.zeros(len(texts), bool)
+            if lacks_header and (at := pc.index(pc.is_in(texts, pa.array(["", "\r"])), False).as_py()) >= 0:
+                is_header[at], lacks_header = True, False
+            is_whole = (states[:, firsts] == 0) & (states[:, ends] == 0) & ~is_header
+            # The turn that closes a record does not count for that record.
+            is_closing = states[:, firsts] > states[:, firsts + 1]
+            numbers = [pa.array(row, mask=mask) for row, mask in zip(turns[:, firsts] - is_closing, is_whole)]
+            yield _pieces(file, split, n_lines + firsts, is_header, texts, *numbers)
+            is_open, n_turns, n_lines = states[:, -1], turns[:, -1], n_lines + len(lines)
+        yield _pieces(file, split, pa.nulls(1, pa.int64()), [False], pa.nulls(1, pa.string()), *n_turns[:, None])
+
+
+def _pieces(file: pa.Scalar, split: pa.Scalar, *columns: object) -> pa.RecordBatch:
+    keys = [pa.repeat(key, len(columns[0])) for key in (file, split)]
+    return pa.record_batch([*keys, *columns], [field.split()[0] for field in _PIECES.split(",")])
+
+
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, cut where one split ends and the next starts."""
+    for batch in batches:
+        moves = pc.or_(*[pc.not_equal(batch[key][1:], batch[key][:-1]) for key in _SPLIT])
+        borders = [0, *(pc.indices_nonzero(moves).to_numpy() + 1).tolist(), len(batch)]
+        yield from (batch[start:end] for start, end in pairwise(borders))
+
+
+def _follow(lines: pa.RecordBatch, starts: np.ndarray) -> np.ndarray:
+    """From each start, 1 for inside a field before the first line and after each. A line keeps, flips or sets that."""
+    opens, stays_open = (lines[name].to_numpy(zero_copy_only=False) for name in ("opens", "stays_open"))
+    n_flips = np.cumsum(np.append(0, opens & ~stays_open))
+    last_set = np.maximum.accumulate(np.append(0, (opens == stays_open) * np.arange(1, len(lines) + 1)))
+    return np.array([(np.append(start, opens)[last_set] + n_flips - n_flips[last_set]) % 2 for start in starts])

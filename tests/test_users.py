@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from rowmend.jobs.users import export_clean_users
 from rowmend.operators.locations import parse_location, parse_location_tolerant
 from rowmend.plans.users import city_variants, clean_users
+from rowmend.sources.csv_input import Layout
 from rowmend.sources.files import read_csv
 from rowmend.sources.tables import USERS
 from tests.support import assert_same_rows, csv_records, frame, rows_of
@@ -51,10 +52,11 @@ def test_a_file_without_readers_has_no_percentages(spark, tmp_path):
     assert result.report["missing_percent"] == dict.fromkeys(USERS.columns)
 
 
-def test_swapped_columns_fail_the_job(spark, tmp_path):
+@pytest.mark.parametrize("layout", list(Layout))
+def test_swapped_columns_fail_the_job(spark, tmp_path, layout):
     swapped = write_readers(tmp_path / "Users.csv", ["User-ID", "Age", "Location"])
-    with pytest.raises(Exception, match="header does not conform"):
-        export_clean_users(spark, swapped, str(tmp_path / "clean"))
+    with pytest.raises(Exception, match="header differs" if layout is Layout.ANY else "header does not conform"):
+        export_clean_users(spark, swapped, str(tmp_path / "clean"), layout=layout)
 
 
 def test_an_age_in_words_is_null_unless_strict(spark, tmp_path):
