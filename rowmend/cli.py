@@ -11,15 +11,16 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from rowmend.functions.mojibake import DEFAULT_RULES, UNSHADOWED_RULES
-from rowmend.jobs import books, landing, quarantine, ratings, raw_files, refresh, trips, users, warehouse
+from rowmend.jobs import books, landing, quarantine, ratings, raw_files, refresh, transfer, trips, users, warehouse
 from rowmend.jobs.result import log
 from rowmend.plans.books import validate_books
 from rowmend.plans.trips import MIN_FARE, validate_trips
 from rowmend.queries import all_queries
 from rowmend.session import build_session
+from rowmend.sources.csv_input import Layout
 from rowmend.sources.files import read_parquet, write_parquet
 from rowmend.sources.scratch import released_scratch
-from rowmend.sources.storage import require_separate, storage_options
+from rowmend.sources.storage import require_separate, storage_access, storage_options
 from rowmend.sources.tables import DATASETS, SCHEMAS, Dataset
 from rowmend.steps import StepFailed
 from rowmend.streaming.books import append_clean_books, monitor_quality
@@ -54,20 +55,19 @@ def _books(spark: SparkSession, args: Namespace) -> None:
         strict=args.strict,
         realign=args.realign,
         rules=_RULES[args.rules],
-        multiline=not args.single_line,
+        layout=args.layout,
         fused_uri=args.fused,
     )
 
 
 def _users(spark: SparkSession, args: Namespace) -> None:
     """Measure and clean the reader CSV, and export it as CSV."""
-    multiline = not args.single_line
-    users.export_clean_users(spark, args.input, args.output, args.strict, True, multiline, args.quarantine)
+    users.export_clean_users(spark, args.input, args.output, args.strict, True, args.layout, args.quarantine)
 
 
 def _ratings(spark: SparkSession, args: Namespace) -> None:
     """Validate the ratings CSV, and export one rating per reader and book as CSV."""
-    ratings.export_clean_ratings(spark, args.input, args.output, args.quarantine, not args.single_line)
+    ratings.export_clean_ratings(spark, args.input, args.output, args.quarantine, args.layout)
 
 
 def _trips_sample(spark: SparkSession, args: Namespace) -> None:
@@ -135,6 +135,11 @@ def _convert(spark: SparkSession, args: Namespace) -> None:
     landing.convert_to_quoted(spark, args.input, args.output)
 
 
+def _copy(spark: SparkSession, args: Namespace) -> None:
+    """Copy a Parquet or CSV table to another place or store as Parquet, and verify the copy."""
+    transfer.copy_table(spark, args.input, args.output)
+
+
 def _land(spark: SparkSession, args: Namespace) -> None:
     """Copy tables into the raw zone as CSV, values unchanged."""
     for name, uri in landing.land_tables(spark, dict(args.tables), args.root, args.split).items():
@@ -217,7 +222,8 @@ def _parser() -> argparse.ArgumentParser:
 
     clean_books, clean_users = command(_books, "input", "output"), command(_users, "input", "output")
     for sub in (clean_books, clean_users, command(_ratings, "input", "output", "quarantine")):
-        sub.add_argument("--single-line", action="store_true", help="no field spans lines, so split big files")
+        meaning = "any files; landed ones, of a moderate size and with LF; or lines, if no field holds a line break"
+        sub.add_argument("--layout", type=Layout, choices=list(Layout), default=Layout.ANY, help=meaning)
     clean_users.add_argument("--quarantine", metavar="URI", help="where to keep records that do not parse")
     clean_books.add_argument("--fused", metavar="URI", help="also write all rows with a fused title here")
     clean_books.add_argument("--plain", action="store_true", help="quote fields only where needed")
@@ -237,6 +243,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_books_merge, "base", "input", "output")
     command(_audit_files, "input", "output", "quarantine")
     command(_convert, "input", "output")
+    command(_copy, "input", "output")
 
     validate = command(_validate, "input", "output")
     validate.add_argument("dataset", choices=_VALIDATORS)
@@ -295,7 +302,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         spark = build_session(f"rowmend {args.command}", args.master, session_settings(args))
-        with released_scratch(spark):
+        with storage_access(spark, "", extra=dict(args.storage_option)), released_scratch(spark):
             args.run(spark, args)
     except (AnalysisException, StepFailed, ValueError) as error:
         cause = f": {error.__cause__}" if error.__cause__ else ""

@@ -1,59 +1,130 @@
-"""Landing delivered files in the raw zone byte for byte."""
+"""Landing delivered files in the raw zone byte for byte, on any file system that Spark can write to.
+
+All bytes go through Spark's own writer and reader, so the session's storage settings apply, and every task
+attempt has temporary names of its own. That writer ends each row with a separator. A file is therefore written as
+one row that lacks its last byte, with that byte as the separator, which takes one job for each different last
+byte. As in any Spark commit, the driver only renames finished files.
+"""
 
 import hashlib
-import os
-from collections.abc import Callable, Iterator
+import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from rowmend.sources.scratch import materialize
-from rowmend.sources.storage import join_uri, qualified_uri
+from rowmend.session import shuffle_partitions
+from rowmend.sources.files import read_parquet, write_parquet
+from rowmend.sources.scratch import scratch_uri
+from rowmend.sources.storage import FileStore, delete_folder, join_uri, storage_access
 from rowmend.sources.tables import DATASETS
+from rowmend.steps import run_steps
 
-_MANIFEST = "file_id bigint, file_name string, n_bytes bigint, sha256 string"
+_NAME = ["file_id", "file_name"]
+_MANIFEST = "file_id bigint, file_name string, n_bytes bigint, sha256 string, delivered_sha256 string"
+_EMPTY = -1
+_CALLS_AT_ONCE = 32
 
 
-def land_files(deliveries: DataFrame, root_uri: str, keyfile: str | None = None) -> DataFrame:
+def land_files(
+    deliveries: DataFrame, root_uri: str, keyfile: str | None = None, files_per_batch: int = 50_000
+) -> DataFrame:
     """Store each delivery (file_id, file_name, body) as ``<root>/raw/files/<file_id>/<file_name>``.
 
     Only the three known file names are landed, which leaves out unfinished uploads. Returns file_id,
-    file_name, n_bytes and sha256 as measured on the stored files, and fails if one differs from its
-    delivery. A file gets its name only once it is complete, so a rerun leaves each file once and whole.
-    ``keyfile`` is the service-account key for a ``gs://`` root, readable on every node.
+    file_name, n_bytes and sha256 as measured on the stored files, and raises ``ValueError`` if one differs
+    from its delivery. A file gets its name only once it is complete and is never replaced, so a rerun lands
+    just what is missing. A run that is killed may leave a folder in ``<root>/_incoming``, which nothing reads.
+
+    ``keyfile`` is the service-account key for a ``gs://`` root, readable on every node. The driver holds
+    the names of about ``files_per_batch`` files at a time.
     """
-    folder = qualified_uri(deliveries.sparkSession, join_uri(root_uri, "raw", "files"))
+    spark = deliveries.sparkSession
     known = deliveries.where(F.col("file_name").isin([dataset.file_name for dataset in DATASETS.values()]))
-    files = known.select(F.col("file_id").cast("long"), "file_name", F.col("body").cast("binary"))
-    return materialize(files.mapInArrow(_uploader(folder, keyfile), _MANIFEST), "landed-files")
-
-
-def _uploader(folder_uri: str, keyfile: str | None) -> Callable:
-    """Spark's writers choose their own file names and end every row with a line break, so tasks write through Arrow."""
-
-    def upload(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if keyfile:
-            os.environ["GOOGLE_APPLICATION_CREDENTIALS"] = keyfile
-        is_local = folder_uri.startswith("file:")
-        store, folder = fs.FileSystem.from_uri(folder_uri.removeprefix("file:") if is_local else folder_uri)
-
-        def land(file_id: int, name: str, body: bytes) -> tuple[int, str]:
-            path, unfinished = f"{folder}/{file_id}/{name}", f"{folder}/{file_id}/.{name}.part"
-            store.create_dir(f"{folder}/{file_id}")
-            with store.open_output_stream(unfinished, compression=None) as file:
-                file.write(body)
-            store.move(unfinished, path)
-            with store.open_input_stream(path, compression=None) as file:
-                stored = file.read()
-            if stored != body:
-                raise OSError(f"{path} differs from its delivery")
-            return len(stored), hashlib.sha256(stored).hexdigest()
-
-        for batch in batches:
-            sizes, digests = zip(*[land(*[value.as_py() for value in row]) for row in zip(*batch.columns)])
-            measured = batch.drop_columns("body").append_column("n_bytes", pa.array(sizes))
-            yield measured.append_column("sha256", pa.array(digests))
-
-    return upload
+    n_batches, manifest_uri = -(-known.count() // files_per_batch) or 1, scratch_uri(spark, "landed-files")
+    files = _by_last_byte(known, n_batches)
+    with storage_access(spark, root_uri, keyfile):
+        for batch in range(n_batches):
+            _land_batch(files.where(F.col("batch") == batch), root_uri).write.mode("append").parquet(manifest_uri)
+    manifest = read_parquet(spark, manifest_uri, _MANIFEST)
+    if wrong := manifest.where(F.col("sha256") != F.col("delivered_sha256")).first():
+        raise ValueError(f"{_stored_uri(root_uri, wrong)} differs from its delivery")
+    return manifest.drop("delivered_sha256")
+
+
+def _stored_uri(root_uri: str, file: Row) -> str:
+    return join_uri(root_uri, "raw", "files", str(file.file_id), file.file_name)
+
+
+def _by_last_byte(deliveries: DataFrame, n_batches: int) -> DataFrame:
+    """The deliveries stored by batch and last byte, so that each job reads only its own."""
+    body = F.coalesce(F.col("body").cast("binary"), F.lit(b""))
+    last_byte = F.coalesce(F.conv(F.hex(F.substring(body, -1, 1)), 16, 10).cast("int"), F.lit(_EMPTY))
+    files = deliveries.select(
+        F.col("file_id").cast("long"),
+        "file_name",
+        F.sha2(body, 256).alias("delivered_sha256"),
+        F.substring(body, 1, F.length(body) - 1).alias("head"),
+        F.pmod(F.hash("file_id"), F.lit(n_batches)).alias("batch"),
+        last_byte.alias("last_byte"),
+    )
+    uri = scratch_uri(deliveries.sparkSession, "deliveries")
+    write_parquet(files, uri, partition_by=["batch", "last_byte"])
+    return read_parquet(deliveries.sparkSession, uri, files.schema)
+
+
+def _land_batch(files: DataFrame, root_uri: str) -> DataFrame:
+    spark, names = files.sparkSession, files.select(*_NAME, "last_byte").collect()
+    if len({file.file_id for file in names} - {None}) < len(names):
+        raise ValueError("every delivery needs a file_id of its own")
+    store, incoming = FileStore(spark, root_uri), join_uri(root_uri, "_incoming", uuid.uuid4().hex)
+    uris = [_stored_uri(root_uri, file) for file in names]
+    missing = [file for file, is_stored in zip(names, _each(store.exists, uris)) if not is_stored]
+
+    def publish(file: Row) -> None:
+        if file.last_byte == _EMPTY:
+            store.create_empty(_stored_uri(root_uri, file))
+        else:
+            folder = join_uri(incoming, str(file.last_byte), f"file_id={file.file_id}")
+            store.move(join_uri(folder, *store.list_names(folder)[-1:]), _stored_uri(root_uri, file))
+
+    if len(missing) < len(names):
+        wanted = spark.createDataFrame([(file.file_id,) for file in missing], "file_id long")
+        # One batch's ids at most, which bounds the broadcast.
+        unstored = files.join(F.broadcast(wanted), "file_id", "left_semi")
+    else:
+        unstored = files
+    last_bytes = sorted({file.last_byte for file in missing} - {_EMPTY})
+    try:
+        run_steps(spark, {f"files ending in {byte}": partial(_write, unstored, byte, incoming) for byte in last_bytes})
+        _each(publish, missing)
+    finally:
+        delete_folder(spark, incoming)
+    return _measured(files, uris)
+
+
+def _each(call: Callable, items: Sequence) -> list:
+    with ThreadPoolExecutor(_CALLS_AT_ONCE) as pool:
+        return list(pool.map(call, items))
+
+
+def _write(files: DataFrame, last_byte: int, incoming_uri: str) -> None:
+    rows = files.where(F.col("last_byte") == last_byte).select("file_id", F.col("head").cast("string"))
+    writer = rows.repartition(shuffle_partitions(files.sparkSession), "file_id").write.partitionBy("file_id")
+    writer.option("encoding", "ISO-8859-1").text(join_uri(incoming_uri, str(last_byte)), "none", chr(last_byte))
+
+
+def _measured(files: DataFrame, uris: list[str]) -> DataFrame:
+    """The size and digest of what reads back. Spark's reader fails on a missing file, and skips an empty one."""
+    expected = files.select(*_NAME, "delivered_sha256")
+    reader = files.sparkSession.read.format("binaryFile")
+    stored = reader.load(uris) if uris else files.select(F.lit("").alias("path"), F.col("head").alias("content"))
+    measures = stored.select(
+        F.split_part("path", F.lit("/"), F.lit(-2)).try_cast("long").alias("file_id"),
+        F.length("content").cast("long").alias("n_bytes"),
+        F.sha2("content", 256).alias("sha256"),
+    )
+    empty = {"n_bytes": 0, "sha256": hashlib.sha256().hexdigest()}
+    return expected.join(measures, "file_id", "left").fillna(empty)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rowmend.jobs.landing import convert_to_quoted, describe_landed, land_table, land_tables
 from rowmend.jobs.raw_files import land_files
 from rowmend.jobs.refresh import refresh_dataset
+from rowmend.jobs.transfer import copy_table
 from rowmend.jobs.warehouse import load_warehouse, member_summary
 from rowmend.operators.profiling import value_counts
 from rowmend.plans.books import stack_reports
@@ -106,9 +107,9 @@ STORED_TRIPS_SQL = "SELECT * FROM taxi_trips"
 
 
 def copy_users_by_uri(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the readers between two full URIs, with the same calls as serve any object store."""
+    """Copy the readers between two full URIs, which may lie on different stores, and verify the copy."""
     source = qualified_uri(spark, table_uri(data_dir, "raw_users"))
-    return store_parquet(read_parquet(spark, source), qualified_uri(spark, scratch_uri(spark, "users-copy")))
+    return copy_table(spark, source, qualified_uri(spark, scratch_uri(spark, "users-copy"))).table
 
 
 COPY_USERS_BY_URI_SQL = "SELECT * FROM raw_users"

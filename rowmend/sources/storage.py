@@ -1,10 +1,13 @@
 """Addressing and inspecting storage, local or remote."""
 
 from collections.abc import Mapping
+from contextlib import AbstractContextManager
 from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
+from rowmend.session import fallback_settings
+
 # Hadoop settings of the Google Cloud Storage connector: its classes, and sign-in by key file.
 _GCS_FILE_SYSTEMS = {
     "fs.gs.impl": "com.google.cloud.hadoop.fs.gcs.GoogleHadoopFileSystem",
@@ -34,6 +37,14 @@ def storage_options(
     return {f"spark.hadoop.{name}": value for name, value in options.items()}
 
 
+def storage_access(
+    spark: SparkSession, uri: str, keyfile: str | None = None, extra: Mapping[str, str] | None = None
+) -> AbstractContextManager[None]:
+    """Within the block, give ``storage_options`` to a session that is already running, and to its tasks."""
+    options = storage_options(uri, keyfile, extra)
+    return fallback_settings(spark, {name.removeprefix("spark.hadoop."): value for name, value in options.items()})
+
+
 def join_uri(root: str, *names: str) -> str:
     """The URI of a path below ``root``."""
     return "/".join([str(root).rstrip("/"), *names])
@@ -44,6 +55,30 @@ def _open(spark: SparkSession, uri: str):
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
+class FileStore:
+    """The file system of one URI, for many small calls. Threads may share it."""
+
+    def __init__(self, spark: SparkSession, uri: str) -> None:
+        self._file_system, _ = _open(spark, uri)
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+
+    def exists(self, uri: str) -> bool:
+        return self._file_system.exists(self._path(str(uri)))
+
+    def list_names(self, uri: str) -> list[str]:
+        return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._path(str(uri))))
+
+    def create_empty(self, uri: str) -> None:
+        self._file_system.create(self._path(uri), False).close()
+
+    def move(self, source_uri: str, target_uri: str) -> None:
+        """Give a file that this run wrote a name that is still free."""
+        target = self._path(target_uri)
+        self._file_system.mkdirs(target.getParent())
+        if not self._file_system.rename(self._path(source_uri), target):
+            raise OSError(f"cannot move {source_uri} to {target_uri}")
+
+
 def qualified_uri(spark: SparkSession, uri: str) -> str:
     """The absolute form of a path, with its scheme."""
     file_system, path = _open(spark, uri)
@@ -52,8 +87,7 @@ def qualified_uri(spark: SparkSession, uri: str) -> str:
 
 def exists(spark: SparkSession, uri: str) -> bool:
     """Whether there is a file or folder at ``uri``."""
-    file_system, path = _open(spark, uri)
-    return file_system.exists(path)
+    return FileStore(spark, uri).exists(uri)
 
 
 def is_file(spark: SparkSession, uri: str) -> bool:
@@ -64,10 +98,8 @@ def is_file(spark: SparkSession, uri: str) -> bool:
 
 def list_names(spark: SparkSession, uri: str) -> list[str]:
     """The names in a folder, sorted; none if the folder does not exist."""
-    file_system, path = _open(spark, uri)
-    if not file_system.exists(path):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+    store = FileStore(spark, uri)
+    return store.list_names(uri) if store.exists(uri) else []
 
 
 def folder_size(spark: SparkSession, uri: str) -> tuple[int, int]:

@@ -45,7 +45,8 @@ def test_files_land_byte_for_byte_and_once_after_a_stop(spark, tmp_path):
     rows += [(5, "Users.csv.tmp", datetime(2024, 1, 1), "cut"), (6, "users.csv", datetime(2024, 1, 1), "other")]
     root = tmp_path / "a lake"
     (root / "raw/files/1").mkdir(parents=True)
-    (root / "raw/files/1/.Users.csv.part").write_text("left by a stopped run")
+    (root / "_incoming/stopped").mkdir(parents=True)
+    (root / "_incoming/stopped/part-0").write_text("left by a stopped run")
 
     manifest = land_files(frame(spark, rows, SCHEMAS["landed_files"]), str(root))
     delivered = {file_id: body.encode() for file_id, body in bodies.items()}
@@ -53,5 +54,6 @@ def test_files_land_byte_for_byte_and_once_after_a_stop(spark, tmp_path):
     assert_same_rows(manifest, expected)
     source = write_rows(tmp_path / "deliveries.parquet", rows, SCHEMAS["landed_files"])
     assert cli.main(["land-files", "--input", source, "--root", str(root)]) == 0
-    stored = {str(path.relative_to(root)): path.read_bytes() for path in root.rglob("*") if path.is_file()}
+    files = [path for path in (root / "raw").rglob("*") if path.is_file() and path.suffix != ".crc"]
+    stored = {str(path.relative_to(root)): path.read_bytes() for path in files}
     assert stored == {f"raw/files/{at}/Users.csv": body for at, body in delivered.items()}
