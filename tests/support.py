@@ -81,6 +81,14 @@ def csv_records(folder: Path | str) -> list[list[str]]:
     return records
 
 
+@contextmanager
+def shared_folder_at(spark: SparkSession, uri: str) -> Iterator[None]:
+    """Within the block, the session names this shared folder, as a cluster would from its start."""
+    with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with session_settings(spark, {"spark.checkpoint.dir": uri}):
+            yield
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in settings}
