@@ -22,7 +22,8 @@ from rowmend.llm.vocabulary import MARK, NORMAL, Vocabulary
 
 UNDETERMINED = "und"
 
-_SMOOTHING = 0.05
+# The share of every language's probability that all pieces get alike, however little text it was learned from.
+_SMOOTHING = 0.01
 # Bytes of text times models that a task scores at once.
 _SLICE_CELLS = 40 << 20
 _MAX_SLICE_BYTES = 8 << 20
@@ -58,10 +59,11 @@ def fit_languages(
     for _ in range(iterations if languages else 0):
         expected = words.mapInArrow(partial(_expect_pieces, model), "language int, piece int, n double")
         totals = expected.groupBy("language", "piece").agg(F.sum("n").alias("n")).toArrow()
-        counts = np.full_like(model.probabilities, _SMOOTHING)
+        counts = np.zeros_like(model.probabilities)
         # Rounded, so that the order in which tasks finish does not show in the model.
-        counts[totals["piece"].to_numpy(), totals["language"].to_numpy()] += totals["n"].to_numpy().round(4)
-        model = LanguageModel(languages, trie, np.maximum(counts / counts.sum(0), MIN_PROBABILITY))
+        counts[totals["piece"].to_numpy(), totals["language"].to_numpy()] = totals["n"].to_numpy().round(4)
+        smoothed = (1 - _SMOOTHING) * counts / counts.sum(0) + _SMOOTHING / trie.n_pieces
+        model = LanguageModel(languages, trie, np.maximum(smoothed, MIN_PROBABILITY))
     return model
 
 

@@ -5,7 +5,7 @@ import pytest
 import corpus_pipeline
 from rowmend.llm.staging import stage
 from tests.llm.corpus import documents, prose
-from tests.support import rows_of, session_settings, write_rows
+from tests.support import rows_of, shared_folder_at, write_rows
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -51,9 +51,8 @@ def small_corpus(folder):
 
 
 def test_a_run_keeps_the_clean_documents_and_only_its_last_table(spark, tmp_path):
-    with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
-        with session_settings(spark, {"spark.checkpoint.dir": str(tmp_path / "shared")}):
-            tokens = corpus_pipeline.run(spark, small_corpus(tmp_path))
+    with shared_folder_at(spark, str(tmp_path / "shared")):
+        tokens = corpus_pipeline.run(spark, small_corpus(tmp_path))
     assert sorted(rows_of(tokens.select("doc_id", "round_trip"))) == [(at, True) for at in (*range(1, 8), 10)]
     assert {path.parent.name for path in (tmp_path / "shared").rglob("*.parquet")} == {"tokenize"}
 
