@@ -148,7 +148,8 @@ def _land(spark: SparkSession, args: Namespace) -> None:
 
 def _land_files(spark: SparkSession, args: Namespace) -> None:
     """Store delivered files in the raw zone byte for byte, and show their sizes and digests."""
-    raw_files.land_files(read_parquet(spark, args.input), args.root, args.keyfile).show(truncate=False)
+    read = raw_files.read_deliveries if args.from_files else read_parquet
+    raw_files.land_files(read(spark, args.input), args.root, args.keyfile).show(truncate=False)
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
@@ -237,7 +238,8 @@ def _parser() -> argparse.ArgumentParser:
     command(_trips_load, "input", "output")
     command(_trips_conform, "output").add_argument("inputs", nargs="+", metavar="URI", help="a delivery")
     command(_warehouse, "books", "users", "ratings", "root")
-    command(_land_files, "input", "root")
+    meaning = "the input is the files themselves, not a Parquet table of their bodies"
+    command(_land_files, "input", "root").add_argument("--from-files", action="store_true", help=meaning)
     command(_book_reports, "input", "output").add_argument("--after-year", type=int, default=2000)
     command(_books_dedupe, "input", "output")
     command(_books_merge, "base", "input", "output")

@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rowmend.session import shuffle_partitions
@@ -28,6 +28,19 @@ _EMPTY = -1
 _CALLS_AT_ONCE = 32
 
 
+def read_deliveries(spark: SparkSession, uri: str) -> DataFrame:
+    """The non-empty files at or below ``uri``, of up to 2 GB each, as deliveries: file_id, file_name and body.
+
+    The id is a hash of the path and the bytes. So a rerun finds a file landed, and a changed one lands anew.
+    """
+    files = spark.read.format("binaryFile").load(str(uri), recursiveFileLookup=True)
+    return files.select(
+        F.shiftrightunsigned(F.xxhash64("path", "content"), 1).alias("file_id"),
+        F.split_part("path", F.lit("/"), F.lit(-1)).alias("file_name"),
+        F.col("content").alias("body"),
+    )
+
+
 def land_files(
     deliveries: DataFrame, root_uri: str, keyfile: str | None = None, files_per_batch: int = 50_000
 ) -> DataFrame:
@@ -76,30 +89,21 @@ def _by_last_byte(deliveries: DataFrame, n_batches: int) -> DataFrame:
 
 
 def _land_batch(files: DataFrame, root_uri: str) -> DataFrame:
+    """Land those of the files that are not there yet, and measure them all."""
     spark, names = files.sparkSession, files.select(*_NAME, "last_byte").collect()
     if len({file.file_id for file in names} - {None}) < len(names):
         raise ValueError("every delivery needs a file_id of its own")
     store, incoming = FileStore(spark, root_uri), join_uri(root_uri, "_incoming", uuid.uuid4().hex)
-    uris = [_stored_uri(root_uri, file) for file in names]
+    uris, unstored = [_stored_uri(root_uri, file) for file in names], files
     missing = [file for file, is_stored in zip(names, _each(store.exists, uris)) if not is_stored]
-
-    def publish(file: Row) -> None:
-        if file.last_byte == _EMPTY:
-            store.create_empty(_stored_uri(root_uri, file))
-        else:
-            folder = join_uri(incoming, str(file.last_byte), f"file_id={file.file_id}")
-            store.move(join_uri(folder, *store.list_names(folder)[-1:]), _stored_uri(root_uri, file))
-
     if len(missing) < len(names):
-        wanted = spark.createDataFrame([(file.file_id,) for file in missing], "file_id long")
         # One batch's ids at most, which bounds the broadcast.
-        unstored = files.join(F.broadcast(wanted), "file_id", "left_semi")
-    else:
-        unstored = files
+        wanted = F.broadcast(spark.createDataFrame([(file.file_id,) for file in missing], "file_id long"))
+        unstored = files.join(wanted, "file_id", "left_semi")
     last_bytes = sorted({file.last_byte for file in missing} - {_EMPTY})
     try:
         run_steps(spark, {f"files ending in {byte}": partial(_write, unstored, byte, incoming) for byte in last_bytes})
-        _each(publish, missing)
+        _each(partial(_publish, store, incoming, root_uri), missing)
     finally:
         delete_folder(spark, incoming)
     return _measured(files, uris)
@@ -116,6 +120,15 @@ def _write(files: DataFrame, last_byte: int, incoming_uri: str) -> None:
     writer.option("encoding", "ISO-8859-1").text(join_uri(incoming_uri, str(last_byte)), "none", chr(last_byte))
 
 
+def _publish(store: FileStore, incoming_uri: str, root_uri: str, file: Row) -> None:
+    if file.last_byte == _EMPTY:
+        store.create_empty(_stored_uri(root_uri, file))
+        return
+    folder = join_uri(incoming_uri, str(file.last_byte), f"file_id={file.file_id}")
+    [written] = [name for name in store.list_names(folder) if name.startswith("part-")]
+    store.move(join_uri(folder, written), _stored_uri(root_uri, file))
+
+
 def _measured(files: DataFrame, uris: list[str]) -> DataFrame:
     """The size and digest of what reads back. Spark's reader fails on a missing file, and skips an empty one."""
     expected = files.select(*_NAME, "delivered_sha256")

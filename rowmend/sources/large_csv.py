@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from rowmend.functions.csv_text import field_value, has_odd_quotes, leaves_field_open, split_fields
+from rowmend.session import fits_broadcast
 from rowmend.sources.files import Schema, read_csv
 from rowmend.sources.scratch import materialize
 
@@ -51,6 +52,9 @@ def read_large_csv(
     mended = materialize(_parsed(_mended(pieces, starts), columns), "csv-mended")
 
     inside = starts.where("starts_inside").select(*_SPLIT, "starts_inside")
+    if not fits_broadcast(inside):
+        # Few splits start inside a field. Stored, they show their true size, and the records need no shuffle.
+        inside = materialize(inside, "csv-starts-inside")
     whole = pieces.join(inside, _SPLIT, "left").where(_turns().isNull())
     records = whole.select("file", "is_stray", "row").union(mended.select("file", "is_stray", "row"))
     _require_sound(mended, records if strict else None, columns.names)

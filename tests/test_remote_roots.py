@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import shutil
 import uuid
 from datetime import datetime
 from pathlib import Path
@@ -14,14 +15,16 @@ from rowmend.jobs import transfer
 from rowmend.jobs.landing import land_tables, read_landed
 from rowmend.jobs.raw_files import land_files
 from rowmend.jobs.refresh import refresh_dataset
+from rowmend.jobs.users import export_clean_users
+from rowmend.queries import files, sql_of
 from rowmend.sources.files import store_parquet
 from rowmend.sources.storage import FileStore, storage_access
 from rowmend.sources.tables import SCHEMAS, USERS
-from tests.support import assert_same_rows, frame, rows_of, write_rows
+from tests.support import assert_same_rows, frame, rows_of, shared_folder_at, write_rows
 
 READERS = [(1, " a\r\nb ", 3.5), (2, None, None), (2, None, None)]
 READERS_CSV = b'User-ID,Location,Age\r\n1," a\r\nb ",3.5\r\n2,,\r\n2,,\r\n'
-BODIES = {1: '﻿a,"b\r\n\r"\n\nshort', 2: "", 3: "é\r\n", 4: "é\r\n", 5: "ends in é", -6: "\n", 7: "a\x00"}
+BODIES = {1: '\ufeffa,"b\r\n\r"\n\nshort', 2: "", 3: "é\r\n", 4: "é\r\n", 5: "ends in é", -6: "\n", 7: "a\x00"}
 
 
 class Mount(NamedTuple):
@@ -53,8 +56,8 @@ def deliveries(spark, bodies):
 
 def assert_holds_just(folder, bodies):
     """Hadoop's hidden checksums aside, the folder has each body once."""
-    files = [path for path in folder.rglob("*") if path.is_file() and path.suffix != ".crc"]
-    stored = {str(path.relative_to(folder)): path.read_bytes() for path in files}
+    paths = [path for path in folder.rglob("*") if path.is_file() and path.suffix != ".crc"]
+    stored = {str(path.relative_to(folder)): path.read_bytes() for path in paths}
     assert stored == {f"raw/files/{file_id}/Users.csv": body.encode() for file_id, body in bodies.items()}
 
 
@@ -127,6 +130,25 @@ def test_the_storage_options_of_a_command_reach_its_writers(spark, mount, tmp_pa
     assert (mount.folder / "copy/_SUCCESS").exists()
 
 
+def test_downloaded_files_are_uploaded_once_and_cleaned_where_they_land(spark, remote, tmp_path):
+    (tmp_path / "download/unzipped").mkdir(parents=True)
+    (tmp_path / "download/unzipped/Users.csv").write_bytes(READERS_CSV)
+    (tmp_path / "download/archive.zip").write_bytes(b"not a table")
+    for _ in range(2):
+        assert cli.main(["land-files", "--from-files", f"--input={tmp_path}/download", f"--root={remote.uri}"]) == 0
+    assert [path.read_bytes() for path in remote.folder.glob("raw/files/*/[!.]*")] == [READERS_CSV]
+    readers = export_clean_users(spark, f"{remote.uri}/raw/files/*/Users.csv", f"{remote.uri}/clean").table
+    assert_same_rows(readers.select(USERS.columns), [(1, " a\r\nb ", 3), *READERS[1:]])
+
+
+@pytest.mark.parametrize("query", [files.copy_users_by_uri, files.raw_landing, files.raw_file_landing])
+def test_queries_with_their_tables_and_outputs_on_the_root_match_their_sql(spark, remote, odd_dir, odd_sql, query):
+    shutil.copytree(odd_dir, remote.folder / "tables")
+    with shared_folder_at(spark, f"{remote.uri}/shared"):
+        assert_same_rows(query(spark, f"{remote.uri}/tables"), odd_sql(sql_of(query)))
+    assert any((remote.folder / "shared").iterdir())
+
+
 def test_a_key_file_is_a_setting_of_one_block_and_not_of_the_environment(spark):
     setting, environment = "google.cloud.auth.service.account.json.keyfile", dict(os.environ)
     # The bucket and the key are made up for the test.
