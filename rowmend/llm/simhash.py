@@ -23,6 +23,7 @@ from rowmend.operators.graphs import connected_components, merge_roots
 from rowmend.operators.shaping import stack
 from rowmend.session import shuffle_partitions
 
+_MAX_BUCKET = 2048
 _SLICE_HASHES = 1 << 17
 _SLICE_FINGERPRINTS = 1 << 16
 # Sums of masked hashes count eight bits at once, one in each byte, for up to 255 hashes.
@@ -30,7 +31,9 @@ _LOW_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
 _MAX_IN_A_BYTE = 255
 
 
-def simhash_components(docs: DataFrame, radius: int = 3, shingle_words: int = 3, max_bucket: int = 2048) -> DataFrame:
+def simhash_components(
+    docs: DataFrame, radius: int = 3, shingle_words: int = 3, max_bucket: int = _MAX_BUCKET
+) -> DataFrame:
     """For every row: doc_id, fingerprint (64 bits, as a long), component_id, component_size and kept.
 
     Words lie between ASCII white space, with A to Z in lower case. A bit of the fingerprint is set if it is set
@@ -47,11 +50,11 @@ def simhash_components(docs: DataFrame, radius: int = 3, shingle_words: int = 3,
 
 def drop_simhash_duplicates(docs: DataFrame, radius: int = 3, shingle_words: int = 3) -> DataFrame:
     """One row, unchanged, of each component of ``simhash_components``: that with the smallest doc_id."""
-    kept = _classify(docs, radius, shingle_words, max_bucket=2048).where("kept")
+    kept = _classify(docs, radius, shingle_words, _MAX_BUCKET).where("kept")
     return kept_rows(docs, stage(kept.select(*DOC_KEY), "simhash-kept"))
 
 
-def fingerprint_links(fingerprints: DataFrame, radius: int = 3, max_bucket: int = 2048) -> DataFrame:
+def fingerprint_links(fingerprints: DataFrame, radius: int = 3, max_bucket: int = _MAX_BUCKET) -> DataFrame:
     """Links (a, b) between the different values of ``fingerprint``, which connect all that lie within ``radius``."""
     if not 0 <= radius < 64 or max_bucket < 2**radius:
         raise ValueError("the radius must lie from 0 to 63, and max_bucket must be at least 2 ** radius")
