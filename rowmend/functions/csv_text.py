@@ -57,6 +57,18 @@ def field_value(field: Column) -> Column:
     return F.when(~field.isin("", '""'), unquote(field))
 
 
+def lenient_field_value(field: Column) -> Column:
+    """``field_value``, and for a field that goes on after its closing quote, what Spark's own reader makes of it.
+
+    That reader skips white space there. Before anything else, it keeps both outer quotes as data.
+    """
+    may_go_on = field.startswith('"') & (F.locate('"', field, 2) < F.length(field))
+    inner, rest = (F.regexp_extract(field, rf'(?s)^"({_QUOTED_TEXT})"(.+)', group) for group in (1, 2))
+    text = replace_text(inner, '""', '"')
+    recovered = F.when(rest.rlike(r"[^\x00- ]"), F.concat(F.lit('"'), text, F.lit('"'), rest)).when(inner != "", text)
+    return F.when(may_go_on & (rest != ""), recovered).otherwise(field_value(field))
+
+
 def count_quotes(text: Column) -> Column:
     """How many double quotes a text holds."""
     return F.octet_length(text) - F.octet_length(replace_text(text, '"', ""))

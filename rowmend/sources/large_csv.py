@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from rowmend.functions.csv_text import field_value, has_odd_quotes, leaves_field_open, split_fields
+from rowmend.functions.csv_text import has_odd_quotes, leaves_field_open, lenient_field_value, split_fields
 from rowmend.session import fits_broadcast
 from rowmend.sources.files import Schema, read_csv
 from rowmend.sources.scratch import materialize
@@ -40,7 +40,8 @@ def read_large_csv(
 
     Records end in LF or CRLF, and empty lines are skipped. An empty field is null, and so is a value that
     does not fit its type. Short records are padded and long ones cut. ``unparsed`` names one more column,
-    which keeps the text of the records that lost or lacked something in these ways.
+    which keeps the text of the records that lost or lacked something in these ways. Bytes that are no
+    UTF-8 become U+FFFD.
 
     A file whose header has other names raises ``ValueError``. If ``strict``, so does a quote that opens a
     field without closing it, or a lone quote inside an unquoted field. Otherwise such a quote is data, and
@@ -49,13 +50,14 @@ def read_large_csv(
     columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema or read_csv(spark, uri).schema
     pieces = materialize(_scan(spark, uri, columns), "csv-pieces")
     starts = materialize(_split_starts(pieces.where(F.col("line_no").isNull())), "csv-starts")
-    mended = materialize(_parsed(_mended(pieces, starts), columns), "csv-mended")
-
     inside = starts.where("starts_inside").select(*_SPLIT, "starts_inside")
     if not fits_broadcast(inside):
         # Few splits start inside a field. Stored, they show their true size, and the records need no shuffle.
         inside = materialize(inside, "csv-starts-inside")
-    whole = pieces.join(inside, _SPLIT, "left").where(_turns().isNull())
+    placed = pieces.join(inside, _SPLIT, "left").withColumn("turns", _turns())
+    whole, fragments = placed.where(F.col("turns").isNull()), placed.dropna(subset=["turns", "text"])
+    mended = materialize(_parsed(_mended(fragments, starts.drop("starts_inside")), columns), "csv-mended")
+
     records = whole.select("file", "is_stray", "row").union(mended.select("file", "is_stray", "row"))
     _require_sound(mended, records if strict else None, columns.names)
     table = records.where(F.col("row").isNotNull()).select("row.*")
@@ -63,7 +65,7 @@ def read_large_csv(
 
 
 def _scan(spark: SparkSession, uri: str, columns: StructType) -> DataFrame:
-    line = F.col("value")
+    line = F.make_valid_utf8("value")
     lines = spark.read.text(str(uri), lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
@@ -100,10 +102,9 @@ def _split_starts(ends: DataFrame) -> DataFrame:
     )
 
 
-def _mended(pieces: DataFrame, starts: DataFrame) -> DataFrame:
+def _mended(fragments: DataFrame, starts: DataFrame) -> DataFrame:
     """The headers and the records that cross a border. A record's fragments have had equally many turns."""
-    fragments = pieces.where(F.col("text").isNotNull()).join(starts, _SPLIT).where(_turns().isNotNull())
-    fragments = fragments.withColumn("turns", F.col("turns_before") + _turns())
+    fragments = fragments.join(starts, _SPLIT).withColumn("turns", F.col("turns_before") + F.col("turns"))
     is_unclosed = (F.col("turns") == F.col("all_turns")) & (F.col("all_turns") % 2 == 1)
     # What is never closed may be the whole rest of a file, so its pieces are not brought together.
     apart = F.when(is_unclosed, F.struct("split", "line_no")).alias("apart")
@@ -121,7 +122,7 @@ def _parsed(pieces: DataFrame, columns: StructType) -> DataFrame:
     """Append ``row``, the values that ``text`` has as a record; it is null for headers and empty lines."""
     record, fields = F.col("record"), F.col("fields")
     split = pieces.withColumn("record", _without_return(F.col("text"))).withColumn("fields", split_fields(record))
-    texts = [field_value(F.get(fields, at)) for at in range(len(columns))]
+    texts = [lenient_field_value(F.get(fields, at)) for at in range(len(columns))]
     values = [text.try_cast(column.dataType) for text, column in zip(texts, columns)]
     is_malformed = F.size(fields) != len(columns)
     for text, value, column in zip(texts, values, columns):
@@ -139,7 +140,7 @@ def _without_return(text: Column) -> Column:
 
 def _require_sound(mended: DataFrame, records: DataFrame | None, names: list[str]) -> None:
     """Fail on a wrong header, or on a stray quote among ``records``, before any job replaces its output."""
-    header = F.transform(split_fields(_without_return(F.col("text"))), lambda field: F.lower(field_value(field)))
+    header = F.transform(split_fields(F.lower(_without_return(F.col("text")))), lenient_field_value)
     # A column without a name, such as a row index, is whatever the expected names call it.
     matches = F.zip_with(header, F.lit([name.lower() for name in names]), lambda a, b: F.coalesce(a == b, F.lit(True)))
     is_wrong = (F.size(header) != len(names)) | F.array_contains(matches, False)

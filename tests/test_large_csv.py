@@ -14,6 +14,7 @@ from rowmend.jobs.books import export_clean_books
 from rowmend.jobs.users import export_clean_users
 from rowmend.plans.blocks import read_blocks
 from rowmend.sources.csv_input import Layout, read_typed_columns
+from rowmend.sources.files import read_csv
 from rowmend.sources.large_csv import read_large_csv
 from rowmend.sources.tables import BOOKS, SCHEMAS, USERS
 from tests.support import assert_same_rows, csv_records, frame, part_files, rows_of, session_settings
@@ -98,6 +99,13 @@ def test_all_layouts_read_a_file_that_suits_them_all_alike(spark, tmp_path):
         assert_same_rows(other, anyhow)
 
 
+def test_broken_quoting_and_broken_bytes_read_as_in_sparks_own_reader(spark, tmp_path):
+    fields = [b'5" disk', b'"a"b', b'"a "b" c"', b'"a" ', b' "a"', b'"a""b"c', b'a""b', b'"a\\";b"', b'"" ', b'"a,b"c']
+    records = [b"%s,%s\r\n" % (field, field) for field in (*fields, b"caf\xe9", b'"caf\xe9"')]
+    (tmp_path / "t.csv").write_bytes(b"".join([b"a,b\r\n", *records]))
+    assert_same_rows(read_large_csv(spark, str(tmp_path), strict=False), read_csv(spark, str(tmp_path)))
+
+
 def test_a_wrong_header_fails_the_job_before_it_replaces_its_export(spark, tmp_path):
     source, output = tmp_path / "Users.csv", tmp_path / "clean"
     source.write_text("User-ID,Location,Age\n1,here,3\n")
