@@ -134,16 +134,20 @@ def _with_blocks(lines: DataFrame, bound: _Bound) -> DataFrame:
 def _near_lines(lines: DataFrame, bound: _Bound) -> DataFrame:
     """The keys of those lines that are within the bound of an earlier one.
 
-    Whether two lines with one variant are near depends only on the gaps that the deletions left: gaps
-    at one place are a substitution. So a line meets just the earliest line of each pattern of gaps,
-    however many lines share the variant.
+    Whether two lines with one variant are near depends only on the gaps that the deletions left: each is
+    an edit, but two at one place are a single substitution. So for each subset of its gaps, a line meets just
+    the earliest lines that have those too, however many lines and gaps lead to the variant.
     """
     variants = stage(lines.mapInArrow(partial(_emit_variants, bound), _VARIANTS), "variants")
     shared = variants.join(shared_keys(variants, "variant"), "variant", "left_semi")
-    shared = stage(shared.select("variant", "gaps", _line()), "shared-variants")
-    earliest = shared.groupBy("variant", F.col("gaps").alias("other_gaps")).agg(F.min("line").alias("other"))
-    is_near = (F.col("other") < F.col("line")) & (F.size(F.array_union("gaps", "other_gaps")) <= bound.max_edits)
-    pairs = shared.join(stage(earliest, "earliest-variants"), "variant").where(is_near).select("line", "other")
+    n_gaps, subset = F.size("gaps"), F.col("subset")
+    subsets = shared.withColumn("subset", F.explode(F.sequence(F.lit(0), F.pow(2, n_gaps).cast("int") - 1)))
+    common = F.filter("gaps", lambda _, at: F.getbit(subset, at) == 1).alias("common")
+    shared = stage(subsets.select("variant", common, n_gaps.alias("n_gaps"), _line()), "shared-variants")
+    earliest = shared.groupBy("variant", "common", F.col("n_gaps").alias("n_other")).agg(F.min("line").alias("other"))
+    n_edits = F.col("n_gaps") + F.col("n_other") - F.size("common")
+    met = shared.join(stage(earliest, "earliest-variants"), ["variant", "common"])
+    pairs = met.where((F.col("other") < F.col("line")) & (n_edits <= bound.max_edits)).select("line", "other")
 
     ours = lines.select(_line(), "text")
     both = stage(pairs.distinct(), "line-pairs").join(ours, "line").join(ours.toDF("other", "other_text"), "other")
@@ -264,7 +268,7 @@ def _variants(rows: pa.RecordBatch, units: _Units, bound: _Bound, n_deleted: int
     first, deleted = units.offsets[line], units.offsets[line, None] + gaps + np.arange(n_deleted)
     starts, ends = [first, *(deleted + 1).T], [*deleted.T, units.offsets[line + 1]]
     variant = sum(units.stretch(starts[at], ends[at], first + at) for at in range(n_deleted + 1))
-    # Gaps at one place are numbered, so that a union of two patterns counts the edits.
+    # Gaps at one place are numbered, so that each can be in common with another line's.
     repeats = np.tril(gaps[:, :, None] == gaps[:, None, :], -1).sum(2)
     numbered = (gaps * bound.max_edits + repeats).astype(np.int32).reshape(-1)
     columns = {name: rows[name].take(line) for name in _LINE_KEY} | {"variant": variant.view(np.int64)}

@@ -107,6 +107,12 @@ def test_one_character_may_differ_in_any_script_and_in_very_long_lines(spark):
     assert_same_rows(found, [(1, 5, [], "\n".join(first)), (2, 7, [0, 1, 2, 3], "\n".join(far))])
 
 
+def test_long_rules_whose_deletions_all_give_one_variant(spark):
+    rows = [(1, "-" * 200_000), (2, "-" * 200_001), (3, "-" * 99_999 + "+" + "-" * 100_000), (4, "-" * 200_003)]
+    found = remove_repeated_lines(documents(spark, rows))
+    assert_same_rows(found.select("doc_id", "removed"), [(1, []), (2, [0]), (3, [0]), (4, [])])
+
+
 def test_of_different_texts_under_one_id_one_keeps_a_shared_line(spark):
     found = rows_of(remove_repeated_lines(documents(spark, [(1, "shared\na"), (1, "shared\nb")])).select("text"))
     assert sorted(found) in ([("a",), ("shared\nb",)], [("b",), ("shared\na",)])
