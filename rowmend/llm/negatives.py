@@ -20,8 +20,7 @@ from rowmend.operators.ranking import top_per_group
 from rowmend.session import shuffle_partitions
 
 _TILE_KEY = ["dimensions", "block", "shard"]
-# No inner product of two vectors exceeds the larger of their squared lengths.
-_MAX_SCORE = 2**62
+_MAX_LONG = 2**63 - 1
 _EXACT_IN_DOUBLES = 2**53
 
 
@@ -50,10 +49,10 @@ def hard_negatives(
     labels whose score lies within ``window_percent`` of its own, ends included: lower ones teach little, and
     higher ones are often mislabelled. Lists may be shorter, and a positive with a negative score has none.
 
-    A row takes no part if its id, label or vector is null, a component is null or not finite, or its score with
-    itself reaches 2 ** 62. Only vectors of one length are compared. An id counts once, with its least label and
-    vector, so repeated rows change nothing. Other columns are ignored, and an empty table gives no rows.
-    ``shard_rows`` and ``block_rows`` size a task's work and never change the result.
+    A row takes no part if its id, label or vector is null, or if a component is null, not finite or too large for
+    a long; nor does a score that is too large for one. Only vectors of one length are compared. An id counts once,
+    with its least label and vector, so repeated rows change nothing. Other columns are ignored, and an empty table
+    gives no rows. ``shard_rows`` and ``block_rows`` size a task's work and never change the result.
     """
     if not 0 <= window_percent[0] <= window_percent[1] <= 100:
         raise ValueError("the window must lie between 0 and 100 percent")
@@ -61,7 +60,7 @@ def hard_negatives(
     tiling = _Tiling(-(-rows.count() // shard_rows) or 1, block_rows)
     anchors, rows = rows.where("is_anchor").withColumnRenamed("vec_id", "anchor_id"), rows.drop("is_anchor")
 
-    unbounded = {"positive_id": F.col("anchor_id"), "lowest": F.lit(-_MAX_SCORE), "highest": F.lit(_MAX_SCORE)}
+    unbounded = {"positive_id": F.col("anchor_id"), "lowest": F.lit(-_MAX_LONG), "highest": F.lit(_MAX_LONG)}
     nearest = _search(anchors.withColumns(unbounded), rows, n_positives, True, tiling)
     positives = nearest.select("anchor_id", "vec_id", "score").toDF("anchor_id", "positive_id", "positive_score")
     percent = F.col("positive_score").cast("decimal(19, 0)") / 100
@@ -84,9 +83,8 @@ def _usable_rows(vectors: DataFrame, is_anchor: Column, scale: int) -> DataFrame
     """vec_id, label, vector (of integers) and is_anchor, once for each id."""
     scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
     rows = vectors.select(F.col("vec_id").cast("long"), "label", scaled.alias("vector"), is_anchor.alias("is_anchor"))
-    # A null or non-finite component makes this null, infinite or NaN, none of which is below the bound.
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(F.abs(x) + 1, 2))
-    usable = rows.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & (squared_length < _MAX_SCORE))
+    fits = F.forall("vector", lambda x: F.abs(x) < float(_MAX_LONG))
+    usable = rows.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & fits)
     least = F.min(F.struct("label", F.transform("vector", lambda x: F.floor(x)).alias("vector"))).alias("least")
     by_id = usable.groupBy("vec_id").agg(least, F.bool_or("is_anchor").alias("is_anchor"))
     return by_id.select("vec_id", "least.*", "is_anchor")

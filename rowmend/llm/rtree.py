@@ -126,11 +126,11 @@ class RTree:
 
     def _scan(self, rows: np.ndarray, probes: Probes, live: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
         """Merge the rows of a leaf into the lists of the live probes."""
-        products = (probes.vectors[live] @ self._vectors[rows].T).astype(np.int64)
+        products = probes.vectors[live] @ self._vectors[rows].T
         self.n_scored += products.size
         floors = np.maximum(probes.lowest[live], scores[live, -1])
         at, row = np.nonzero((products >= floors[:, None]) & (products <= probes.highest[live, None]))
-        probe, score, found = live[at], products[at, row], self._ids[rows[row]]
+        probe, score, found = live[at], products[at, row].astype(np.int64), self._ids[rows[row]]
         is_wanted = (self._labels[rows[row]] == probes.labels[probe]) == self._same_label
         enters = is_wanted & (found != probes.ids[probe]) & ((score > scores[probe, -1]) | (found < ids[probe, -1]))
         changed, k = np.unique(probe[enters]), scores.shape[1]

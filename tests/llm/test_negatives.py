@@ -41,13 +41,14 @@ def test_a_search_equals_a_sort_and_skips_boxes(same_label, dimensions, n_labels
 def by_brute_force(rows, every):
     usable = {}
     for vec_id, vector, label in rows:
-        if None not in (vec_id, vector, label) and all(x is not None and abs(x) < 1e9 for x in vector):
+        if None not in (vec_id, vector, label) and all(x is not None and abs(256 * x) < 2**63 for x in vector):
             entry = (label, [math.floor(256 * x) for x in vector])
             usable[vec_id] = min(usable.get(vec_id, entry), entry)
     for anchor in (vec_id for vec_id in usable if vec_id % every == 0):
         label, ours = usable[anchor]
         others = [(at, *entry) for at, entry in usable.items() if at != anchor and len(entry[1]) == len(ours)]
         scored = sorted((-math.sumprod(ours, vector), at, theirs == label) for at, theirs, vector in others)
+        scored = [entry for entry in scored if abs(entry[0]) < 2**63]
         for top, positive in [(-loss, at) for loss, at, alike in scored if alike][:5]:
             hard = [(-loss, at) for loss, at, alike in scored if not alike and 30 * top <= -100 * loss <= 90 * top]
             yield from ((anchor, positive, rank, at, top, score) for rank, (score, at) in enumerate(hard[:10], 1))
@@ -78,6 +79,9 @@ def test_odd_rows_window_ends_and_scores_beyond_doubles(spark):
         (12, [0.9], 3),
         *[(30 + at, [], at % 2) for at in range(3)],
         *[(40 + at, [3e6 + at / 256, 1e6 * at + 1 / 256], at // 2) for at in range(5)],
+        (45, [1e12, 1e12], 0),
+        (46, [1 / 256, 0.0], 0),
+        (47, [5e11, -1e12], 1),
         *[(50 + at, [0.5 - at / 10] * 3000, at // 2) for at in range(4)],
     ]
     found = rows_of(hard_negatives(documents(spark, rows, SCHEMA), F.lit(True)))
