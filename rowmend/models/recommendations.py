@@ -5,6 +5,8 @@ reader's own scores just its share in the reader's taste group. So of all those
 in the group's list can be among the best, and the work follows the number of reads.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +15,10 @@ from rowmend.operators.cooccurrence import similar_items
 from rowmend.operators.joins import HotKeys, salted_join
 from rowmend.operators.profiling import value_counts
 from rowmend.operators.ranking import top_per_group
+from rowmend.operators.shaping import stack
 from rowmend.plans.ratings import reader_book_pairs
 from rowmend.sources.scratch import materialize
+from rowmend.steps import run_steps
 
 # Popularity among everyone only breaks ties and fills lists that would be short.
 _EVERYONE_WEIGHT = 1e-6
@@ -57,8 +61,11 @@ def recommend(
     groups = reader_tastes(reads, seeds, hot).select("user_id", "n_reads", main_group(len(seeds)).alias("group"))
     read = materialize(salted_join(reads.where(is_candidate), groups, ["user_id"], hot=hot["user_id"]), "grouped")
     books = _group_shares(read, len(seeds))
-    companions = similar_items(read.select("user_id", "isbn").toDF("owner", "item"), min_similarity, min_shared)
-    offers = _group_offers(read, books, k).unionByName(_companion_offers(read, books, companions, hot["isbn"]))
+    steps = {
+        "offers by taste": partial(_group_offers, read, books, k),
+        "offers of companions": partial(_companion_offers, read, books, min_similarity, min_shared),
+    }
+    offers = stack(run_steps(reads.sparkSession, steps).values())
 
     # Rounded, so that the order in which similarities are added does not decide a tie.
     score = (F.max("share") + F.round(F.sum("similarity"), 12)).alias("score")
@@ -94,11 +101,12 @@ def _group_offers(read: DataFrame, books: DataFrame, k: int) -> DataFrame:
     return offers.select("user_id", "isbn", "share", F.lit(0.0).alias("similarity"))
 
 
-def _companion_offers(read: DataFrame, books: DataFrame, companions: DataFrame, hot_books: HotKeys) -> DataFrame:
+def _companion_offers(read: DataFrame, books: DataFrame, min_similarity: float, min_shared: int) -> DataFrame:
     """For each read, the companions of its book, with their share and their part of the reader's mean similarity."""
+    companions = similar_items(read.select("user_id", "isbn").toDF("owner", "item"), min_similarity, min_shared)
     with_shares = companions.join(books.withColumnRenamed("isbn", "other"), "other")
     offered = materialize(with_shares.withColumnRenamed("item", "isbn"), "companions")
-    return salted_join(read, offered, ["isbn"], hot=hot_books).select(
+    return salted_join(read, offered, ["isbn"]).select(
         "user_id",
         F.col("other").alias("isbn"),
         F.get("shares", F.col("group")).alias("share"),
