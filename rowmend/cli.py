@@ -142,7 +142,7 @@ def _copy(spark: SparkSession, args: Namespace) -> None:
 
 def _land(spark: SparkSession, args: Namespace) -> None:
     """Copy tables into the raw zone as CSV, values unchanged."""
-    for name, uri in landing.land_tables(spark, dict(args.tables), args.root, args.split).items():
+    for name, uri in landing.land_tables(spark, dict(args.tables), args.root, args.strict_quotes).items():
         log.info("landed %s at %s", name, uri)
 
 
@@ -154,7 +154,7 @@ def _land_files(spark: SparkSession, args: Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Land tables, then rebuild the cleaned ones from the raw zone."""
-    refresh.refresh_dataset(spark, dict(args.tables), args.root, args.jobs, args.profile, args.split).show()
+    refresh.refresh_dataset(spark, dict(args.tables), args.root, args.jobs, args.profile, args.strict_quotes).show()
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -255,8 +255,8 @@ def _parser() -> argparse.ArgumentParser:
     table = {"dest": "tables", "type": _pair, "action": "append", "default": [], "metavar": "NAME=URI"}
     land, flow = command(_land, "root"), command(_refresh, "root")
     for sub in (land, flow):
-        meaning = "split CSV records by counting quotes, and fail on a stray one; without, read past stray quotes"
-        sub.add_argument("--split", action=argparse.BooleanOptionalAction, default=True, help=meaning)
+        meaning = "fail on a quote without a partner in a CSV file; without, such a quote is data"
+        sub.add_argument("--strict-quotes", action=argparse.BooleanOptionalAction, default=True, help=meaning)
     land.add_argument("--table", required=True, help="a table to land", **table)
     flow.add_argument("--table", help="a table to land first", **table)
     flow.add_argument("--jobs", nargs="*", choices=refresh.JOBS, default=refresh.DEFAULT_JOBS)

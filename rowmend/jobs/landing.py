@@ -16,7 +16,7 @@ from rowmend.steps import run_steps
 
 Source = DataFrame | str
 
-# Files with multi-line fields cannot be split, so they are kept small enough to be one task each.
+# Small enough for one task each, so that later jobs can use the cheapest reader.
 _RECORDS_PER_FILE = 1_000_000
 
 
@@ -25,21 +25,21 @@ def raw_uri(root_uri: str, name: str) -> str:
     return join_uri(root_uri, "raw", name)
 
 
-def read_source(spark: SparkSession, uri: str, split: bool = True) -> DataFrame:
+def read_source(spark: SparkSession, uri: str, strict_quotes: bool = True) -> DataFrame:
     """Parquet if the URI ends in ``.parquet``, else CSV as text. Known CSV headers become column names.
 
-    Each CSV file is read by many tasks, and every line break inside a field stays as it is. With ``split``,
-    records are told apart by counting quotes, and a stray one fails the job. Without it, that quote is data.
+    Each CSV file is read by many tasks, and every line break inside a field stays as it is. With
+    ``strict_quotes``, a quote without a partner fails the job. Without, that quote is data.
     """
     if uri.rstrip("/").endswith(".parquet"):
         table = read_parquet(spark, uri)
     else:
-        table = read_large_csv(spark, uri, strict=split)
+        table = read_large_csv(spark, uri, strict=strict_quotes)
     known = [dataset for dataset in DATASETS.values() if set(dataset.headers) <= set(table.columns)]
     return rename_columns(table, dict(zip(known[0].headers, known[0].columns))) if known else table
 
 
-def land_table(spark: SparkSession, name: str, source: Source, root_uri: str, split: bool = True) -> str:
+def land_table(spark: SparkSession, name: str, source: Source, root_uri: str, strict_quotes: bool = True) -> str:
     """Copy a table into ``<root>/raw/<name>`` as fully quoted CSV, replacing an earlier landing.
 
     The source is a DataFrame or a URI for ``read_source``. Values stay as they are, outer spaces
@@ -48,7 +48,7 @@ def land_table(spark: SparkSession, name: str, source: Source, root_uri: str, sp
     target = raw_uri(root_uri, name)
     if not isinstance(source, DataFrame):
         require_separate(spark, source, target)
-        source = read_source(spark, source, split)
+        source = read_source(spark, source, strict_quotes)
     if dataset := DATASETS.get(name):
         source = rename_columns(source, dict(zip(dataset.columns, dataset.headers)))
     write_csv(source, target, quote_all=True, trim=False, maxRecordsPerFile=_RECORDS_PER_FILE)
@@ -56,17 +56,18 @@ def land_table(spark: SparkSession, name: str, source: Source, root_uri: str, sp
 
 
 def landing_steps(
-    spark: SparkSession, sources: Mapping[str, Source], root_uri: str, split: bool = True
+    spark: SparkSession, sources: Mapping[str, Source], root_uri: str, strict_quotes: bool = True
 ) -> dict[str, Callable[[], str]]:
     """One step per source, for ``run_steps``."""
-    return {f"land {name}": partial(land_table, spark, name, sources[name], root_uri, split) for name in sources}
+    land = partial(land_table, spark, root_uri=root_uri, strict_quotes=strict_quotes)
+    return {f"land {name}": partial(land, name, source) for name, source in sources.items()}
 
 
 def land_tables(
-    spark: SparkSession, sources: Mapping[str, Source], root_uri: str, split: bool = True
+    spark: SparkSession, sources: Mapping[str, Source], root_uri: str, strict_quotes: bool = True
 ) -> dict[str, str]:
     """Land each named source under one root. Returns the URIs of the landed tables."""
-    return dict(zip(sources, run_steps(spark, landing_steps(spark, sources, root_uri, split)).values()))
+    return dict(zip(sources, run_steps(spark, landing_steps(spark, sources, root_uri, strict_quotes)).values()))
 
 
 def read_landed(spark: SparkSession, name: str, root_uri: str) -> DataFrame:

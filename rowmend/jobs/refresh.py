@@ -32,7 +32,7 @@ def refresh_dataset(
     root_uri: str,
     jobs: Sequence[str] = DEFAULT_JOBS,
     profile: bool = False,
-    split: bool = True,
+    strict_quotes: bool = True,
 ) -> DataFrame:
     """Land ``sources`` under ``<root>/raw`` and run the cleaning ``jobs`` into ``<root>/transformed``.
 
@@ -46,7 +46,7 @@ def refresh_dataset(
     if not sources and not jobs:
         raise ValueError("nothing to do: give sources, jobs or both")
     cleaning = {f"clean {name}": partial(_clean, spark, name, root_uri, profile) for name in jobs}
-    run_steps(spark, landing_steps(spark, sources, root_uri, split), cleaning)
+    run_steps(spark, landing_steps(spark, sources, root_uri, strict_quotes), cleaning)
 
     stored = [("raw", name) for name in sources] + [("transformed", name) for name in jobs]
     measuring = {f"measure {zone} {name}": partial(_measure, spark, root_uri, zone, name) for zone, name in stored}

@@ -12,19 +12,19 @@ from rowmend.sources.tables import SCHEMAS
 from tests.support import assert_same_rows, frame, session_settings, write_rows
 
 
-@pytest.mark.parametrize("split", [True, False])
-def test_line_breaks_inside_the_fields_of_a_crlf_file_survive(spark, tmp_path, split):
+@pytest.mark.parametrize("strict_quotes", [True, False])
+def test_line_breaks_inside_the_fields_of_a_crlf_file_survive(spark, tmp_path, strict_quotes):
     places = ["a\r\nb", "a\nb", "a\rb", "\r\n", "ends\r"]
     records = "".join(f'{at},"{place}",3\r\n' for at, place in enumerate(places))
     (tmp_path / "Users.csv").write_bytes(f"\ufeffUser-ID,Location,Age\r\n{records}\r\n9,plain,4".encode())
-    land_table(spark, "users", str(tmp_path / "Users.csv"), str(tmp_path / "lake"), split)
+    land_table(spark, "users", str(tmp_path / "Users.csv"), str(tmp_path / "lake"), strict_quotes)
     expected = [(at, place, 3.0) for at, place in enumerate(places)] + [(9, "plain", 4.0)]
     assert_same_rows(read_landed(spark, "users", str(tmp_path / "lake")), expected)
 
 
 def test_whole_files_are_read_past_a_stray_quote(spark, tmp_path):
     (tmp_path / "t.csv").write_text('a,b\n5" disk,1\nx,2\n')
-    land_table(spark, "disks", str(tmp_path / "t.csv"), str(tmp_path / "lake"), split=False)
+    land_table(spark, "disks", str(tmp_path / "t.csv"), str(tmp_path / "lake"), strict_quotes=False)
     assert_same_rows(read_landed(spark, "disks", str(tmp_path / "lake")), [('5" disk', "1"), ("x", "2")])
 
 
@@ -34,7 +34,7 @@ def test_a_file_with_stray_quotes_is_read_by_many_tasks(spark, tmp_path):
     rows = [('5" disk', "two\n\nlines"), ('a\n"b', '3" and 4"'), ("x\ny", "z\n")] * 60
     settings = {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
     with session_settings(spark, settings):
-        table = read_source(spark, str(tmp_path / "t.csv"), split=False)
+        table = read_source(spark, str(tmp_path / "t.csv"), strict_quotes=False)
         assert_same_rows(table, [*rows, ("1", '"cut off'), *[("plain", None)] * 200])
         assert len(table.inputFiles()) > 5
 
