@@ -66,7 +66,7 @@ def test_steps_run_in_the_job_group_of_their_caller(spark):
 def test_commands_chain_from_a_source_file_to_a_clean_export(spark, tmp_path):
     source = tmp_path / "Users.csv"
     source.write_text('User-ID,Location,Age\n1,"nyc, new\nyork, usa",30.5\n')
-    assert cli.main(["land", "--table", f"users={source}", "--root", f"{tmp_path}/lake", "--split"]) == 0
+    assert cli.main(["land", "--table", f"users={source}", "--root", f"{tmp_path}/lake", "--strict-quotes"]) == 0
     assert cli.main(["users", "--input", f"{tmp_path}/lake/raw/users", "--output", f"{tmp_path}/clean"]) == 0
     assert csv_records(tmp_path / "clean")[1] == ["1", "nyc, new\nyork, usa", "30", "NYC", "New\nyork", "USA"]
 
