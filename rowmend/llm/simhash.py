@@ -55,7 +55,7 @@ def drop_simhash_duplicates(docs: DataFrame, radius: int = 3, shingle_words: int
 
 
 def fingerprint_links(fingerprints: DataFrame, radius: int = 3, max_bucket: int = _MAX_BUCKET) -> DataFrame:
-    """Links (a, b) between the different values of ``fingerprint``, which connect all that lie within ``radius``."""
+    """For a table that has each ``fingerprint`` once, links (a, b) that connect all those within ``radius``."""
     if not 0 <= radius < 64 or max_bucket < 2**radius:
         raise ValueError("the radius must lie from 0 to 63, and max_bucket must be at least 2 ** radius")
     first_parts = np.array([sum(1 << bit for bit in range(at, 64, radius + 1)) for at in range(radius + 1)], np.uint64)
@@ -67,7 +67,7 @@ def fingerprint_links(fingerprints: DataFrame, radius: int = 3, max_bucket: int
         dealt = crowded.withColumn("part", F.explode("parts"))
         value = F.col("fingerprint").bitwiseAND(F.col("part"))
         members = dealt.select("fingerprint", F.xxhash64("bucket", "part", value).alias("bucket"))
-        further = F.when(F.count("*") > max_bucket, _parts(varying, radius)).alias("parts")
+        further = F.when((F.count("*") > max_bucket) & (varying != 0), _parts(varying, radius)).alias("parts")
         members = stage(members.join(shared_keys(members, "bucket", further), "bucket"), "bucket-members")
         settled.append(members.where(is_small))
         crowded = members.where(~is_small)
