@@ -1,5 +1,8 @@
 """NumPy and Arrow helpers for the work inside tasks."""
 
+import ctypes
+import gc
+import sys
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -96,11 +99,21 @@ def sliced_udf(
         for batch in batches:
             for part in slices(sizes_of(batch), max_size):
                 yield function(batch[part])
+        del function
+        _release_memory()
 
     # Declared non-deterministic only so that Spark never copies the call into a later filter.
     return F.arrow_udf(run, return_type).asNondeterministic()
 
 
+def _release_memory() -> None:
+    """Hand freed memory back to the system. A reused worker would otherwise stay as large as in its largest task."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 class Words(NamedTuple):
     """The words of several texts: the different ones, each word's index in those, each text's offset."""
 

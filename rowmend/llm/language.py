@@ -25,8 +25,8 @@ UNDETERMINED = "und"
 # The share of every language's probability that all pieces get alike, however little text it was learned from.
 _SMOOTHING = 0.01
 # Bytes of text times models that a task scores at once.
-_SLICE_CELLS = 40 << 20
-_MAX_SLICE_BYTES = 8 << 20
+_SLICE_CELLS = 20 << 20
+_MAX_SLICE_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowmend.operators.ranking import top_per_group
@@ -14,6 +14,7 @@ LAST_ID = 2**63 - 1
 DOC_KEY = ["id", "tag"]
 
 _SAMPLE_MARGIN = 64
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _STAGE_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
     # Once a step is stored, nothing reads its shuffle files again.
@@ -22,6 +23,17 @@ _STAGE_SETTINGS = {
 }
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Keep the batches that go to Python workers small, unless the session has chosen a limit itself.
+
+    The JVM and the worker each hold several copies of a batch, outside the heap. The limit stays set,
+    because an operator's result is computed only when its caller uses it.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        # Just under a power of two, to which buffers are rounded up.
+        spark.conf.set(_BATCH_LIMIT, "3900k")
+
+
 def stage(df: DataFrame, label: str) -> DataFrame:
     """Store a step in the shared folder, so that a lost executor costs that step at most.
 
@@ -34,6 +46,7 @@ def stage(df: DataFrame, label: str) -> DataFrame:
 
 def stage_at(df: DataFrame, uri: str) -> DataFrame:
     """``stage`` in a folder of the caller's choice."""
+    bound_batches(df.sparkSession)
     with fallback_settings(df.sparkSession, _STAGE_SETTINGS):
         return store_parquet(df, uri)
 
@@ -88,6 +101,7 @@ def sample_by_hash(hashed: DataFrame, label: str, n_rows: int) -> DataFrame:
 
 def with_fields(df: DataFrame, struct: Column, names: Sequence[str]) -> DataFrame:
     """``df`` with the named fields of a struct as columns, the struct being computed once."""
+    bound_batches(df.sparkSession)
     packed = df.select(F.struct("*").alias("row"), struct.alias("added"))
     replaced = {name.lower() for name in names}
     kept = [F.col("row")[name].alias(name) for name in df.columns if name.lower() not in replaced]
