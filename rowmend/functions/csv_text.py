@@ -17,6 +17,13 @@ _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 
+# Without the last option Spark's parser takes NUL for an escape character and drops it before a quote.
+DOUBLED_QUOTES = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
+# Given a single record, that parser ends it at U+FFFF, may drop a byte order mark, and limits its fields.
+_PARSER_RECORD_END = "\uffff"
+_BYTE_ORDER_MARK = "\ufeff"
+_PARSER_MAX_FIELDS = 20480
+
 
 def split_records(body: Column) -> Column:
     """The records of a file, header first, without line ends. Empty lines are skipped."""
@@ -69,6 +76,33 @@ def lenient_field_value(field: Column) -> Column:
     return F.when(may_go_on & (rest != ""), recovered).otherwise(field_value(field))
 
 
+def record_values(record: Column, n_fields: int) -> Column:
+    """A struct of a record's first ``n_fields`` values, as ``lenient_field_value`` gives them, and ``ragged``.
+
+    Missing values are null. So is ``ragged``, unless the record has fewer or more fields.
+    Spark's own parser is several times as fast as a regular expression, so it reads what is well-formed.
+    """
+    names = [f"value_{at}" for at in range(n_fields)]
+    schema = ", ".join(f"{name} string" for name in (*names, "ragged"))
+    by_parser = F.from_csv(record, schema, {**DOUBLED_QUOTES, "columnNameOfCorruptRecord": "ragged"})
+
+    def by_position(values: Column) -> Column:
+        ragged = F.when(F.size(values) != n_fields, record).alias("ragged")
+        return F.struct(*[F.get(values, at).alias(name) for at, name in enumerate(names)], ragged)
+
+    # The outer array only gives the values a name, so that the record is split once.
+    by_pattern = F.transform(F.array(F.transform(split_fields(record), lenient_field_value)), by_position)[0]
+    has_marks = record.contains(_PARSER_RECORD_END) | record.startswith(_BYTE_ORDER_MARK)
+    suits_parser = F.octet_length(record).between(1, _PARSER_MAX_FIELDS - 1) & ~has_marks
+    return F.when(suits_parser & is_well_quoted(record), by_parser).otherwise(by_pattern)
+
+
+def is_well_quoted(record: Column) -> Column:
+    """Whether every quote of a record opens a field, closes one, or is doubled inside one."""
+    field = f'(?:"{_QUOTED_TEXT}"|[^",]*+)'
+    return ~record.contains('"') | record.rlike(rf"^{field}(?:,{field})*+\z")
+
+
 def count_quotes(text: Column) -> Column:
     """How many double quotes a text holds."""
     return F.octet_length(text) - F.octet_length(replace_text(text, '"', ""))

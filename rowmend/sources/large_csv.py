@@ -22,7 +22,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from rowmend.functions.csv_text import has_odd_quotes, leaves_field_open, lenient_field_value, split_fields
+from rowmend.functions.csv_text import (
+    has_odd_quotes,
+    leaves_field_open,
+    lenient_field_value,
+    record_values,
+    split_fields,
+)
 from rowmend.session import fits_broadcast
 from rowmend.sources.files import Schema, read_csv
 from rowmend.sources.scratch import materialize
@@ -121,10 +127,11 @@ def _mended(fragments: DataFrame, starts: DataFrame) -> DataFrame:
 def _parsed(pieces: DataFrame, columns: StructType) -> DataFrame:
     """Append ``row``, the values that ``text`` has as a record; it is null for headers and empty lines."""
     record, fields = F.col("record"), F.col("fields")
-    split = pieces.withColumn("record", _without_return(F.col("text"))).withColumn("fields", split_fields(record))
-    texts = [lenient_field_value(F.get(fields, at)) for at in range(len(columns))]
+    split = pieces.withColumn("record", _without_return(F.col("text")))
+    split = split.withColumn("fields", record_values(record, len(columns)))
+    texts = [fields[f"value_{at}"] for at in range(len(columns))]
     values = [text.try_cast(column.dataType) for text, column in zip(texts, columns)]
-    is_malformed = F.size(fields) != len(columns)
+    is_malformed = fields["ragged"].isNotNull()
     for text, value, column in zip(texts, values, columns):
         if column.dataType != StringType():
             is_malformed |= text.isNotNull() & value.isNull()
@@ -135,7 +142,9 @@ def _parsed(pieces: DataFrame, columns: StructType) -> DataFrame:
 
 
 def _without_return(text: Column) -> Column:
-    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    # As bytes, the text is cut without counting its characters.
+    shortened = F.substring(text.cast("binary"), 1, F.octet_length(text) - 1).cast("string")
+    return F.when(text.endswith("\r"), shortened).otherwise(text)
 
 
 def _require_sound(mended: DataFrame, records: DataFrame | None, names: list[str]) -> None:

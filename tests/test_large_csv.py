@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowmend import cli
+from rowmend.functions.csv_text import is_well_quoted, lenient_field_value, record_values, split_fields
 from rowmend.jobs.books import export_clean_books
 from rowmend.jobs.users import export_clean_users
 from rowmend.plans.blocks import read_blocks
@@ -106,6 +107,22 @@ def test_broken_quoting_and_broken_bytes_read_as_in_sparks_own_reader(spark, tmp
     assert_same_rows(read_large_csv(spark, str(tmp_path), strict=False), read_csv(spark, str(tmp_path)))
 
 
+def test_sparks_parser_and_the_pattern_give_every_record_the_same_values(spark):
+    rng = random.Random(0)
+    pieces = [*'a,," \t\r\\\0#é📘\uffff\ufeff\x85', '""', ',"', '",']
+    scraps = ["".join(rng.choices(pieces, k=rng.randint(1, 9))) for _ in range(30_000)]
+    sizes, pieces = [rng.choices(range(4), k=3) for _ in scraps], [*pieces, "\r\n", "\n"]
+    written = [crlf_text(["".join(rng.choices(pieces, k=size)) for size in three], [])[:-2] for three in sizes]
+    texts = [*scraps, *written, "," * 20_478, "," * 20_479, "," * 30_000, f'"{"x" * 100_000}",1']
+    record = F.col("record")
+    by_pattern = F.transform(split_fields(record), lenient_field_value)
+    records = spark.createDataFrame([(text,) for text in texts], "record string")
+    found = records.select(record, record_values(record, 3), by_pattern, is_well_quoted(record)).collect()
+    assert 0.5 < sum(is_well for *_, is_well in found) / len(found) < 0.9
+    for text, (*values, ragged), expected, _ in found:
+        assert (values, ragged is None) == ((expected + [None] * 3)[:3], len(expected) == 3), repr(text)
+
+
 def test_a_wrong_header_fails_the_job_before_it_replaces_its_export(spark, tmp_path):
     source, output = tmp_path / "Users.csv", tmp_path / "clean"
     source.write_text("User-ID,Location,Age\n1,here,3\n")
