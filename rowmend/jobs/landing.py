@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rowmend.operators.profiling import content_profile
 from rowmend.operators.shaping import rename_columns, stack
-from rowmend.sources.files import read_csv, read_parquet, write_csv
+from rowmend.sources.files import is_parquet, read_csv, read_parquet, write_csv
 from rowmend.sources.large_csv import read_large_csv
 from rowmend.sources.storage import join_uri, require_separate
 from rowmend.sources.tables import DATASETS
@@ -26,12 +26,12 @@ def raw_uri(root_uri: str, name: str) -> str:
 
 
 def read_source(spark: SparkSession, uri: str, strict_quotes: bool = True) -> DataFrame:
-    """Parquet if the URI ends in ``.parquet``, else CSV as text. Known CSV headers become column names.
+    """Parquet, whatever its folder is called, or else CSV as text. Known CSV headers become column names.
 
     Each CSV file is read by many tasks, and every line break inside a field stays as it is. With
     ``strict_quotes``, a quote without a partner fails the job. Without, that quote is data.
     """
-    if uri.rstrip("/").endswith(".parquet"):
+    if is_parquet(spark, uri):
         table = read_parquet(spark, uri)
     else:
         table = read_large_csv(spark, uri, strict=strict_quotes)

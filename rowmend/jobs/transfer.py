@@ -2,29 +2,42 @@
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructField, StructType, VariantType
 
 from rowmend.jobs.landing import read_source
 from rowmend.jobs.result import JobResult, finish
 from rowmend.operators.shaping import column
-from rowmend.sources.files import store_parquet
+from rowmend.sources.files import is_parquet, read_parquet, read_partitioned, write_parquet
 from rowmend.sources.storage import require_separate
 
 
 def copy_table(spark: SparkSession, source_uri: str, target_uri: str) -> JobResult:
     """Overwrite ``target_uri`` with the rows of a Parquet or CSV table as Parquet, and return the stored table.
 
-    The two URIs may lie on different file systems. A digest of the rows, in which their order does not count,
-    is taken while they are written and again on what reads back. If the two differ, ``ValueError`` is raised.
+    The two URIs may lie on different file systems. A Parquet table keeps its partition folders, whose values
+    are returned as text, and also the columns that only some of its files have. Nothing is shuffled. A digest
+    of the rows, in which their order does not count, is taken while they are written and again on what reads
+    back. If the two differ, ``ValueError`` is raised.
     """
     require_separate(spark, source_uri, target_uri)
-    source, written = read_source(spark, source_uri), Observation()
-    stored = store_parquet(source.observe(written, *_digest(source)), target_uri)
-    if stored.agg(*_digest(stored)).first().asDict() != written.get:
+    if is_parquet(spark, source_uri):
+        source, partition_by = read_partitioned(spark, source_uri)
+    else:
+        source, partition_by = read_source(spark, source_uri), []
+    written = Observation()
+    write_parquet(source.observe(written, *_digest(source)), target_uri, partition_by=partition_by)
+    stored = read_parquet(spark, target_uri, source.schema)
+    if stored.agg(*_digest(source)).first().asDict() != written.get:
         raise ValueError(f"{target_uri} differs from {source_uri}")
-    return finish("copy", stored, written.get)
+    return finish("copy", stored, written.get | {"partition_by": partition_by})
 
 
 def _digest(table: DataFrame) -> list[Column]:
-    # Spark's hash skips nulls, so where they stand is hashed too.
-    hashed = F.xxhash64(*[part for name in table.columns for part in (column(name).isNull(), column(name))])
+    hashed = F.xxhash64(*[part for field in table.schema for part in _hashable(field)])
     return [F.count("*").alias("n_rows"), F.sum(hashed.cast("decimal(28, 0)")).alias("digest")]
+
+
+def _hashable(field: StructField) -> tuple[Column, Column]:
+    """Spark's hash refuses maps and skips nulls. So nested values count as text, and where nulls stand counts too."""
+    value, is_nested = column(field.name), isinstance(field.dataType, ArrayType | MapType | StructType | VariantType)
+    return value.isNull(), value.cast("string") if is_nested else value

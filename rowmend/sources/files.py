@@ -3,16 +3,18 @@
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
-from rowmend.sources.storage import join_uri
+from rowmend.functions.csv_text import DOUBLED_QUOTES
+from rowmend.session import fallback_settings
+from rowmend.sources.storage import FileStore, join_uri
 from rowmend.steps import run_steps
 
 Schema = StructType | str
 
-# Without the last option the reader takes NUL for an escape character and drops it before a quote.
-_READ_DOUBLED_QUOTES = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
+_PARQUET_MAGIC = b"PAR1"
+_FOLDER_VALUES_AS_TEXT = {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}
 _WRITE_DOUBLED_QUOTES = {"quote": '"', "escape": '"', "quoteAll": True}
 _KEEP_OUTER_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -32,7 +34,7 @@ def read_csv(
     a file is one task's work. Turn it off to split large files whose fields hold no line break, or
     see ``large_csv`` for those whose fields do.
     """
-    dialect = {} if plain else _READ_DOUBLED_QUOTES
+    dialect = {} if plain else DOUBLED_QUOTES
     settings = {"header": True, "multiLine": multiline, "enforceSchema": False, **dialect, **options}
     return spark.read.options(**settings).csv(str(uri), schema=schema)
 
@@ -50,6 +52,32 @@ def read_parquet(spark: SparkSession, uri: str, schema: Schema | None = None) ->
     return reader.parquet(str(uri))
 
 
+def is_parquet(spark: SparkSession, uri: str) -> bool:
+    """Whether a file, folder or pattern holds Parquet: by its name if that tells, and else by one of its files."""
+    if (name := str(uri).rstrip("/")).endswith((".parquet", ".csv")):
+        return name.endswith(".parquet")
+    file, store, size = _any_file(spark, uri), FileStore(spark, uri), len(_PARQUET_MAGIC)
+    if file is None or file.length < 2 * size:
+        return False
+    return all(store.read_bytes(file.path, start, size) == _PARQUET_MAGIC for start in (0, file.length - size))
+
+
+def read_partitioned(spark: SparkSession, uri: str) -> tuple[DataFrame, list[str]]:
+    """A Parquet table with the columns of all its files, and the names of those that its sub-folders stand for.
+
+    These are read as text, so ``month=01`` keeps its name when the table is written again.
+    """
+    with fallback_settings(spark, _FOLDER_VALUES_AS_TEXT):
+        table = spark.read.parquet(str(uri), mergeSchema=True)
+    relation = table._jdf.queryExecution().analyzed().relation()
+    return table, list(relation.partitionSchema().fieldNames())
+
+
+def _any_file(spark: SparkSession, uri: str) -> Row | None:
+    """The path and length of a file that Spark's readers would take: neither hidden nor empty."""
+    return spark.read.format("binaryFile").load(str(uri), recursiveFileLookup=True).select("path", "length").first()
+
+
 def write_csv(
     df: DataFrame,
     uri: str,

@@ -68,6 +68,15 @@ class FileStore:
     def list_names(self, uri: str) -> list[str]:
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._path(str(uri))))
 
+    def read_bytes(self, uri: str, start: int, n_bytes: int) -> bytes:
+        """A few bytes of a file, such as those that tell its format."""
+        stream = self._file_system.open(self._path(str(uri)))
+        try:
+            stream.seek(start)
+            return bytes(stream.readNBytes(n_bytes))
+        finally:
+            stream.close()
+
     def create_empty(self, uri: str) -> None:
         self._file_system.create(self._path(uri), False).close()
 

@@ -12,12 +12,12 @@ import pytest
 
 from rowmend import cli
 from rowmend.jobs import transfer
-from rowmend.jobs.landing import land_tables, read_landed
+from rowmend.jobs.landing import land_tables, read_landed, read_source
 from rowmend.jobs.raw_files import land_files
 from rowmend.jobs.refresh import refresh_dataset
 from rowmend.jobs.users import export_clean_users
 from rowmend.queries import files, sql_of
-from rowmend.sources.files import store_parquet
+from rowmend.sources.files import is_parquet, write_parquet
 from rowmend.sources.storage import FileStore, storage_access
 from rowmend.sources.tables import SCHEMAS, USERS
 from tests.support import assert_same_rows, frame, rows_of, shared_folder_at, write_rows
@@ -70,9 +70,51 @@ def test_a_table_is_copied_to_the_root_and_back(spark, remote, tmp_path):
     assert_same_rows(back.table, READERS)
 
 
+def test_a_copy_keeps_partition_folders_and_the_columns_of_later_files(spark, remote, tmp_path):
+    source, schema = tmp_path / "by month", "id long, year string, month string"
+    old = [(1, "2024", "01"), (1, "2024", "01"), (2, "2024", None), (3, "a/b c", "007")]
+    frame(spark, old, schema).write.parquet(str(source), partitionBy=["year", "month"])
+    new = frame(spark, [(4, "2025", "02", 1.5)], f"{schema}, tip double")
+    new.write.parquet(str(source), "append", ["year", "month"])
+    copy = transfer.copy_table(spark, str(source), f"{remote.uri}/copy")
+
+    def folders(root):
+        return {path.parent.relative_to(root) for path in root.rglob("*.parquet")}
+
+    assert folders(remote.folder / "copy") == folders(source) and len(folders(source)) == 4
+    assert (copy.report["partition_by"], copy.report["n_rows"]) == (["year", "month"], 5)
+    assert_same_rows(copy.table.select(new.columns), [*[(*row, None) for row in old], (4, "2025", "02", 1.5)])
+
+
+def test_nested_values_are_copied_and_a_null_that_moves_within_one_is_noticed(spark, remote, tmp_path, monkeypatch):
+    nested = "map('a', array(id, null)) AS tags", "array(id, null) AS pair", "parse_json('[1, null]') AS extra"
+    spark.range(3).selectExpr(*nested).write.parquet(source := str(tmp_path / "nested"))
+    copy = transfer.copy_table(spark, source, f"{remote.uri}/copy").table
+    assert sorted(row.tags["a"][0] for row in copy.collect()) == [0, 1, 2]
+
+    def reversing(table, uri, **_):
+        write_parquet(table.selectExpr("tags", "reverse(pair) AS pair", "extra"), uri)
+
+    monkeypatch.setattr(transfer, "write_parquet", reversing)
+    with pytest.raises(ValueError, match="differs from"):
+        transfer.copy_table(spark, source, f"{remote.uri}/copy")
+
+
+def test_the_format_of_a_source_is_told_by_its_files(spark, remote):
+    write_parquet(frame(spark, READERS, USERS.schema), f"{remote.uri}/a table")
+    texts = {"readers": READERS_CSV, "look-alike": b"PAR1,PAR2\n1,2\n", "short": b"a\n", "void": b""}
+    for name, content in texts.items():
+        (remote.folder / name).mkdir()
+        (remote.folder / name / "part").write_bytes(content)
+        assert not is_parquet(spark, f"{remote.uri}/{name}")
+    assert is_parquet(spark, f"{remote.uri}/a t*")
+    assert_same_rows(read_source(spark, f"{remote.uri}/a table"), READERS)
+    assert read_source(spark, f"{remote.uri}/readers").columns == list(USERS.columns)
+
+
 def test_a_copy_that_reads_back_differently_fails(spark, tmp_path, monkeypatch):
     source = write_rows(tmp_path / "readers.parquet", READERS, USERS.schema)
-    monkeypatch.setattr(transfer, "store_parquet", lambda table, uri: store_parquet(table, uri).fillna(""))
+    monkeypatch.setattr(transfer, "write_parquet", lambda table, uri, **_: write_parquet(table.fillna(""), uri))
     with pytest.raises(ValueError, match="differs"):
         transfer.copy_table(spark, source, str(tmp_path / "copy"))
 
