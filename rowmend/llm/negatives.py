@@ -4,8 +4,12 @@ The rows are dealt into shards by a hash of their id, so neither a large label n
 meets in one task. Every block of searches visits every shard, which is packed into an R-tree there, and the
 shards' best rows are merged by a ranking that is trimmed before it is shuffled. One such pass finds the
 positives, and a second the negatives within the score window of each. Scores are integers, so all is exact.
+
+The shards are visited in waves that grow eightfold. Each wave starts from the k-th row of those before it, so
+its trees prune from their first box on, and a search sends about 8 k rows a wave rather than k for every shard.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -14,21 +18,31 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowmend.llm.arrays import sizes_of
 from rowmend.llm.rtree import NO_SCORE, Probes, RTree
-from rowmend.llm.staging import stage
+from rowmend.llm.staging import LAST_ID, stage
 from rowmend.operators.ranking import top_per_group
 from rowmend.session import shuffle_partitions
 
 _TILE_KEY = ["dimensions", "block", "shard"]
+_SEARCH_KEY = ["anchor_id", "positive_id"]
+_WAVE_GROWTH = 8
 _MAX_LONG = 2**63 - 1
 _EXACT_IN_DOUBLES = 2**53
 
 
 class _Tiling(NamedTuple):
-    """The number of shards, and the size of a block of searches."""
+    """The number of shards of rows, and of blocks of anchors."""
 
     n_shards: int
-    block_rows: int
+    n_blocks: int
+
+    def waves(self) -> Iterator[range]:
+        start = 0
+        while start < self.n_shards:
+            end = min(max(start, 1) * _WAVE_GROWTH, self.n_shards)
+            yield range(start, end)
+            start = end
 
 
 def hard_negatives(
@@ -39,7 +53,7 @@ def hard_negatives(
     window_percent: tuple[int, int] = (30, 90),
     scale: int = 256,
     shard_rows: int = 1 << 13,
-    block_rows: int = 1 << 14,
+    block_rows: int = 1 << 13,
 ) -> DataFrame:
     """Triples from rows (vec_id, embedding, label): anchor_id, positive_id, rank, negative_id and both scores.
 
@@ -57,19 +71,20 @@ def hard_negatives(
     if not 0 <= window_percent[0] <= window_percent[1] <= 100:
         raise ValueError("the window must lie between 0 and 100 percent")
     rows = stage(_usable_rows(vectors, is_anchor, scale), "integer-vectors")
-    tiling = _Tiling(-(-rows.count() // shard_rows) or 1, block_rows)
-    anchors, rows = rows.where("is_anchor").withColumnRenamed("vec_id", "anchor_id"), rows.drop("is_anchor")
+    n_rows, n_anchors = rows.agg(F.count("*"), F.count_if("is_anchor")).first()
+    tiling = _Tiling(-(-n_rows // shard_rows) or 1, -(-n_anchors // block_rows) or 1)
+    anchors = rows.where("is_anchor").select(F.col("vec_id").alias("anchor_id"), "label", "vector")
+    rows = rows.drop("is_anchor")
 
     unbounded = {"positive_id": F.col("anchor_id"), "lowest": F.lit(-_MAX_LONG), "highest": F.lit(_MAX_LONG)}
-    nearest = _search(anchors.withColumns(unbounded), rows, n_positives, True, tiling)
-    positives = nearest.select("anchor_id", "vec_id", "score").toDF("anchor_id", "positive_id", "positive_score")
+    nearest = _search(anchors, anchors.select("anchor_id").withColumns(unbounded), rows, n_positives, True, tiling)
+    positives = nearest.select("anchor_id", "vec_id", "score").toDF(*_SEARCH_KEY, "positive_score")
     percent = F.col("positive_score").cast("decimal(19, 0)") / 100
     lowest, highest = F.ceil(percent * window_percent[0]), F.floor(percent * window_percent[1])
     windows = positives.withColumns({"lowest": lowest.cast("long"), "highest": highest.cast("long")})
-    probes = stage(windows.where(F.col("lowest") <= F.col("highest")).join(anchors, "anchor_id"), "score-windows")
 
-    negatives = _search(probes, rows, n_negatives, False, tiling)
-    return negatives.join(probes, ["anchor_id", "positive_id"]).select(
+    negatives = _search(anchors, windows.where(F.col("lowest") <= F.col("highest")), rows, n_negatives, False, tiling)
+    return negatives.join(positives, _SEARCH_KEY).select(
         "anchor_id",
         "positive_id",
         "rank",
@@ -90,45 +105,68 @@ def _usable_rows(vectors: DataFrame, is_anchor: Column, scale: int) -> DataFrame
     return by_id.select("vec_id", "least.*", "is_anchor")
 
 
-def _search(probes: DataFrame, rows: DataFrame, k: int, same_label: bool, tiling: _Tiling) -> DataFrame:
-    """Each probe's best ``k`` rows within its window: anchor_id, positive_id, vec_id, score and rank."""
-    n_blocks = -(-probes.count() // tiling.block_rows) or 1
+def _search(
+    anchors: DataFrame, windows: DataFrame, rows: DataFrame, k: int, same_label: bool, tiling: _Tiling
+) -> DataFrame:
+    """The best ``k`` rows within each window of each anchor: anchor_id, positive_id, vec_id, score and rank."""
+    best, narrowed = None, windows.withColumn("last_id", F.lit(LAST_ID))
+    for wave in tiling.waves():
+        # An anchor travels once with all its windows, of which it has one for each positive at most.
+        its_windows = F.collect_list(F.struct("positive_id", "lowest", "highest", "last_id")).alias("windows")
+        searches = anchors.join(narrowed.groupBy("anchor_id").agg(its_windows), "anchor_id")
+        found = _search_wave(searches, rows, k, same_label, wave, tiling)
+        found = found if best is None else found.union(best.drop("rank"))
+        best = stage(top_per_group(found, _SEARCH_KEY, [F.desc("score"), "vec_id"], k), "best-rows")
+        narrowed = windows.join(best.where(F.col("rank") == k), _SEARCH_KEY, "left").withColumns(
+            {"lowest": F.coalesce("score", "lowest"), "last_id": F.coalesce("vec_id", F.lit(LAST_ID))}
+        )
+    return best
+
+
+def _search_wave(
+    searches: DataFrame, rows: DataFrame, k: int, same_label: bool, shards: range, tiling: _Tiling
+) -> DataFrame:
+    """For each window, the best ``k`` rows of each of these shards. At its lowest score, ids go up to last_id."""
     dimensions = F.size("vector").alias("dimensions")
-    probes = probes.select("anchor_id", "positive_id", "label", "vector", "lowest", "highest", dimensions)
-    probes = probes.withColumns({"block": _dealt("anchor_id", n_blocks), "shard": _every(tiling.n_shards)})
+    # Both sides stem from one table. Named anew, their columns cannot be taken for each other.
+    searches = searches.toDF(*searches.columns)
+    searches = searches.select("*", dimensions, _dealt("anchor_id", tiling.n_blocks).alias("block"))
     rows = rows.select("*", dimensions, _dealt("vec_id", tiling.n_shards).alias("shard"))
-    rows = rows.withColumn("block", _every(n_blocks))
+    rows = rows.where(F.col("shard").between(shards[0], shards[-1]))
+    sides = searches.withColumn("shard", _every(shards)), rows.withColumn("block", _every(range(tiling.n_blocks)))
     # A fixed number of tasks: adaptive execution would size them by their bytes, not by their searching.
     n_tasks = shuffle_partitions(rows.sparkSession)
-    left, right = (side.repartition(n_tasks, *_TILE_KEY).groupBy(*_TILE_KEY) for side in (probes, rows))
+    left, right = (side.repartition(n_tasks, *_TILE_KEY).groupBy(*_TILE_KEY) for side in sides)
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         return _search_shard(block, shard, k, same_label)
 
-    found = left.cogroup(right).applyInArrow(search, "anchor_id long, positive_id long, vec_id long, score long")
-    return top_per_group(found, ["anchor_id", "positive_id"], [F.desc("score"), "vec_id"], k)
+    return left.cogroup(right).applyInArrow(search, "anchor_id long, positive_id long, vec_id long, score long")
 
 
 def _dealt(key: str, n: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(n)).cast("int")
 
 
-def _every(n: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+def _every(numbers: range) -> Column:
+    return F.explode(F.sequence(F.lit(numbers[0]), F.lit(numbers[-1])))
 
 
 def _search_shard(block: pa.Table, shard: pa.Table, k: int, same_label: bool) -> pa.Table:
-    scores = ids = np.zeros((0, k), np.int64)
+    columns = [np.zeros(0, np.int64)] * 4
     if len(block) and len(shard):
+        windows = block["windows"].combine_chunks()
+        anchor = np.repeat(np.arange(len(block)), sizes_of(windows))
+        positive_ids, lowest, highest, last_ids = (field.to_numpy() for field in windows.flatten().flatten())
         ours, theirs = _exact_matrices(block["vector"], shard["vector"])
         names = pc.unique(shard["label"])
         own_labels, labels = (pc.index_in(side["label"], names).fill_null(-1).to_numpy() for side in (block, shard))
-        anchor_ids, lowest, highest = (block[name].to_numpy() for name in ("anchor_id", "lowest", "highest"))
-        tree = RTree(theirs, shard["vec_id"].to_numpy(), labels, same_label)
-        scores, ids = tree.search(Probes(ours, anchor_ids, own_labels, lowest, highest), k)
-    probe, place = np.nonzero(scores != NO_SCORE)
-    keys = {name: block[name].take(probe) for name in ("anchor_id", "positive_id")}
-    return pa.table(keys | {"vec_id": ids[probe, place], "score": scores[probe, place]})
+        probes = Probes(ours[anchor], block["anchor_id"].to_numpy()[anchor], own_labels[anchor], lowest, highest)
+        scores, ids = RTree(theirs, shard["vec_id"].to_numpy(), labels, same_label).search(probes, k)
+        enters = (scores > lowest[:, None]) | (ids <= last_ids[:, None])
+        probe, place = np.nonzero(enters & (scores != NO_SCORE))
+        columns = [probes.ids[probe], positive_ids[probe], ids[probe, place], scores[probe, place]]
+    return pa.table(columns, [*_SEARCH_KEY, "vec_id", "score"])
 
 
 def _exact_matrices(*sides: pa.ChunkedArray) -> list[np.ndarray]:

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from rowmend.llm import negatives
 from rowmend.llm.negatives import hard_negatives
 from rowmend.llm.rtree import NO_SCORE, Probes, RTree, sort_tile
 from tests.llm.corpus import documents
@@ -54,7 +55,7 @@ def by_brute_force(rows, every):
             yield from ((anchor, positive, rank, at, top, score) for rank, (score, at) in enumerate(hard[:10], 1))
 
 
-@pytest.mark.parametrize("sizes", [{}, {"shard_rows": 200, "block_rows": 40}])
+@pytest.mark.parametrize("sizes", [{}, {"shard_rows": 200, "block_rows": 40}, {"shard_rows": 10, "block_rows": 20}])
 def test_ties_a_hot_vector_and_a_hot_label_in_any_tiling(spark, no_broadcasts, sizes):
     rng = random.Random(0)
     vectors = [[rng.randint(-3, 3) / 256 for _ in range(4)] if at % 3 else [1 / 128] * 4 for at in range(900)]
@@ -64,6 +65,23 @@ def test_ties_a_hot_vector_and_a_hot_label_in_any_tiling(spark, no_broadcasts, s
     assert_same_rows(hard_negatives(documents(spark, rows, SCHEMA), F.col("vec_id") % 20 == 0, **sizes), expected)
 
 
+def test_later_waves_send_few_rows_however_many_shards_they_have(spark, monkeypatch):
+    rng, search_wave, sent = random.Random(1), negatives._search_wave, []
+    vectors = [[rng.randint(0, 99) / 256 for _ in range(3)] if at % 3 else [0.2] * 3 for at in range(12_800)]
+    rows = [(at, vector, rng.randrange(2)) for at, vector in enumerate(vectors)]
+
+    def counted(searches, candidates, k, same_label, shards, tiling):
+        found = search_wave(searches, candidates, k, same_label, shards, tiling)
+        sent.append((len(shards), found.count() / (k * searches.agg(F.sum(F.size("windows"))).first()[0])))
+        return found
+
+    monkeypatch.setattr(negatives, "_search_wave", counted)
+    found = hard_negatives(documents(spark, rows, SCHEMA), F.col("vec_id") % 640 == 0, shard_rows=50)
+    assert_same_rows(found, by_brute_force(rows, 640))
+    assert [n_shards for n_shards, _ in sent] == [8, 56, 192] * 2
+    assert max(lists_per_search for _, lists_per_search in sent) < 10
+
+
 def test_odd_rows_window_ends_and_scores_beyond_doubles(spark):
     rows = [
         *[(at, [score / 256], 1) for at, score in enumerate([1, 100, -5, 0])],
