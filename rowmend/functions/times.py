@@ -13,11 +13,6 @@ def hour_start(time: Column) -> Column:
     return F.make_timestamp_ntz(F.year(time), F.month(time), F.day(time), F.hour(time), F.lit(0), F.lit(0))
 
 
-def minute_start(time: Column) -> Column:
-    """The time cut down to the whole minute."""
-    return F.make_timestamp_ntz(F.year(time), F.month(time), F.day(time), F.hour(time), F.minute(time), F.lit(0))
-
-
 def month_label(time: Column) -> Column:
     """The year and month as ``YYYY-MM``."""
     return F.substring_index(time.cast("date").cast("string"), "-", 2)

@@ -3,48 +3,48 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowmend.functions.times import minute_start
+from rowmend.operators.ranking import in_ranges
 
 
 def validity_periods(records: DataFrame, key: str, time: str, value: str) -> DataFrame:
     """Merge each key's consecutive records of equal value: key, version, value, valid_from, valid_to.
 
-    A key has at most one record per time; a null time is the earliest. Runs of equal values are
-    found within each minute of a key, and then stitched together through one summary row per minute.
-    So even a key with most of the log is spread over as many tasks as it has minutes.
+    A key has at most one record per time; a null time is the earliest. The log is cut into even ranges
+    of key and time. Runs of equal values are found within each range, and then stitched together through
+    one summary row per key and range. So a key with most of the log is spread over most of the tasks,
+    however close together its times lie.
     """
-    in_minute = Window.partitionBy(key, "minute").orderBy("valid_from")
+    in_range = Window.partitionBy(key, "range_no").orderBy("valid_from")
     # Wrapped in a struct, a null value differs from "no previous record".
     state = F.struct(F.col(value).alias("value"))
+    log = records.select(key, F.col(time).alias("valid_from"), state.alias("state"))
     runs = (
-        records.select(
-            key, minute_start(F.col(time)).alias("minute"), F.col(time).alias("valid_from"), state.alias("state")
-        )
-        .withColumn("is_repeat", F.col("state").eqNullSafe(F.lag("state").over(in_minute)))
+        in_ranges(log, [key, "valid_from"], "range_no")
+        .withColumn("is_repeat", F.col("state").eqNullSafe(F.lag("state").over(in_range)))
         .where(~F.col("is_repeat"))
         .withColumns(
-            {"run_no": F.row_number().over(in_minute), "run_end": F.lead("valid_from").over(in_minute)}
+            {"run_no": F.row_number().over(in_range), "run_end": F.lead("valid_from").over(in_range)}
         )
-        .withColumn("slot", F.struct(key, "minute"))
+        .withColumn("slot", F.struct(key, "range_no"))
     )
-    minutes = runs.groupBy(key, "minute").agg(
+    summaries = runs.groupBy(key, "range_no").agg(
         F.count("*").alias("n_runs"),
         F.min_by(F.struct("state", "valid_from", "run_end"), "run_no").alias("opening"),
         F.max_by("state", "run_no").alias("closing_state"),
     )
 
-    forward = Window.partitionBy(key).orderBy("minute")
+    forward = Window.partitionBy(key).orderBy("range_no")
     # Spark evaluates a frame that grows from the start in linear time, so this one runs backwards.
-    later_minutes = Window.partitionBy(key).orderBy(F.desc("minute")).rowsBetween(Window.unboundedPreceding, -1)
+    later_ranges = Window.partitionBy(key).orderBy(F.desc("range_no")).rowsBetween(Window.unboundedPreceding, -1)
     carried = F.col("opening.state").eqNullSafe(F.lag("closing_state").over(forward))
     first_change = F.when(F.col("carried"), F.col("opening.run_end")).otherwise(F.col("opening.valid_from"))
     n_changes = F.col("n_runs") - F.col("carried").cast("int")
     changes_so_far = F.sum(n_changes).over(forward.rowsBetween(Window.unboundedPreceding, 0))
-    stitches = minutes.withColumn("carried", carried).select(
-        F.struct(key, "minute").alias("slot"),
+    stitches = summaries.withColumn("carried", carried).select(
+        F.struct(key, "range_no").alias("slot"),
         "carried",
         (changes_so_far - F.col("n_runs")).alias("version_offset"),
-        F.min(first_change).over(later_minutes).alias("next_change"),
+        F.min(first_change).over(later_ranges).alias("next_change"),
     )
     return (
         runs.join(stitches, "slot")

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowmend.session import shuffle_partitions
+from rowmend.sources.scratch import materialize
+
 # Up to this many rows per group, Spark trims each group before the shuffle as well as after it.
 _MAX_TRIMMED_RANK = 1000
 
@@ -49,6 +52,15 @@ def commonest(value: str, count: str) -> Column:
     return F.min(F.struct((-F.col(count)).alias("rarity"), F.col(value).alias("value")))["value"]
 
 
+def in_ranges(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Append the number of each row's range: the rows are cut, in ``order``, into one even range for each task.
+
+    The borders come from a sample and may differ between runs, so the result is stored for all its readers.
+    """
+    ranged = df.repartitionByRange(shuffle_partitions(df.sparkSession), *order)
+    return materialize(ranged.withColumn(name, F.spark_partition_id()), "ranges")
+
+
 def running_total(
     df: DataFrame, keys: Sequence[str], order: str, weight: str, band: Column, total: str = "group_total"
 ) -> DataFrame:

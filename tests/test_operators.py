@@ -173,7 +173,7 @@ def test_an_owner_of_everything_is_not_paired_out(spark):
     assert rows_of(neighbours.groupBy(F.expr("item ^ other"), "rank", "n_both").count()) == [(1, 1, 2, n_items)]
 
 
-def test_validity_periods_join_runs_across_minutes(spark):
+def test_validity_periods_join_runs_across_ranges(spark):
     chance = random.Random(5)
     records, expected = [], []
     for key, n_records in enumerate([400, 30, 5, 1, 1]):
@@ -187,3 +187,13 @@ def test_validity_periods_join_runs_across_minutes(spark):
     chance.shuffle(records)
     log = frame(spark, records, "key int, time timestamp_ntz, value string")
     assert_same_rows(validity_periods(log, "key", "time", "value"), expected)
+
+
+def test_a_key_with_all_its_changes_in_one_second_is_spread_over_the_tasks(spark, no_broadcasts):
+    moment = "timestampadd(MICROSECOND, id, TIMESTAMP_NTZ '2024-01-01 00:00:00')"
+    log = spark.range(40_000).selectExpr("7 AS key", f"{moment} AS time", "id div 3 % 2 AS value")
+    sizes = ranking.in_ranges(log, ["key", "time"], "range_no").groupBy("range_no").count()
+    assert sizes.agg(F.max("count")).first()[0] < 40_000 / 4
+    periods = validity_periods(log, "key", "time", "value").select("version", "value", "valid_from", "valid_to")
+    times = [datetime(2024, 1, 1, microsecond=at) for at in range(0, 40_000, 3)]
+    assert_same_rows(periods, [(at + 1, at % 2, *ends) for at, ends in enumerate(zip(times, [*times[1:], None]))])
