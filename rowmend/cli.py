@@ -137,7 +137,7 @@ def _convert(spark: SparkSession, args: Namespace) -> None:
 
 def _copy(spark: SparkSession, args: Namespace) -> None:
     """Copy a Parquet or CSV table to another place or store as Parquet, and verify the copy."""
-    transfer.copy_table(spark, args.input, args.output)
+    transfer.copy_table(spark, args.input, args.output, args.infer_types)
 
 
 def _land(spark: SparkSession, args: Namespace) -> None:
@@ -245,7 +245,8 @@ def _parser() -> argparse.ArgumentParser:
     command(_books_merge, "base", "input", "output")
     command(_audit_files, "input", "output", "quarantine")
     command(_convert, "input", "output")
-    command(_copy, "input", "output")
+    meaning = "give each CSV column the narrowest type that holds all its values"
+    command(_copy, "input", "output").add_argument("--infer-types", action="store_true", help=meaning)
 
     validate = command(_validate, "input", "output")
     validate.add_argument("dataset", choices=_VALIDATORS)

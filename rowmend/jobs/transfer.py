@@ -6,30 +6,34 @@ from pyspark.sql.types import ArrayType, MapType, StructField, StructType, Varia
 
 from rowmend.jobs.landing import read_source
 from rowmend.jobs.result import JobResult, finish
+from rowmend.operators.inference import with_inferred_types
 from rowmend.operators.shaping import column
 from rowmend.sources.files import is_parquet, read_parquet, read_partitioned, write_parquet
 from rowmend.sources.storage import require_separate
 
 
-def copy_table(spark: SparkSession, source_uri: str, target_uri: str) -> JobResult:
+def copy_table(spark: SparkSession, source_uri: str, target_uri: str, infer_types: bool = False) -> JobResult:
     """Overwrite ``target_uri`` with the rows of a Parquet or CSV table as Parquet, and return the stored table.
 
     The two URIs may lie on different file systems. A Parquet table keeps its partition folders, whose values
-    are returned as text, and also the columns that only some of its files have. Nothing is shuffled. A digest
-    of the rows, in which their order does not count, is taken while they are written and again on what reads
-    back. If the two differ, ``ValueError`` is raised.
+    are returned as text, and also the columns that only some of its files have. CSV columns are text or, with
+    ``infer_types``, of the narrowest type that holds all their values.
+
+    A digest of the rows, in which their order does not count, is taken while they are written and again on
+    what reads back. If the two differ, ``ValueError`` is raised.
     """
     require_separate(spark, source_uri, target_uri)
     if is_parquet(spark, source_uri):
         source, partition_by = read_partitioned(spark, source_uri)
     else:
-        source, partition_by = read_source(spark, source_uri), []
+        texts = read_source(spark, source_uri)
+        source, partition_by = with_inferred_types(texts) if infer_types else texts, []
     written = Observation()
     write_parquet(source.observe(written, *_digest(source)), target_uri, partition_by=partition_by)
     stored = read_parquet(spark, target_uri, source.schema)
     if stored.agg(*_digest(source)).first().asDict() != written.get:
         raise ValueError(f"{target_uri} differs from {source_uri}")
-    return finish("copy", stored, written.get | {"partition_by": partition_by})
+    return finish("copy", stored, written.get | {"schema": dict(stored.dtypes), "partition_by": partition_by})
 
 
 def _digest(table: DataFrame) -> list[Column]:

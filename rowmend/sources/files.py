@@ -40,7 +40,10 @@ def read_csv(
 
 
 def infer_schema(spark: SparkSession, uri: str, **options: object) -> DataFrame:
-    """The types that Spark infers from a full pass over CSV files: position, column_name, data_type."""
+    """The types that Spark infers from a full pass over CSV files: position, column_name, data_type.
+
+    Each file is one task's work. For large ones, see ``operators.inference``.
+    """
     fields = read_csv(spark, uri, inferSchema=True, **options).schema
     rows = [(at, field.name, field.dataType.simpleString()) for at, field in enumerate(fields, 1)]
     return spark.createDataFrame(rows, "position int, column_name string, data_type string")
