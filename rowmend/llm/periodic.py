@@ -5,9 +5,11 @@ a grid of that spacing for each q, which makes a harmonic sum of about n log n p
 that hits, the text's run-length grammar gives the exact extension both ways. Nothing is shuffled.
 """
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +17,25 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowmend.llm.arrays import expand, list_array, offsets_of, ranges, run_starts, sliced_udf, slices, split_words
+from rowmend.llm.arrays import (
+    Words,
+    expand,
+    list_array,
+    offsets_of,
+    ranges,
+    run_starts,
+    sliced_udf,
+    slices,
+    split_words,
+)
 from rowmend.llm.grammar import RunLengthGrammar
 from rowmend.llm.staging import with_fields
 
 _SCHEMA = "n_words long, runs array<struct<start: long, length: long, period: long>>, collapsed string"
 _SLICE_BYTES = 2 << 20
 _PROBES_AT_ONCE = 1 << 19
+_WHITE_SPACE = " \t\n\v\f\r"
+_SPACE_AND_WORD = re.compile(f"[{_WHITE_SPACE}]*[^{_WHITE_SPACE}]+")
 
 
 @dataclass(frozen=True)
@@ -31,6 +45,10 @@ class _Rule:
     min_length: int
     min_repeats: int
 
+    def __post_init__(self) -> None:
+        if self.min_repeats < 2:
+            raise ValueError("min_repeats must be at least 2")
+
     def shortest(self, periods: np.ndarray) -> np.ndarray:
         return np.maximum(self.min_length, self.min_repeats * periods)
 
@@ -47,17 +65,48 @@ def periodic_runs(docs: DataFrame, min_length: int = 24, min_repeats: int = 3) -
     handled whole, in memory that follows its length. Rows are judged on their own, so repeated rows stay and
     ids may be null. Columns with the three names are replaced, and an empty table gives no rows.
     """
-    if min_repeats < 2:
-        raise ValueError("min_repeats must be at least 2")
-    find = sliced_udf(lambda: partial(_find_runs, _Rule(min_length, min_repeats)), _SCHEMA, _SLICE_BYTES)
+    rule = _Rule(min_length, min_repeats)
+    find = sliced_udf(lambda: partial(_find_runs, rule), _SCHEMA, _SLICE_BYTES)
     return with_fields(docs, find(F.col("text")), ["n_words", "runs", "collapsed"])
 
 
+def cut_loops(docs: DataFrame, min_length: int = 24, min_repeats: int = 3) -> DataFrame:
+    """Replace ``text`` by what ``periodic_runs`` keeps of it, in its own layout, and append ``n_dropped`` words.
+
+    A dropped word takes the white space before it along, and all other white space stays. So lines and
+    paragraphs survive, and a text without a run, a null or blank one included, is returned as it came.
+    Long texts, repeated rows, null ids, clashing names and an empty table are treated as in ``periodic_runs``.
+    """
+    rule = _Rule(min_length, min_repeats)
+    cut = sliced_udf(lambda: partial(_cut_repeats, rule), "text string, n_dropped long", _SLICE_BYTES)
+    return with_fields(docs, cut(F.col("text")), ["text", "n_dropped"])
+
+
 def _find_runs(rule: _Rule, texts: pa.Array) -> pa.Array:
     words = split_words(texts, ascii_only=True)
+    runs, is_kept = _runs_and_kept_words(words, rule)
+    kept = list_array(words.distinct.take(words.codes[is_kept]), offsets_of(is_kept)[words.offsets])
+    collapsed = pc.binary_join(kept, pa.scalar(" ", words.distinct.type))
+    return pa.StructArray.from_arrays([np.diff(words.offsets), runs, collapsed], ["n_words", "runs", "collapsed"])
+
+
+def _cut_repeats(rule: _Rule, texts: pa.Array) -> pa.Array:
+    words = split_words(texts, ascii_only=True)
+    _, is_kept = _runs_and_kept_words(words, rule)
+    n_dropped, shortened = np.diff(offsets_of(~is_kept)[words.offsets]), []
+    for at in np.flatnonzero(n_dropped):
+        text, its_kept = texts[at].as_py(), is_kept[words.offsets[at] : words.offsets[at + 1]]
+        end = len(text.rstrip(_WHITE_SPACE))
+        shortened.append("".join(compress(_SPACE_AND_WORD.findall(text, 0, end), its_kept)) + text[end:])
+    replaced = pc.replace_with_mask(texts, n_dropped > 0, pa.array(shortened, texts.type))
+    return pa.StructArray.from_arrays([replaced, n_dropped], ["text", "n_dropped"])
+
+
+def _runs_and_kept_words(words: Words, rule: _Rule) -> tuple[pa.Array, np.ndarray]:
+    """The list of each text's runs, and for every word whether it lies in none after that run's first period."""
     n_words = np.diff(words.offsets)
     # A separator of its own before and after each text ends every match there.
-    firsts = words.offsets[:-1] + np.arange(1, len(texts) + 1)
+    firsts = words.offsets[:-1] + np.arange(1, len(n_words) + 1)
     symbols = np.insert(words.codes, words.offsets, len(words.distinct) + np.arange(len(words.offsets)))
     start, length, period = _maximal_runs(symbols, firsts, n_words, rule)
     text = np.searchsorted(firsts, start, "right") - 1
@@ -66,13 +115,8 @@ def _find_runs(rule: _Rule, texts: pa.Array) -> pa.Array:
     covers = np.zeros(len(words.codes) + 1, np.int32)
     np.add.at(covers, words.offsets[text] + start + period, 1)
     np.add.at(covers, words.offsets[text] + start + length, -1)
-    is_kept = np.cumsum(covers[:-1]) == 0
-    kept = list_array(words.distinct.take(words.codes[is_kept]), offsets_of(is_kept)[words.offsets])
-
     runs = pa.StructArray.from_arrays([start, length, period], ["start", "length", "period"])
-    by_text = list_array(runs, np.searchsorted(text, np.arange(len(texts) + 1)))
-    collapsed = pc.binary_join(kept, pa.scalar(" ", words.distinct.type))
-    return pa.StructArray.from_arrays([n_words, by_text, collapsed], ["n_words", "runs", "collapsed"])
+    return list_array(runs, np.searchsorted(text, np.arange(len(n_words) + 1))), np.cumsum(covers[:-1]) == 0
 
 
 def _maximal_runs(symbols: np.ndarray, firsts: np.ndarray, n_words: np.ndarray, rule: _Rule) -> np.ndarray:

@@ -7,9 +7,10 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from rowmend.llm.grammar import RunLengthGrammar
-from rowmend.llm.periodic import periodic_runs
+from rowmend.llm.periodic import cut_loops, periodic_runs
 from tests.llm.corpus import documents, prose
 from tests.support import assert_same_rows, plan_of, rows_of
 
@@ -103,3 +104,27 @@ def test_very_long_texts_are_searched_to_their_end(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert rows_of(periodic_runs(documents(spark, []))) == []
+
+
+def test_cutting_keeps_the_words_of_the_collapsed_text_with_the_space_before_each(spark):
+    rng, spaces = random.Random(3), [" ", "\n", "\r\n\r\n", "\t\v\f"]
+    texts = ["".join(rng.choice(spaces) + word for word in nested_loops(rng, 3)) + " \n" for _ in range(60)]
+    expected = []
+    for at, text in enumerate(texts):
+        runs = [tuple(run.values()) for run in by_brute_force(text)[1]]
+        dropped = {place for start, length, period in runs for place in range(start + period, start + length)}
+        kept = [piece for place, piece in enumerate(re.findall(r"\s+\S+", text)) if place not in dropped]
+        expected.append((at, "".join(kept) + " \n", len(dropped)))
+    assert 10 < sum(n_dropped > 0 for *_, n_dropped in expected) < len(texts)
+    found = cut_loops(documents(spark, list(enumerate(texts)), "doc_id long, text string"))
+    assert_same_rows(found.select("doc_id", "text", "n_dropped"), expected)
+
+
+def test_cutting_leaves_odd_and_clean_texts_alone(spark):
+    schema, padding = "doc_id long, text string", " " * 300_000
+    clean = [(1, None), (2, ""), (3, " \n"), (None, "no\u00a0loop,\n\n  here "), (4, "é " * 23), (4, "é " * 23)]
+    looping = [(5, "Title\n\n" + "so 📘\n" * 200_000 + "\nEnd." + padding), (6, "é " * 24)]
+    found = cut_loops(documents(spark, clean + looping, schema).withColumn("n_dropped", F.lit("old")))
+    cut = [(5, "Title\n\nso 📘\n\nEnd." + padding, 399_998), (6, "é ", 23)]
+    assert_same_rows(found.select("doc_id", "text", "n_dropped"), [(*row, 0) for row in clean] + cut)
+    assert rows_of(cut_loops(documents(spark, [], schema))) == []
