@@ -1,24 +1,29 @@
 """Landing delivered files in the raw zone byte for byte, on any file system that Spark can write to.
 
-All bytes go through Spark's own writer and reader, so the session's storage settings apply, and every task
-attempt has temporary names of its own. That writer ends each row with a separator. A file is therefore written as
-one row that lacks its last byte, with that byte as the separator, which takes one job for each different last
-byte. As in any Spark commit, the driver only renames finished files.
+A file is written under a temporary name of its task attempt, renamed, and measured as it reads back. On a root
+that the nodes have mounted, the task that holds a delivery does all three, so nothing is done per file in one place.
+
+Any other root is open only to Spark's own writer and reader, which apply the session's storage settings. That
+writer ends each row with a separator. A file is therefore written as one row that lacks its last byte, with that
+byte as the separator, which takes one job for each different last byte. As in any Spark commit, the driver only
+renames finished files.
 """
 
 import hashlib
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from rowmend.session import shuffle_partitions
+from rowmend.session import fallback_settings, shuffle_partitions
 from rowmend.sources.files import read_parquet, write_parquet
 from rowmend.sources.scratch import scratch_uri
-from rowmend.sources.storage import FileStore, delete_folder, join_uri, storage_access
+from rowmend.sources.storage import FileStore, delete_folder, join_uri, mounted_path, storage_access
 from rowmend.sources.tables import DATASETS
 from rowmend.steps import run_steps
 
@@ -26,6 +31,7 @@ _NAME = ["file_id", "file_name"]
 _MANIFEST = "file_id bigint, file_name string, n_bytes bigint, sha256 string, delivered_sha256 string"
 _EMPTY = -1
 _CALLS_AT_ONCE = 32
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 def read_deliveries(spark: SparkSession, uri: str) -> DataFrame:
@@ -51,16 +57,23 @@ def land_files(
     from its delivery. A file gets its name only once it is complete and is never replaced, so a rerun lands
     just what is missing. A run that is killed may leave a folder in ``<root>/_incoming``, which nothing reads.
 
-    ``keyfile`` is the service-account key for a ``gs://`` root, readable on every node. The driver holds
-    the names of about ``files_per_batch`` files at a time.
+    ``keyfile`` is the service-account key for a ``gs://`` root, readable on every node. Unless the root is
+    a mounted folder, the driver holds the names of about ``files_per_batch`` files at a time.
     """
-    spark = deliveries.sparkSession
+    spark, body = deliveries.sparkSession, F.coalesce(F.col("body").cast("binary"), F.lit(b""))
     known = deliveries.where(F.col("file_name").isin([dataset.file_name for dataset in DATASETS.values()]))
-    n_batches, manifest_uri = -(-known.count() // files_per_batch) or 1, scratch_uri(spark, "landed-files")
-    files = _by_last_byte(known, n_batches)
+    files = known.select(
+        F.col("file_id").cast("long"), "file_name", F.sha2(body, 256).alias("delivered_sha256"), body.alias("body")
+    )
+    n_files, n_ids = files.agg(F.count("*"), F.count_distinct("file_id")).first()
+    if n_ids < n_files:
+        raise ValueError("every delivery needs a file_id of its own")
+    manifest_uri = scratch_uri(spark, "landed-files")
     with storage_access(spark, root_uri, keyfile):
-        for batch in range(n_batches):
-            _land_batch(files.where(F.col("batch") == batch), root_uri).write.mode("append").parquet(manifest_uri)
+        if folder := mounted_path(spark, root_uri):
+            _land_in_tasks(files, folder, manifest_uri)
+        else:
+            _land_in_batches(files, root_uri, manifest_uri, -(-n_files // files_per_batch) or 1)
     manifest = read_parquet(spark, manifest_uri, _MANIFEST)
     if wrong := manifest.where(F.col("sha256") != F.col("delivered_sha256")).first():
         raise ValueError(f"{_stored_uri(root_uri, wrong)} differs from its delivery")
@@ -71,14 +84,54 @@ def _stored_uri(root_uri: str, file: Row) -> str:
     return join_uri(root_uri, "raw", "files", str(file.file_id), file.file_name)
 
 
+def _land_in_tasks(files: DataFrame, folder: str, manifest_uri: str) -> None:
+    spark, incoming = files.sparkSession, join_uri(folder, "_incoming", uuid.uuid4().hex)
+    # A fixed number of tasks: the work follows the number of files, not their bytes.
+    dealt = files.repartition(shuffle_partitions(spark), "file_id")
+    # Made here, so that a node without the mount fails instead of landing files on its own disk.
+    Path(incoming).mkdir(parents=True)
+    try:
+        with fallback_settings(spark, _SMALL_BATCHES):
+            write_parquet(dealt.mapInArrow(partial(_land_rows, folder, incoming), _MANIFEST), manifest_uri)
+    finally:
+        delete_folder(spark, f"file://{incoming}")
+
+
+def _land_rows(folder: str, incoming: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Land those of a task's files that are not there yet, and measure them all."""
+    draft = Path(incoming, uuid.uuid4().hex, "draft")
+    draft.parent.mkdir()
+    for batch in batches:
+        sizes, digests = [], []
+        for file, body in zip(batch.select(_NAME).to_pylist(), batch["body"]):
+            if not (stored := Path(_stored_uri(folder, Row(**file)))).exists():
+                draft.write_bytes(body.as_buffer())
+                stored.parent.mkdir(parents=True, exist_ok=True)
+                draft.rename(stored)
+            with stored.open("rb") as content:
+                digests.append(hashlib.file_digest(content, "sha256").hexdigest())
+                sizes.append(content.tell())
+        measures = {"n_bytes": pa.array(sizes, pa.int64()), "sha256": pa.array(digests, pa.string())}
+        names = {name: batch[name] for name in _NAME}
+        yield pa.record_batch({**names, **measures, "delivered_sha256": batch["delivered_sha256"]})
+
+
+def _land_in_batches(deliveries: DataFrame, root_uri: str, manifest_uri: str, n_batches: int) -> None:
+    spark, files = deliveries.sparkSession, _by_last_byte(deliveries, n_batches)
+    # Left to itself, Spark starts a task to look up each file, and another for every few that it reads.
+    task_limits = ("spark.sql.sources.parallelPartitionDiscovery.parallelism", "spark.sql.files.maxPartitionNum")
+    with fallback_settings(spark, dict.fromkeys(task_limits, str(shuffle_partitions(spark)))):
+        for batch in range(n_batches):
+            _land_batch(files.where(F.col("batch") == batch), root_uri).write.mode("append").parquet(manifest_uri)
+
+
 def _by_last_byte(deliveries: DataFrame, n_batches: int) -> DataFrame:
     """The deliveries stored by batch and last byte, so that each job reads only its own."""
-    body = F.coalesce(F.col("body").cast("binary"), F.lit(b""))
+    body = F.col("body")
     last_byte = F.coalesce(F.conv(F.hex(F.substring(body, -1, 1)), 16, 10).cast("int"), F.lit(_EMPTY))
     files = deliveries.select(
-        F.col("file_id").cast("long"),
-        "file_name",
-        F.sha2(body, 256).alias("delivered_sha256"),
+        *_NAME,
+        "delivered_sha256",
         F.substring(body, 1, F.length(body) - 1).alias("head"),
         F.pmod(F.hash("file_id"), F.lit(n_batches)).alias("batch"),
         last_byte.alias("last_byte"),
@@ -91,8 +144,6 @@ def _by_last_byte(deliveries: DataFrame, n_batches: int) -> DataFrame:
 def _land_batch(files: DataFrame, root_uri: str) -> DataFrame:
     """Land those of the files that are not there yet, and measure them all."""
     spark, names = files.sparkSession, files.select(*_NAME, "last_byte").collect()
-    if len({file.file_id for file in names} - {None}) < len(names):
-        raise ValueError("every delivery needs a file_id of its own")
     store, incoming = FileStore(spark, root_uri), join_uri(root_uri, "_incoming", uuid.uuid4().hex)
     uris, unstored = [_stored_uri(root_uri, file) for file in names], files
     missing = [file for file, is_stored in zip(names, _each(store.exists, uris)) if not is_stored]

@@ -94,6 +94,13 @@ def qualified_uri(spark: SparkSession, uri: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def mounted_path(spark: SparkSession, uri: str) -> str | None:
+    """The operating system's path for a URI that Spark resolves to ``file:``; none for any other file system."""
+    file_system, path = _open(spark, uri)
+    resolved = file_system.makeQualified(path).toUri()
+    return resolved.getPath() if resolved.getScheme() == "file" else None
+
+
 def exists(spark: SparkSession, uri: str) -> bool:
     """Whether there is a file or folder at ``uri``."""
     return FileStore(spark, uri).exists(uri)

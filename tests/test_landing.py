@@ -4,6 +4,7 @@ import hashlib
 from datetime import datetime
 
 import pytest
+from pyspark.errors import PythonException
 
 from rowmend import cli
 from rowmend.jobs.landing import land_table, read_landed, read_source
@@ -57,3 +58,52 @@ def test_files_land_byte_for_byte_and_once_after_a_stop(spark, tmp_path):
     files = [path for path in (root / "raw").rglob("*") if path.is_file() and path.suffix != ".crc"]
     stored = {str(path.relative_to(root)): path.read_bytes() for path in files}
     assert stored == {f"raw/files/{at}/Users.csv": body for at, body in delivered.items()}
+
+
+def deliveries(spark, bodies):
+    return frame(spark, [(at, "Users.csv", body) for at, body in bodies], "file_id long, file_name string, body binary")
+
+
+def test_the_driver_does_nothing_per_file_on_a_mounted_root(spark, tmp_path, monkeypatch):
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    bodies = [(at, bytes([at % 256]) * (at % 3)) for at in range(2000)]
+    table = deliveries(spark, bodies)
+    with monkeypatch.context() as patched:
+        # Commands that start with "m" only release objects, also those of earlier tests.
+        patched.setattr(client, "send_command", lambda text, **how: calls.append(text[0]) or send(text, **how))
+        manifest = land_files(table, tmp_path.as_uri())
+    assert len(calls) - calls.count("m") < len(bodies)
+    assert_same_rows(manifest, [(at, "Users.csv", len(body), hashlib.sha256(body).hexdigest()) for at, body in bodies])
+    assert all((tmp_path / f"raw/files/{at}/Users.csv").read_bytes() == body for at, body in bodies)
+
+
+def test_a_landing_that_fails_midway_is_completed_by_a_rerun(spark, tmp_path):
+    bodies, root = [(at, b"a,b\n" * at) for at in range(40)], tmp_path / "lake"
+    land_files(deliveries(spark, bodies[:10]), str(root))
+    (root / "raw/files/17").write_text("a file where a folder belongs")
+    with pytest.raises(PythonException):
+        land_files(deliveries(spark, bodies), str(root))
+    (root / "raw/files/17").unlink()
+    landed = {path: path.stat().st_ino for path in root.glob("raw/files/*/Users.csv")}
+    assert 10 <= len(landed) < 40 and land_files(deliveries(spark, bodies), str(root)).count() == 40
+    stored = {path: path.read_bytes() for path in (root / "raw").rglob("*") if path.is_file()}
+    assert stored == {root / f"raw/files/{at}/Users.csv": body for at, body in bodies}
+    assert landed == {path: path.stat().st_ino for path in landed}
+
+
+@pytest.mark.parametrize(("stored", "delivered"), [(b"bode", b"body"), (b"", b"body"), (b"other", b"")])
+def test_a_file_that_differs_on_a_mounted_root_fails_the_run_and_stays(spark, tmp_path, stored, delivered):
+    (tmp_path / "raw/files/1").mkdir(parents=True)
+    (tmp_path / "raw/files/1/Users.csv").write_bytes(stored)
+    with pytest.raises(ValueError, match="files/1/Users.csv differs"):
+        land_files(deliveries(spark, [(1, delivered)]), str(tmp_path))
+    assert (tmp_path / "raw/files/1/Users.csv").read_bytes() == stored
+    assert not any((tmp_path / "_incoming").iterdir())
+
+
+@pytest.mark.parametrize("ids", [(1, 1), (1, None)])
+def test_nothing_lands_unless_each_delivery_has_its_own_id(spark, tmp_path, ids):
+    with pytest.raises(ValueError, match="file_id of its own"):
+        land_files(deliveries(spark, [(at, b"body") for at in ids]), str(tmp_path))
+    assert not any(tmp_path.iterdir())

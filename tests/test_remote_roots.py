@@ -136,6 +136,19 @@ def test_files_land_on_the_root_byte_for_byte(spark, remote, files_per_batch):
     assert_holds_just(remote.folder, BODIES)
 
 
+def test_reading_landed_files_back_takes_no_task_per_file(spark, remote):
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        assert land_files(deliveries(spark, dict.fromkeys(range(200), "a\n")), remote.uri).count() == 200
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) < 200
+
+
 def test_a_rerun_after_a_stop_lands_just_what_is_missing(spark, remote, monkeypatch):
     move = FileStore.move
 
