@@ -3,10 +3,12 @@
 Items are dealt into blocks, and every two blocks form a tile. There are about as many tiles as tasks, however
 many items there are. A link goes to one tile for each block in which its owner has an item, so an owner of many
 items costs their number times the blocks, not their square, and is never gathered in one place. A tile counts
-its pairs sparsely, a few items at a time, and passes on only the pairs that are wanted.
+its pairs sparsely, a few items at a time, and passes on the wanted ones at once. So a worker holds a few numbers
+for each link of one tile, whose size is bounded, however many pairs there are.
 """
 
 import math
+from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -23,7 +25,7 @@ from rowmend.session import shuffle_partitions
 from rowmend.sources.scratch import materialize
 
 _TILE = ["low", "high"]
-_PAIRS_AT_ONCE = 1 << 20
+_PAIRS_AT_ONCE = 1 << 16
 
 
 class _Wanted(NamedTuple):
@@ -91,9 +93,10 @@ def _partners(links: DataFrame, wanted: _Wanted, tile_links: int) -> DataFrame:
     """The wanted pairs, and under a finite ``k`` some more."""
     item_type = links.schema["item"].dataType.simpleString()
 
-    def count(tile: pa.Table) -> pa.Table:
+    def count(key: tuple[pa.Scalar, ...], tile: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        low, high, part = key
         # A part of a tile knows only partial counts, so it can leave nothing out.
-        return _count_tile(tile, _Wanted(min_shared=1) if tile["part"][0].is_valid else wanted)
+        return _count_tile(tile, low == high, _Wanted(min_shared=1) if part.is_valid else wanted)
 
     # A fixed number of tasks: adaptive execution would size them by their bytes, not by their counting.
     tiled = tiled_links(links, wanted.min_shared, tile_links)
@@ -104,41 +107,86 @@ def _partners(links: DataFrame, wanted: _Wanted, tile_links: int) -> DataFrame:
     return scored.where((F.col("n_both") >= wanted.min_shared) & (F.col("similarity") >= wanted.min_similarity))
 
 
-def _count_tile(tile: pa.Table, wanted: _Wanted) -> pa.Table:
+def _count_tile(tile: Iterator[pa.RecordBatch], is_one_block: bool, wanted: _Wanted) -> Iterator[pa.RecordBatch]:
     """An owner has a shelf of items in each of the two blocks, and each link meets the shelf opposite."""
-    names = pc.unique(tile["item"]).sort()
-    item, owner = _codes(tile["item"], names), _codes(tile["owner"], pc.unique(tile["owner"]))
-    n_items, n_owners = len(names), np.zeros(len(names), np.int64)
-    n_owners[item] = tile["n"].to_numpy()
-    shelf, opposite = (2 * owner + (tile["block"].to_numpy() != tile[end].to_numpy()) for end in _TILE)
-    shelved, shelf_sizes = np.sort(shelf * n_items + item), np.bincount(shelf, minlength=2 * owner.max() + 2)
-    shelf_starts = np.cumsum(shelf_sizes) - shelf_sizes
-
-    order = np.lexsort((shelf_sizes[opposite], item))
-    item, opposite = item[order], opposite[order]
-    sizes, firsts = shelf_sizes[opposite], np.searchsorted(item, np.arange(n_items + 1))
+    names, n_owners, item, shelf = _read_tile(tile)
+    shelf_sizes = np.bincount(shelf, minlength=shelf.max() + 2).astype(np.int32)
+    shelf_starts = np.cumsum(shelf_sizes, dtype=np.int32) - shelf_sizes
+    firsts = np.r_[0, np.cumsum(np.bincount(item))]
+    opposites = _sorted_pairs(item, shelf if is_one_block else shelf ^ 1).astype(np.int32)
+    shelved = _sorted_pairs(shelf, item)
+    del item, shelf
+
     # A pair that needs two owners turns up without the item's largest shelf, which is then only looked into.
-    largest, skips_largest = firsts[1:] - 1, wanted.min_shared > 1
-    if skips_largest:
-        sizes[largest] = 0
-
-    found, before = [], np.cumsum(sizes) - sizes
-    cuts = firsts[np.flatnonzero(np.diff(before[firsts[:-1]] // _PAIRS_AT_ONCE, prepend=-1))]
-    for links in (slice(*ends) for ends in pairwise([*cuts, len(item)])):
-        shifts = np.repeat(shelf_starts[opposite[links]] - before[links], sizes[links])
-        met = shelved[before[links.start] + np.arange(len(shifts)) + shifts] % n_items
-        pairs, n_both = np.unique(np.repeat(item[links], sizes[links]) * n_items + met, return_counts=True)
-        ours, theirs = np.divmod(pairs, n_items)
+    skips_largest = wanted.min_shared > 1
+    for start, end in _item_ranges(shelf_sizes[opposites], firsts, skips_largest):
+        item = np.repeat(np.arange(start, end), np.diff(firsts[start : end + 1]))
+        opposite = opposites[firsts[start] : firsts[end]]
+        opposite = opposite[np.lexsort((shelf_sizes[opposite], item))]
+        sizes, largest = shelf_sizes[opposite], firsts[start + 1 : end + 1] - firsts[start] - 1
         if skips_largest:
-            sought = opposite[largest[ours]] * n_items + theirs
-            n_both += shelved.take(np.searchsorted(shelved, sought), mode="clip") == sought
-        found.append(_keep(wanted, np.array([ours, theirs, n_owners[ours] + n_owners[theirs], n_both])))
-    ours, theirs, n_summed, n_both = np.hstack(found)
-    return pa.table({"item": names.take(ours), "other": names.take(theirs), "n_summed": n_summed, "n_both": n_both})
-
-
-def _codes(values: pa.ChunkedArray, among: pa.Array) -> np.ndarray:
-    return pc.index_in(values, among).to_numpy().astype(np.int64)
+            sizes[largest] = 0
+        shifts = shelf_starts[opposite] - (np.cumsum(sizes) - sizes)
+        met = shelved[np.repeat(shifts, sizes) + np.arange(sizes.sum())].astype(np.int32)
+        pairs, counts = np.unique(_pack(np.repeat(item, sizes), met), return_counts=True)
+        # One item alone may meet every other of the tile. Under a finite k, each slice passes on its own best.
+        for at in range(0, len(pairs), 2 * _PAIRS_AT_ONCE):
+            some, n_both = (values[at : at + 2 * _PAIRS_AT_ONCE] for values in (pairs, counts))
+            ours, theirs = some >> 32, some.astype(np.int32)
+            if skips_largest:
+                sought = _pack(opposite[largest[ours - start]], theirs)
+                n_both += shelved.take(np.searchsorted(shelved, sought), mode="clip") == sought
+            found = _keep(wanted, np.array([ours, theirs, n_owners[ours] + n_owners[theirs], n_both]))
+            if found.size:
+                columns = [names.take(found[0]), names.take(found[1]), *found[2:]]
+                yield pa.record_batch(columns, names=["item", "other", "n_summed", "n_both"])
+
+
+def _read_tile(tile: Iterator[pa.RecordBatch]) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """The items in order, with their numbers of owners; and for each link, the numbers of its item and its shelf."""
+    items, owners, counts, is_high = [], [], [], []
+    for batch in tile:
+        # Copies, since a column would keep its whole batch in memory.
+        items.append(pa.concat_arrays([batch["item"]], pa.system_memory_pool()))
+        owners.append(pa.concat_arrays([batch["owner"]], pa.system_memory_pool()))
+        counts.append(batch["n"].to_numpy().astype(np.min_scalar_type(pc.max(batch["n"]).as_py())))
+        is_high.append(batch["block"].to_numpy() != batch["low"].to_numpy())
+    names, item = _codes(items)
+    order, n_owners = pc.sort_indices(names).to_numpy(), np.zeros(len(names), np.int64)
+    n_owners[item] = np.concatenate(counts)
+    del items, counts
+    shelf = 2 * _codes(owners)[1] + np.concatenate(is_high)
+    return names.take(order), n_owners[order], np.argsort(order).astype(np.int32)[item], shelf
+
+
+def _codes(chunks: list[pa.Array]) -> tuple[pa.Array, np.ndarray]:
+    """The different values, and each value's index in those."""
+    # Arrow's own pool would keep what it frees from numpy.
+    coded = pc.dictionary_encode(pa.chunked_array(chunks), memory_pool=pa.system_memory_pool()).chunks
+    return coded[0].dictionary, np.concatenate([chunk.indices.to_numpy() for chunk in coded])
+
+
+def _pack(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Two codes in one number that sorts like the pair. A cast to 32 bits gives the second back."""
+    pairs = first.astype(np.int64)
+    pairs <<= 32
+    pairs |= second
+    return pairs
+
+
+def _sorted_pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    pairs = _pack(first, second)
+    pairs.sort()
+    return pairs
+
+
+def _item_ranges(n_met: np.ndarray, firsts: np.ndarray, skips_largest: bool) -> Iterator[tuple[int, int]]:
+    """Cut the items, whose links begin at ``firsts`` and meet ``n_met`` others each, into ranges of even work."""
+    work = np.add.reduceat(n_met, firsts[:-1], dtype=np.int32) + np.diff(firsts)
+    if skips_largest:
+        work -= np.maximum.reduceat(n_met, firsts[:-1])
+    cuts = np.flatnonzero(np.diff((np.cumsum(work) - work) // _PAIRS_AT_ONCE, prepend=-1))
+    return pairwise([*cuts, len(work)])
 
 
 def _keep(wanted: _Wanted, pairs: np.ndarray) -> np.ndarray:

@@ -2,15 +2,18 @@
 
 import random
 import statistics
+import tracemalloc
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from itertools import combinations, groupby, permutations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from rowmend.functions.numbers import magnitude_band
-from rowmend.operators import graphs, profiling, ranking, shaping
+from rowmend.operators import cooccurrence, graphs, profiling, ranking, shaping
 from rowmend.operators.cooccurrence import shared_owner_neighbours, similar_items, tiled_links
 from rowmend.operators.graphs import connected_components
 from rowmend.operators.history import validity_periods
@@ -173,6 +176,29 @@ def test_an_owner_of_everything_is_not_paired_out(spark):
     assert rows_of(neighbours.groupBy(F.expr("item ^ other"), "rank", "n_both").count()) == [(1, 1, 2, n_items)]
 
 
+@pytest.mark.parametrize(("n_owners", "n_each", "min_shared"), [(1, 2000, 1), (250_000, 4, 2)])
+def test_a_worker_holds_no_pairs_and_little_for_each_link(n_owners, n_each, min_shared):
+    owner, item = np.divmod(np.arange(n_owners * n_each), n_each)
+    item += n_each * (owner // 10)
+    block = np.zeros(len(item), np.int32)
+    tile = pa.table({"owner": owner, "item": item, "n": np.bincount(item)[item], "block": block, "low": block})
+    tracemalloc.start()
+    try:
+        found = cooccurrence._count_tile(iter(tile.to_batches(10_000)), True, cooccurrence._Wanted(min_shared))
+        n_met, peak = sum(batch["n_both"].to_numpy().sum() for batch in found), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert n_met == n_owners * n_each * (n_each - 1)
+    assert peak < 20_000_000 + 30 * len(tile)
+
+
+def test_an_item_with_more_partners_than_are_counted_at_once_gets_its_best(spark, monkeypatch):
+    monkeypatch.setattr(cooccurrence, "_PAIRS_AT_ONCE", 2)
+    links = [(owner, item) for owner in range(2) for item in range(100)] + [(2, 0), (2, 99)]
+    best = shared_owner_neighbours(frame(spark, links, "owner int, item int"), 2).where("item IN (0, 50)")
+    assert_same_rows(best, [(0, 1, 99, 3, 1.0), (0, 2, 1, 2, 2 / 3), (50, 1, 1, 2, 1.0), (50, 2, 2, 2, 1.0)])
+
+
 def test_validity_periods_join_runs_across_ranges(spark):
     chance = random.Random(5)
     records, expected = [], []
