Shuffle each rating once in stream_book_ratings

Symptom: stream_book_ratings wrote and read 158 MB of shuffle for 23 MB of input.
Evidence: A rating of r became r + 1 level rows before its shuffle, so 1,816,236 ratings went out as 7,887,821 rows (115 MB), and the scattered levels made another 34 MB of partial totals.
Fix: Shuffle by reader and book, and expand the levels in the task that keeps their state. This turns off Spark's internal strict state distribution for this stream, so the runner holds the partition count at the checkpoint's. Existing checkpoints resume correctly but shuffle more until begun anew; new ones must not be resumed with earlier versions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1223 -> 1070 s, shuffle 2.27 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 170 -> 170 MB; at 6 GB of input CPU 6386 -> 5109 s, shuffle 13.51 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 38 -> 29 s, peak JVM execution memory of a task 201 -> 177 MB; with hot keys, at 1 GB of input CPU 972 -> 927 s, shuffle 1.94 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 170 -> 170 MB.

@@ -42,3 +42,19 @@ def fallback_settings(spark: SparkSession, settings: Mapping[str, str]) -> Itera
     finally:
         for name in applied:
             spark.conf.unset(name)
+
+
+@contextmanager
+def forced_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply the settings in place of the session's own."""
+    chosen = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in chosen.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

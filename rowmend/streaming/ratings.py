@@ -11,7 +11,7 @@ from rowmend.streaming.runner import StreamJob, keep_aggregate
 
 def keep_book_scores(ratings: DataFrame, raw_books: DataFrame, table_uri: str) -> StreamJob:
     """Keep each catalogue book's readers, votes and mean score. A reader's highest rating stands."""
-    return keep_aggregate(book_scores(ratings, raw_books), ["isbn"], table_uri)
+    return keep_aggregate(book_scores(ratings, raw_books), ["isbn"], table_uri)._replace(partitions_state=True)
 
 
 def book_scores(ratings: DataFrame, raw_books: DataFrame) -> DataFrame:
@@ -26,7 +26,9 @@ def book_scores(ratings: DataFrame, raw_books: DataFrame) -> DataFrame:
     if is_small:
         # Keeps unknown books out of the state. A shuffled join would put a bestseller in one task.
         rated = rated.join(F.broadcast(catalogued), "isbn", "left_semi")
-    levels = rated.select("user_id", "isbn", F.explode(F.sequence(F.lit(0), "book_rating")).alias("level"))
+    # A rating is shuffled as one row, and becomes its levels only in the task that remembers them.
+    placed = rated.repartition("user_id", "isbn")
+    levels = placed.select("user_id", "isbn", F.explode(F.sequence(F.lit(0), "book_rating")).alias("level"))
     n_votes = F.count_if(level == 1)
     scores = levels.dropDuplicates().groupBy("isbn").agg(
         F.count_if(level == 0).alias("n_readers"),

@@ -1,5 +1,6 @@
 """Reading arriving files as a stream, and running a stream into a stored table."""
 
+import json
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -7,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from rowmend.session import fallback_settings
+from rowmend.session import fallback_settings, forced_settings, shuffle_partitions
 from rowmend.sources.files import Schema
 from rowmend.sources.keyed_table import KeyedTable
-from rowmend.sources.storage import is_file, join_uri, qualified_uri
+from rowmend.sources.storage import is_file, join_uri, list_names, qualified_uri
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -24,18 +25,25 @@ _BYTES_PER_BATCH = 64 << 30
 
 
 class StreamJob(NamedTuple):
-    """A stream that is ready to start, and the way to read the table that it maintains."""
+    """A stream that is ready to start, and the way to read the table that it maintains.
+
+    With ``partitions_state``, the state lies where the stream's own ``repartition`` by a part of the state's key
+    puts the rows, which saves a shuffle by the whole key. That call must stay as it is for a checkpoint's life.
+    """
 
     spark: SparkSession
     writer: DataStreamWriter
     table_uri: str
     read: Callable[[], DataFrame]
+    partitions_state: bool = False
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Start or resume. Without an ``interval`` such as "1 minute", it ends once it has caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.writer.option("checkpointLocation", join_uri(self.table_uri, "_checkpoint"))
-        with fallback_settings(self.spark, _STATE_SETTINGS):
+        checkpoint = join_uri(self.table_uri, "_checkpoint")
+        writer = self.writer.option("checkpointLocation", checkpoint)
+        partitioning = _own_partitioning(self.spark, checkpoint) if self.partitions_state else {}
+        with fallback_settings(self.spark, _STATE_SETTINGS), forced_settings(self.spark, partitioning):
             return writer.trigger(**trigger).start()
 
     def catch_up(self) -> DataFrame:
@@ -44,6 +52,30 @@ class StreamJob(NamedTuple):
         return self.read()
 
 
+def _own_partitioning(spark: SparkSession, checkpoint: str) -> dict[str, str]:
+    """The settings under which a stream's own ``repartition`` places its state, alike in every run.
+
+    The first is internal to Spark, which advises against it: should a later run shuffle the rows again, they
+    miss their state without any error. The other two prevent that shuffle, so the three belong together.
+    """
+    return {
+        "spark.sql.streaming.statefulOperator.useStrictDistribution": "false",
+        "spark.sql.requireAllClusterKeysForDistribution": "false",
+        "spark.sql.shuffle.partitions": str(_state_partitions(spark, checkpoint)),
+    }
+
+
+def _state_partitions(spark: SparkSession, checkpoint: str) -> int:
+    """The number of partitions that a checkpoint has fixed for its state; for a new one, the session's."""
+    offsets = join_uri(checkpoint, "offsets")
+    batches = [name for name in list_names(spark, offsets) if name.isdigit()]
+    if not batches:
+        return shuffle_partitions(spark)
+    # A batch's entry is written before any of its state. Its second line holds the stream's settings.
+    entry = spark.read.text(join_uri(offsets, batches[0]), wholetext=True).first()[0]
+    return int(json.loads(entry.splitlines()[1])["conf"]["spark.sql.shuffle.partitions"])
+
+
 def read_arrivals(spark: SparkSession, uri: str, schema: Schema, max_files: int | None = None) -> DataFrame:
     """The Parquet files at ``uri`` as a stream, in batches of ``max_files`` files or of 64 GiB."""
     if is_file(spark, uri):

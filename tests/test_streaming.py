@@ -1,6 +1,7 @@
 """Each stream gives the same table however its input is batched, and after a batch that runs twice."""
 
 import random
+import re
 import statistics
 from datetime import datetime
 
@@ -16,7 +17,7 @@ from rowmend.sources.tables import BOOKS, SCHEMAS, USERS
 from rowmend.streaming.books import append_clean_books, monitor_quality
 from rowmend.streaming.deliveries import ingest_files
 from rowmend.streaming.ratings import book_scores, keep_book_scores
-from rowmend.streaming.runner import StreamJob, read_arrivals
+from rowmend.streaming.runner import StreamJob, keep_aggregate, read_arrivals
 from rowmend.streaming.trips import keep_hourly_totals
 from rowmend.streaming.users import upsert_users
 from tests import odd_rows
@@ -108,6 +109,49 @@ def test_book_scores_are_the_same_over_many_batches_and_need_no_python(spark, tm
     assert "Deduplicate" in plan and not any(kind in plan for kind in ("Python", "Pandas", "Arrow"))
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_rating_is_shuffled_before_it_becomes_levels(spark, tmp_path, broadcast_limit):
+    schema = SCHEMAS["raw_ratings"]
+    rows = [(1, "a", 10), (1, "a", 10), (1, "a", 11), (2, "a", 0), (3, "a", None), (None, "a", 5), (1, None, 5)]
+    arrivals = read_arrivals(spark, write_rows(tmp_path / "inbox" / "one.parquet", [*rows, (1, "", 1)], schema), schema)
+    catalogue = frame(spark, [book(isbn, "Title") for isbn in ("a", "a", "", None)], BOOKS.schema)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        job = keep_book_scores(arrivals, catalogue, str(tmp_path / "table"))
+        query = job.start()
+        query.awaitTermination()
+
+    assert_same_rows(job.read(), [("a", 2, 1, 10.0), ("", 1, 1, 1.0)])
+    above_levels, below_levels = query._jsq.explainInternal(False).split("Generate explode")
+    assert "hashpartitioning(user_id" not in above_levels
+    assert re.search(r"Exchange hashpartitioning\(user_id#\w+, isbn#\w+, \d+\)", below_levels)
+
+
+@pytest.mark.parametrize("began_by_level", [False, True])
+def test_ratings_find_their_state_after_the_session_settings_change(spark, tmp_path, began_by_level):
+    inbox, schema, target = tmp_path / "inbox", SCHEMAS["raw_ratings"], str(tmp_path / "table")
+    catalogue = frame(spark, [book("a", "Title")], BOOKS.schema)
+
+    def all_rate(rating):
+        write_rows(inbox / f"{rating}.parquet", [(user_id, "a", rating) for user_id in range(40)], schema)
+        return read_arrivals(spark, str(inbox), schema)
+
+    if began_by_level:
+        # Left to itself, Spark places the state by reader, book and level.
+        keep_aggregate(book_scores(all_rate(3), catalogue), ["isbn"], target).catch_up()
+    else:
+        keep_book_scores(all_rate(3), catalogue, target).catch_up()
+    changes = {
+        "spark.sql.shuffle.partitions": "3",
+        "spark.sql.requireAllClusterKeysForDistribution": "true",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    for rating, (name, value) in enumerate(changes.items(), 4):
+        with session_settings(spark, {name: value}):
+            settings = spark.conf.getAll
+            assert_same_rows(keep_book_scores(all_rate(rating), catalogue, target).catch_up(), [("a", 40, 40, rating)])
+            assert spark.conf.getAll == settings
+
+
 def test_ratings_without_any_catalogue_book_give_no_scores(spark, tmp_path):
     schema = SCHEMAS["raw_ratings"]
     arrivals = read_arrivals(spark, write_rows(tmp_path / "inbox" / "one.parquet", [(1, "a", 5)], schema), schema)
