@@ -16,6 +16,7 @@ from rowmend.plans.trips import (
     sample_trips,
     with_pickup_month,
 )
+from rowmend.session import fallback_settings, shuffle_partitions
 from rowmend.sources.files import read_parquet, replace_partitions, store_parquet, write_csv, write_parquet
 from rowmend.sources.mixed_schemas import read_conformed
 from rowmend.sources.scratch import materialize
@@ -68,11 +69,15 @@ def load_monthly_files(trips: DataFrame, table_uri: str) -> DataFrame:
     month. Loading a file replaces just its own folders. So late trips join an old month without
     that month being read or rewritten, and loading a file again, even after a stop, adds nothing.
     """
-    rows = with_pickup_month(drop_copies(trips)).withColumn("delivery", trips["file_month"])
-    folders = [*MONTH, "delivery"]
-    # Clustered by folder, so that a rare month gets one file; adaptive execution splits the busy ones.
-    replace_partitions(rows.hint("rebalance", *folders), table_uri, folders)
-    return read_parquet(trips.sparkSession, table_uri, rows.schema).drop("delivery")
+    rows = with_pickup_month(trips).withColumn("delivery", trips["file_month"])
+    spark, folders = trips.sparkSession, [*MONTH, "delivery"]
+    # A busy month spreads over many ranges. A rare one gets one file, or two if it lies on a border between them.
+    ranged = drop_copies(rows, cluster_by=folders)
+    # However large the load, a task sorts about half an input split. Adaptive execution merges small ranges.
+    n_ranges = max(shuffle_partitions(spark), 2 * trips.rdd.getNumPartitions())
+    with fallback_settings(spark, {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(n_ranges)}):
+        replace_partitions(ranged, table_uri, folders)
+    return read_parquet(spark, table_uri, rows.schema).drop("delivery")
 
 
 def load_mixed_files(spark: SparkSession, input_uris: Sequence[str], output_uri: str) -> JobResult:

@@ -47,6 +47,11 @@ class HotKeys:
             hashes[4 ** math.ceil(math.log(_PIECES_PER_TASK * n_tasks * n_rows / n_total, 4))].append(key)
         return dict(hashes)
 
+    def split(self) -> tuple[DataFrame, DataFrame]:
+        """The rows with an ordinary key, and those with a hot one. Without hot keys, the latter need no scan."""
+        is_hot = F.xxhash64(*self._keys).isin([key for hashes in self.by_salts.values() for key in hashes])
+        return self._df.where(~is_hot), self._df.where(is_hot)
+
 
 def salted_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", hot: HotKeys | None = None

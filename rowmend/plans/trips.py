@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from rowmend.functions.numbers import is_finite, magnitude_band
 from rowmend.functions.times import hour_start, month_label
 from rowmend.operators.copies import first_arrivals
+from rowmend.operators.joins import HotKeys
 from rowmend.operators.profiling import total_where, value_counts
 from rowmend.operators.ranking import median_of_running_total, running_total, top_distinct_per_group, top_per_group
-from rowmend.operators.shaping import first_rows
+from rowmend.operators.shaping import column, first_rows
 from rowmend.operators.validation import Validated, validate
 
 MIN_FARE = 10
@@ -58,10 +59,27 @@ def real_fares_above(trips: DataFrame, min_fare: float = MIN_FARE) -> DataFrame:
     return with_pickup_month(trips.where(_is_real_fare_above(min_fare)))
 
 
-def drop_copies(trips: DataFrame) -> DataFrame:
-    """One row per trip_id, of a table or of a stream."""
-    # Copies are equal in every column, and Spark groups by all of them faster than it picks among them.
-    return first_arrivals(trips, ["trip_id"]) if trips.isStreaming else trips.distinct()
+def drop_copies(trips: DataFrame, cluster_by: Sequence[str] = ()) -> DataFrame:
+    """One row per trip_id, of a table or of a stream.
+
+    With ``cluster_by``, the shuffle that brings a table's copies together also leaves it sorted by these
+    columns, in even ranges, so it can be written to a folder per value without another shuffle or sort.
+    """
+    if trips.isStreaming:
+        return first_arrivals(trips, ["trip_id"])
+    if not cluster_by:
+        # Copies are equal in every column, and Spark groups by all of them faster than it picks among them.
+        return trips.distinct()
+    order = [*cluster_by, "trip_id"]
+    others = [column(name) for name in trips.columns if name not in order]
+    # No range can divide one trip, so a trip whose copies would fill a task loses them beforehand.
+    ordinary, hot = HotKeys(trips, "trip_id").split()
+    ranged = ordinary.unionByName(hot.distinct()).repartitionByRange(*order)
+    # The writer shares this sort. With distinct, a task would hold its rows in a hash table as well.
+    copy = F.row_number().over(Window.partitionBy(*order, *others).orderBy("trip_id"))
+    # Adding zero turns -0.0 into 0.0, as distinct does.
+    floats = {name: column(name) + F.lit(0).cast(kind) for name, kind in trips.dtypes if kind in ("float", "double")}
+    return ranged.withColumn("_copy", copy).where(F.col("_copy") == 1).drop("_copy").withColumns(floats)
 
 
 def sample_trips(

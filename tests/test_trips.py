@@ -1,6 +1,7 @@
 """Trip exports, the monthly table and the monthly sample."""
 
 import random
+import re
 from datetime import datetime
 
 from rowmend.jobs.quarantine import write_validated
@@ -8,6 +9,7 @@ from rowmend.jobs.trips import export_by_month, export_sample, export_top_fares,
 from rowmend.plans.trips import (
     MONTH,
     charge_audit,
+    drop_copies,
     filing_delays,
     highest_fares,
     monthly_sample,
@@ -17,7 +19,16 @@ from rowmend.plans.trips import (
 from rowmend.sources.tables import SCHEMAS
 from tests import odd_rows
 from tests.odd_rows import INF, NAN, trip
-from tests.support import assert_same_rows, csv_records, frame, part_files, rows_of, session_settings, write_rows
+from tests.support import (
+    assert_same_rows,
+    csv_records,
+    frame,
+    part_files,
+    plan_of,
+    rows_of,
+    session_settings,
+    write_rows,
+)
 
 SCHEMA = SCHEMAS["taxi_trips"]
 DECEMBER, JANUARY, FEBRUARY = datetime(2023, 12, 31, 23, 59, 59), datetime(2024, 1, 1), datetime(2024, 2, 29, 12)
@@ -95,6 +106,40 @@ def test_a_rare_month_gets_one_file_however_many_tasks_there_are(spark, tmp_path
     assert len(part_files(tmp_path / "pickup_year=2023")) == 1
 
 
+def test_a_load_shuffles_and_sorts_once_in_ranges_that_follow_its_size(spark, tmp_path, monkeypatch):
+    plans = []
+    monkeypatch.setattr("rowmend.jobs.trips.replace_partitions", lambda rows, *_: plans.append(plan_of(rows)))
+    for part in range(10):
+        write_rows(tmp_path / "trips" / f"{part}.parquet", [trip(at, JANUARY) for at in range(100)], SCHEMA)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        load_monthly_files(spark.read.parquet(str(tmp_path / "trips")), str(tmp_path))
+
+    (plan,) = plans
+    assert (plan.count("Exchange"), plan.count("Sort ["), plan.count("HashAggregate")) == (1, 1, 0)
+    assert re.search(r"Exchange rangepartitioning\(.*, 20\)", plan)
+
+
+def test_a_load_drops_only_whole_copies_and_spreads_a_busy_month(spark, tmp_path):
+    rows = [trip(at, JANUARY) for at in range(400)]
+    rows += [trip(1, JANUARY, 99.0), trip(1, JANUARY, None), trip(1, DECEMBER), trip(2, JANUARY, month=None)]
+    rows += [trip(None, JANUARY), trip(None, JANUARY, 99.0), trip(-1, None, 0.0), trip(-1, None, -0.0)]
+    trips = frame(spark, [*rows, *odd_rows.TRIPS] * 2, SCHEMA).repartition(5)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        load_monthly_files(trips, str(tmp_path))
+    after_an_empty_file = load_monthly_files(frame(spark, [], SCHEMA), str(tmp_path))
+
+    # Compared as text, which tells -0.0 from 0.0.
+    assert sorted(map(repr, rows_of(after_an_empty_file.drop(*MONTH)))) == sorted(map(repr, rows_of(trips.distinct())))
+    assert len(part_files(tmp_path / "pickup_year=2024" / "pickup_month=1" / "delivery=2024-01")) > 4
+
+
+def test_a_much_repeated_trip_loses_its_copies_before_it_joins_a_range(spark):
+    rows = [trip(at, JANUARY) for at in range(100)]
+    single = drop_copies(frame(spark, rows + rows[:1] * 50, SCHEMA), cluster_by=["file_month"])
+    assert "HashAggregate" in plan_of(single).split("Exchange rangepartitioning")[1]
+    assert_same_rows(single, rows)
+
+
 def test_deliveries_with_other_names_types_and_order_become_one_table(spark, tmp_path):
     usual = write_rows(tmp_path / "usual.parquet", TRIPS, SCHEMA)
     schema = "note string, passenger_count double, Airport_fee double, TRIP_ID int"
