Shuffle the ratings once in reader_activity

Symptom: reader_activity wrote and read 46 MB of shuffle for 13 MB of input.
Evidence: The shuffle by reader and book kept 1,798,599 of 1,816,236 rows (31 MB), and a second one by reader added 13 MB.
Fix: Shuffle by reader only, and let one sort serve the best rating per book, the figures and the join. Readers whose ratings would fill a task are still spread by book; only their figures, 20,000 rows at most, are broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 208 -> 205 s, shuffle 0.53 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.13 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 369 -> 210 MB; at 6 GB of input CPU 554 -> 474 s, shuffle 3.48 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.77 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 705 -> 403 MB; with hot keys, at 1 GB of input CPU 201 -> 208 s, shuffle 0.44 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.23 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 302 -> 143 MB.

@@ -12,7 +12,7 @@ from rowmend.functions.text import empty_to_null
 from rowmend.operators.cooccurrence import shared_owner_neighbours
 from rowmend.operators.joins import HotKeys, salted_join
 from rowmend.operators.profiling import total_where, value_counts
-from rowmend.operators.ranking import nulls_last, top_per_group
+from rowmend.operators.ranking import first_per_group, nulls_last, top_per_group
 from rowmend.operators.shaping import empty_as_null, first_rows, rename_columns
 from rowmend.operators.validation import Validated, validate
 from rowmend.plans.books import clean_books, repair_books
@@ -174,17 +174,26 @@ def top_per_country(ratings: DataFrame, raw_users: DataFrame, k: int = 10) -> Da
 
 
 def activity_per_reader(ratings: DataFrame, raw_users: DataFrame) -> DataFrame:
-    """Per reader, active or not: books read, votes, mean score and best-scored book."""
+    """Per reader, active or not: books read, votes, mean score and best-scored book.
+
+    One shuffle by reader serves the reduction per book, the figures and the join. Only readers whose
+    ratings would fill a task are spread by reader and book first.
+    """
+    ordinary, hot = HotKeys(ratings.dropna(subset=["user_id"]), "user_id").split()
+    of_ordinary, of_hot = _reader_figures(ordinary.repartition("user_id")), _reader_figures(hot)
+    # There are 20,000 hot readers at most, with one row each, which bounds the broadcast.
+    readers = raw_users.join(of_ordinary, "user_id", "left").join(F.broadcast(of_hot), "user_id", "left")
+    figures = [F.coalesce(of_ordinary[name], of_hot[name]).alias(name) for name in of_hot.drop("user_id").columns]
+    return readers.select("user_id", *figures).fillna(0, ["n_books", "n_votes"])
+
+
+def _reader_figures(ratings: DataFrame) -> DataFrame:
     rating, score = F.col("book_rating"), F.col("score")
+    scored = ratings.dropna(subset=["isbn"]).withColumn("score", F.when(rating.between(MIN_SCORE, MAX_SCORE), rating))
     best = F.min(F.when(score.isNotNull(), F.struct(-score, "isbn")))["isbn"]
-    active = (
-        ratings.dropna(subset=["user_id", "isbn"])
-        .groupBy("user_id", "isbn")
-        .agg(F.max(F.when(rating.between(MIN_SCORE, MAX_SCORE), rating)).alias("score"))
-        .groupBy("user_id")
-        .agg(F.count("*").alias("n_books"), *_vote_figures(), best.alias("best_isbn"))
-    )
-    return raw_users.select("user_id").join(active, "user_id", "left").fillna(0, ["n_books", "n_votes"])
+    # The figures and the join share this ranking's sort. With groupBy, a task would hold a hash table as well.
+    books = first_per_group(scored, ["user_id", "isbn"], [score.desc_nulls_last()])
+    return books.groupBy("user_id").agg(F.count("*").alias("n_books"), *_vote_figures(), best.alias("best_isbn"))
 
 
 def liked_together(ratings: DataFrame, k: int = 5) -> DataFrame:

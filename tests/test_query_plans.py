@@ -46,6 +46,12 @@ def test_rankings_are_trimmed_before_their_shuffle(plan, name):
     assert re.search(r"WindowGroupLimit .* Partial", plan(name))
 
 
+def test_reader_activity_shuffles_and_sorts_each_table_once(plan, no_broadcasts):
+    text = plan("reader_activity")
+    assert (text.count("FileScan"), text.count("Exchange"), text.count("Sort [")) == (2, 2, 2)
+    assert "HashAggregate" not in text and "Broadcast" not in text
+
+
 def test_an_ordered_limit_does_not_sort_the_table(plan):
     assert "TakeOrderedAndProject" in plan("first_trips")
 

@@ -1,14 +1,17 @@
 """Jobs on the ratings. The corrupted records in this file are made up for the tests."""
 
 import random
+import re
 from collections import Counter
 
+import pytest
+
 from rowmend.jobs.ratings import export_active_core, export_clean_ratings
-from rowmend.plans.ratings import ratings_per_author
+from rowmend.plans.ratings import activity_per_reader, ratings_per_author
 from rowmend.sources.files import read_parquet
-from rowmend.sources.tables import BOOKS, RATINGS
+from rowmend.sources.tables import BOOKS, RATINGS, USERS
 from tests.odd_rows import book
-from tests.support import assert_same_rows, csv_records, frame
+from tests.support import assert_same_rows, csv_records, frame, plan_of
 
 RATINGS_FILE = """\
 User-ID,ISBN,Book-Rating
@@ -65,3 +68,22 @@ def test_an_author_counts_each_reader_once(spark, no_broadcasts):
         ratings_per_author(frame(spark, votes, RATINGS.schema), catalogue),
         [("Ada", 3, 6, 4, 5.0), ("Bo", 1, 3, 3, 6.0), ("Cy", 1, 0, 0, None)],
     )
+
+
+@pytest.mark.parametrize("n_repeats", [1, 100])
+def test_a_reader_gets_the_same_figures_whether_hot_or_not(spark, no_broadcasts, n_repeats):
+    busy = [(1, "b", 9), (1, "a", 2), (1, "a", 9), (1, "a", 9), (1, "a", 11), (1, "a", None), (1, "", 3), (1, "c", 0)]
+    odd = [(1, None, 10), (None, "a", 5), (2, "a", -1), (3, None, 5)]
+    ratings = frame(spark, [*busy * n_repeats, *odd, *[(at, "a", 5) for at in range(10, 1000)]], RATINGS.schema)
+    readers = frame(spark, [(user_id, None, None) for user_id in (1, 1, 2, 3, 10, None)], USERS.schema)
+    activity = activity_per_reader(ratings, readers)
+
+    is_spread_by_book = bool(re.search(r"hashpartitioning\(user_id#\w+, isbn", plan_of(activity)))
+    assert is_spread_by_book == (n_repeats > 1)
+    idle = [(user_id, 0, 0, None, None) for user_id in (3, None)]
+    assert_same_rows(activity, [*[(1, 4, 3, 7.0, "a")] * 2, (2, 1, 0, None, None), (10, 1, 1, 5.0, "a"), *idle])
+
+
+def test_without_ratings_every_reader_is_idle(spark):
+    activity = activity_per_reader(frame(spark, [], RATINGS.schema), frame(spark, [(1, None, None)], USERS.schema))
+    assert_same_rows(activity, [(1, 0, 0, None, None)])
